@@ -1,0 +1,34 @@
+"""Text from plain PDF files, such as exported transcripts and reports.
+
+It reads pages set in single-byte fonts, with raw or deflated content, in the order in which the file stores them.
+For encrypted or scanned files and embedded font encodings, give ``extract_text`` an extractor from a PDF library.
+"""
+
+from __future__ import annotations
+
+import re
+import zlib
+
+_STREAM = re.compile(rb"obj\s*<<((?:(?!endobj).)*?)>>\s*stream\r?\n(.*?)endstream", re.DOTALL)
+_STRING_OR_NEW_LINE = re.compile(rb"\(((?:\\.|[^\\()]|\([^\\()]*\))*)\)|T\*|\b(?:Td|TD|ET)\b", re.DOTALL)
+_ESCAPE = re.compile(rb"\\([0-3]?[0-7]{1,2}|.)", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+
+
+def _unescape(match: re.Match[bytes]) -> bytes:
+    code = match[1]
+    return bytes([int(code, 8)]) if code[0] in b"01234567" else _ESCAPED.get(code, code)
+
+
+def pdf_pages(content: bytes) -> list[str]:
+    """The text of each page, every line ending in a line feed."""
+    if not content.startswith(b"%PDF-"):
+        raise ValueError("Not a PDF file")
+    pages = []
+    for settings, data in _STREAM.findall(content):
+        if b"/Subtype" in settings or b"/Type" in settings or b"/Length1" in settings:
+            continue
+        drawing = zlib.decompress(data) if b"/FlateDecode" in settings else data
+        parts = [_ESCAPE.sub(_unescape, m[1]) if m[1] is not None else b"\n" for m in _STRING_OR_NEW_LINE.finditer(drawing)]
+        pages.append(b"".join(parts).decode("cp1252", "replace").strip("\n") + "\n")
+    return pages

@@ -1,0 +1,241 @@
+"""Gradient boosting for squared error, with one pass over the data per tree, shared by many models.
+
+MLlib makes a pass per level of every tree of every model, which for a cross-validated grid is many thousands. Three
+things cut that down here, at the price of trees being two levels deep. For deeper ones use ``GBTRegressor`` through
+``mllib.train``.
+
+* Rows are aggregated once into *cells*, the distinct combinations of feature bins, with their count and label sum.
+* A pass sums the residuals for every two bins, which decides both levels of the next tree.
+* All training sets and learning rates advance in the same pass.
+
+The passes run on an RDD of cached NumPy blocks, since planning a query for each would cost more than the pass. Tasks
+keep no state between passes, so a lost block is simply read again from its checkpoint.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.functions.sql_text import as_column, quote_name, sql_literal
+from emberline.ml.model import ScoringModel, input_schema
+from emberline.ml.preparation import Preparation, PreparationModel
+from emberline.ml.trees import Branch, Ensemble, Leaf
+from emberline.session import freeze, in_parallel, ship_library
+
+# The tables that travel in each pass have an entry for every two bins, so this bounds their size.
+MAX_TOTAL_BINS = 1024
+_MIN_LEAF_ROWS = 5
+_CELLS_PER_TASK = 200_000
+_MIN_TASKS = 4
+_DIRECT_MERGE_TASKS = 32
+
+Totals = dict[int, np.ndarray]
+
+
+@dataclass(frozen=True)
+class BoostedModel(ScoringModel):
+    """Adds ``prediction``."""
+
+    inputs: Mapping[str, str]
+    preparation: PreparationModel
+    ensemble: Ensemble
+
+    @property
+    def outputs(self) -> dict[str, str]:
+        return {"prediction": "double"}
+
+    @property
+    def features(self) -> list[str]:
+        return self.preparation.output_columns(list(self.inputs))
+
+    def _score(self, df: DataFrame) -> DataFrame:
+        prepared = self.preparation.transform(df.withColumn("_row", F.struct("*")))
+        return prepared.select("_row.*", estimate(df.sparkSession, self.ensemble, self.features).alias("prediction"))
+
+    def _save(self, folder: str) -> dict[str, Any]:
+        return {"inputs": self.inputs, "preparation": self.preparation.to_json(), "ensemble": asdict(self.ensemble)}
+
+    @classmethod
+    def _load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> BoostedModel:
+        return cls(state["inputs"], PreparationModel(state["preparation"]), Ensemble.from_json(state["ensemble"]))
+
+
+def estimate(spark: SparkSession, ensemble: Ensemble, features: Sequence[str]) -> Column:
+    """The ensemble's estimate from prepared feature columns."""
+    ship_library(spark)
+
+    @F.arrow_udf("double")
+    def predict(*columns: pa.Array) -> pa.Array:
+        return pa.array(ensemble.predict(np.array([column.to_numpy(zero_copy_only=False) for column in columns])))
+
+    return predict(*[as_column(name).cast("double") for name in features])
+
+
+def train_boosted(
+    training_sets: Sequence[DataFrame],
+    inputs: Sequence[str],
+    label: str,
+    preparation: Preparation,
+    trees: int,
+    rates: Sequence[float],
+    bins: int = 32,
+) -> list[list[BoostedModel]]:
+    """A model for each training set and learning rate. Each set gets its own preparation, which must fill all gaps."""
+    spark = training_sets[0].sparkSession
+    ship_library(spark)
+
+    def set_up(index: int) -> tuple[PreparationModel, _Bins, DataFrame]:
+        steps, prepared = preparation.fit_transform(training_sets[index])
+        binning = _Bins.fit(prepared, steps.output_columns(inputs), label, bins)
+        binned = prepared.selectExpr(f"{index} AS training_set", *binning.expressions(), f"double({quote_name(label)}) AS y")
+        return steps, binning, binned
+
+    preparations, binnings, binned = zip(*in_parallel(spark, set_up, range(len(training_sets))))
+    blocks = _cell_blocks(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), binned), binnings)
+    try:
+        ensembles = _boost(blocks.persist(StorageLevel.MEMORY_AND_DISK), binnings, trees, rates)
+    finally:
+        blocks.unpersist()
+    schema = input_schema(training_sets[0], inputs)
+    return [[BoostedModel(schema, steps, one) for one in per_rate] for steps, per_rate in zip(preparations, ensembles)]
+
+
+def _pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The place of two bins, in either order, in a triangular table."""
+    high = np.maximum(a, b)
+    return high * (high + 1) // 2 + np.minimum(a, b)
+
+
+class _Bins:
+    """The bins of all features of one training set, numbered consecutively, and the splits between them."""
+
+    def __init__(self, features: Sequence[str], thresholds: Sequence[Sequence[float]], label_mean: float) -> None:
+        self.features, self.thresholds, self.label_mean = features, thresholds, label_mean
+        self.splits = [(feature, value) for feature, values in enumerate(thresholds) for value in values]
+        upper_ends = [(feature, value) for feature, values in enumerate(thresholds) for value in (*values, math.inf)]
+        if len(upper_ends) > MAX_TOTAL_BINS:
+            raise ValueError(f"The features have more than {MAX_TOTAL_BINS} bins in all")
+        splits, ends = np.array(self.splits), np.array(upper_ends)
+        same_feature, at_most = splits[:, [0]] == ends[:, 0], ends[:, 1] <= splits[:, [1]]
+        self.sides = {True: (same_feature & at_most) * 1.0, False: (same_feature & ~at_most) * 1.0}
+        self.slots = _pair_slot(*np.indices((len(ends), len(ends))))
+        self.table_size = int(self.slots.max()) + 1
+
+    @classmethod
+    def fit(cls, df: DataFrame, features: Sequence[str], label: str, bins: int) -> _Bins:
+        places = [n / bins for n in range(bins)]
+        sketches = [f"percentile_approx(double({quote_name(name)}), array{tuple(places)})" for name in features]
+        *quantiles, label_mean = df.selectExpr(*sketches, f"avg(double({quote_name(label)}))").first()
+        if label_mean is None:
+            raise ValueError("There are no training rows")
+        return cls(features, [sorted(set(values)) for values in quantiles], label_mean)
+
+    def expressions(self) -> list[str]:
+        firsts = itertools.accumulate((len(values) + 1 for values in self.thresholds), initial=0)
+        return [
+            f"{first} + {' + '.join(f'int({quote_name(name)} > {sql_literal(value)})' for value in values)} AS bin_{n}"
+            for n, (name, values, first) in enumerate(zip(self.features, self.thresholds, firsts))
+        ]
+
+
+class _Block(NamedTuple):
+    training_set: int
+    bins: np.ndarray
+    counts: np.ndarray
+    label_sums: np.ndarray
+
+
+def _cell_blocks(binned: DataFrame, binnings: Sequence[_Bins]) -> RDD[_Block]:
+    cells = freeze(binned.groupBy(*binned.drop("y").columns).agg(F.count("y"), F.sum("y")))
+    widths = [len(binning.features) for binning in binnings]
+
+    def pack(rows: Iterable[tuple]) -> Iterator[_Block]:
+        matrix = np.array(list(map(tuple, rows)), dtype=float).reshape(-1, max(widths) + 3)
+        for index, width in enumerate(widths):
+            own = matrix[matrix[:, 0] == index].T
+            if own.size:
+                yield _Block(index, own[1 : width + 1].astype(np.int32, order="C"), own[-2].copy(), own[-1].copy())
+
+    tasks = max(_MIN_TASKS, math.ceil(cells.count() / _CELLS_PER_TASK))
+    return freeze(cells.repartitionByRange(tasks, *binned.drop("y").columns)).rdd.mapPartitions(pack)
+
+
+def _residual_sums(block: _Block, effects: Sequence[np.ndarray], count_rows: bool) -> Totals:
+    """Per model and pair of bins: the sum of the residuals, or the number of rows.
+
+    A model's ``effects`` hold what its trees so far add for each pair of bins, so scoring does not slow as they grow.
+    """
+    first, second = np.triu_indices(len(block.bins))
+    slots = _pair_slot(block.bins[first], block.bins[second]).astype(np.intp)
+    tables = []
+    for effect in effects[block.training_set]:
+        weights = block.counts if count_rows else block.label_sums - block.counts * effect[slots].sum(axis=0)
+        tables.append(np.bincount(slots.ravel(), np.tile(weights, len(slots)), len(effect)))
+    return {block.training_set: np.array(tables)}
+
+
+def _merge(left: Totals, right: Totals) -> Totals:
+    return {key: left.get(key, 0) + right.get(key, 0) for key in left.keys() | right.keys()}
+
+
+def _boost(blocks: RDD[_Block], binnings: Sequence[_Bins], trees: int, rates: Sequence[float]) -> list[list[Ensemble]]:
+    effects = [np.zeros((len(rates), binning.table_size)) for binning in binnings]
+    for effect, binning in zip(effects, binnings):
+        # Every row is in exactly one bin of the first feature, which therefore carries the starting estimate.
+        effect[:, binning.slots.diagonal()[: len(binning.thresholds[0]) + 1]] = binning.label_mean
+
+    def one_pass(count_rows: bool = False) -> Totals:
+        tables = blocks.map(partial(_residual_sums, effects=effects, count_rows=count_rows))
+        return tables.reduce(_merge) if blocks.getNumPartitions() <= _DIRECT_MERGE_TASKS else tables.treeReduce(_merge)
+
+    counts = one_pass(count_rows=True)
+    grown = [[[] for _ in rates] for _ in binnings]
+    for _ in range(trees):
+        for index, residuals in one_pass().items():
+            for model, rate in enumerate(rates):
+                tree = _grow(binnings[index], counts[index][0], residuals[model], rate, effects[index][model])
+                grown[index][model].append(tree)
+    return [[Ensemble(binning.label_mean, own) for own in per_rate] for binning, per_rate in zip(binnings, grown)]
+
+
+def _best_split(binning: _Bins, counts: np.ndarray, sums: np.ndarray) -> int | None:
+    """The split that lowers a node's squared error most, from its count and residual sum in every bin."""
+    sizes = [side @ counts for side in binning.sides.values()]
+    fit = sum((side @ sums) ** 2 / np.maximum(size, 1) for side, size in zip(binning.sides.values(), sizes))
+    allowed = np.minimum(*sizes) >= _MIN_LEAF_ROWS
+    return int(np.argmax(np.where(allowed, fit, -1))) if allowed.any() else None
+
+
+def _grow(binning: _Bins, counts: np.ndarray, residuals: np.ndarray, rate: float, effect: np.ndarray) -> list[Leaf]:
+    """The next tree, greedily. Its leaves are also added to ``effect``."""
+    counts, residuals = counts[binning.slots], residuals[binning.slots]
+    root = _best_split(binning, counts.diagonal(), residuals.diagonal())
+    if root is None:
+        return []
+    leaves, row_count = [], counts.trace() / len(binning.features)
+    for at_most, side in binning.sides.items():
+        node = side[root]
+        node_counts, node_sums = node @ counts, node @ residuals
+        node_size = node_counts @ node
+        turn = Branch(*binning.splits[root], at_most, float(node_size / row_count))
+        parts = [(node, [turn])]
+        if (split := _best_split(binning, node_counts, node_sums)) is not None:
+            parts = [
+                (half[split], [turn, Branch(*binning.splits[split], low, float(node_counts @ half[split] / node_size))])
+                for low, half in binning.sides.items()
+            ]
+        for part, path in parts:
+            leaves.append(Leaf(float(rate * (node_sums @ part) / (node_counts @ part)), path))
+            effect[binning.slots[np.ix_(node > 0, part > 0)]] += leaves[-1].value
+    return leaves
