@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column
 
 
 def is_finite(column: Column | str) -> Column:

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A dollar sign is escaped because Spark substitutes ${name} in SQL text, even inside string literals.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
@@ -30,8 +27,3 @@ def sql_literal(value: str | float) -> str:
 def schema_text(fields: Mapping[str, str]) -> str:
     """A column list in SQL form, from names and type names."""
     return ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in fields.items())
-
-
-def as_column(column: Column | str) -> Column:
-    """A column as it is, or the column of exactly that name, dots and spaces included."""
-    return F.col(quote_name(column)) if isinstance(column, str) else column

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column
 
 _ANCHOR = dt.date(2000, 1, 1)
 

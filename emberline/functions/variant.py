@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column
 
 _END_MARK = "end of the JSON text"
 

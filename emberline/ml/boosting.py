@@ -1,4 +1,4 @@
-"""Gradient boosting for squared error, with one pass over the data per tree, shared by many models.
+"""Gradient boosting for squared error, with one pass over the data per tree.
 
 MLlib makes a pass per level of every tree of every model, which for a cross-validated grid is many thousands. Three
 things cut that down here, at the price of trees being two levels deep. For deeper ones use ``GBTRegressor`` through
@@ -6,7 +6,7 @@ things cut that down here, at the price of trees being two levels deep. For deep
 
 * Rows are aggregated once into *cells*, the distinct combinations of feature bins, with their count and label sum.
 * A pass sums the residuals for every two bins, which decides both levels of the next tree.
-* All training sets and learning rates advance in the same pass.
+* The models of all learning rates advance in the same pass.
 
 The passes run on an RDD of cached NumPy blocks, since planning a query for each would cost more than the pass. Tasks
 keep no state between passes, so a lost block is simply read again from its checkpoint.
@@ -18,7 +18,7 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -27,21 +27,20 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.sql_text import as_column, quote_name, sql_literal
+from emberline.functions.columns import as_column
+from emberline.functions.sql_text import quote_name, sql_literal
 from emberline.ml.model import ScoringModel, input_schema
 from emberline.ml.preparation import Preparation, PreparationModel
 from emberline.ml.trees import Branch, Ensemble, Leaf
-from emberline.session import freeze, in_parallel, ship_library
+from emberline.session import freeze, ship_library
 
 # The tables that travel in each pass have an entry for every two bins, so this bounds their size.
 MAX_TOTAL_BINS = 1024
 _MIN_LEAF_ROWS = 5
 _CELLS_PER_TASK = 200_000
-_MIN_TASKS = 4
+_MIN_TASKS = 2
 _DIRECT_MERGE_TASKS = 32
 
-Totals = dict[int, np.ndarray]
-
 
 @dataclass(frozen=True)
 class BoostedModel(ScoringModel):
@@ -83,32 +82,23 @@ def estimate(spark: SparkSession, ensemble: Ensemble, features: Sequence[str]) -
 
 
 def train_boosted(
-    training_sets: Sequence[DataFrame],
+    rows: DataFrame,
     inputs: Sequence[str],
     label: str,
     preparation: Preparation,
     trees: int,
     rates: Sequence[float],
     bins: int = 32,
-) -> list[list[BoostedModel]]:
-    """A model for each training set and learning rate. Each set gets its own preparation, which must fill all gaps."""
-    spark = training_sets[0].sparkSession
-    ship_library(spark)
-
-    def set_up(index: int) -> tuple[PreparationModel, _Bins, DataFrame]:
-        steps, prepared = preparation.fit_transform(training_sets[index])
-        binning = _Bins.fit(prepared, steps.output_columns(inputs), label, bins)
-        binned = prepared.selectExpr(f"{index} AS training_set", *binning.expressions(), f"double({quote_name(label)}) AS y")
-        return steps, binning, binned
-
-    preparations, binnings, binned = zip(*in_parallel(spark, set_up, range(len(training_sets))))
-    blocks = _cell_blocks(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), binned), binnings)
+) -> list[BoostedModel]:
+    """Fit the preparation, which must fill all gaps, and then a model of ``trees`` trees for each learning rate."""
+    ship_library(rows.sparkSession)
+    steps, prepared = preparation.fit_transform(rows)
+    binning = _Bins.fit(prepared, steps.output_columns(inputs), label, bins)
+    blocks = _cell_blocks(prepared, label, binning).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ensembles = _boost(blocks.persist(StorageLevel.MEMORY_AND_DISK), binnings, trees, rates)
+        return [BoostedModel(input_schema(rows, inputs), steps, one) for one in _boost(blocks, binning, trees, rates)]
     finally:
         blocks.unpersist()
-    schema = input_schema(training_sets[0], inputs)
-    return [[BoostedModel(schema, steps, one) for one in per_rate] for steps, per_rate in zip(preparations, ensembles)]
 
 
 def _pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -150,63 +140,60 @@ class _Bins:
 
 
 class _Block(NamedTuple):
-    training_set: int
+    """Cells: their bins with a row per feature, their numbers of rows, and their sums of the label."""
+
     bins: np.ndarray
     counts: np.ndarray
     label_sums: np.ndarray
 
+    def slots(self) -> np.ndarray:
+        first, second = np.triu_indices(len(self.bins))
+        return _pair_slot(self.bins[first], self.bins[second]).astype(np.intp)
 
-def _cell_blocks(binned: DataFrame, binnings: Sequence[_Bins]) -> RDD[_Block]:
-    cells = freeze(binned.groupBy(*binned.drop("y").columns).agg(F.count("y"), F.sum("y")))
-    widths = [len(binning.features) for binning in binnings]
 
-    def pack(rows: Iterable[tuple]) -> Iterator[_Block]:
-        matrix = np.array(list(map(tuple, rows)), dtype=float).reshape(-1, max(widths) + 3)
-        for index, width in enumerate(widths):
-            own = matrix[matrix[:, 0] == index].T
-            if own.size:
-                yield _Block(index, own[1 : width + 1].astype(np.int32, order="C"), own[-2].copy(), own[-1].copy())
+def _pack(cells: Iterable[tuple]) -> Iterator[_Block]:
+    columns = np.array(list(map(tuple, cells)), dtype=float).T
+    if columns.size:
+        yield _Block(columns[:-2].astype(np.int32, order="C"), columns[-2].copy(), columns[-1].copy())
 
-    tasks = max(_MIN_TASKS, math.ceil(cells.count() / _CELLS_PER_TASK))
-    return freeze(cells.repartitionByRange(tasks, *binned.drop("y").columns)).rdd.mapPartitions(pack)
 
+def _cell_blocks(prepared: DataFrame, label: str, binning: _Bins) -> RDD[_Block]:
+    binned = prepared.selectExpr(*binning.expressions(), f"double({quote_name(label)}) AS label")
+    bins = binned.columns[:-1]
+    cells = freeze(binned.groupBy(*bins).agg(F.count("label"), F.sum("label")).dropna())
+    return cells.repartition(max(_MIN_TASKS, math.ceil(cells.count() / _CELLS_PER_TASK)), *bins).rdd.mapPartitions(_pack)
 
-def _residual_sums(block: _Block, effects: Sequence[np.ndarray], count_rows: bool) -> Totals:
-    """Per model and pair of bins: the sum of the residuals, or the number of rows.
 
-    A model's ``effects`` hold what its trees so far add for each pair of bins, so scoring does not slow as they grow.
-    """
-    first, second = np.triu_indices(len(block.bins))
-    slots = _pair_slot(block.bins[first], block.bins[second]).astype(np.intp)
-    tables = []
-    for effect in effects[block.training_set]:
-        weights = block.counts if count_rows else block.label_sums - block.counts * effect[slots].sum(axis=0)
-        tables.append(np.bincount(slots.ravel(), np.tile(weights, len(slots)), len(effect)))
-    return {block.training_set: np.array(tables)}
+def _pair_sums(slots: np.ndarray, weights: np.ndarray, table_size: int) -> np.ndarray:
+    return np.bincount(slots.ravel(), np.tile(weights, len(slots)), table_size)
+
 
+def _residual_sums(block: _Block, effects: np.ndarray) -> np.ndarray:
+    """Per model and pair of bins, the sum of the residuals.
 
-def _merge(left: Totals, right: Totals) -> Totals:
-    return {key: left.get(key, 0) + right.get(key, 0) for key in left.keys() | right.keys()}
+    A model's ``effects`` hold what its trees so far add for each pair of bins, so scoring does not slow as they grow.
+    """
+    slots = block.slots()
+    residuals = (block.label_sums - block.counts * effect[slots].sum(axis=0) for effect in effects)
+    return np.array([_pair_sums(slots, weights, effects.shape[1]) for weights in residuals])
 
 
-def _boost(blocks: RDD[_Block], binnings: Sequence[_Bins], trees: int, rates: Sequence[float]) -> list[list[Ensemble]]:
-    effects = [np.zeros((len(rates), binning.table_size)) for binning in binnings]
-    for effect, binning in zip(effects, binnings):
-        # Every row is in exactly one bin of the first feature, which therefore carries the starting estimate.
-        effect[:, binning.slots.diagonal()[: len(binning.thresholds[0]) + 1]] = binning.label_mean
+def _total(tables: RDD[np.ndarray]) -> np.ndarray:
+    return tables.reduce(np.add) if tables.getNumPartitions() <= _DIRECT_MERGE_TASKS else tables.treeReduce(np.add)
 
-    def one_pass(count_rows: bool = False) -> Totals:
-        tables = blocks.map(partial(_residual_sums, effects=effects, count_rows=count_rows))
-        return tables.reduce(_merge) if blocks.getNumPartitions() <= _DIRECT_MERGE_TASKS else tables.treeReduce(_merge)
 
-    counts = one_pass(count_rows=True)
-    grown = [[[] for _ in rates] for _ in binnings]
+def _boost(blocks: RDD[_Block], binning: _Bins, trees: int, rates: Sequence[float]) -> list[Ensemble]:
+    table_size = binning.table_size
+    counts = _total(blocks.map(lambda block: _pair_sums(block.slots(), block.counts, table_size)))
+    effects = np.zeros((len(rates), table_size))
+    # Every row is in exactly one bin of the first feature, which therefore carries the starting estimate.
+    effects[:, binning.slots.diagonal()[: len(binning.thresholds[0]) + 1]] = binning.label_mean
+    grown = [[] for _ in rates]
     for _ in range(trees):
-        for index, residuals in one_pass().items():
-            for model, rate in enumerate(rates):
-                tree = _grow(binnings[index], counts[index][0], residuals[model], rate, effects[index][model])
-                grown[index][model].append(tree)
-    return [[Ensemble(binning.label_mean, own) for own in per_rate] for binning, per_rate in zip(binnings, grown)]
+        residuals = _total(blocks.map(partial(_residual_sums, effects=effects)))
+        for model, rate in enumerate(rates):
+            grown[model].append(_grow(binning, counts, residuals[model], rate, effects[model]))
+    return [Ensemble(binning.label_mean, own) for own in grown]
 
 
 def _best_split(binning: _Bins, counts: np.ndarray, sums: np.ndarray) -> int | None:

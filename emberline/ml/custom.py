@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from emberline import storage
-from emberline.functions.sql_text import as_column, schema_text
+from emberline.functions.columns import as_column
+from emberline.functions.sql_text import schema_text
 from emberline.functions.user_code import MAX_SIDE_FILE_BYTES, ColumnFunction, SourceCode, frame_function
 from emberline.ml.model import ScoringModel
 

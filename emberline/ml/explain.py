@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import as_column
 from emberline.functions.numeric import finite
-from emberline.functions.sql_text import as_column, schema_text
+from emberline.functions.sql_text import schema_text
 from emberline.ml.boosting import BoostedModel
 from emberline.ml.linear import LinearModel
 from emberline.ml.mllib import MllibModel

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import all_present
 from emberline.functions.numeric import finite, flag, ratio_or_zero, varies
 from emberline.session import freeze
 
@@ -38,7 +39,7 @@ def binary_metrics(df: DataFrame, actual: str, predicted: str, positive: Any, by
     """Confusion counts, accuracy, precision, recall and F1 for one class against the rest. Null pairs are left out."""
     truth, guess = F.col(actual) == positive, F.col(predicted) == positive
     cases = {"tp": truth & guess, "fp": ~truth & guess, "fn": truth & ~guess, "tn": ~truth & ~guess}
-    counts = df.dropna(subset=[actual, predicted]).groupBy(*by).agg(*[F.count_if(c).alias(n) for n, c in cases.items()])
+    counts = df.where(all_present(actual, predicted)).groupBy(*by).agg(*[F.count_if(c).alias(n) for n, c in cases.items()])
     tp, fp, fn, tn = map(F.col, cases)
     return counts.withColumns(
         {
@@ -52,7 +53,7 @@ def binary_metrics(df: DataFrame, actual: str, predicted: str, positive: Any, by
 
 def confusion_counts(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` for each pair of classes that occurs."""
-    return df.dropna(subset=[actual, predicted]).groupBy(*by, actual, predicted).agg(F.count("*").alias("row_count"))
+    return df.where(all_present(actual, predicted)).groupBy(*by, actual, predicted).agg(F.count("*").alias("row_count"))
 
 
 def macro_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

@@ -17,8 +17,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import as_column
 from emberline.functions.numeric import bucket_label, finite, is_finite, varies
-from emberline.functions.sql_text import as_column, quote_name, sql_literal
+from emberline.functions.sql_text import quote_name, sql_literal
 from emberline.operators import neighbours
 from emberline.operators.profiling import finite_ranges, melt
 from emberline.operators.quantiles import distribution

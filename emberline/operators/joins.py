@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from emberline.functions.columns import all_present
 from emberline.session import materialize, shuffle_partitions
 
 
@@ -86,7 +87,7 @@ def radius_join(
         return F.floor(F.col(name) / radius)
 
     cells = ["_cell_x", "_cell_y"]
-    seekers, targets = left.dropna(subset=list(left_place)), right.dropna(subset=list(right_place))
+    seekers, targets = left.where(all_present(*left_place)), right.where(all_present(*right_place))
     for cell_name, left_name, right_name in zip(cells, left_place, right_place):
         seekers = seekers.withColumn(cell_name, F.explode(F.sequence(cell(left_name) - 1, cell(left_name) + 1)))
         targets = targets.withColumn(cell_name, cell(right_name))

@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import as_column
 from emberline.functions.numeric import finite, flag
-from emberline.functions.sql_text import as_column
 from emberline.operators.joins import lookup_join
 from emberline.operators.running import running_sum, with_running
 from emberline.session import freeze

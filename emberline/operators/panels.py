@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from emberline.functions.columns import all_present
 from emberline.operators import window_math
 from emberline.session import freeze, ship_library, shuffle_partitions
 
@@ -40,7 +41,7 @@ class Panel:
         """One row per group and member, with its ``_days``, ``_values``, ``_block`` and the group's ``_blocks``."""
         points = F.collect_list(F.struct(F.col(self.day).alias("day"), F.col(self.value).cast("double").alias("value")))
         series = freeze(
-            df.dropna(subset=[self.group, self.member, self.day, self.value])
+            df.where(all_present(self.group, self.member, self.day, self.value))
             .groupBy(self.group, self.member)
             .agg(points["day"].alias("_days"), points["value"].alias("_values"))
         )

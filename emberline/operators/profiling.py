@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from emberline.functions.columns import as_column
 from emberline.functions.numeric import equal_width_bin, finite, pearson, percent
-from emberline.functions.sql_text import as_column
 
 
 class ColumnRoles(NamedTuple):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column, fields_once
 from emberline.session import shuffle_partitions
 
 MAX_RANGES = 2**15
@@ -81,10 +81,11 @@ def running_product(column: Column | str) -> Measure:
 
 def running_list(column: Column | str) -> Measure:
     """All values up to and including the row, nulls too. The output grows with the square of a group's size."""
-    return _fold(
-        F.collect_list(_boxed(column)),
-        F.collect_list,
-        lambda carried, own: F.coalesce(F.concat(F.flatten(carried), own), own)["value"],
+    return Measure(
+        within=lambda rows: F.collect_list(_boxed(column)).over(rows.rowsBetween(*_SO_FAR))["value"],
+        summary=F.sort_array(F.collect_list(F.struct("_sort_key", as_column(column).alias("value"))))["value"],
+        across=lambda summary, ranges: F.flatten(F.collect_list(summary).over(ranges.rowsBetween(*_BEFORE))),
+        combine=lambda carried, own: F.coalesce(F.concat(carried, own), own),
     )
 
 
@@ -153,21 +154,18 @@ def _assign_ranges(keyed: DataFrame, ranges: int | None) -> DataFrame:
     cuts give a correct result; good ones give even ranges.
     """
     cuts = _sample_cuts(keyed, ranges)
-    cuts_type = ArrayType(keyed.schema["_sort_key"].dataType)
-    key, position = F.col("_sort_key"), F.col("_range")
-    rows = keyed.withColumns({"_range": F.lit(0), "_is_cut": F.lit(False)})
+    key_type = keyed.schema["_sort_key"].dataType.toNullable()
+    key, node, met_group = F.col("_sort_key"), F.col("_node"), F.col("_met_group")
+    rows = keyed.withColumns({"_sort_key": key.cast(key_type), "_node": F.lit(0), "_met_group": F.lit(False)})
     stride = len(cuts) + 1
     while stride > 1:
-        level = F.from_json(F.lit(f"[{','.join(cuts[stride // 2 - 1 :: stride])}]"), cuts_type)
-        cut = F.get(level, position)
+        level = F.from_json(F.lit(f"[{','.join(cuts[stride // 2 - 1 :: stride])}]"), ArrayType(key_type))
+        cut = F.get(level, node)
         rows = rows.withColumns(
-            {
-                "_range": 2 * position + (key >= cut).cast("int"),
-                "_is_cut": F.col("_is_cut") | (key["group"] == cut["group"]),
-            }
+            {"_node": 2 * node + (key >= cut).cast("int"), "_met_group": met_group | (key["group"] == cut["group"])}
         )
         stride //= 2
-    return rows
+    return rows.select("*", fields_once(F.struct(node.alias("_range"), met_group.alias("_is_cut"))))
 
 
 def _sample_cuts(keyed: DataFrame, ranges: int | None) -> list[str]:

@@ -14,9 +14,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import as_column
 from emberline.functions.numeric import bucket_label
 from emberline.functions.randomness import random_bits, random_uniform
-from emberline.functions.sql_text import as_column
 from emberline.operators.running import group_size, row_number, with_running
 from emberline.session import freeze
 

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import all_present
 from emberline.functions.numeric import flag
 from emberline.functions.temporal import seconds_after
 from emberline.ml.steps import RobustScale
@@ -160,7 +161,7 @@ def card_histograms(spark: SparkSession, data_dir: str, bins: int = 100) -> Data
 
 def card_running_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction of a known customer with the list of that customer's amounts so far."""
-    payments = _transactions(spark, data_dir).dropna(subset=["customer_id"])
+    payments = _transactions(spark, data_dir).where(all_present("customer_id"))
     measures = {"amounts_so_far": running.running_list("tx_amount")}
     listed = running.with_running(payments, measures, ["tx_time_seconds", *_KEY], ["customer_id"])
     return listed.select(*_KEY, "customer_id", "amounts_so_far")

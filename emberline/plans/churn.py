@@ -69,9 +69,9 @@ def churn_score_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_logistic(examples(customers), FEATURES, LABEL, PROBABILITIES)[0].save(folder)
     load_model(spark, folder).publish(spark, SQL_FUNCTION)
 
-    on_literals = f"SELECT {SQL_FUNCTION}({', '.join('?' for _ in FEATURES)}) AS chances"
+    on_literals = f"SELECT {SQL_FUNCTION}({', '.join(f':{name}' for name in FEATURES)}) AS chances"
     for customer in examples(customers).select(*FEATURES).take(2):
-        log.info("Trial call with %s gives %s", customer, spark.sql(on_literals, args=list(customer)).first().chances)
+        log.info("Trial call with %s gives %s", customer, spark.sql(on_literals, args=customer.asDict()).first().chances)
 
     return spark.sql(
         f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import all_present
 from emberline.operators.lineage import ancestors, upstream_edges
 from emberline.sources.parquet import read_table
 
@@ -13,7 +14,7 @@ def _edges_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     edges = read_table(spark, data_dir, "lineage_edges").select(
         F.col("source_object.name").alias("source"), F.col("target_object.name").alias("target"), "target_object.domain"
     )
-    named = edges.dropna(subset=["source", "target"])
+    named = edges.where(all_present("source", "target"))
     return named, named.where(F.col("domain") == "MODEL").select(F.col("target").alias("start"))
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column
 from emberline.plans import staging
 from emberline.plans.staging import deliver, read_staged_files, with_staged_path
 from emberline.session import new_folder

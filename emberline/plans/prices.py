@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import all_present
 from emberline.functions.numeric import is_finite
 from emberline.operators import series, window_math
 from emberline.operators.panels import Panel, member_correlations, rolling_member_correlations
@@ -37,7 +38,7 @@ def positive_prices(prices: DataFrame) -> DataFrame:
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """``daily_return`` in place of the price, against the symbol's previous positive price."""
-    changes = series.with_returns(positive_prices(prices), SYMBOLS, "adjusted").dropna(subset=["pct_change"])
+    changes = series.with_returns(positive_prices(prices), SYMBOLS, "adjusted").where(all_present("pct_change"))
     return changes.select(*prices.drop("adjusted").columns, F.col("pct_change").alias("daily_return"))
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import all_present, as_column
 from emberline.session import materialize
 from emberline.sources.tables import replace_table
 
@@ -85,4 +85,4 @@ def _keyed(source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The source's usable rows, stored so that Spark can choose the join by their size and split hot keys."""
     if not on:
         raise ValueError("Name the columns on which the source matches the table")
-    return materialize(source.dropna(subset=list(on)))
+    return materialize(source.where(all_present(*on)))

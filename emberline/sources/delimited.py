@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import fields_once
 from emberline.functions.conversion import convert
 from emberline.session import materialize
 from emberline.sources.lines import read_first_lines, read_lines
@@ -41,8 +42,7 @@ def _split_fields(lines: DataFrame, count: int, separator: str, null_token: str)
         "columnNameOfCorruptRecord": "_miscounted",
     }
     fields = F.from_csv("line", ", ".join(f"{name} string" for name in [*names, "_miscounted"]), options)
-    # Filters cannot move below a generator. Below a projection they would parse the line once for each field they use.
-    return lines.select("*", F.inline(F.array(fields))), [F.col(name) for name in names]
+    return lines.select("*", fields_once(fields)), [F.col(name) for name in names]
 
 
 def parse_csv(lines: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline import storage
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column
 from emberline.session import ship_library, shuffle_partitions
 
 # Folders down to this depth are handed to other tasks as they are found; deeper ones are walked by their finder.

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import fields_once
 from emberline.functions.variant import array_at, member_count, parse_json
 from emberline.sources.files import scanned_path
 from emberline.sources.rejects import LoadReport, replace_with_rejects
 
 
 def _with_parsed(texts: DataFrame, column: str) -> DataFrame:
-    """Add ``_parsed``, through a generator so that later filters do not each parse the text again."""
     # A repeated key is valid JSON, and its last value counts. Spark offers this only as a session setting.
     texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return texts.select("*", F.explode(F.array(parse_json(column))).alias("_parsed"))
+    return texts.select("*", fields_once(F.struct(parse_json(column).alias("_parsed"))))
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:

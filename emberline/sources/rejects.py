@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions.sql_text import as_column
+from emberline.functions.columns import as_column
 from emberline.sources.tables import new_table_folder, point_table
 
 

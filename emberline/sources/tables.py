@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline import storage
-from emberline.functions.sql_text import as_column, quote_name, quote_table, sql_literal
+from emberline.functions.columns import as_column
+from emberline.functions.sql_text import quote_name, quote_table, sql_literal
 from emberline.session import freeze, in_parallel, shared_root, unique_name
 
 DATABASE_SETTING = "spark.emberline.database"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberline.functions.columns import all_present
 from emberline.functions.numeric import equal_width_bin, is_finite
 from emberline.ml.drift import DRIFT_BINS, DRIFT_THRESHOLD, stability_term
 from emberline.ml.metrics import error_aggregates
@@ -25,7 +26,7 @@ _STATE_PARTITIONS = "2"
 
 
 def _daily(predictions: DataFrame, timestamp: str, by: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
-    days = predictions.dropna(subset=[timestamp]).groupBy(*by, F.col(timestamp).cast("date").alias("window_day"))
+    days = predictions.where(all_present(timestamp)).groupBy(*by, F.col(timestamp).cast("date").alias("window_day"))
     return days.agg(F.count("*").alias("prediction_count"), *[value.alias(name) for name, value in figures.items()])
 
 
