@@ -40,7 +40,8 @@ def register_batch_function(spark: SparkSession, name: str, function: Callable[.
 
 def register_sql_function(spark: SparkSession, name: str, parameters: Mapping[str, str], body: str) -> None:
     """Name a SQL expression over typed parameters, replacing an earlier one. Spark inlines it into each query."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {quote_name(name)}({schema_text(parameters)}) RETURN {body}")
+    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {quote_name(name)}")
+    spark.sql(f"CREATE TEMPORARY FUNCTION {quote_name(name)}({schema_text(parameters)}) RETURN {body}")
 
 
 def frame_function(

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.ml import PredictionModel, Predictor, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,18 @@ def for_training(examples: DataFrame) -> DataFrame:
     return freeze(examples.repartition(max(shares, 2)))
 
 
+def fit_estimator(estimator: Predictor, examples: DataFrame) -> PredictionModel:
+    """The fitted model without its training summary.
+
+    A summary refers to the session and travels with the model to every task that scores. In Spark 4.1 that fails once
+    anything in the session has used ``DataFrame.observe``. Python has no public way to drop it.
+    """
+    fitted = estimator.copy().fit(examples)
+    if isinstance(fitted, HasTrainingSummary):
+        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return fitted
+
+
 @dataclass(frozen=True)
 class MllibModel(ScoringModel):
     """Adds ``prediction``. For a classifier that is the likeliest of ``classes``, beside their ``probabilities``."""
@@ -91,4 +104,4 @@ def train(
     """Fit the preparation and then the estimator on ``rows``. Give the label's ``classes``, as text, to classify."""
     fitted_steps, prepared = preparation.fit_transform(rows)
     examples = as_examples(prepared, fitted_steps.output_columns(inputs), label, classes)
-    return MllibModel(input_schema(rows, inputs), fitted_steps, estimator.fit(for_training(examples)), classes)
+    return MllibModel(input_schema(rows, inputs), fitted_steps, fit_estimator(estimator, for_training(examples)), classes)

@@ -53,7 +53,7 @@ def load_campaign_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend lines that a load sets aside, each with its file, for the supplier to correct."""
     table = _load_feed(spark, data_dir, "spend", staging.SPEND, "checked_spend")
-    return with_staged_path(spark.table(rejects_table(table)), compressed=True)
+    return with_staged_path(spark.table(rejects_table(table)))
 
 
 def load_card_csv_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def load_card_csv_once(spark: SparkSession, data_dir: str) -> DataFrame:
         deliver(delivery, landing, compress=True)
         load_new_csv(spark, landing, staging.CARD, table).awaitTermination()
     load_new_csv(spark, landing, staging.CARD, table).awaitTermination()
-    return with_staged_path(read_current(spark, table).drop(LOAD_NO), compressed=True)
+    return with_staged_path(read_current(spark, table).drop(LOAD_NO))
 
 
 def load_bank_parquet_once(spark: SparkSession, data_dir: str) -> DataFrame:

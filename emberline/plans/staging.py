@@ -122,7 +122,6 @@ def deliver(files: DataFrame, folder: str | None = None, *, compress: bool = Fal
     return folder
 
 
-def with_staged_path(loaded: DataFrame, *, compressed: bool = False) -> DataFrame:
+def with_staged_path(loaded: DataFrame) -> DataFrame:
     """Turn the ``relative_path`` of a delivered file back into its path in the file area."""
-    path = F.col("relative_path")
-    return loaded.withColumn("relative_path", original_path(F.left(path, F.length(path) - len(".gz")) if compressed else path))
+    return loaded.withColumn("relative_path", original_path("relative_path"))

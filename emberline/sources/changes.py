@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present, as_column
@@ -52,14 +52,13 @@ def update_table(
         rows = stored.join(source.withColumn("_found", F.lit(True)), list(on), "left")
         matches = F.col("_found") & matches
 
-    updated = Observation()
+    updated = rows.where(matches).count()
     changed = {
         name: F.when(matches, value.cast(stored.schema[name].dataType)).otherwise(as_column(name))
         for name, value in assignments.items()
     }
-    rows = rows.observe(updated, F.count_if(matches).alias("rows"))
     replace_table(rows.withColumns(changed).select(*map(as_column, stored.columns)), table)
-    return updated.get["rows"]
+    return updated
 
 
 def delete_rows(

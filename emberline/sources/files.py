@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from emberline import storage
 from emberline.functions.columns import as_column
@@ -25,6 +26,12 @@ from emberline.session import ship_library, shuffle_partitions
 _SHARED_LEVELS = 2
 _BATCH_BYTES = 32 * 2**20
 _ENTRY = pa.schema({"relative_path": pa.string(), "size_bytes": pa.int64()})
+_PORTABLE_ESCAPES = {
+    "%2F": "/",
+    r"\*": "%2A",
+    r"(?<![^/.])_": "%5F",
+    r"(?i)(?<![^/])\.|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)": "%2E",
+}
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,14 +120,21 @@ def write_files(files: DataFrame, folder: str, *, compress: bool = False) -> Non
 
 
 def portable_path(path: Column | str) -> Column:
-    """A path escaped so that Spark's readers neither skip it as hidden nor take part of it for a pattern."""
-    escaped = F.replace(F.replace(F.url_encode(as_column(path)), F.lit("%2F"), F.lit("/")), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(escaped, r"(?<![^/.])_", "%5F"), r"(?<![^/])\.", "%2E")
+    """A path escaped so that Spark's readers do not take it for hidden, for compressed or for a pattern."""
+    escaped = F.url_encode(as_column(path))
+    for pattern, replacement in _PORTABLE_ESCAPES.items():
+        escaped = F.regexp_replace(escaped, pattern, replacement)
+    return escaped
 
 
 def original_path(path: Column | str) -> Column:
-    """The inverse of ``portable_path``."""
-    return F.url_decode(as_column(path))
+    """The inverse of ``portable_path``, also for a file that was then written compressed."""
+    return F.url_decode(F.regexp_replace(as_column(path), r"\.gz$", ""))
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that misses no file. By default Spark ignores one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def scanned_path(folder: str) -> Column:

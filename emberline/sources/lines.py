@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.files import scanned_path
+from emberline.sources.files import file_stream, scanned_path
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -19,7 +19,7 @@ def _without_return(line: str) -> Column:
 
 def read_lines(spark: SparkSession, folder: str, *, skip_header: bool = False, stream: bool = False) -> DataFrame:
     """The lines of all files under ``folder``, compressed or not. No file is ever held in memory whole."""
-    reader = (spark.readStream if stream else spark.read).options(**_READ_OPTIONS)
+    reader = (file_stream(spark) if stream else spark.read).options(**_READ_OPTIONS)
     if skip_header:
         # Only the CSV source knows which line is a file's first. With no quote and the line end as its separator,
         # it returns lines uncut.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,6 @@ class Outcome:
     table: str
     folder: str
     schema: StructType
-    rows: int
 
 
 @dataclass(frozen=True)
@@ -56,18 +55,16 @@ def write_outcomes(parsed: DataFrame, columns: Sequence[str], table: str) -> lis
     bad = F.col("rejected").isNotNull()
     origin = [] if "relative_path" in columns else [F.when(bad, F.col("relative_path")).alias("relative_path")]
     rows = parsed.select(*map(as_column, columns), *origin, "rejected", bad.alias("is_rejected"))
-    counts = Observation()
-    counted = rows.observe(counts, F.count_if(~bad).alias("false"), F.count_if(bad).alias("true"))
-    counted.write.partitionBy("is_rejected").parquet(folder)
+    rows.write.partitionBy("is_rejected").parquet(folder)
     return [
-        Outcome(name, f"{folder}/is_rejected={side}", schema, counts.get[side])
+        Outcome(name, f"{folder}/is_rejected={side}", schema)
         for (name, schema), side in zip(outcome_schemas(parsed, columns, table).items(), ("false", "true"))
     ]
 
 
 def replace_with_rejects(parsed: DataFrame, columns: Sequence[str], table: str) -> LoadReport:
     """Replace ``table`` with the good records and its rejects table with the bad ones."""
-    accepted, rejected = write_outcomes(parsed, columns, table)
-    for outcome in (rejected, accepted):
-        point_table(parsed.sparkSession, outcome.table, outcome.folder, outcome.schema)
-    return LoadReport(table, accepted.rows, rejected.rows)
+    spark = parsed.sparkSession
+    for outcome in write_outcomes(parsed, columns, table):
+        point_table(spark, outcome.table, outcome.folder, outcome.schema)
+    return LoadReport(table, spark.table(table).count(), spark.table(rejects_table(table)).count())

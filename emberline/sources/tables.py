@@ -14,7 +14,7 @@ from typing import Any
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -141,24 +141,21 @@ def replace_partitions(df: DataFrame, table: str, column: str) -> None:
             point_partition(spark, table, column, unquote(name.partition("=")[2]), f"{folder}/{name}")
 
 
-def append_table(df: DataFrame, table: str) -> int:
-    """Add rows to ``table`` by column name, creating it on first use, and return how many were added."""
-    spark = df.sparkSession
-    ensure_table(spark, table, df.schema)
-    added = Observation()
-    rows = df.select(*map(as_column, spark.table(table).columns))
-    rows.observe(added, F.count("*").alias("rows")).write.insertInto(table)
-    return added.get["rows"]
+def append_table(df: DataFrame, table: str) -> None:
+    """Add rows to ``table`` by column name, creating it on first use."""
+    ensure_table(df.sparkSession, table, df.schema)
+    df.select(*map(as_column, df.sparkSession.table(table).columns)).write.insertInto(table)
 
 
 def fan_out(batch: DataFrame, columns_by_table: Mapping[str, Sequence[str]]) -> dict[str, int]:
     """Append the same rows to several tables, each getting its own columns, and return the rows added to each."""
     frozen = freeze(batch)
 
-    def append(table: str) -> int:
-        return append_table(frozen.select(*columns_by_table[table]), table)
+    def append(table: str) -> None:
+        append_table(frozen.select(*columns_by_table[table]), table)
 
-    return dict(zip(columns_by_table, in_parallel(batch.sparkSession, append, columns_by_table)))
+    in_parallel(batch.sparkSession, append, columns_by_table)
+    return dict.fromkeys(columns_by_table, frozen.count())
 
 
 def table_from_query(spark: SparkSession, query: str, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from emberline.sources.delimited import CsvLayout, parse_csv
+from emberline.sources.files import file_stream
 from emberline.sources.lines import read_lines
 from emberline.sources.rejects import outcome_schemas, write_outcomes
 from emberline.sources.tables import drop_table, ensure_table, point_partition
@@ -18,7 +19,7 @@ LOAD_NO = "load_no"
 def load_new_parquet(spark: SparkSession, folder: str, table: str, interval: str | None = None) -> StreamingQuery:
     """Append the Parquet files that ``table`` has not seen. A missing table takes its schema from the files."""
     known = spark.table(table) if spark.catalog.tableExists(table) else spark.read.parquet(folder)
-    return append_stream(spark.readStream.schema(known.schema).parquet(folder), table, interval)
+    return append_stream(file_stream(spark).schema(known.schema).parquet(folder), table, interval)
 
 
 def load_new_csv(

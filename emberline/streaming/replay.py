@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from emberline.functions.randomness import random_integer
 from emberline.session import new_folder
+from emberline.sources.files import file_stream
 
 
 def deliveries(df: DataFrame, count: int = 2, seed: int = 0) -> Iterator[DataFrame]:
@@ -17,9 +19,25 @@ def deliveries(df: DataFrame, count: int = 2, seed: int = 0) -> Iterator[DataFra
     return (df.where(part == number) for number in range(1, count + 1))
 
 
+class Inbox:
+    """A new folder that receives rows as Parquet files."""
+
+    def __init__(self, spark: SparkSession, schema: StructType) -> None:
+        self.spark, self.schema, self.folder = spark, schema, new_folder(spark, "inbox")
+
+    def receive(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.folder)
+
+    def stream(self) -> DataFrame:
+        return file_stream(self.spark).schema(self.schema).parquet(self.folder)
+
+    def contents(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+
 def replay(df: DataFrame, start: Callable[[DataFrame], StreamingQuery], count: int = 2) -> None:
     """After each delivery, start the job on the stream of delivered rows and wait for it to catch up and stop."""
-    inbox = new_folder(df.sparkSession, "inbox")
+    inbox = Inbox(df.sparkSession, df.schema)
     for delivery in deliveries(df, count):
-        delivery.write.mode("append").parquet(inbox)
-        start(df.sparkSession.readStream.schema(df.schema).parquet(inbox)).awaitTermination()
+        inbox.receive(delivery)
+        start(inbox.stream()).awaitTermination()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import gzip
 import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -67,3 +69,14 @@ def plan_text(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain()
     return text.getvalue()
+
+
+def read_url(url: str) -> bytes:
+    return Path(unquote(urlparse(url).path)).read_bytes()
+
+
+def write_texts(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(folder)
