@@ -46,6 +46,11 @@ def member_count(value: Column | str) -> Column:
     return F.array_size(F.map_keys(F.try_variant_get(value, "$", "map<string,variant>")))
 
 
+def row_json(columns: Sequence[str]) -> Column:
+    """The named columns as the text of one JSON object, without those that are null."""
+    return F.to_json(F.struct(*map(as_column, columns)), {"ignoreNullFields": "true"})
+
+
 def row_object(columns: Sequence[str]) -> Column:
-    """The named columns as one name-to-value object, without those that are null."""
-    return F.parse_json(F.to_json(F.struct(*map(as_column, columns)), {"ignoreNullFields": "true"}))
+    """The named columns as one variant object, in which values keep their types."""
+    return F.to_variant_object(F.struct(*map(as_column, columns)))

@@ -12,20 +12,21 @@ one (Chan, "Closest-point problems simplified on the RAM", 2002), and the neighb
 
 from __future__ import annotations
 
-import json
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import as_column
-from emberline.functions.numeric import finite, flag
+from emberline.functions.numeric import finite
 from emberline.operators.joins import lookup_join
-from emberline.operators.running import running_sum, with_running
-from emberline.session import freeze
+from emberline.session import ship_library
 
 # Patterns of gaps, and with them lanes, can double with every feature.
 MAX_FEATURES = 8
@@ -34,33 +35,65 @@ _SHIFTS = 3
 _CURVE_SPAN = (0.001, 0.999)
 _EXACT_BITS = 52
 
+_DONORS_PER_MARK = 100
+_MARKS_PER_STRETCH = 64
+_MAX_MARKS = 2_000_000
+
 
 @dataclass(frozen=True)
 class DonorSummary:
     """What the search needs to know about the donors as a whole."""
 
+    rows: int
     patterns: list[int]
     means: list[float | None]
     lows: list[float]
     width: float
 
 
-def point_of(features: Sequence[str]) -> Column:
-    """The features as one array, with null for a value that is missing or not finite."""
-    return F.array(*[finite(name).cast("double") for name in features])
+class _Lane(NamedTuple):
+    """Patterns have one bit per feature."""
+
+    donor_pattern: int
+    shared: int
+    shift: int
+
+    def places(self, points: np.ndarray, summary: DonorSummary) -> np.ndarray:
+        slots = _slots(self.shared)
+        if len(slots) == 1:
+            return points[:, slots[0]]
+        bits = _EXACT_BITS // len(slots)
+        unit = np.clip((points - summary.lows)[:, slots] / summary.width, 0, 1)
+        cells = ((unit + self.shift / _SHIFTS) * 2 ** (bits - 1)).astype(np.int64).T
+        return sum((cell >> bit & 1) << (bit * len(slots) + n) for n, cell in enumerate(cells) for bit in range(bits)) * 1.0
+
+
+def _slots(pattern: int) -> list[int]:
+    return [slot for slot in range(pattern.bit_length()) if pattern >> slot & 1]
 
 
 def _pattern(count: int) -> Column:
-    """A bit for each feature that ``point`` has."""
-    return sum(flag(F.col("point")[n].isNotNull()) * 2**n for n in range(count))
+    return F.expr(" + ".join(f"if(point[{slot}] IS NULL, 0, {2**slot})" for slot in range(count)))
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The points as a matrix with NaN in the gaps, and their patterns."""
+    points = pc.list_flatten(rows["point"]).to_numpy(zero_copy_only=False).reshape(-1, count)
+    return points, ~np.isnan(points) @ 2 ** np.arange(count)
+
+
+def point_of(features: Sequence[str]) -> Column:
+    """The features as one array, with null for a value that is missing or not finite."""
+    return F.array(*[finite(name).cast("double") for name in features])
 
 
 def summarize_donors(donors: DataFrame, count: int) -> DonorSummary:
     """One pass over ``donors``, whose ``point`` has ``count`` features."""
     if count > MAX_FEATURES:
         raise ValueError(f"Neighbours can be searched over at most {MAX_FEATURES} features")
-    values = [F.col("point")[n] for n in range(count)]
-    patterns, means, spans = donors.agg(
+    values = [F.get("point", slot) for slot in range(count)]
+    rows, patterns, means, spans = donors.agg(
+        F.count("*"),
         F.collect_set(_pattern(count)),
         F.array(*map(F.avg, values)),
         F.array(*[F.percentile_approx(value, _CURVE_SPAN) for value in values]),
@@ -68,7 +101,20 @@ def summarize_donors(donors: DataFrame, count: int) -> DonorSummary:
     spans = [span or [0.0, 0.0] for span in spans]
     # Sketches can differ slightly between runs. Widening to a power of two makes the curve the same regardless.
     width = 2.0 ** math.ceil(math.log2(max(high - low for low, high in spans) or 1.0))
-    return DonorSummary(sorted(patterns), means, [low // width * width for low, _ in spans], 2 * width)
+    return DonorSummary(rows, sorted(patterns), means, [low // width * width for low, _ in spans], 2 * width)
+
+
+def _lanes(donor_patterns: Sequence[int], wanted_patterns: Sequence[int]) -> list[_Lane]:
+    useful = {(has, has & seeks) for has in donor_patterns for seeks in wanted_patterns if has & seeks not in (0, has)}
+    return [_Lane(*pair, shift) for pair in sorted(useful) for shift in range(_SHIFTS if pair[1].bit_count() > 1 else 1)]
+
+
+def _marks(donors: DataFrame, lanes: Sequence[_Lane], summary: DonorSummary) -> list[np.ndarray]:
+    """Per lane, the sorted, distinct places of a bounded sample of donors. They only decide how work is shared."""
+    most = _MAX_MARKS // max(len(lanes), 1)
+    sample = donors.select("point").sample(min(1 / _DONORS_PER_MARK, most / max(summary.rows, 1)), seed=0)
+    points, patterns = _unpack(sample.toArrow(), len(summary.means))
+    return [np.unique(lane.places(points[patterns == lane.donor_pattern], summary)) for lane in lanes]
 
 
 def nearest_donors(points: DataFrame, donors: DataFrame, summary: DonorSummary, size: int) -> DataFrame:
@@ -76,79 +122,72 @@ def nearest_donors(points: DataFrame, donors: DataFrame, summary: DonorSummary,
 
     ``donors`` has a unique ``donor`` and its ``point``. Ties go to the smaller id. A point that shares no feature
     with any such donor has no row.
+
+    Sampled donors mark each lane and cut it into stretches, one per call. A point visits every stretch within ``size``
+    marks of it. Each mark is a donor, so these are sure to hold its ``size`` neighbours on either side.
     """
-    count = len(summary.means)
-    wanted = freeze(points.select("point").where(_pattern(count).between(1, 2**count - 2)).distinct())
-    wanted_patterns = wanted.agg(F.collect_set(_pattern(count))).first()[0]
-    donor_lanes, wanted_lanes = _plan_lanes(summary.patterns, wanted_patterns)
+    spark, count = points.sparkSession, len(summary.means)
+    ship_library(spark)
+    wanted = points.select("point").where(_pattern(count).between(1, 2**count - 2))
+    lanes = _lanes(summary.patterns, wanted.agg(F.collect_set(_pattern(count))).first()[0])
+    marks = spark.sparkContext.broadcast(_marks(donors, lanes, summary))
+
+    def into_stretches(rows: DataFrame, are_donors: bool) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values, patterns = _unpack(batch, count)
+                for number, lane in enumerate(lanes):
+                    fits = patterns == lane.donor_pattern if are_donors else patterns & lane.donor_pattern == lane.shared
+                    places = lane.places(values[fits], summary)
+                    passed, reach = np.searchsorted(marks.value[number], places, side="right"), 0 if are_donors else size
+                    first, last = (np.maximum(passed + step, 0) // _MARKS_PER_STRETCH for step in (-reach, reach))
+                    placed = batch.filter(fits).append_column("lane", pa.array(np.full(len(places), number)))
+                    placed = placed.append_column("place", pa.array(places))
+                    for further in range((last - first).max(initial=-1) + 1):
+                        yield placed.append_column("stretch", pa.array(first + further)).filter(first + further <= last)
+
+        return rows.mapInArrow(deal, f"{rows.schema.toDDL()}, lane bigint, place double, stretch bigint")
 
     # Of the donors at one place only the smallest ids can be chosen. Tasks drop the others before the shuffle.
-    first_at_place = F.row_number().over(Window.partitionBy("lane", "place").orderBy("donor"))
-    offers = _into_lanes(donors.select("donor", "point"), donor_lanes, summary)
-    offers = offers.withColumn("_nth", first_at_place).where(F.col("_nth") <= size).drop("_nth")
-    entries = freeze(offers.unionByName(_into_lanes(wanted, wanted_lanes, summary), allowMissingColumns=True))
+    nth_at_place = F.row_number().over(Window.partitionBy("place", "lane").orderBy("donor"))
+    offers = into_stretches(donors.select("donor", "point"), True).withColumn("nth", nth_at_place).where(f"nth <= {size}")
+    seekers = into_stretches(wanted.distinct(), False)
+    entry = f"struct<distance double, donor {dict(donors.dtypes)['donor']}, value double>"
+    per_stretch = (
+        seekers.groupBy("lane", "stretch")
+        .cogroup(offers.groupBy("lane", "stretch"))
+        .applyInArrow(lambda a, b: _closest(a, b, count, size), f"point array<double>, slot int, nearest array<{entry}>")
+    )
+    # A point has one short list per stretch that it visited.
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, size)
+    mean = "aggregate(nearest.value, 0D, (total, value) -> total + value) / size(nearest) AS imputed"
+    return per_stretch.groupBy("point", "slot").agg(merged.alias("nearest")).selectExpr("point", "slot", "nearest.donor AS donors", mean)
+
+
+def _closest(seekers: pa.Table, offers: pa.Table, count: int, size: int) -> pa.Table:
+    """Within one stretch: each point's nearest donors among those next to it, for every feature they can give."""
+    if not len(seekers) or not len(offers):
+        return pa.table({})
+    offers = offers.sort_by("donor")
+    along = np.argsort(offers["place"].to_numpy(), kind="stable")
+    (wanted, seeks), (offered, has) = _unpack(seekers, count), _unpack(offers, count)
 
-    is_donor = F.col("donor").isNotNull()
-    ranked = freeze(with_running(entries, {"rank": running_sum(flag(is_donor))}, ["place", "donor"], ["lane"]))
     # Looking back must reach the smallest id at the farthest place that it touches, hence twice as far as ahead.
-    adjacent = F.explode(F.sequence(F.col("rank") - (2 * size - 2), F.col("rank") + size))
-    seekers = ranked.where(~is_donor).select("point", "lane", adjacent.alias("rank"))
-    offered = ranked.where(is_donor).select("lane", "rank", "donor", F.col("point").alias("offer"))
-    return _closest(seekers.join(offered, ["lane", "rank"]), count, size)
-
-
-def _plan_lanes(donor_patterns: Sequence[int], wanted_patterns: Sequence[int]) -> tuple[dict, dict]:
-    """For each pattern of either side, its lanes: their number, shared features and shift."""
-    lanes: dict[tuple[int, int, int], dict[str, int]] = {}
-    of_donor, of_wanted = defaultdict(list), defaultdict(list)
-    for has in donor_patterns:
-        for seeks in sorted(wanted_patterns):
-            shared = has & seeks
-            if shared in (0, has):
-                continue
-            for shift in range(1 if shared.bit_count() == 1 else _SHIFTS):
-                if (has, shared, shift) not in lanes:
-                    lanes[has, shared, shift] = {"lane": len(lanes), "shared": shared, "shift": shift}
-                    of_donor[has].append(lanes[has, shared, shift])
-                of_wanted[seeks].append(lanes[has, shared, shift])
-    return of_donor, of_wanted
-
-
-def _into_lanes(rows: DataFrame, lanes: dict, summary: DonorSummary) -> DataFrame:
-    """One copy of each row per lane of its pattern, with its ``place`` along that lane."""
-    count = len(summary.means)
-    by_pattern = json.dumps([lanes.get(pattern, []) for pattern in range(2**count)])
-    lane_table = F.from_json(F.lit(by_pattern), "array<array<struct<lane int, shared int, shift int>>>")
-    copies = rows.select("*", F.inline(lane_table[_pattern(count)]))
-
-    bits = _EXACT_BITS // count
-    cells = {}
-    for n, low in enumerate(summary.lows):
-        unit = F.least(F.greatest((F.col("point")[n] - low) / summary.width, F.lit(0.0)), F.lit(1.0))
-        cell = F.floor((unit + F.col("shift") / _SHIFTS) * 2 ** (bits - 1))
-        cells[f"cell_{n}"] = cell * F.getbit("shared", F.lit(n))
-    curve = " + ".join(
-        "(" + " + ".join(f"shiftleft(cell_{n} & {2**bit}L, {bit * (count - 1) + n})" for bit in range(bits)) + ")"
-        for n in range(count)
-    )
-    single = [F.when(F.col("shared") == 2**n, F.col("point")[n]) for n in range(count)]
-    place = F.coalesce(*single, F.expr(curve).cast("double"))
-    return copies.withColumns(cells).select(*rows.columns, "lane", place.alias("place"))
-
-
-def _closest(candidates: DataFrame, count: int, size: int) -> DataFrame:
-    """Keep the nearest candidates. A point has a few per lane, so its list is short."""
-    gaps = [F.col("point")[n] - F.col("offer")[n] for n in range(count)]
-    distance = sum(F.zeroifnull(gap * gap) for gap in gaps) / sum(flag(gap.isNotNull()) for gap in gaps)
-    values = candidates.select("point", "donor", distance.alias("distance"), F.posexplode("offer").alias("slot", "value"))
-    useful = values.where(F.col("value").isNotNull() & F.get("point", "slot").isNull())
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "donor", "value"))), 1, size)
-    total = F.aggregate("nearest.value", F.lit(0.0), lambda so_far, value: so_far + value)
-    return (
-        useful.groupBy("point", "slot")
-        .agg(nearest.alias("nearest"))
-        .select("point", "slot", F.col("nearest.donor").alias("donors"), (total / F.size("nearest")).alias("imputed"))
-    )
+    after = np.searchsorted(offers["place"].to_numpy()[along], seekers["place"].to_numpy(), side="right")
+    span = min(3 * size, len(offers))
+    adjacent = along[np.clip(after - 2 * size, 0, len(offers) - span)[:, None] + np.arange(span)]
+    shared = _slots(int(has[0] & seeks[0]))
+    distances = sum((offered[adjacent, slot] - wanted[:, [slot]]) ** 2 for slot in shared) / len(shared)
+    best = np.lexsort((adjacent, distances))[:, :size]
+    chosen, distances = (np.take_along_axis(matrix, best, axis=1).ravel() for matrix in (adjacent, distances))
+
+    def for_feature(slot: int) -> pa.Table:
+        entries = [distances, offers["donor"].take(chosen).combine_chunks(), offered[chosen, slot]]
+        starts = np.arange(len(seekers) + 1, dtype=np.int32) * best.shape[1]
+        nearest = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(entries, ["distance", "donor", "value"]))
+        return pa.table({"point": seekers["point"], "slot": np.full(len(seekers), slot, np.int32), "nearest": nearest})
+
+    return pa.concat_tables(map(for_feature, _slots(int(has[0] & ~seeks[0]))))
 
 
 def as_donors(df: DataFrame, key: Column | str, features: Sequence[str]) -> DataFrame:

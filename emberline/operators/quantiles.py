@@ -12,28 +12,36 @@ from emberline.operators.running import group_sum, running_sum, with_running
 from emberline.session import freeze
 
 
-def distribution(df: DataFrame, column: str, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def distribution(
+    df: DataFrame,
+    column: str,
+    quantiles: Mapping[str, float],
+    by: Sequence[str] = (),
+    max_gathered_values: int = 20_000,
+) -> DataFrame:
     """Per group: ``value_count``, ``min_value``, ``mean_value``, ``max_value`` and the named quantiles.
 
     Only finite values count, and a group without any has no row. The p-quantile interpolates linearly at position
-    ``p * (n - 1)`` of the sorted values. Equal values are counted first, so ties cost nothing.
+    ``p * (n - 1)`` of the sorted values. Equal values are counted first. If that leaves few, ``F.percentile`` takes
+    them; otherwise they are ranked in parallel.
     """
-    value, copies, upto, total = F.col("_value"), F.col("count"), F.col("_upto"), F.col("_total")
+    value, copies = F.col("_value"), F.col("count")
     counts = freeze(df.where(is_finite(column)).groupBy(*by, F.col(column).cast("double").alias("_value")).count())
-    ranked = with_running(counts, {"_upto": running_sum(copies), "_total": group_sum(copies)}, [value], by)
-
-    def at(position: Column) -> Column:
-        return F.min(F.when(upto > position, value))
-
-    def quantile(probability: float) -> Column:
-        position = (total - 1) * float(probability)
-        below, above = at(F.floor(position)), at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    return ranked.groupBy(*by).agg(
-        F.coalesce(F.sum(copies), F.lit(0)).alias("value_count"),
+    if counts.count() <= max_gathered_values:
+        found = {name: F.percentile(value, probability, copies) for name, probability in quantiles.items()}
+    else:
+        counts = with_running(counts, {"_upto": running_sum(copies), "_total": group_sum(copies)}, [value], by)
+        found = {name: _from_ranks(value, probability) for name, probability in quantiles.items()}
+    return counts.groupBy(*by).agg(
+        F.zeroifnull(F.sum(copies)).alias("value_count"),
         F.min(value).alias("min_value"),
         (F.sum(value * copies) / F.sum(copies)).alias("mean_value"),
         F.max(value).alias("max_value"),
-        *[quantile(probability).alias(name) for name, probability in quantiles.items()],
+        *[quantile.alias(name) for name, quantile in found.items()],
     )
+
+
+def _from_ranks(value: Column, probability: float) -> Column:
+    position = (F.col("_total") - 1) * float(probability)
+    below, above = (F.min(F.when(F.col("_upto") > whole(position), value)) for whole in (F.floor, F.ceil))
+    return below + (above - below) * F.max(position - F.floor(position))

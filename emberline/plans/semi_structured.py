@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import fields_once
 from emberline.functions.conversion import iso_timestamp
-from emberline.functions.variant import array_at, json_at, member_count, row_object, text_at
+from emberline.functions.variant import array_at, json_at, row_json, text_at
 from emberline.plans.staging import deliver, read_staged_files, with_staged_path
 from emberline.session import freeze, spread
 from emberline.sources.json_files import load_json, parse_json_files, parse_json_lines
@@ -76,10 +77,6 @@ def trace_events_by_executable(spark: SparkSession, data_dir: str, pattern: str
 def bank_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank record as one name-to-value object, whatever its columns, with two members read back by name."""
     contacts = spread(read_table(spark, data_dir, "bank_contacts"))
-    return contacts.select("contact_id", row_object(contacts.columns).alias("object")).select(
-        "contact_id",
-        F.to_json("object").alias("record"),
-        member_count("object").alias("field_count"),
-        text_at("object", "$.job").alias("job"),
-        F.try_variant_get("object", "$.balance", "bigint").alias("balance"),
-    )
+    records = contacts.select("contact_id", row_json(contacts.columns).alias("record"))
+    field_count = F.array_size(F.json_object_keys("record")).alias("field_count")
+    return records.select("*", field_count, fields_once(F.from_json("record", "job string, balance bigint")))

@@ -140,5 +140,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def scanned_path(folder: str) -> Column:
     """In a scan of ``folder`` by one of Spark's file sources: the path of a row's file, relative to the folder."""
     root = storage.locate(folder)[1] + "/"
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    url = F.col("_metadata.file_path")
+    # Decoding costs more per row than reading it, and most paths need none.
+    path = F.when(url.contains("%"), F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))).otherwise(url)
     return F.substr(path, F.instr(path, root) + len(root))

@@ -53,13 +53,14 @@ def test_tiny_tables(spark, size):
     assert running.with_running(spark.range(size), {"n": running.row_number()}, ["id"]).collect() == [(0, 1)] * size
 
 
-def test_quantiles_interpolate_like_numpy(spark):
+@pytest.mark.parametrize("max_gathered_values", [0, 10_000], ids=["ranked", "gathered"])
+def test_quantiles_interpolate_like_numpy(spark, max_gathered_values):
     generator = np.random.default_rng(0)
     groups = {"smooth": generator.normal(size=3000), "tied": generator.integers(0, 3, 500) * 1.0, None: np.array([7.0])}
     records = [(key, float(value)) for key, values in groups.items() for value in values]
     records += [("smooth", None), ("tied", float("nan")), ("unusable", float("inf"))]
     places = {"low": 0.0, "p05": 0.05, "median": 0.5, "high": 1.0}
     assert_rows(
-        distribution(spark.createDataFrame(records, "k string, v double"), "v", places, by=["k"]),
+        distribution(spark.createDataFrame(records, "k string, v double"), "v", places, ["k"], max_gathered_values),
         [(k, len(v), v.min(), v.mean(), v.max(), *np.quantile(v, list(places.values()))) for k, v in groups.items()],
     )
