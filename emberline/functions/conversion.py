@@ -1,11 +1,13 @@
 """Strict conversion of text to typed values.
 
-Spark's casts accept more than a data file should: ``'1d'`` as a double, ``'2024'`` as a date. These accept only the
-written forms below and give null for everything else.
+Spark's casts accept more than a data file should: ``'1d'`` as a double, ``'2024'`` as a date, ``'1.5'`` as a whole
+decimal. These accept only the proper written forms and give null for everything else.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ def convert(text: Column, data_type: str) -> Column:
     """``text`` as a value of the named Spark type, null if it is not one."""
     if data_type in _WRITTEN_FORMS:
         return _cast_if_written_as(text, _WRITTEN_FORMS[data_type], data_type)
+    if decimal := re.fullmatch(r"decimal\(\d+, ?(\d+)\)", data_type):
+        return _cast_if_written_as(text, rf"\s*[+-]?\d*(\.\d{{0,{decimal[1]}}}0*)?\s*", data_type)
     return text if data_type == "string" else text.try_cast(data_type)
 
 

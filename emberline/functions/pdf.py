@@ -29,6 +29,7 @@ def pdf_pages(content: bytes) -> list[str]:
         if b"/Subtype" in settings or b"/Type" in settings or b"/Length1" in settings:
             continue
         drawing = zlib.decompress(data) if b"/FlateDecode" in settings else data
-        parts = [_ESCAPE.sub(_unescape, m[1]) if m[1] is not None else b"\n" for m in _STRING_OR_NEW_LINE.finditer(drawing)]
+        pieces = _STRING_OR_NEW_LINE.finditer(drawing)
+        parts = [b"\n" if piece[1] is None else _ESCAPE.sub(_unescape, piece[1]) for piece in pieces]
         pages.append(b"".join(parts).decode("cp1252", "replace").strip("\n") + "\n")
     return pages

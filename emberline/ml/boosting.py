@@ -37,7 +37,7 @@ from emberline.session import freeze, ship_library
 # The tables that travel in each pass have an entry for every two bins, so this bounds their size.
 MAX_TOTAL_BINS = 1024
 _MIN_LEAF_ROWS = 5
-_CELLS_PER_TASK = 200_000
+_CELLS_PER_TASK = 50_000
 _MIN_TASKS = 2
 _DIRECT_MERGE_TASKS = 32
 
@@ -161,7 +161,8 @@ def _cell_blocks(prepared: DataFrame, label: str, binning: _Bins) -> RDD[_Block]
     binned = prepared.selectExpr(*binning.expressions(), f"double({quote_name(label)}) AS label")
     bins = binned.columns[:-1]
     cells = freeze(binned.groupBy(*bins).agg(F.count("label"), F.sum("label")).dropna())
-    return cells.repartition(max(_MIN_TASKS, math.ceil(cells.count() / _CELLS_PER_TASK)), *bins).rdd.mapPartitions(_pack)
+    tasks = max(_MIN_TASKS, math.ceil(cells.count() / _CELLS_PER_TASK))
+    return cells.repartition(tasks, *bins).rdd.mapPartitions(_pack)
 
 
 def _pair_sums(slots: np.ndarray, weights: np.ndarray, table_size: int) -> np.ndarray:

@@ -32,7 +32,9 @@ class CustomModel(ScoringModel):
 
     @classmethod
     def from_files(
-        cls, source_path: str, class_name: str, parameter_path: str, inputs: Mapping[str, str], outputs: Mapping[str, str]
+        cls, source_path: str, class_name: str, parameter_path: str, inputs: Mapping[
+            str, str
+        ], outputs: Mapping[str, str]
     ) -> CustomModel:
         parameters = storage.read_bytes(parameter_path, MAX_SIDE_FILE_BYTES)
         return cls(inputs, outputs, SourceCode.read(source_path, class_name), parameters)

@@ -32,7 +32,9 @@ def explain_linear(model: LinearModel, df: DataFrame) -> DataFrame:
     model.check_inputs(df)
     means = MeanFill(list(model.weights), default=0.0).fit(df).values
     base = F.lit(model.intercept + sum(weight * means[name] for name, weight in model.weights.items()))
-    parts = {name + SUFFIX: F.zeroifnull(weight * (finite(name) - means[name])) for name, weight in model.weights.items()}
+    parts = {
+        name + SUFFIX: F.zeroifnull(weight * (finite(name) - means[name])) for name, weight in model.weights.items()
+    }
     return df.withColumns({"prediction": sum(parts.values(), base), "base_value": base, **parts})
 
 
@@ -47,7 +49,8 @@ def explain_trees(model: BoostedModel | MllibModel, df: DataFrame) -> DataFrame:
     def explain(*features: pa.Array) -> pa.Array:
         columns = np.array([feature.to_numpy(zero_copy_only=False) for feature in features])
         estimates = ensemble.predict(columns)
-        return pa.StructArray.from_arrays([estimates, np.full_like(estimates, base), *ensemble.shapley_values(columns)], names)
+        results = [estimates, np.full_like(estimates, base), *ensemble.shapley_values(columns)]
+        return pa.StructArray.from_arrays(results, names)
 
     prepared = model.preparation.transform(df.withColumn("_row", F.struct("*")))
     result = explain(*[as_column(name).cast("double") for name in model.features])

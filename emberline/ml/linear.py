@@ -78,7 +78,8 @@ def fit_elastic_net(rows: DataFrame, inputs: Sequence[str], label: str, alpha: f
         maxIter=1000,
         tol=1e-12,
     ).fit(examples)
-    return LinearModel(input_schema(rows, inputs), fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())))
+    weights = dict(zip(inputs, fitted.coefficients.toArray().tolist()))
+    return LinearModel(input_schema(rows, inputs), fitted.intercept, weights)
 
 
 class Coefficient(NamedTuple):

@@ -39,7 +39,8 @@ def binary_metrics(df: DataFrame, actual: str, predicted: str, positive: Any, by
     """Confusion counts, accuracy, precision, recall and F1 for one class against the rest. Null pairs are left out."""
     truth, guess = F.col(actual) == positive, F.col(predicted) == positive
     cases = {"tp": truth & guess, "fp": ~truth & guess, "fn": truth & ~guess, "tn": ~truth & ~guess}
-    counts = df.where(all_present(actual, predicted)).groupBy(*by).agg(*[F.count_if(c).alias(n) for n, c in cases.items()])
+    judged = df.where(all_present(actual, predicted))
+    counts = judged.groupBy(*by).agg(*[F.count_if(case).alias(name) for name, case in cases.items()])
     tp, fp, fn, tn = map(F.col, cases)
     return counts.withColumns(
         {

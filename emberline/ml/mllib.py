@@ -13,22 +13,24 @@ from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import fields_once
 from emberline.functions.sql_text import quote_name
 from emberline.ml.model import ScoringModel, input_schema
 from emberline.ml.preparation import Preparation, PreparationModel
 from emberline.session import freeze, shuffle_partitions
 
-_MIN_TASK_ROWS = 4000
+_MIN_TASK_ROWS = 10_000
 
 
-def feature_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({quote_name(name)})' for name in columns)})")
+def _feature_vector(columns: Sequence[str]) -> Column:
+    numbers = ", ".join(f"double({quote_name(name)})" for name in columns)
+    return array_to_vector(F.expr(f"array({numbers})")).alias("features")
 
 
 def as_examples(prepared: DataFrame, features: Sequence[str], label: str, classes: Sequence[str] | None) -> DataFrame:
     """MLlib's ``features`` and ``label`` columns. A class becomes its position in ``classes``."""
     target = F.array_position(F.lit(list(classes)), F.col(label).cast("string")) - 1 if classes else F.col(label)
-    return prepared.select(array_to_vector(feature_array(features)).alias("features"), target.cast("double").alias("label"))
+    return prepared.select(_feature_vector(features), target.cast("double").alias("label"))
 
 
 def for_training(examples: DataFrame) -> DataFrame:
@@ -70,12 +72,12 @@ class MllibModel(ScoringModel):
 
     def _score(self, df: DataFrame) -> DataFrame:
         prepared = self.preparation.transform(df.withColumn("_row", F.struct("*")))
-        scored = self.fitted.transform(prepared.select("_row", array_to_vector(feature_array(self.features)).alias("features")))
+        scored = self.fitted.transform(prepared.select("_row", _feature_vector(self.features)))
         if not self.classes:
-            return scored.select("_row.*", "prediction")
-        chances = F.col("probabilities")
-        likeliest = F.element_at(F.lit(list(self.classes)), F.array_position(chances, F.array_max(chances)).cast("int"))
-        return scored.select("_row.*", vector_to_array("probability").alias("probabilities")).withColumn("prediction", likeliest)
+            return scored.select("_row.*", fields_once(F.struct("prediction")))
+        scored = scored.select("_row.*", fields_once(F.struct(vector_to_array("probability").alias("probabilities"))))
+        likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
+        return scored.withColumn("prediction", F.element_at(F.lit(list(self.classes)), likeliest))
 
     def _save(self, folder: str) -> dict[str, Any]:
         self.fitted.save(f"{folder}/mllib")
@@ -103,5 +105,5 @@ def train(
 ) -> MllibModel:
     """Fit the preparation and then the estimator on ``rows``. Give the label's ``classes``, as text, to classify."""
     fitted_steps, prepared = preparation.fit_transform(rows)
-    examples = as_examples(prepared, fitted_steps.output_columns(inputs), label, classes)
-    return MllibModel(input_schema(rows, inputs), fitted_steps, fit_estimator(estimator, for_training(examples)), classes)
+    examples = for_training(as_examples(prepared, fitted_steps.output_columns(inputs), label, classes))
+    return MllibModel(input_schema(rows, inputs), fitted_steps, fit_estimator(estimator, examples), classes)

@@ -39,8 +39,13 @@ class ScoringModel(ABC):
         """Store the model with its schemas. The description is written last, so a half-saved model cannot be loaded."""
         if storage.exists(f"{folder}/model.json"):
             raise FileExistsError(f"{folder} holds a model already")
-        description = {"inputs": dict(self.inputs), "outputs": dict(self.outputs), "state": self._save(folder)}
-        storage.write_json(f"{folder}/model.json", {"kind": [type(self).__module__, type(self).__name__], **description})
+        description = {
+            "kind": [type(self).__module__, type(self).__name__],
+            "inputs": dict(self.inputs),
+            "outputs": dict(self.outputs),
+            "state": self._save(folder),
+        }
+        storage.write_json(f"{folder}/model.json", description)
 
     @abstractmethod
     def _score(self, df: DataFrame) -> DataFrame: ...

@@ -137,7 +137,8 @@ class NeighbourFill(Step):
         folder = self.donor_folder or new_folder(df.sparkSession, "donors")
         donors = neighbours.as_donors(df, self.key, self.columns)
         donors.write.parquet(folder)
-        return DonorFill(self.columns, folder, asdict(neighbours.summarize_donors(donors, len(self.columns))), self.size)
+        summary = neighbours.summarize_donors(donors, len(self.columns))
+        return DonorFill(self.columns, folder, asdict(summary), self.size)
 
 
 # Scaling
@@ -283,7 +284,7 @@ class Ordinal(FittedStep):
 
 @dataclass(frozen=True)
 class Flags(FittedStep):
-    """One 0 or 1 per category, as ``<column>_ohe_<category>``. Null gives zeros, as does an unknown value if allowed."""
+    """A 0 or 1 per category, as ``<column>_ohe_<category>``. Null gives zeros, as do unknown values if allowed."""
 
     categories: Mapping[str, Sequence[str]]
     allow_unknown: bool = True
@@ -370,7 +371,8 @@ class Bands(FittedStep):
         value = as_column(self.column)
         first = value - F.pmod(value - 2, self.width)
         last = first + F.least(F.lit(self.width - 1), self.high - first)
-        label = F.when(value <= 0, "NEVER").when(value == 1, "1-1").when(value <= self.high, F.concat_ws("-", first, last))
+        band = F.concat_ws("-", first, last)
+        label = F.when(value <= 0, "NEVER").when(value == 1, "1-1").when(value <= self.high, band)
         return df.withColumn(f"{self.column}_bucket", label).drop(self.column)
 
     def outputs(self) -> dict[str, list[str]]:

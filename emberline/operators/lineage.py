@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.session import freeze, materialize
 
-# Hops between two checkpoints. More of them mean fewer jobs, and a little more repeated work on cycles.
-_HOPS_PER_PASS = 4
+# A small frontier takes several hops between checkpoints, which saves jobs. A large one is checked against the known
+# pairs after every hop, because following a cycle would repeat a lot of work.
+_SMALL_FRONTIER = 50_000
+_FIRST_HOPS, _MOST_HOPS = 2, 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -23,23 +25,35 @@ def reverse(edges: DataFrame) -> DataFrame:
 def _walk(edges: DataFrame, starts: DataFrame, max_distance: int | None) -> DataFrame:
     """Breadth-first search: ``start``, ``node`` and the fewest edges between them, the start itself at 0.
 
-    Only pairs that belong to the result are ever formed, and a cycle ends when it brings no new pair.
+    Starts travel in teams of 64, as the bits of one number (Then et al., "The more the merrier", 2014). Ancestry that
+    a team shares, such as everything behind a hub, is therefore walked once and not once per start.
     """
-    steps = edges.select(F.col("target").alias("node"), "source")
-    reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("distance")).distinct()
-    distance = 0
+    numbered = starts.select("start").distinct().withColumn("id", F.monotonically_increasing_id())
+    roster = freeze(numbered.selectExpr("start", "id DIV 64 AS team", "shiftleft(1L, int(id % 64)) AS bit"))
+    steps = edges.selectExpr("target AS node", "source")
+
+    reached = frontier = roster.selectExpr("team", "start AS node", "bit AS bits", "0 AS distance")
+    distance, hops = 0, _FIRST_HOPS
     while distance != max_distance:
-        frontier = reached.where(F.col("distance") == distance)
-        if distance and frontier.isEmpty():
-            break
         found = [reached]
-        while len(found) <= _HOPS_PER_PASS and distance != max_distance:
+        while len(found) <= hops and distance != max_distance:
             distance += 1
-            frontier = frontier.join(steps, "node").select("start", F.col("source").alias("node")).distinct()
+            arrivals = frontier.join(steps, "node").selectExpr("team", "source AS node", "bits")
+            frontier = arrivals.groupBy("team", "node").agg(F.bit_or("bits").alias("bits"))
             found.append(frontier.withColumn("distance", F.lit(distance)))
-        nearest = reduce(DataFrame.union, found).groupBy("start", "node").agg(F.min("distance").alias("distance"))
-        reached = freeze(nearest)
-    return reached
+        reached = freeze(_first_arrivals(reduce(DataFrame.union, found)))
+        frontier = reached.where(F.col("distance") == distance)
+        if distance == max_distance or not (size := frontier.count()):
+            break
+        hops = min(2 * hops, _MOST_HOPS) if size <= _SMALL_FRONTIER else 1
+    return reached.join(roster, "team").where("bits & bit != 0").select("start", "node", "distance")
+
+
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Clear the bits of starts that have reached a node by a shorter way."""
+    shorter = Window.partitionBy("node", "team").orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.zeroifnull(F.bit_or("bits").over(shorter))
+    return arrivals.withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(known))).where("bits != 0")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 The distance between two rows is the root of the mean squared difference over the features that both have. Which
 features those are depends on both rows' gaps, so the search runs in *lanes*: one for each pattern of donor features
 and each subset of it that some row shares. A lane is sorted along a line, and a row is compared only with the donors
-next to it there.
+next to it there. Sampled donors, the *marks*, cut each lane into *stretches* that are searched independently.
 
 With one shared feature the line is that feature, and the neighbours are exact; that covers every table with two
 features. With more, it is a Z-order curve, taken with several shifts so that close points are adjacent on at least
@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,8 @@ class _Lane(NamedTuple):
         bits = _EXACT_BITS // len(slots)
         unit = np.clip((points - summary.lows)[:, slots] / summary.width, 0, 1)
         cells = ((unit + self.shift / _SHIFTS) * 2 ** (bits - 1)).astype(np.int64).T
-        return sum((cell >> bit & 1) << (bit * len(slots) + n) for n, cell in enumerate(cells) for bit in range(bits)) * 1.0
+        woven = sum((cell >> bit & 1) << (bit * len(slots) + n) for n, cell in enumerate(cells) for bit in range(bits))
+        return woven.astype(float)
 
 
 def _slots(pattern: int) -> list[int]:
@@ -106,7 +108,9 @@ def summarize_donors(donors: DataFrame, count: int) -> DonorSummary:
 
 def _lanes(donor_patterns: Sequence[int], wanted_patterns: Sequence[int]) -> list[_Lane]:
     useful = {(has, has & seeks) for has in donor_patterns for seeks in wanted_patterns if has & seeks not in (0, has)}
-    return [_Lane(*pair, shift) for pair in sorted(useful) for shift in range(_SHIFTS if pair[1].bit_count() > 1 else 1)]
+    return [
+        _Lane(*pair, shift) for pair in sorted(useful) for shift in range(_SHIFTS if pair[1].bit_count() > 1 else 1)
+    ]
 
 
 def _marks(donors: DataFrame, lanes: Sequence[_Lane], summary: DonorSummary) -> list[np.ndarray]:
@@ -117,51 +121,61 @@ def _marks(donors: DataFrame, lanes: Sequence[_Lane], summary: DonorSummary) ->
     return [np.unique(lane.places(points[patterns == lane.donor_pattern], summary)) for lane in lanes]
 
 
+def _into_stretches(
+    rows: DataFrame, lanes: Sequence[_Lane], marks: Broadcast, summary: DonorSummary, reach: int | None = None
+) -> DataFrame:
+    """Copies of donors, or with a ``reach`` of the points that seek them, with ``lane``, ``place`` and ``stretch``.
+
+    A donor goes to one stretch of each of its lanes. A point goes to every stretch within ``reach`` marks of it; since
+    each mark is a donor, those are sure to hold that many neighbours on either side.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, patterns = _unpack(batch, len(summary.means))
+            for number, (lane, lane_marks) in enumerate(zip(lanes, marks.value)):
+                fits = patterns & lane.donor_pattern == lane.shared if reach else patterns == lane.donor_pattern
+                places = lane.places(points[fits], summary)
+                placed = batch.filter(fits).append_column("lane", pa.repeat(number, len(places)))
+                placed = placed.append_column("place", pa.array(places))
+                passed = np.searchsorted(lane_marks, places, side="right")
+                first = np.maximum(passed - (reach or 0), 0) // _MARKS_PER_STRETCH
+                last = (passed + (reach or 0)) // _MARKS_PER_STRETCH
+                for further in range((last - first).max(initial=-1) + 1):
+                    yield placed.append_column("stretch", pa.array(first + further)).filter(first + further <= last)
+
+    return rows.mapInArrow(deal, f"{rows.schema.toDDL()}, lane bigint, place double, stretch bigint")
+
+
 def nearest_donors(points: DataFrame, donors: DataFrame, summary: DonorSummary, size: int) -> DataFrame:
     """Per distinct ``point`` and ``slot`` of a feature it lacks: its nearest ``donors`` that have it, and their mean.
 
     ``donors`` has a unique ``donor`` and its ``point``. Ties go to the smaller id. A point that shares no feature
     with any such donor has no row.
-
-    Sampled donors mark each lane and cut it into stretches, one per call. A point visits every stretch within ``size``
-    marks of it. Each mark is a donor, so these are sure to hold its ``size`` neighbours on either side.
     """
     spark, count = points.sparkSession, len(summary.means)
     ship_library(spark)
     wanted = points.select("point").where(_pattern(count).between(1, 2**count - 2))
     lanes = _lanes(summary.patterns, wanted.agg(F.collect_set(_pattern(count))).first()[0])
     marks = spark.sparkContext.broadcast(_marks(donors, lanes, summary))
-
-    def into_stretches(rows: DataFrame, are_donors: bool) -> DataFrame:
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values, patterns = _unpack(batch, count)
-                for number, lane in enumerate(lanes):
-                    fits = patterns == lane.donor_pattern if are_donors else patterns & lane.donor_pattern == lane.shared
-                    places = lane.places(values[fits], summary)
-                    passed, reach = np.searchsorted(marks.value[number], places, side="right"), 0 if are_donors else size
-                    first, last = (np.maximum(passed + step, 0) // _MARKS_PER_STRETCH for step in (-reach, reach))
-                    placed = batch.filter(fits).append_column("lane", pa.array(np.full(len(places), number)))
-                    placed = placed.append_column("place", pa.array(places))
-                    for further in range((last - first).max(initial=-1) + 1):
-                        yield placed.append_column("stretch", pa.array(first + further)).filter(first + further <= last)
-
-        return rows.mapInArrow(deal, f"{rows.schema.toDDL()}, lane bigint, place double, stretch bigint")
+    seekers = _into_stretches(wanted.distinct(), lanes, marks, summary, reach=size)
+    offers = _into_stretches(donors.select("donor", "point"), lanes, marks, summary)
 
     # Of the donors at one place only the smallest ids can be chosen. Tasks drop the others before the shuffle.
     nth_at_place = F.row_number().over(Window.partitionBy("place", "lane").orderBy("donor"))
-    offers = into_stretches(donors.select("donor", "point"), True).withColumn("nth", nth_at_place).where(f"nth <= {size}")
-    seekers = into_stretches(wanted.distinct(), False)
+    offers = offers.withColumn("nth", nth_at_place).where(F.col("nth") <= size)
+
     entry = f"struct<distance double, donor {dict(donors.dtypes)['donor']}, value double>"
-    per_stretch = (
-        seekers.groupBy("lane", "stretch")
-        .cogroup(offers.groupBy("lane", "stretch"))
-        .applyInArrow(lambda a, b: _closest(a, b, count, size), f"point array<double>, slot int, nearest array<{entry}>")
+    stretches = seekers.groupBy("lane", "stretch").cogroup(offers.groupBy("lane", "stretch"))
+    found = stretches.applyInArrow(
+        lambda own_seekers, own_offers: _closest(own_seekers, own_offers, count, size),
+        f"point array<double>, slot int, nearest array<{entry}>",
     )
     # A point has one short list per stretch that it visited.
     merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, size)
-    mean = "aggregate(nearest.value, 0D, (total, value) -> total + value) / size(nearest) AS imputed"
-    return per_stretch.groupBy("point", "slot").agg(merged.alias("nearest")).selectExpr("point", "slot", "nearest.donor AS donors", mean)
+    mean = F.expr("aggregate(nearest.value, 0D, (total, value) -> total + value) / size(nearest)")
+    nearest = found.groupBy("point", "slot").agg(merged.alias("nearest"))
+    return nearest.select("point", "slot", F.col("nearest.donor").alias("donors"), mean.alias("imputed"))
 
 
 def _closest(seekers: pa.Table, offers: pa.Table, count: int, size: int) -> pa.Table:

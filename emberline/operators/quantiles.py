@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.numeric import is_finite
+from emberline.functions.numeric import finite
 from emberline.operators.running import group_sum, running_sum, with_running
 from emberline.session import freeze
 
@@ -21,12 +21,13 @@ def distribution(
 ) -> DataFrame:
     """Per group: ``value_count``, ``min_value``, ``mean_value``, ``max_value`` and the named quantiles.
 
-    Only finite values count, and a group without any has no row. The p-quantile interpolates linearly at position
-    ``p * (n - 1)`` of the sorted values. Equal values are counted first. If that leaves few, ``F.percentile`` takes
-    them; otherwise they are ranked in parallel.
+    Only finite values count. The p-quantile interpolates linearly at position ``p * (n - 1)`` of the sorted values.
+    Equal values are counted first. If that leaves few, ``F.percentile`` takes them; otherwise they are ranked in
+    parallel.
     """
     value, copies = F.col("_value"), F.col("count")
-    counts = freeze(df.where(is_finite(column)).groupBy(*by, F.col(column).cast("double").alias("_value")).count())
+    values = df.select(*by, finite(column).cast("double").alias("_value"))
+    counts = freeze(values.groupBy(*by, value).agg(F.count(value).alias("count")))
     if counts.count() <= max_gathered_values:
         found = {name: F.percentile(value, probability, copies) for name, probability in quantiles.items()}
     else:

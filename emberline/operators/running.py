@@ -131,7 +131,9 @@ def with_running(
     place = [part for column in order for part in (column.isNull(), column)]
     group = F.struct(*partition_by) if partition_by else F.lit(0)
     key = F.struct(group.alias("group"), *[part.alias(f"part_{n}") for n, part in enumerate(place)])
-    rows = _assign_ranges(df.withColumn("_sort_key", key), ranges).withColumn("_group", group)
+    keyed = df.withColumn("_sort_key", key)
+    cuts = _sample_cuts(keyed, ranges)
+    rows = _assign_ranges(keyed, cuts).withColumn("_group", group)
     piece = ["_range", "_group"] if partition_by else ["_range"]
 
     # One group per cut at most, so there are fewer than twice as many summaries as ranges.
@@ -142,18 +144,19 @@ def with_running(
     )
 
     inside = Window.partitionBy(*piece).orderBy(*[column.asc_nulls_last() for column in order])
+    # A stated number of partitions keeps Spark from merging ranges whose output is far larger than their input.
+    rows = rows.repartition(min(shuffle_partitions(df.sparkSession), len(cuts) + 1), *piece)
     own = rows.withColumns({f"_own_{name}": m.within(inside) for name, m in measures.items()})
     final = [m.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name) for name, m in measures.items()]
     return own.join(carried, piece, "left").select(*map(as_column, df.columns), *final)
 
 
-def _assign_ranges(keyed: DataFrame, ranges: int | None) -> DataFrame:
+def _assign_ranges(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Add ``_range``, which never decreases along ``_sort_key``, and ``_is_cut`` for groups that may span ranges.
 
     The search over the cuts is unrolled into one step per level of a binary tree, so it runs as generated code. Any
     cuts give a correct result; good ones give even ranges.
     """
-    cuts = _sample_cuts(keyed, ranges)
     key_type = keyed.schema["_sort_key"].dataType.toNullable()
     key, node, met_group = F.col("_sort_key"), F.col("_node"), F.col("_met_group")
     rows = keyed.withColumns({"_sort_key": key.cast(key_type), "_node": F.lit(0), "_met_group": F.lit(False)})

@@ -78,6 +78,12 @@ def random_split(keys: Sequence[str], weights: Mapping[str, float], seed: int) -
     return bucket_label(position, totals, names, default=names[-1], inclusive=False)
 
 
+def split_without_key(df: DataFrame, weights: Mapping[str, float], seed: int) -> DataFrame:
+    """Add ``copy_no`` and ``split`` to a table without a key. Identical rows are assigned independently."""
+    numbered = with_copy_number(df)
+    return numbered.withColumn("split", random_split(numbered.columns, weights, seed))
+
+
 def stratified_split(df: DataFrame, keys: Sequence[str], by: Sequence[str], train_share: float, seed: int) -> DataFrame:
     """Add ``stratum_size``, ``train_size`` and ``split``: 'train' for that share of each stratum, rounded down."""
     sized = _shuffle_groups(df, keys, by, seed).withColumn(

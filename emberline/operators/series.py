@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -63,17 +64,27 @@ def with_returns(df: DataFrame, series: Series, price: str) -> DataFrame:
 
 
 def with_moving_averages(df: DataFrame, series: Series, column: str, sizes: Sequence[int]) -> DataFrame:
-    """Add ``<column>_rolling_mean_win_<size>``, null unless the trailing window is full of finite values."""
+    """Add ``<column>_rolling_mean_win_<size>``, null unless the trailing window is full of finite values.
+
+    Spark adds up a sliding frame anew for every row. Long windows are therefore put together from the sums of short
+    ones, which takes about the square root of the work and, unlike differences of running totals, loses no precision.
+    """
     rows, window = series.trailing(df, max(sizes) - 1)
     # NaN in place of a missing value spoils exactly the sums that hold it, which saves counting each window.
-    value = F.coalesce(F.col(column).cast("double"), F.lit(float("nan")))
+    value = F.coalesce(F.col(column).cast("double"), F.lit(math.nan))
+    short = max(math.gcd(*sizes) if len(sizes) > 1 else 1, math.isqrt(max(sizes) // 2))
+
+    def sum_of_last(count: int) -> Column:
+        return F.sum(value).over(window.rowsBetween(1 - count, 0)) if count else F.lit(0.0)
 
     def mean(size: int) -> Column:
-        total = F.sum(value).over(window.rowsBetween(1 - size, 0))
-        return F.when(F.row_number().over(window) >= size, finite(total) / size)
+        parts = [F.lag("_short_sum", back).over(window) for back in range(size % short, size, short)]
+        return F.when(F.col("_place") >= size, sum(parts, sum_of_last(size % short)) / size)
 
-    means = {f"{column}_rolling_mean_win_{size}": mean(size) for size in sizes}
-    return rows.withColumns(means).where("_own").select(*df.columns, *means)
+    names = [f"{column}_rolling_mean_win_{size}" for size in sizes]
+    rows = rows.withColumns({"_short_sum": sum_of_last(short), "_place": F.row_number().over(window)})
+    rows = rows.withColumns(dict(zip(names, map(mean, sizes))))
+    return rows.where("_own").select(*df.columns, *[finite(name).alias(name) for name in names])
 
 
 def rolling_apply(
@@ -118,9 +129,10 @@ def with_market_return(returns: DataFrame, members: DataFrame, day: str, column:
     if not isinstance(returns.schema[day].dataType, DateType):
         raise TypeError(f"{day} must be a date column")
     member_count = members.distinct().agg(F.count("*")).scalar()
-    market = returns.groupBy(day).agg(F.sum(column).alias("total"))
+    totals = returns.groupBy(day).agg(F.sum(column).alias("total"))
+    market = totals.select(day, (F.col("total") / member_count).alias("market_return"))
     # One row per calendar day, however many series there are.
-    return returns.join(F.broadcast(market.select(day, (F.col("total") / member_count).alias("market_return"))), day)
+    return returns.join(F.broadcast(market), day).select(*returns.columns, "market_return")
 
 
 def drift_and_volatility(df: DataFrame, series: Series, price: str) -> DataFrame:
@@ -152,5 +164,6 @@ def compound(df: DataFrame, series: Series, factor: str, start: float) -> DataFr
 def path_envelope(paths: DataFrame, low: float = 0.05, high: float = 0.95) -> DataFrame:
     """Range, mean and exact bounds of ``path_value`` per ``step``, and over all steps in a row with a null step."""
     own_and_pooled = paths.select(F.explode(F.array("step", F.lit(None))).alias("step"), "path_value")
+    pooled_even_if_empty = paths.sparkSession.sql("SELECT NULL, NULL")
     bounds = {f"p{100 * probability:02.0f}": probability for probability in (low, high)}
-    return distribution(own_and_pooled, "path_value", bounds, by=["step"])
+    return distribution(own_and_pooled.union(pooled_even_if_empty), "path_value", bounds, by=["step"])

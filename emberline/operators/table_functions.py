@@ -6,10 +6,11 @@ optional ``terminate`` yields closing tuples after a group's last row.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator, Sequence
-from operator import itemgetter
+from dataclasses import dataclass
+from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ from emberline.session import materialize, ship_library
 
 GroupFunction = Callable[[pa.Table], pa.Table]
 
-_ROWS_PER_BATCH = 50_000
+_ROWS_PER_STEP = 1000
+_OPEN_HANDLERS = 10_000
 
 
 def register_table_function(spark: SparkSession, name: str, handler: type, returns: str) -> None:
@@ -50,39 +52,73 @@ def apply_table_function(
     whole group in order. Rows stream through it, but a group then takes as long as one task needs.
     """
     ship_library(df.sparkSession)
-    carried = [df.schema[name] for name in (*partition_by, *keep)]
-    schema = StructType([*carried, *StructType.fromDDL(returns), StructField("closing", BooleanType())]).toNullable()
-    row_type = pa.struct(to_arrow_schema(schema))
-    keys_end, kept_end = len(partition_by), len(carried)
-
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for key, group in itertools.groupby(rows, itemgetter(slice(keys_end))):
-            instance = handler()
-            for row in group:
-                head = row[:kept_end]
-                yield from ((*head, *output, False) for output in instance.eval(*row[kept_end:]) or ())
-            for output in getattr(instance, "terminate", tuple)() or ():
-                yield *key, *[None] * (kept_end - keys_end), *output, True
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = results(batches)
-        while rows := list(itertools.islice(pending, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
     if order_by:
         if not partition_by:
             raise ValueError("An ordered table function needs groups; one handler cannot take a whole table")
-        df = df.repartition(*partition_by)
-    if partition_by:
-        df = df.sortWithinPartitions(*partition_by, *order_by)
-    passed = [F.col(name).alias(f"_argument_{n}") for n, name in enumerate(arguments)]
-    return df.select(*partition_by, *keep, *passed).mapInArrow(run, schema)
+        df = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
+    carried, added = [*partition_by, *keep], StructType.fromDDL(returns)
+    schema = StructType([*df.select(*carried).schema, *added, StructField("closing", BooleanType())]).toNullable()
+    run = _HandlerRun(
+        handler, arguments, partition_by, keep, to_arrow_schema(schema), 1 if order_by else _OPEN_HANDLERS
+    )
+    return df.select(*dict.fromkeys([*carried, *arguments])).mapInArrow(run.over, schema)
+
+
+@dataclass(frozen=True)
+class _HandlerRun:
+    """Feeds one task's rows to handlers. When a further group would exceed ``max_open``, the open ones are closed."""
+
+    handler: type
+    arguments: Sequence[str]
+    keys: Sequence[str]
+    keep: Sequence[str]
+    schema: pa.Schema
+    max_open: int
+
+    def over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handlers = {}
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_PER_STEP):
+                yield from self._feed(batch.slice(start, _ROWS_PER_STEP), handlers)
+        yield self._to_batch(self._close(handlers))
+
+    def _feed(self, rows: pa.RecordBatch, handlers: dict[tuple, Any]) -> Iterator[pa.RecordBatch]:
+        outputs, ends, closing = [], [0], []
+        for row in zip(*(rows[name].to_pylist() for name in (*self.keys, *self.arguments))):
+            key, arguments = row[: len(self.keys)], row[len(self.keys) :]
+            if key not in handlers:
+                if len(handlers) >= self.max_open:
+                    closing += self._close(handlers)
+                handlers[key] = self.handler()
+            outputs += handlers[key].eval(*arguments) or ()
+            ends.append(len(outputs))
+
+        origins = np.repeat(np.arange(len(rows)), np.diff(ends))
+        carried = [rows[name].take(origins) for name in (*self.keys, *self.keep)]
+        added = pa.array(outputs, pa.struct(list(self.schema)[len(carried) : -1])).flatten()
+        yield pa.record_batch([*carried, *added, pa.repeat(False, len(outputs))], schema=self.schema)
+        if closing:
+            yield self._to_batch(closing)
+
+    def _close(self, handlers: dict[tuple, Any]) -> list[tuple]:
+        rows = []
+        while handlers:
+            key, handler = handlers.popitem()
+            outputs = getattr(handler, "terminate", tuple)() or ()
+            rows += [(*key, *[None] * len(self.keep), *output, True) for output in outputs]
+        return rows
+
+    def _to_batch(self, rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(self.schema)))
 
 
 def on_frames(function: Callable[[pd.DataFrame], pd.DataFrame]) -> GroupFunction:
     """Adapt a group function written for pandas. Its columns are Arrow-backed, so nulls and long ids survive."""
-    return lambda group: pa.Table.from_pandas(function(group.to_pandas(types_mapper=pd.ArrowDtype)), preserve_index=False)
+
+    def adapted(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pandas(function(group.to_pandas(types_mapper=pd.ArrowDtype)), preserve_index=False)
+
+    return adapted
 
 
 def apply_to_groups(

@@ -63,7 +63,8 @@ def bank_top_pdays(spark: SparkSession, data_dir: str, size: int = 10) -> DataFr
 
 def bank_sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """A repeatable random part of the records, for trial runs."""
-    return sampling.sample_fraction(read_contacts(spark, data_dir), [KEY], fraction, seed).select(KEY, "age", "job", LABEL)
+    records = read_contacts(spark, data_dir).select(KEY, "age", "job", LABEL)
+    return sampling.sample_fraction(records, [KEY], fraction, seed)
 
 
 def train_test_split(seed: int) -> Column:
@@ -77,7 +78,8 @@ def bank_split_random(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 def bank_split_stratified(spark: SparkSession, data_dir: str, train_share: float = 0.75, seed: int = 0) -> DataFrame:
     """Assign exactly the same share of every label to training."""
-    return sampling.stratified_split(read_contacts(spark, data_dir).select(KEY, LABEL), [KEY], [LABEL], train_share, seed)
+    labels = read_contacts(spark, data_dir).select(KEY, LABEL)
+    return sampling.stratified_split(labels, [KEY], [LABEL], train_share, seed)
 
 
 def bank_pdays_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,18 @@ from emberline.ml.registry import ModelRegistry, timestamp_version
 from emberline.ml.steps import EqualWidthBins, MeanFill, OneHot, StandardScale
 from emberline.ml.tuning import Folds, compare_classifiers
 from emberline.operators.profiling import ColumnRoles
-from emberline.plans.bank import CLASSES, KEY, LABEL, SCALED_FEATURES, read_contacts, feature_roles, said_yes, train_test_split
+from emberline.plans.bank import (
+    CLASSES,
+    KEY,
+    LABEL,
+    SCALED_FEATURES,
+    feature_roles,
+    read_contacts,
+    said_yes,
+    train_test_split,
+)
 from emberline.session import freeze, new_folder, spread
+from emberline.sources.parquet import read_table
 from emberline.sources.tables import output_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -32,13 +42,16 @@ def _preparation(roles: ColumnRoles) -> Preparation:
 
 
 def _forest(seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=seed)
+    return RandomForestClassifier(
+        numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=seed
+    )
 
 
 def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
     """Fit a forest on 80% of the labelled records, save it under a new time-stamped path, and score all with that."""
     roles = feature_roles(records)
-    rows = records.withColumn("split", F.when(F.col(LABEL).isin(*CLASSES), train_test_split(seed)).otherwise("unlabelled"))
+    split = F.when(F.col(LABEL).isin(*CLASSES), train_test_split(seed)).otherwise("unlabelled")
+    rows = records.withColumn("split", split)
     inputs = [*roles.categorical, *roles.numeric]
     model = mllib.train(rows.where("split = 'train'"), inputs, LABEL, _preparation(roles), _forest(seed), CLASSES)
     registry, version = ModelRegistry(records.sparkSession, model_folder), timestamp_version()
@@ -49,14 +62,15 @@ def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> Dat
     quality = metrics.macro_metrics(scored.where("split = 'test'"), LABEL, "prediction").first().asDict()
     registry.add_metrics(MODEL_NAME, version, quality)
     counts = metrics.confusion_counts(scored.where("split != 'unlabelled'"), LABEL, "prediction").collect()
-    log.info("Saved %s with the test metrics %s; all labelled rows: %s", registry.folder(MODEL_NAME, version), quality, counts)
+    log.info("Saved %s with the test metrics %s", registry.folder(MODEL_NAME, version), quality)
+    log.info("Labels against predictions: %s", counts)
     return scored
 
 
 def bank_response_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records into a table, train and test a response classifier, and score the whole table."""
-    records = replace_table(spread(read_contacts(spark, data_dir)), output_table(spark, "bank_records"))
-    return train_and_score(records, new_folder(spark, "models"))
+    records = spread(read_table(spark, data_dir, "bank_contacts"))
+    return train_and_score(replace_table(records, output_table(spark, "bank_records")), new_folder(spark, "models"))
 
 
 def register_binned_model(rows: DataFrame, registry: ModelRegistry, version: str, seed: int = 0) -> None:
@@ -102,7 +116,7 @@ def _families(seed: int) -> dict[str, Predictor]:
 
 def bank_classifier_leaderboard(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Rank five classifier families by cross-validation, store the ranking, and register the winner."""
-    rows = read_contacts(spark, data_dir).where(F.col(LABEL).isin(*CLASSES))
+    rows = read_table(spark, data_dir, "bank_contacts").where(F.col(LABEL).isin(*CLASSES))
     roles, families = feature_roles(rows), _families(seed)
     inputs, preparation = [*roles.categorical, *roles.numeric], _preparation(roles)
     ranking = compare_classifiers(rows, inputs, LABEL, CLASSES, preparation, families, Folds([KEY], seed=seed))

@@ -61,7 +61,8 @@ def campaign_weather_update_delete(
     spark: SparkSession, data_dir: str, keep_from: dt.date = dt.date(2013, 12, 1)
 ) -> DataFrame:
     """Store spend with cold days marked, then mark the hot days and delete old rows in the stored table."""
-    spend = with_temperature(read_table(spark, data_dir, "campaign_spend"), read_table(spark, data_dir, "weather_readings"))
+    readings = read_table(spark, data_dir, "weather_readings")
+    spend = with_temperature(read_table(spark, data_dir, "campaign_spend"), readings)
     table, temperature = output_table(spark, "recent_campaign_weather"), F.col("avg_temperature")
     replace_table(spend.withColumn("is_it_cold", F.when(temperature < COLD_BELOW, COLD).otherwise(MILD)), table)
     updated = update_table(spark, table, {"is_it_cold": F.lit(HOT)}, temperature > HOT_ABOVE)
@@ -85,7 +86,8 @@ def yearly_spend(spend: DataFrame) -> DataFrame:
 
 def campaign_yearly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend report per year and channel, sorted by year."""
-    return yearly_spend(read_table(spark, data_dir, "campaign_spend")).orderBy(F.asc_nulls_last("spend_year"), "channel")
+    report = yearly_spend(read_table(spark, data_dir, "campaign_spend"))
+    return report.orderBy(F.asc_nulls_last("spend_year"), "channel")
 
 
 def campaign_costly_channels(spark: SparkSession, data_dir: str, mean_cost_above: float = 840.7) -> DataFrame:
@@ -120,7 +122,8 @@ def recency(spend: DataFrame, as_of: dt.date) -> DataFrame:
     """Each campaign and channel's last day, the month boundaries since then, and its class."""
     last_days = spend.groupBy("campaign", "channel").agg(F.max("spend_date").alias("last_day"))
     period = bucket_label("months_since", list(RECENCY_CLASSES), list(RECENCY_CLASSES.values()), default=LONG_AGO)
-    return last_days.withColumn("months_since", months_crossed("last_day", F.lit(as_of))).withColumn("last_period", period)
+    aged = last_days.withColumn("months_since", months_crossed("last_day", F.lit(as_of)))
+    return aged.withColumn("last_period", period)
 
 
 def recency_of(spend: DataFrame, campaign: str | None, channel: str | None, as_of: dt.date) -> str | None:

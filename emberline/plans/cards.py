@@ -48,7 +48,8 @@ def of_kind(profiles: DataFrame, kind: str) -> DataFrame:
 
 def incidents(profiles: DataFrame, kind: str) -> DataFrame:
     """One row for each ``incident_day`` on which a customer or terminal was reported compromised."""
-    return of_kind(profiles, kind).select(f"{kind}_id", F.explode(F.array_distinct("incident_days")).alias("incident_day")).dropna()
+    days = F.explode(F.array_distinct("incident_days")).alias("incident_day")
+    return of_kind(profiles, kind).select(f"{kind}_id", days).dropna()
 
 
 def card_terminals_in_radius(spark: SparkSession, data_dir: str, radius: float = 5) -> DataFrame:
@@ -98,7 +99,8 @@ def label_fraud(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     flagged = _flag_exposed(flagged, profiles, "customer", CUSTOMER_INCIDENT_DAYS)
     too_much = (F.col("tx_amount") > FRAUD_AMOUNT_ABOVE) & ~F.isnan("tx_amount")
     scenario = F.when(too_much, 1).when(F.col("terminal_exposed"), 2).when(F.col("customer_exposed"), 3).otherwise(0)
-    return flagged.select(*transactions.columns, scenario.alias("tx_fraud_scenario"), flag(scenario > 0).alias("tx_fraud"))
+    labelled = flagged.select(*transactions.columns, scenario.alias("tx_fraud_scenario"))
+    return labelled.withColumn("tx_fraud", flag(F.col("tx_fraud_scenario") > 0))
 
 
 def card_fraud_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +144,8 @@ def card_daily_sample(spark: SparkSession, data_dir: str, size: int = 3, seed: i
 
 def card_incident_share_sample(spark: SparkSession, data_dir: str, share: float = 0.33, seed: int = 0) -> DataFrame:
     """Draw an exact share of each compromised customer's transactions from the two weeks after their incidents."""
-    flagged = _flag_exposed(_transactions(spark, data_dir), _profiles(spark, data_dir), "customer", CUSTOMER_INCIDENT_DAYS)
+    payments, profiles = _transactions(spark, data_dir), _profiles(spark, data_dir)
+    flagged = _flag_exposed(payments, profiles, "customer", CUSTOMER_INCIDENT_DAYS)
     exposed = freeze(flagged.where("customer_exposed").select("customer_id", *_KEY))
     drawn = sampling.sample_share_per_group(exposed, _KEY, ["customer_id"], share, seed)
     return drawn.select("customer_id", "draw_no", F.col("group_size").alias("exposed_count"), *_KEY)
@@ -172,4 +175,5 @@ def card_scale_robust_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = _transactions(spark, data_dir).select(*_KEY, "tx_amount")
     scale = RobustScale(["tx_amount"], suffix="_scaled", rank_error=0.0001).fit(amounts)
     quartiles = [F.lit(q).cast("double").alias(n) for n, q in zip(("q25", "q50", "q75"), scale.quartiles["tx_amount"])]
-    return scale.transform(amounts).select(*amounts.columns, *quartiles, F.col("tx_amount_scaled").alias("amount_scaled"))
+    scaled = scale.transform(amounts).withColumnRenamed("tx_amount_scaled", "amount_scaled")
+    return scaled.select(*amounts.columns, *quartiles, "amount_scaled")

@@ -71,7 +71,8 @@ def churn_score_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
     on_literals = f"SELECT {SQL_FUNCTION}({', '.join(f':{name}' for name in FEATURES)}) AS chances"
     for customer in examples(customers).select(*FEATURES).take(2):
-        log.info("Trial call with %s gives %s", customer, spark.sql(on_literals, args=customer.asDict()).first().chances)
+        answer = spark.sql(on_literals, args=customer.asDict()).first()
+        log.info("A trial call with %s gives %s", customer, answer.chances)
 
     return spark.sql(
         f"""

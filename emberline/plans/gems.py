@@ -12,7 +12,7 @@ from emberline.ml.metrics import regression_metrics
 from emberline.ml.preparation import Preparation
 from emberline.ml.registry import ModelRegistry
 from emberline.ml.steps import MinMaxScale, Ordinal
-from emberline.operators.sampling import random_split, with_copy_number
+from emberline.operators.sampling import split_without_key
 from emberline.plans.staging import GEMS, read_staged_records
 from emberline.session import freeze, new_folder
 
@@ -45,8 +45,8 @@ def register_price_model(rows: DataFrame, registry: ModelRegistry, version: str,
 
 def gem_price_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Register a price model trained on 90% of the gems as version V1, and price all of them with that version."""
-    gems = with_copy_number(graded_gems(read_staged_records(spark, data_dir, "gems", GEMS)))
-    rows = freeze(gems.withColumn("split", random_split(gems.columns, {"train": 0.9, "test": 0.1}, seed)).drop("copy_no"))
+    gems = graded_gems(read_staged_records(spark, data_dir, "gems", GEMS))
+    rows = freeze(split_without_key(gems, {"train": 0.9, "test": 0.1}, seed).drop("copy_no"))
     registry = ModelRegistry(spark, new_folder(spark, "models"))
     register_price_model(rows, registry, "V1", seed)
     return registry.load(MODEL_NAME, "V1").score(rows)

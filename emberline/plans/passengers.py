@@ -40,7 +40,8 @@ def passenger_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and label, with a ``row_id`` that depends only on the files' contents."""
-    rows = with_copy_number(read_staged_records(spark, data_dir, "passengers", PASSENGERS).select(*CATEGORIES, *NUMBERS, LABEL))
+    records = read_staged_records(spark, data_dir, "passengers", PASSENGERS)
+    rows = with_copy_number(records.select(*CATEGORIES, *NUMBERS, LABEL))
     return rows.withColumn("row_id", F.xxhash64(F.to_json(F.struct("*")))).drop("copy_no")
 
 

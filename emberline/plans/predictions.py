@@ -84,6 +84,8 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     store_drift_baseline(baseline, _PREDICTED, baseline_table)
     replay(
         live,
-        lambda arrivals: monitor_drift(arrivals, baseline_table, table, timestamp=_STAMP, column=_PREDICTED, interval=None),
+        lambda arrivals: monitor_drift(
+            arrivals, baseline_table, table, timestamp=_STAMP, column=_PREDICTED, interval=None
+        ),
     )
     return read_current(spark, table).select("window_day", "prediction_count", "score", "detected")

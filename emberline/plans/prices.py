@@ -80,10 +80,11 @@ def prices_rolling_stats(spark: SparkSession, data_dir: str, days: int = WINDOW_
 def prices_rolling_beta(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
     """Every symbol's rolling alpha (``intercept``) and beta (``slope``) against an equal-weight market."""
     prices = _prices(spark, data_dir)
-    returns = series.with_market_return(freeze(daily_returns(prices)), prices.select("symbol"), "price_date", "daily_return")
+    returns = freeze(daily_returns(prices))
+    paired = series.with_market_return(returns, prices.select("symbol"), "price_date", "daily_return")
     columns = ["daily_return", "market_return"]
-    pairs = returns.select("symbol", "price_date", *columns)
-    return rolling_apply(pairs, SYMBOLS, columns, days, window_math.least_squares(*columns), "intercept double, slope double")
+    line = window_math.least_squares(*columns)
+    return rolling_apply(paired, SYMBOLS, columns, days, line, "intercept double, slope double")
 
 
 def drawdown_and_span(windows: window_math.Arrays) -> window_math.Arrays:

@@ -39,7 +39,8 @@ def load_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per use of a hashtag, with the user who posted it."""
     posts = parse_json_files(read_staged_files(spark, data_dir, "posts"))
-    uses = posts.select(text_at("record", _USER_ID).alias("user_id"), F.explode(array_at("record", _HASHTAGS)).alias("tag"))
+    tags = F.explode(array_at("record", _HASHTAGS)).alias("tag")
+    uses = posts.select(text_at("record", _USER_ID).alias("user_id"), tags)
     return uses.select("user_id", text_at("tag", "$.text").alias("hashtag_text"))
 
 

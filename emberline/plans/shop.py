@@ -41,8 +41,12 @@ GENERAL_FEATURES = ("member_general", "V1")
 BEHAVIOR_FEATURES = ("member_behavior", "V1")
 FEATURE_TABLES = (GENERAL_FEATURES, BEHAVIOR_FEATURES)
 
-MEMBER_STEPS = (MeanFill(MINUTES, suffix="_imp"), Ordinal({"membership_status": TIERS}), Flags({"gender": ["FEMALE", "MALE"]}))
-VALUE_RULE = LinearModel(dict.fromkeys(MINUTES, "double"), intercept=10.0, weights=dict(zip(MINUTES, (20.0, 15.0, 12.0))))
+MEMBER_STEPS = (
+    MeanFill(MINUTES, suffix="_imp"), Ordinal({"membership_status": TIERS}), Flags({"gender": ["FEMALE", "MALE"]})
+)
+VALUE_RULE = LinearModel(
+    dict.fromkeys(MINUTES, "double"), intercept=10.0, weights=dict(zip(MINUTES, (20.0, 15.0, 12.0)))
+)
 
 _RECORD_TABLES = {
     "values": ["email", VALUE, "year_month"],
@@ -67,7 +71,8 @@ def _earlier(members: DataFrame) -> DataFrame:
 def general_view(as_of: dt.date = FEATURES_AS_OF) -> FeatureView:
     """Gender, tier and length of membership. It depends on the date, so it can only be refreshed in full."""
     length = days_until("member_join_date", as_of).alias("membership_length_days")
-    return FeatureView(*GENERAL_FEATURES, ["email"], lambda rows: rows.select("email", "gender", "membership_status", length))
+    columns = ["email", "gender", "membership_status", length]
+    return FeatureView(*GENERAL_FEATURES, ["email"], lambda rows: rows.select(*columns))
 
 
 def behavior_view() -> FeatureView:
@@ -107,7 +112,8 @@ def stream_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed value with its member's features, stored as an immutable training set."""
-    store, spine = filled_feature_store(read_members(spark, data_dir)), read_values(spark, data_dir).select("email", VALUE)
+    store = filled_feature_store(read_members(spark, data_dir))
+    spine = read_values(spark, data_dir).select("email", VALUE)
     return store.create_dataset("observed_values", "V1", spine, FEATURE_TABLES, labels=[VALUE])
 
 
@@ -115,7 +121,9 @@ def shop_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each month's customer records to a table of values, one of general data and one of behaviour."""
     database = new_database(spark, "shop_records")
     targets = {f"{database}.{name}": columns for name, columns in _RECORD_TABLES.items()}
-    records = materialize(read_values(spark, data_dir).join(read_members(spark, data_dir), "email").sortWithinPartitions("year_month"))
+    joined = read_values(spark, data_dir).join(read_members(spark, data_dir), "email")
+    # Sorted files let each month's scan skip the other months.
+    records = materialize(joined.sortWithinPartitions("year_month"))
     months = [row[0] for row in records.select("year_month").distinct().limit(_MAX_SEPARATE_BATCHES + 1).collect()]
     batches = {month: records.where(F.col("year_month").eqNullSafe(month)) for month in months}
     if not 0 < len(months) <= _MAX_SEPARATE_BATCHES:
@@ -174,7 +182,8 @@ def linear_explanations(spark: SparkSession, data_dir: str, model: LinearModel =
     """How far each behaviour figure moves a member's value, under a linear model, from the average one."""
     explained = explain_linear(model, read_members(spark, data_dir))
     log.info("Features by importance: %s", rank_features(explained).collect())
-    parts = [F.col(f"{name}_explanation").alias(f"{short}_explanation") for name, short in zip(MINUTES, ("session", "app", "website"))]
+    short_names = dict(zip(MINUTES, ("session", "app", "website")))
+    parts = [F.col(f"{name}_explanation").alias(f"{short}_explanation") for name, short in short_names.items()]
     return explained.select("email", "prediction", "base_value", *parts)
 
 

@@ -10,10 +10,10 @@ from emberline.functions.numeric import is_finite
 from emberline.functions.temporal import unpack_date, unpack_time_ms
 from emberline.operators.joins import lookup_join
 from emberline.operators.series import Series, drift_and_volatility, latest_per_key, with_moving_averages
+from emberline.session import freeze
 from emberline.sources.parquet import read_table
 from emberline.sources.rejects import rejects_table
 from emberline.sources.tables import new_database, output_table, replace_table
-from emberline.session import freeze
 from emberline.streaming.replay import replay
 from emberline.streaming.sinks import read_current, upsert_stream
 
@@ -27,7 +27,8 @@ _TRADE_ORDER = ["time_ms", "tick_id"]
 
 def _priced_equity_trades(ticks: DataFrame) -> DataFrame:
     wanted = (F.col("msg_type") == TRADE_MESSAGE) & (F.col("security_type") == EQUITY) & is_finite("last_price")
-    return ticks.where(wanted).withColumns({"trade_date": unpack_date("last_date"), "time_ms": unpack_time_ms("last_time")})
+    decoded = {"trade_date": unpack_date("last_date"), "time_ms": unpack_time_ms("last_time")}
+    return ticks.where(wanted).withColumns(decoded)
 
 
 def _is_readable() -> Column:
@@ -95,4 +96,5 @@ def ticks_drift_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticks_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade with the mean price of its ticker's last 10 and 50 trades, however busy the ticker is."""
     distinct_trades = trades(read_table(spark, data_dir, "ticks")).distinct()
-    return with_moving_averages(distinct_trades, Series(["ticker"], ["trade_date", *_TRADE_ORDER]), "last_price", (10, 50))
+    tickers = Series(["ticker"], ["trade_date", *_TRADE_ORDER])
+    return with_moving_averages(distinct_trades, tickers, "last_price", (10, 50))

@@ -76,7 +76,9 @@ def udtf_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per document and a closing total per source. SQL can also call ``word_count('any text')``."""
     register_table_function(spark, "word_count", WordCount, WORD_COUNT_COLUMNS)
     documents = spread(read_table(spark, data_dir, "documents").select("source", "doc_id", "text"))
-    rows = apply_table_function(documents, WordCount, ["text"], WORD_COUNT_COLUMNS, partition_by=["source"], keep=["doc_id"])
+    rows = apply_table_function(
+        documents, WordCount, ["text"], WORD_COUNT_COLUMNS, partition_by=["source"], keep=["doc_id"]
+    )
     rows = freeze(rows)
     totals = rows.where("closing").groupBy("source", "doc_id", "word").agg(F.sum("word_count"))
     return rows.where("NOT closing").drop("closing").union(totals)
@@ -98,7 +100,8 @@ def compare_large_groups_with_median(payments: DataFrame) -> DataFrame:
     """The same as ``compare_with_median``, for customers whose payments do not fit one task."""
     keyed = payments.withColumn("customer", F.struct("customer_id"))
     sizes = keyed.groupBy("customer").agg(F.count("*").alias("group_size"))
-    medians = distribution(keyed, "tx_amount", {"group_median": 0.5}, by=["customer"]).select("customer", "group_median")
+    amounts = distribution(keyed, "tx_amount", {"group_median": 0.5}, by=["customer"])
+    medians = amounts.select("customer", "group_median")
     compared = lookup_join(keyed, sizes.join(medians, "customer", "left"), ["customer"]).drop("customer")
     return compared.withColumn("above_median", finite("tx_amount") > F.col("group_median"))
 

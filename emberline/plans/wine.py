@@ -9,7 +9,7 @@ from emberline.functions.numeric import finite
 from emberline.ml.linear import fit_elastic_net
 from emberline.ml.metrics import regression_metrics
 from emberline.ml.registry import ModelRegistry, timestamp_version
-from emberline.operators.sampling import random_split, with_copy_number
+from emberline.operators.sampling import split_without_key
 from emberline.plans.staging import WINE, read_staged_records
 from emberline.session import freeze, new_folder
 from emberline.sources.tables import append_table, new_database, output_table, replace_table
@@ -31,8 +31,7 @@ def run_elastic_net(
 
     The saved version also becomes the SQL function ``wine_quality``.
     """
-    wines = with_copy_number(registry.spark.table(table))
-    rows = freeze(wines.withColumn("split", random_split(wines.columns, {"train": 0.75, "test": 0.25}, seed)).drop("copy_no"))
+    rows = freeze(split_without_key(registry.spark.table(table), {"train": 0.75, "test": 0.25}, seed).drop("copy_no"))
     fitted = fit_elastic_net(rows.where("split = 'train'"), rows.drop(LABEL, "split").columns, LABEL, alpha, l1_ratio)
     version, settings = timestamp_version(), {"alpha": float(alpha), "l1_ratio": float(l1_ratio)}
     registry.register(MODEL_NAME, version, fitted, settings=settings, dataset=table)

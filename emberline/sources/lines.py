@@ -18,7 +18,10 @@ def _without_return(line: str) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str, *, skip_header: bool = False, stream: bool = False) -> DataFrame:
-    """The lines of all files under ``folder``, compressed or not. No file is ever held in memory whole."""
+    """The lines of all files under ``folder``, compressed or not. No file is ever held in memory whole.
+
+    With ``skip_header``, a line of only spaces counts as empty, and a file's header is its first non-empty line.
+    """
     reader = (file_stream(spark) if stream else spark.read).options(**_READ_OPTIONS)
     if skip_header:
         # Only the CSV source knows which line is a file's first. With no quote and the line end as its separator,

@@ -39,7 +39,9 @@ def test_packed_dates(check):
 
 def test_packed_times(check):
     unreal = [-1, 240000000, 96000000, 93060000, 2**63 - 1, None]
-    check(temporal.unpack_time_ms("v"), "bigint", {93000250: 34200250, 0: 0, 235959999: 86399999} | dict.fromkeys(unreal))
+    check(
+        temporal.unpack_time_ms("v"), "bigint", {93000250: 34200250, 0: 0, 235959999: 86399999} | dict.fromkeys(unreal)
+    )
 
 
 def test_months_count_boundaries_not_days(check):
@@ -55,14 +57,23 @@ def test_added_seconds_ignore_daylight_saving(spark, check):
 def test_conversion_accepts_only_written_forms(check):
     check(convert(F.col("v"), "double"), "string", {"1.5": 1.5, "-.5e1": -5.0, "1d": None, "0x1p3": None, "n/a": None})
     check(convert(F.col("v"), "int"), "string", {"007": 7, "1.5": None, "3000000000": None})
-    check(convert(F.col("v"), "date"), "string", {"2024-02-29": dt.date(2024, 2, 29), "2023-02-29": None, "2024-2-3": None})
+    check(convert(F.col("v"), "decimal(38,0)"), "string", {"9" * 38: 10**38 - 1, "9" * 39: None, "1.5": None})
+    check(
+        convert(F.col("v"), "date"),
+        "string",
+        {"2024-02-29": dt.date(2024, 2, 29), "2023-02-29": None, "2024-2-3": None},
+    )
     cases = {"2024-03-01T01:33:04.971": dt.datetime(2024, 3, 1, 1, 33, 4, 971000), "2024": None, "today": None}
     check(iso_timestamp(F.col("v")), "string", cases)
 
 
 def test_bucket_labels(check):
     check(numeric.bucket_label("v", [0, 10], ["a", "b"]), "int", {0: "a", 10: "b", 11: None, None: None})
-    check(numeric.bucket_label("v", [0, 10], ["a", "b"], default="c", inclusive=False), "int", {0: "b", 10: "c", None: "c"})
+    check(
+        numeric.bucket_label("v", [0, 10], ["a", "b"], default="c", inclusive=False),
+        "int",
+        {0: "b", 10: "c", None: "c"},
+    )
     with pytest.raises(ValueError):
         numeric.bucket_label("v", [10, 0], ["a", "b"])
 
@@ -88,12 +99,18 @@ def test_correlation_with_a_constant_is_null_whatever_the_partitions(spark):
 def test_json_must_be_exactly_one_value(check):
     # The broken texts are made up for the test.
     broken = ['{"a": 1} x', "[1] [2]", "1, 2", "[1]]", '{"a": ', "", "{'a': 1}", None]
-    check(F.to_json(variant.parse_json("v")), "string", {' {"a": [1]}\n': '{"a":[1]}', "null": "null"} | dict.fromkeys(broken))
+    check(
+        F.to_json(variant.parse_json("v")),
+        "string",
+        {' {"a": [1]}\n': '{"a":[1]}', "null": "null"} | dict.fromkeys(broken),
+    )
 
 
 def test_json_members(check):
     parsed = variant.parse_json("v")
-    texts = {'{"a": 12345678901234567890}': "12345678901234567890", '{"a": "\\u00f6"}': "ö", '{"A": 1}': None, "3": None}
+    texts = {
+        '{"a": 12345678901234567890}': "12345678901234567890", '{"a": "\\u00f6"}': "ö", '{"A": 1}': None, "3": None
+    }
     check(variant.text_at(parsed, "$.a"), "string", texts)
     check(variant.json_at(parsed, "$.a"), "string", {'{"a": null}': None, '{"a": "null"}': '"null"', '{"a": []}': "[]"})
     check(variant.member_count(parsed), "string", {'{"a": 1, "b": null}': 2, "{}": 0, "[1]": None})

@@ -33,7 +33,11 @@ def test_job_matches_sql(spark, data_dir, name):
     ("job", "sql", "json_columns"),
     [
         (semi_structured.load_posts_json, semi_structured_sql.POST_FIELDS, {"hashtags"}),
-        (semi_structured.trace_events_by_executable, semi_structured_sql.TRACING_EVENTS, {"record", "record_attributes"}),
+        (
+            semi_structured.trace_events_by_executable,
+            semi_structured_sql.TRACING_EVENTS,
+            {"record", "record_attributes"},
+        ),
         (semi_structured.bank_raw_records, semi_structured_sql.BANK_RECORD_OBJECTS, {"record"}),
     ],
     ids=["posts", "traces", "records"],

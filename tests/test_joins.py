@@ -10,7 +10,9 @@ from emberline.session import setting
 from tests.support import assert_rows, plan_text
 
 
-@pytest.mark.parametrize(("data_type", "shift", "radius"), [("bigint", 0, 5), ("bigint", -(2**60), 2.5), ("double", 0.25, 2.5)])
+@pytest.mark.parametrize(
+    ("data_type", "shift", "radius"), [("bigint", 0, 5), ("bigint", -(2**60), 2.5), ("double", 0.25, 2.5)]
+)
 def test_radius_join_equals_comparing_all_pairs(spark, data_type, shift, radius):
     draw = random.Random(2).randint
     points = [(n, shift + draw(-12, 12), shift + draw(-12, 12)) for n in range(150)]
@@ -29,7 +31,9 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark):
 
 
 def test_lookup_join_lets_spark_split_a_hot_key(spark):
-    rows = spark.range(100_000, numPartitions=8).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("k"))
+    rows = spark.range(100_000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("k")
+    )
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -58,7 +62,9 @@ def test_intervals_equal_comparing_all_pairs(spark):
     assert matches.columns == ["id", "k_a", "day_a", "k_b", "day_b"]
     assert_rows(matches, expected)
     inside = {row[0] for row in expected}
-    assert_rows(joins.flag_intervals(*frames, "k", "day", "day", 14, "hit"), [(*row, row[0] in inside) for row in events])
+    assert_rows(
+        joins.flag_intervals(*frames, "k", "day", "day", 14, "hit"), [(*row, row[0] in inside) for row in events]
+    )
 
 
 def _distances(edges, start):
@@ -73,9 +79,19 @@ def _distances(edges, start):
 def test_lineage_equals_a_local_search(spark):
     draw = random.Random(4).randrange
     chain = [(n + 1, n) for n in range(100, 170)]
-    edges = [*((draw(40), draw(40)) for _ in range(60)), *chain, (100, 170), (150, 120), (100, 0), (5, 5), (5, 5)]
+    edges = [
+        *((draw(40), draw(40)) for _ in range(60)),
+        *chain,
+        (100, 170),
+        (150, 120),
+        (165, 140),
+        (125, 105),
+        (100, 0),
+        (5, 5),
+        (5, 5),
+    ]
     frame = spark.createDataFrame([*edges, (None, 0), (0, None)], "source int, target int")
-    names = [0, 5, 130, 999]
+    names = [*range(40), *range(110, 171), *range(900, 950)]
     starts = spark.createDataFrame([(name,) for name in [*names, 0]], "start int")
     reached = [(name, node, hops) for name in names for node, hops in _distances(edges, name).items()]
 

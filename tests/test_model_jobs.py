@@ -11,7 +11,10 @@ from emberline.plans.staging_sql import CHURN_RECORDS, GEM_RECORDS, PASSENGER_RE
 from emberline.sources.tables import output_table
 from tests.support import assert_matches_sql, duck
 
-EXAMPLES = "FROM shop_values SEMI JOIN shop_members USING (email) WHERE isfinite(life_time_value) AND life_time_value > 0"
+EXAMPLES = """
+FROM shop_values SEMI JOIN shop_members USING (email) WHERE isfinite(life_time_value) AND life_time_value > 0
+"""
+PASSENGERS = f"SELECT embarked, sex, pclass, age, fare, survived FROM ({PASSENGER_RECORDS})"
 NEW_MONTHS = "year_month IN ('202411', '202412')"
 
 
@@ -30,7 +33,9 @@ def split(result, test_share):
 def test_bank_response(spark, data):
     result = bank_models.bank_response_train_score(spark, data)
     marked = result.selectExpr("contact_id", "y", "split != 'unlabelled' AS known")
-    assert_matches_sql(marked, "SELECT contact_id, y, coalesce(y IN ('yes', 'no'), false) AS known FROM bank_contacts", data)
+    assert_matches_sql(
+        marked, "SELECT contact_id, y, coalesce(y IN ('yes', 'no'), false) AS known FROM bank_contacts", data
+    )
     _, test = split(result, 0.2)
     assert area_under_curve(test.y == "yes", test.prob_yes) > 0.78
     assert ((test.prob_yes > 0.5) == (test.prediction == "yes")).all()
@@ -56,7 +61,7 @@ def test_leaderboard(spark, data):
 
 def test_passenger_survival(spark, data):
     result = passengers.passenger_survival_train(spark, data)
-    expected = f"SELECT embarked, sex, pclass, age, fare, survived FROM ({PASSENGER_RECORDS}) WHERE survived IN ('0', '1')"
+    expected = f"{PASSENGERS} WHERE survived IN ('0', '1')"
     assert_matches_sql(result.drop("split", "prediction"), expected, data)
     _, test = split(result, 0.2)
     assert (test.prediction == test.survived).mean() > test.survived.value_counts(normalize=True).max() + 0.05
@@ -64,8 +69,7 @@ def test_passenger_survival(spark, data):
 
 def test_passenger_probabilities(spark, data):
     result = passengers.passenger_survival_probabilities(spark, data)
-    expected = f"SELECT embarked, sex, pclass, age, fare, survived FROM ({PASSENGER_RECORDS})"
-    assert_matches_sql(result.drop("prob_0", "prob_1", "prediction"), expected, data)
+    assert_matches_sql(result.drop("prob_0", "prob_1", "prediction"), PASSENGERS, data)
     rows = result.toPandas()
     assert np.allclose(rows.prob_0 + rows.prob_1, 1) and ((rows.prob_1 > rows.prob_0) == (rows.prediction == "1")).all()
     assert rows.groupby(list(rows.columns[:5]), dropna=False).prob_1.nunique().max() == 1
@@ -76,7 +80,8 @@ def test_passenger_probabilities(spark, data):
 def test_gem_prices(spark, data):
     result = gems.gem_price_forest(spark, data)
     graded = " AND ".join(f"{name} IN {grades}" for name, grades in gems.GRADES.items())
-    expected = f"SELECT * EXCLUDE (price), price FROM ({GEM_RECORDS}) WHERE COLUMNS(*) IS NOT NULL AND price > 0 AND {graded}"
+    usable = f"COLUMNS(*) IS NOT NULL AND price > 0 AND {graded}"
+    expected = f"SELECT * EXCLUDE (price), price FROM ({GEM_RECORDS}) WHERE {usable}"
     assert_matches_sql(result.drop("split", "prediction"), expected, data)
     train, test = split(result, 0.1)
     assert (test.prediction / test.price - 1).abs().mean() < 0.5 * (train.price.mean() / test.price - 1).abs().mean()
@@ -87,7 +92,9 @@ def coordinate_descent(x, y, alpha, l1_ratio):
     for n in list(range(x.shape[1])) * 300:
         weights[n] = 0
         pull = centred[:, n] @ (y - y.mean() - centred @ weights) / len(y)
-        weights[n] = np.sign(pull) * max(abs(pull) - alpha * l1_ratio, 0) / (centred[:, n].var() + alpha * (1 - l1_ratio))
+        weights[n] = np.sign(pull) * max(abs(pull) - alpha * l1_ratio, 0) / (
+            centred[:, n].var() + alpha * (1 - l1_ratio)
+        )
     return lambda other: y.mean() + (other - x.mean(axis=0)) @ weights
 
 
@@ -197,7 +204,9 @@ def test_value_explanations_on_damaged_tables(spark, rough_data):
 
 def test_grid_search(spark, data):
     grid = lifetime_value.ltv_grid_search(spark, data).toPandas()
-    assert sorted(zip(grid.n_estimators, grid.learning_rate)) == [(n, r) for n in (100, 200, 300, 400) for r in (0.1, 0.2, 0.3)]
+    assert sorted(zip(grid.n_estimators, grid.learning_rate)) == [
+        (n, r) for n in (100, 200, 300, 400) for r in (0.1, 0.2, 0.3)
+    ]
     assert (grid.example_count == _scalar(data, f"SELECT count(*) {EXAMPLES}")).all()
     assert grid.mape[grid.is_best].tolist() == [grid.mape.min()]
     assert grid.mape.min() < 0.6 * grid.constant_mape[0]

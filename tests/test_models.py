@@ -58,7 +58,9 @@ def _slow_shapley(ensemble, row):
 
     def worth(known):
         return sum(
-            leaf.value * math.prod((row[t.feature] <= t.threshold) == t.at_most if t.feature in known else t.share for t in leaf.path)
+            leaf.value * math.prod(
+                (row[t.feature] <= t.threshold) == t.at_most if t.feature in known else t.share for t in leaf.path
+            )
             for leaf in ensemble.leaves()
         )
 
@@ -66,14 +68,14 @@ def _slow_shapley(ensemble, row):
     return [np.mean([worth(o[: o.index(n) + 1]) - worth(o[: o.index(n)]) for o in orders]) for n in range(len(row))]
 
 
-@pytest.mark.parametrize("kind", ["boosted", "deep boosted", "forest"])
-def test_explanations_are_shapley_values_and_add_up(spark, sample, kind):
+@pytest.mark.parametrize("algorithm", [None, GBTRegressor, RandomForestRegressor])
+def test_explanations_are_shapley_values_and_add_up(spark, sample, algorithm):
     frame = spark.createDataFrame(sample)
-    if kind == "boosted":
+    if algorithm is None:
         [model] = train_boosted(frame, INPUTS, "y", Preparation([]), 10, [0.5])
         ensemble = model.ensemble
     else:
-        estimator = RandomForestRegressor(numTrees=3, maxDepth=5) if kind == "forest" else GBTRegressor(maxIter=3, maxDepth=5)
+        estimator = algorithm(maxIter=3) if algorithm is GBTRegressor else algorithm(numTrees=3)
         model = mllib.train(frame, INPUTS, "y", Preparation([]), estimator)
         ensemble = Ensemble.from_mllib(spark, model.fitted)
     explained = explain_trees(model, frame)
@@ -126,7 +128,9 @@ def test_wrong_input_is_refused(spark, column):
     "model",
     [
         response_rule(),
-        LinearModel({"duration": "bigint", "poutcome": "string"}, -1.0, {"duration": 0.01}, {"poutcome": {"success": 2.0}}, "pq"),
+        LinearModel(
+            {"duration": "bigint", "poutcome": "string"}, -1.0, {"duration": 0.01}, {"poutcome": {"success": 2.0}}, "pq"
+        ),
     ],
     ids=["custom", "logistic"],
 )

@@ -23,14 +23,18 @@ def test_two_features_give_exact_neighbours_with_ties_to_the_smaller_id(spark, r
     for row, slot in np.argwhere(np.isnan(values)).tolist():
         distances = _distances(values, row, slot)
         donors = [n for n in np.argsort(distances, kind="stable")[:5].tolist() if distances[n] < np.inf]
-        expected.append((row, "ab"[slot], donors, values[donors, slot].mean() if donors else np.nanmean(values[:, slot])))
+        expected.append(
+            (row, "ab"[slot], donors, values[donors, slot].mean() if donors else np.nanmean(values[:, slot]))
+        )
     frame = spark.createDataFrame(pd.DataFrame(values, columns=["a", "b"]).reset_index())
     assert_rows(missing_value_donors(frame, "index", ["a", "b"]), expected)
 
 
 def test_without_donors_or_gaps(spark):
     frame = spark.createDataFrame([(1, 1.0, None), (2, None, None)], "id int, a double, b double")
-    assert_rows(missing_value_donors(frame, "id", ["a", "b"]), [(1, "b", [], None), (2, "a", [], 1.0), (2, "b", [], None)])
+    assert_rows(
+        missing_value_donors(frame, "id", ["a", "b"]), [(1, "b", [], None), (2, "a", [], 1.0), (2, "b", [], None)]
+    )
     assert missing_value_donors(frame.fillna(0.0), "id", ["a", "b"]).isEmpty()
 
 
@@ -42,7 +46,9 @@ def test_three_features_give_nearly_the_nearest(spark, request, tables):
     values[~np.isfinite(values)] = np.nan
     position = {email: n for n, email in enumerate(members.email)}
     result = shop.shop_impute_neighbours_approx(spark, data_dir).collect()
-    assert_rows([(position[r.email], shop.MINUTES.index(r.feature)) for r in result], np.argwhere(np.isnan(values)).tolist())
+    assert_rows(
+        [(position[r.email], shop.MINUTES.index(r.feature)) for r in result], np.argwhere(np.isnan(values)).tolist()
+    )
 
     close = []
     for email, feature, names, imputed in result:

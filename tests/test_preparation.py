@@ -39,7 +39,9 @@ def test_numeric_steps_apply_what_they_learned_to_another_table(spark, step, var
 
 
 def test_mode_ties_go_to_the_smallest_value(spark):
-    rows = spark.createDataFrame([(text, None) for text in ("b", "b", "B", "B", None, None, None)], "t string, empty string")
+    rows = spark.createDataFrame(
+        [(text, None) for text in ("b", "b", "B", "B", None, None, None)], "t string, empty string"
+    )
     assert steps.ModeFill(["t", "empty"]).fit(rows).values == {"t": "B", "empty": None}
 
 
@@ -63,7 +65,8 @@ def test_bins(spark):
     expected = ["NEVER", "NEVER", "1-1", "2-3", "2-3", "4-5", "48-49", "48-49", None, None]
     assert _applied(steps.EqualWidthBins("v"), whole(-1, 49), probes) == expected
     assert _applied(steps.EqualWidthBins("v"), whole(10**15, 10**15 + 1), whole(10**15)) == [f"{10**15}-{10**15}"]
-    assert _applied(steps.Buckets("v", [0, 10], ["a", "b"], "c"), probes, whole(0, 10, 11, None)) == ["a", "b", "c", "c"]
+    given = steps.Buckets("v", [0, 10], ["a", "b"], default="c")
+    assert _applied(given, probes, whole(0, 10, 11, None)) == ["a", "b", "c", "c"]
 
 
 def test_sketched_quartiles_are_within_their_rank_error(spark, data):
@@ -78,7 +81,8 @@ def test_preparation_is_a_stage_of_a_saved_pipeline(spark, tmp_path):
     rows = spark.createDataFrame([(1.0, "x"), (None, "y"), (3.0, None)], "v double, t string")
     preparation = Preparation([steps.MeanFill(["v"], "_imp"), steps.MinMaxScale(["v_imp"]), steps.OneHot(["t"])])
     features = ["v_imp", "t_ohe_x", "t_ohe_y"]
-    Pipeline(stages=[preparation, VectorAssembler(inputCols=features, outputCol="f")]).fit(rows).save(str(tmp_path / "saved"))
+    stages = [preparation, VectorAssembler(inputCols=features, outputCol="f")]
+    Pipeline(stages=stages).fit(rows).save(str(tmp_path / "saved"))
     loaded = PipelineModel.load(str(tmp_path / "saved"))
     assert loaded.stages[0].output_columns(["v", "t"]) == features
     assert [list(row.f) for row in loaded.transform(rows).collect()] == [[0, 1, 0], [0.5, 0, 1], [1, 0, 0]]

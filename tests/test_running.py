@@ -16,7 +16,12 @@ def rows(spark):
     """A hot group, a null group, many small groups, null and tied order values, and null amounts."""
     pick = random.Random(1).choice
     records = [
-        (n, pick(["hot", "hot", None, f"k{pick(range(40))}"]), pick([None, "", "é", "a", "Z"]), pick([None, 1.0, -1.0, 1.25]))
+        (
+            n,
+            pick(["hot", "hot", None, f"k{pick(range(40))}"]),
+            pick([None, "", "é", "a", "Z"]),
+            pick([None, 1.0, -1.0, 1.25]),
+        )
         for n in range(600)
     ]
     return freeze(spark.createDataFrame(records, "id int, k string, rank string, v double"))
@@ -36,14 +41,19 @@ def test_equals_plain_windows(rows, keys, ranges):
         "size": (running.group_size(), F.count("*").over(whole)),
         "group_total": (running.group_sum("v"), F.sum("v").over(whole)),
     }
-    result = running.with_running(rows, {name: pair[0] for name, pair in pairs.items()}, ["rank", "id"], keys, ranges=ranges)
+    result = running.with_running(
+        rows, {name: pair[0] for name, pair in pairs.items()}, ["rank", "id"], keys, ranges=ranges
+    )
     assert_rows(result, rows.withColumns({name: pair[1] for name, pair in pairs.items()}))
 
 
 def test_a_hot_group_is_cut_into_ranges(spark):
     rows = spark.range(60_000).withColumn("k", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     sorted_together = running.Measure(
-        within=lambda window: F.row_number().over(window), summary=F.count("*"), across=lambda own, _: own, combine=lambda _, own: own
+        within=lambda window: F.row_number().over(window),
+        summary=F.count("*"),
+        across=lambda own, _: own,
+        combine=lambda _, own: own,
     )
     assert running.with_running(rows, {"n": sorted_together}, ["id"], ["k"]).agg(F.max("n")).first()[0] < 6000
 
@@ -60,7 +70,6 @@ def test_quantiles_interpolate_like_numpy(spark, max_gathered_values):
     records = [(key, float(value)) for key, values in groups.items() for value in values]
     records += [("smooth", None), ("tied", float("nan")), ("unusable", float("inf"))]
     places = {"low": 0.0, "p05": 0.05, "median": 0.5, "high": 1.0}
-    assert_rows(
-        distribution(spark.createDataFrame(records, "k string, v double"), "v", places, ["k"], max_gathered_values),
-        [(k, len(v), v.min(), v.mean(), v.max(), *np.quantile(v, list(places.values()))) for k, v in groups.items()],
-    )
+    found = distribution(spark.createDataFrame(records, "k string, v double"), "v", places, ["k"], max_gathered_values)
+    expected = [(k, len(v), v.min(), v.mean(), v.max(), *np.quantile(v, [*places.values()])) for k, v in groups.items()]
+    assert_rows(found, [*expected, ("unusable", 0, *[None] * 7)])

@@ -39,7 +39,9 @@ def test_exact_size_or_all_rows(spark, total):
 
 def test_many_rows_per_group(spark):
     drawn = sampling.sample_per_group(spark.range(3000).withColumn("k", F.col("id") < 10), ["id"], ["k"], 1500, 0)
-    assert_rows(drawn.groupBy("k").agg(F.count_distinct("draw_no"), F.max("draw_no")), [(True, 10, 10), (False, 1500, 1500)])
+    assert_rows(
+        drawn.groupBy("k").agg(F.count_distinct("draw_no"), F.max("draw_no")), [(True, 10, 10), (False, 1500, 1500)]
+    )
 
 
 def test_shares_round_exactly(spark):
@@ -55,13 +57,16 @@ def test_few_per_group_are_chosen_before_the_shuffle(spark):
 
 def test_copies_get_distinct_numbers(spark):
     rows = spark.range(25_003).select(F.when(F.col("id") < 3, F.col("id") % 2).alias("v"))
-    numbered = sampling.with_copy_number(rows).groupBy("v").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
+    numbered = sampling.with_copy_number(rows).groupBy("v").agg(
+        F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")
+    )
     assert_rows(numbered, [(None, 25_000, 25_000, 25_000), (0, 2, 2, 2), (1, 1, 1, 1)])
 
 
 def test_daily_sample_has_three_rows_of_every_day(spark, rough_data):
     drawn = cards.card_daily_sample(spark, rough_data).collect()
-    source = duck(rough_data).sql("SELECT tx_time_days, transaction_id, customer_id, terminal_id FROM card_transactions").fetchall()
+    columns = ["tx_time_days", "transaction_id", "customer_id", "terminal_id"]
+    source = duck(rough_data).table("card_transactions").select(*columns).fetchall()
     sizes = Counter(row[0] for row in source)
     assert_rows([row[:2] for row in drawn], [(day, n + 1) for day, size in sizes.items() for n in range(min(size, 3))])
     assert {(row[0], *row[2:]) for row in drawn} <= set(source)
@@ -72,7 +77,10 @@ def test_incident_sample_takes_a_third_of_the_exposed_payments(spark, data):
     exposed = duck(data).sql(matches).fetchall()
     sizes = Counter(customer for customer, _ in exposed)
     drawn = cards.card_incident_share_sample(spark, data).collect()
-    assert_rows([row[:3] for row in drawn], [(c, n + 1, size) for c, size in sizes.items() for n in range((33 * size + 50) // 100)])
+    assert_rows(
+        [row[:3] for row in drawn],
+        [(c, n + 1, size) for c, size in sizes.items() for n in range((33 * size + 50) // 100)],
+    )
     assert {(row.customer_id, row.transaction_id) for row in drawn} <= set(exposed)
 
 
@@ -85,7 +93,8 @@ def test_bank_sample_and_splits(spark, rough_data):
     labels = Counter(row[0] for row in duck(rough_data).sql("SELECT y FROM bank_contacts").fetchall())
     total = labels.total()
     assert abs(bank.bank_sample_fraction(spark, rough_data).count() - 0.1 * total) < 1.5 * math.sqrt(total)
-    assert abs(bank.bank_split_random(spark, rough_data).where("split = 'test'").count() - 0.2 * total) < 2 * math.sqrt(total)
+    tested = bank.bank_split_random(spark, rough_data).where("split = 'test'").count()
+    assert abs(tested - 0.2 * total) < 2 * math.sqrt(total)
     strata = bank.bank_split_stratified(spark, rough_data).groupBy("y", "stratum_size", "train_size")
     expected = [(label, size, size * 3 // 4, size * 3 // 4, size) for label, size in labels.items()]
     assert_rows(strata.agg(F.count_if(F.col("split") == "train"), F.count("*")), expected)

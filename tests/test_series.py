@@ -28,7 +28,9 @@ def _nulled(rows):
 @pytest.fixture(scope="module")
 def walk():
     generator = np.random.default_rng(5)
-    frame = pd.DataFrame({"k": ["long"] * 90 + ["short"] * 3, "n": [*range(90), 0, 1, 2], "v": generator.uniform(1, 2, 93)})
+    frame = pd.DataFrame(
+        {"k": ["long"] * 90 + ["short"] * 3, "n": [*range(90), 0, 1, 2], "v": generator.uniform(1, 2, 93)}
+    )
     return frame.assign(day=frame.n.map(_day), v=frame.v.mask(frame.n == 40))
 
 
@@ -46,16 +48,24 @@ def test_returns_and_moving_averages_equal_pandas(spark, walk, layout):
 
 
 def test_rolling_apply_carries_windows_across_batches(spark, walk, layout):
-    function = window_math.window_by_window(lambda window: {"spread": window.v.max() - window.v.min(), "first": window.n[0]})
+    function = window_math.window_by_window(
+        lambda window: {"spread": window.v.max() - window.v.min(), "first": window.n[0]}
+    )
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
-        result = series.rolling_apply(spark.createDataFrame(walk), layout, ["n", "v"], 7, function, "spread double, first int")
+        result = series.rolling_apply(
+            spark.createDataFrame(walk), layout, ["n", "v"], 7, function, "spread double, first int"
+        )
         rows = result.select("n", "spread", "first").collect()
     assert_rows(rows, [(n, walk.v[n - 6 : n + 1].max() - walk.v[n - 6 : n + 1].min(), n - 6) for n in range(6, 90)])
 
 
 def test_a_path_stays_at_zero(spark, layout):
-    factors = spark.createDataFrame([("a", n, _day(n), f) for n, f in enumerate([1.0, 1.5, 0.0, 2.0])], ["k", "n", "day", "f"])
-    assert_rows(series.compound(factors, layout, "f", 100.0).select("step", "path_value"), enumerate([100.0, 150.0, 0.0, 0.0]))
+    factors = spark.createDataFrame(
+        [("a", n, _day(n), f) for n, f in enumerate([1.0, 1.5, 0.0, 2.0])], ["k", "n", "day", "f"]
+    )
+    assert_rows(
+        series.compound(factors, layout, "f", 100.0).select("step", "path_value"), enumerate([100.0, 150.0, 0.0, 0.0])
+    )
 
 
 def test_constant_windows_are_recognised_exactly():
@@ -79,13 +89,19 @@ def wide():
 @pytest.fixture(scope="module")
 def long(spark, wide):
     cells = [("x/1", name, day, value) for (day, name), value in wide.stack().items()]
-    return spark.createDataFrame([*cells, ("", "alone", _day(0), 1.0)], "basket string, name string, day date, v double")
+    return spark.createDataFrame(
+        [*cells, ("", "alone", _day(0), 1.0)], "basket string, name string, day date, v double"
+    )
 
 
 @pytest.mark.parametrize("block_size", [3, 64])
 def test_correlations_equal_pandas_however_members_are_dealt(wide, long, block_size):
     shared = {(a, b): pd.DataFrame({"x": wide[a], "y": wide[b]}).dropna() for a in wide for b in wide}
-    table = [("x/1", *pair, len(both), None if "flat" in pair else both.x.corr(both.y)) for pair, both in shared.items() if len(both)]
+    table = [
+        ("x/1", *pair, len(both), None if "flat" in pair else both.x.corr(both.y))
+        for pair, both in shared.items()
+        if len(both)
+    ]
     assert_rows(panels.member_correlations(long, PANEL, block_size), [*table, ("", "alone", "alone", 1, None)])
     rolling = [
         ("x/1", a, b, day, value)

@@ -17,7 +17,9 @@ from emberline.sources.rejects import LoadReport, accepted_rows, rejects_table
 from tests.support import assert_rows, plan_text, read_url, write_texts
 
 LAYOUT = CsvLayout({"n": "int", "name": "string", "size": "double"}, null_token="?")
-AWKWARD_NAMES = ["top", "a/_b.txt", "a/.c", "a b/é+%41.txt", "k=v/x:y", "d/e/f/g/h/[1]*?.txt", "a/z.gz", "a/b._COPYING_"]
+AWKWARD_NAMES = [
+    "top", "a/_b.txt", "a/.c", "a b/é+%41.txt", "k=v/x:y", "d/e/f/g/h/[1]*?.txt", "a/z.gz", "a/b._COPYING_"
+]
 
 # These files, with their broken lines, are made up for the tests.
 BAD_LINES = ["1,too few", "1,too,2,many", "x,word,1", "1.5,fraction,1", '1,"open quote,2']
@@ -43,7 +45,8 @@ def test_csv_load_keeps_good_lines_and_sets_bad_ones_aside(spark, tmp_path, tabl
 
 
 def test_files_in_a_table_parse_alike_and_only_once(spark):
-    rows = accepted_rows(parse_csv(split_lines(_files(spark, CSV_FILES), skip_header=True), LAYOUT)).drop("relative_path")
+    lines = split_lines(_files(spark, CSV_FILES), skip_header=True)
+    rows = accepted_rows(parse_csv(lines, LAYOUT)).drop("relative_path")
     assert plan_text(rows).count("from_csv") == 1
     assert_rows(rows, GOOD_ROWS)
 
@@ -62,7 +65,9 @@ def test_inference_looks_at_every_value_under_the_commonest_header(spark, tmp_pa
         "4": "\n" + header,
     }
     loaded = load_csv_inferred(spark, write_texts(tmp_path, files), table, ";")
-    assert loaded.dtypes == [("a_b", "bigint"), ("c.d", "double"), ("Text", "string"), ("none", "string"), ("text_5", "string")]
+    assert loaded.dtypes == [
+        ("a_b", "bigint"), ("c.d", "double"), ("Text", "string"), ("none", "string"), ("text_5", "string")
+    ]
     assert_rows(loaded, [(1, 2.0, "3", None, "x"), (4, None, "5", None, "y"), (6, 1e20, "word", None, "z")])
 
 

@@ -1,6 +1,11 @@
 import pytest
 
-from emberline.operators.table_functions import apply_table_function, apply_to_groups, on_frames, register_table_function
+from emberline.operators.table_functions import (
+    apply_table_function,
+    apply_to_groups,
+    on_frames,
+    register_table_function,
+)
 from emberline.plans import user_functions, user_functions_sql
 from emberline.plans.user_functions import WORD_COUNT_COLUMNS, WordCount
 from tests.support import assert_matches_sql, assert_rows, plan_text
