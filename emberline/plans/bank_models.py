@@ -43,7 +43,7 @@ def _preparation(roles: ColumnRoles) -> Preparation:
 
 def _forest(seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=seed
+        numTrees=30, maxDepth=6, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=seed
     )
 
 

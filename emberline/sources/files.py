@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from emberline import storage
 from emberline.functions.columns import as_column
-from emberline.session import ship_library, shuffle_partitions
+from emberline.session import ship_library
 
 # Folders down to this depth are handed to other tasks as they are found; deeper ones are walked by their finder.
 _SHARED_LEVELS = 2
@@ -57,7 +57,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     for level in range(_SHARED_LEVELS + 1):
         entries = entries.mapInArrow(open_folders(level == _SHARED_LEVELS), entries.schema)
-        entries = entries.repartition(shuffle_partitions(spark), "relative_path")
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "relative_path")
     return entries
 
 
