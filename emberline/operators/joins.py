@@ -1,28 +1,94 @@
 """Joins that Spark would otherwise run as nested loops or in one overloaded task.
 
-Each is an equi-join. None forces a broadcast: Spark broadcasts a side whose measured size allows it.
+Each is an equi-join, and a side is broadcast only when its measured size allows it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
-from emberline.functions.columns import all_present
+from emberline import storage
+from emberline.functions.columns import all_present, as_column
 from emberline.session import materialize, shuffle_partitions
 
+# A lookup is broadcast while its decoded size is within this multiple of the threshold that Spark has for files.
+_DECODED_ALLOWANCE = 4
+# Keys with this share of a sample are salted. Adaptive execution splits what is left of lesser ones.
+_HOT_SHARE = 0.01
+_KEY_SAMPLE = 0.05
+_SALTS_PER_PARTITION = 4
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a large table to a derived one that has few rows per key, typically an aggregate.
 
-    The lookup is stored first. Knowing its size, Spark broadcasts a small one without shuffling ``rows`` at all. For a
-    large one adaptive execution splits hot keys over several tasks, which it cannot do directly on an aggregate.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
+    """``join_stored`` for a lookup that is still to be computed, such as an aggregate. It is stored first."""
+    return join_stored(rows, [materialize(lookup)], on, how, condition)
+
+
+def join_stored(
+    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
+    """An inner or left join of a large table, in which a key may be hot, to Parquet tables with few rows per key.
+
+    Small lookups are broadcast, and ``rows`` is not shuffled at all. Otherwise the rows of frequent keys are salted
+    over all partitions, and only those keys' lookup rows are copied to meet them.
     """
-    return rows.join(materialize(lookup), list(on), how)
+    joined, keys = rows, list(on)
+    if all(map(_is_small, lookups)):
+        lookups = [F.broadcast(lookup) for lookup in lookups]
+    elif not rows.isStreaming:
+        joined, lookups = _salt_hot_keys(rows, lookups, on)
+        keys.append("_salt")
+    matched = {key: f"_matched_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(name) for key, name in matched.items()]
+    if condition is not None:
+        conditions.append(condition)
+    for lookup in lookups:
+        joined = joined.join(lookup.withColumnsRenamed(matched), conditions, how).drop(*matched.values())
+    return joined.drop("_salt")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast. Spark alone would judge by file size, which compression makes misleading."""
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    limit = _DECODED_ALLOWANCE * int(number) * 1024 ** " kmgtp".index(unit)
+    files = table.inputFiles()
+    return bool(files) and all(total <= limit for total in accumulate(map(_decoded_bytes, files)))
+
+
+def _decoded_bytes(parquet_url: str) -> int:
+    """The size of a file's rows in memory, estimated from its footer."""
+    filesystem, path = storage.locate(unquote(parquet_url))
+    footer = parquet.read_metadata(path, filesystem=filesystem)
+    groups = map(footer.row_group, range(footer.num_row_groups))
+    chunks = [group.column(number) for group in groups for number in range(group.num_columns)]
+    return sum(8 * chunk.num_values + chunk.total_uncompressed_size for chunk in chunks)
+
+
+def _salt_hot_keys(
+    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Add ``_salt`` to both sides. It follows from a row's values and partition, so a retried task repeats it."""
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    sample = rows.select(key.alias("key")).sample(_KEY_SAMPLE, seed=0)
+    is_hot = key.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    values = [as_column(field.name) for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *values), salts)).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    copied = [lookup.withColumn("_salt", all_salts).hint("merge") for lookup in lookups]
+    return rows.withColumn("_salt", own_salt), copied
 
 
 def null_safe_equal(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[Column]:
@@ -126,7 +192,7 @@ def interval_join(
     right = _with_periods_reached(intervals, start, length).withColumn("_key", F.col(key))
     left, right = suffix_clashes(left, right, suffixes)
     inside = (F.col("_time") - F.col("_start")).between(0, length - 1)
-    return left.join(right, ["_key", "_period"]).where(inside).drop("_key", "_period", "_time", "_start")
+    return lookup_join(left, right, ["_key", "_period"], "inner", inside).drop("_key", "_period", "_time", "_start")
 
 
 def flag_intervals(

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from emberline.functions.columns import all_present
 from emberline.operators import window_math
+from emberline.operators.joins import lookup_join
 from emberline.session import freeze, ship_library, shuffle_partitions
 
 # Two matrices with a row per pair and a column per day, NaN where a series has no value, and the days themselves.
@@ -46,8 +47,7 @@ class Panel:
             .agg(points["day"].alias("_days"), points["value"].alias("_values"))
         )
         sizes = series.groupBy(self.group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-        # An exchange of its own after the aggregate lets adaptive execution split a hot group in this join.
-        sized = series.join(sizes.hint("rebalance"), self.group)
+        sized = lookup_join(series, sizes, [self.group])
         return sized.withColumn("_block", F.pmod(F.xxhash64(self.member), "_blocks"))
 
 

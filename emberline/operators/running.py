@@ -99,6 +99,27 @@ def previous(column: Column | str) -> Measure:
     )
 
 
+def _at_edge(
+    column: Column | str, pick: Callable[[Column], Column], by_key: Callable[[Column, str], Column]
+) -> Measure:
+    return Measure(
+        within=lambda rows: pick(_boxed(column)).over(rows.rowsBetween(*_WHOLE)),
+        summary=by_key(_boxed(column), "_sort_key"),
+        across=lambda summary, ranges: pick(summary).over(ranges.rowsBetween(*_WHOLE)),
+        combine=lambda carried, own: F.coalesce(carried, own)["value"],
+    )
+
+
+def first_value(column: Column | str) -> Measure:
+    """The value in the group's first row."""
+    return _at_edge(column, F.first, F.min_by)
+
+
+def last_value(column: Column | str) -> Measure:
+    """The value in the last row of the whole group, not of the rows so far."""
+    return _at_edge(column, F.last, F.max_by)
+
+
 def group_sum(column: Column | str) -> Measure:
     """The sum over the row's whole group."""
     return Measure(
@@ -138,6 +159,7 @@ def with_running(
 
     # One group per cut at most, so there are fewer than twice as many summaries as ranges.
     summaries = rows.where("_is_cut").groupBy(*piece).agg(*[m.summary.alias(name) for name, m in measures.items()])
+    # Without groups they form one partition, which is named only to keep Spark from warning about it.
     in_order = Window.partitionBy("_group" if partition_by else F.col("_range") < 0).orderBy("_range")
     carried = summaries.select(
         *piece, *[m.across(F.col(name), in_order).alias(f"_carried_{name}") for name, m in measures.items()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present
@@ -118,9 +118,9 @@ def card_incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = interval_join(
         payments, reports, "customer_id", "tx_time_days", "tx_time_days", CUSTOMER_INCIDENT_DAYS, ("_tx", "_incident")
     )
-    same_day = reports.toDF("customer_id_tx", "tx_time_days_tx").withColumn("found", F.lit(True))
-    flagged = matches.join(same_day, ["customer_id_tx", "tx_time_days_tx"], "left")
-    return flagged.select(*matches.columns, F.col("found").isNotNull().alias("on_incident_day"))
+    # An incident on the payment's own day is among its matches, of which it has at most one per day.
+    same_day = F.bool_or(F.col("tx_time_days_tx") == F.col("tx_time_days_incident"))
+    return matches.withColumn("on_incident_day", same_day.over(Window.partitionBy(*_KEY)))
 
 
 def card_delete_by_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

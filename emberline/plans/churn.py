@@ -22,6 +22,11 @@ LABEL = "Exited"
 FEATURES = [name for name in CHURN.fields if name not in ("RowNumber", "CustomerId", "Surname", LABEL)]
 PROBABILITIES = ("prob_churn", "prob_stay")
 SQL_FUNCTION = "churn_probabilities"
+# Two made-up customers, as SQL literals, for a trial call of a newly published model.
+TRIAL_CUSTOMERS = (
+    "640, 'Norvrae', 'Female', 52, 3, 98000, 1, 1, 0, 71000",
+    "720, 'Eskavia', 'Male', 29, 6, 0, 2, 1, 1, 45000",
+)
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +74,8 @@ def churn_score_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_logistic(examples(customers), FEATURES, LABEL, PROBABILITIES)[0].save(folder)
     load_model(spark, folder).publish(spark, SQL_FUNCTION)
 
-    on_literals = f"SELECT {SQL_FUNCTION}({', '.join(f':{name}' for name in FEATURES)}) AS chances"
-    for customer in examples(customers).select(*FEATURES).take(2):
-        answer = spark.sql(on_literals, args=customer.asDict()).first()
-        log.info("A trial call with %s gives %s", customer, answer.chances)
+    for literals in TRIAL_CUSTOMERS:
+        log.info("A trial call with %s gives %s", literals, spark.sql(f"SELECT {SQL_FUNCTION}({literals})").first()[0])
 
     return spark.sql(
         f"""

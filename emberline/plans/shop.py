@@ -19,6 +19,7 @@ from emberline.ml.feature_store import FeatureStore, FeatureView
 from emberline.ml.linear import LinearModel
 from emberline.ml.preparation import Preparation, PreparationModel
 from emberline.ml.steps import FillValues, Flags, MeanFill, MinMaxScale, Ordinal
+from emberline.operators.joins import join_stored
 from emberline.operators.neighbours import missing_value_donors
 from emberline.session import freeze, materialize, new_folder
 from emberline.sources.changes import update_table
@@ -121,7 +122,7 @@ def shop_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each month's customer records to a table of values, one of general data and one of behaviour."""
     database = new_database(spark, "shop_records")
     targets = {f"{database}.{name}": columns for name, columns in _RECORD_TABLES.items()}
-    joined = read_values(spark, data_dir).join(read_members(spark, data_dir), "email")
+    joined = join_stored(read_values(spark, data_dir), [read_members(spark, data_dir)], ["email"], "inner")
     # Sorted files let each month's scan skip the other months.
     records = materialize(joined.sortWithinPartitions("year_month"))
     months = [row[0] for row in records.select("year_month").distinct().limit(_MAX_SEPARATE_BATCHES + 1).collect()]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present, as_column
+from emberline.operators.joins import join_stored
 from emberline.session import materialize
 from emberline.sources.tables import replace_table
 
@@ -49,7 +50,7 @@ def update_table(
         repeated = source.groupBy(*on).count().where(F.col("count") > 1)
         if not repeated.isEmpty() and not repeated.join(stored.select(*on).distinct(), list(on)).isEmpty():
             raise ValueError(f"The source matches a row of {table} more than once")
-        rows = stored.join(source.withColumn("_found", F.lit(True)), list(on), "left")
+        rows = join_stored(stored, [source.withColumn("_found", F.lit(True))], on)
         matches = F.col("_found") & matches
 
     updated = rows.where(matches).count()
@@ -75,13 +76,12 @@ def delete_rows(
     if source is None:
         kept = stored.where(~matches.eqNullSafe(True))
     else:
-        source = _keyed(source, on)
-        kept = stored.join(source, [stored[key] == source[key] for key in on] + [matches], "left_anti")
+        kept = join_stored(stored, [_keyed(source, on)], on, "left_anti", matches)
     return Deletion(stored.count(), replace_table(kept, table).count())
 
 
 def _keyed(source: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The source's usable rows, stored so that Spark can choose the join by their size and split hot keys."""
+    """The source's rows that have a key, stored so that the join can be chosen by their size."""
     if not on:
         raise ValueError("Name the columns on which the source matches the table")
     return materialize(source.where(all_present(*on)))

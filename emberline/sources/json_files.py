@@ -40,7 +40,8 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
 def load_json(spark: SparkSession, folder: str, table: str) -> LoadReport:
     """Replace ``table`` with the records of the JSON files in ``folder``, and set invalid files aside.
 
-    A file is valid only as a whole, so one task parses it and it has to fit Spark's limit for one variant.
+    A file is valid only as a whole, so one task parses it and it has to fit Spark's limit for one variant. Empty
+    files are passed over.
     """
     scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     files = scan.select(scanned_path(folder).alias("relative_path"), F.col("value").alias("content"))

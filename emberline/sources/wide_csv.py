@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.operators.joins import lookup_join
 from emberline.operators.panels import Panel, to_matrix
 from emberline.session import ship_library, shuffle_partitions
 from emberline.sources.files import write_files
@@ -44,7 +45,7 @@ def export_wide(df: DataFrame, panel: Panel, table: str, sheet_columns: int = 10
         csv.write_csv(pa.table(columns, [panel.group, panel.day, *map(str, sheet[panel.member].to_pylist())]), text)
         return pa.table({"relative_path": [_file_name(str(group), sheet["_block"][0])], "content": [text.getvalue()]})
 
-    sheets = members.join(calendars.hint("rebalance"), panel.group)
+    sheets = lookup_join(members, calendars, [panel.group])
     sheets = sheets.repartition(shuffle_partitions(spark), panel.group, "_block").groupBy(panel.group, "_block")
     folder = new_table_folder(spark, table)
     write_files(sheets.applyInArrow(render, "relative_path string, content binary"), folder)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 import posixpath
+import re
 import uuid
 from typing import Any
 from urllib.parse import quote
@@ -58,7 +59,7 @@ def put(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
 
 def is_draft(name: str) -> bool:
     """Whether a file name is one that ``put`` leaves behind when its task is lost."""
-    return name.startswith(".") and name.endswith(".draft")
+    return re.fullmatch(r"\.[0-9a-f]{32}\.draft", name) is not None
 
 
 def write_bytes(path: str, content: bytes) -> None:

@@ -12,7 +12,9 @@ from typing import Any
 from urllib.parse import unquote, urlparse
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.session import setting
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -71,6 +73,11 @@ def plan_text(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def without_broadcasts(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Make joins take the way that they take for large tables."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def read_url(url: str) -> bytes:
     return Path(unquote(urlparse(url).path)).read_bytes()
 

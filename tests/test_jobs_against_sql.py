@@ -7,7 +7,7 @@ import pytest
 
 from emberline.cli import find_jobs
 from emberline.plans import documents, documents_sql, loading, loading_sql, semi_structured, semi_structured_sql
-from tests.support import assert_matches_sql, assert_rows, duck, plan_text, read_url
+from tests.support import assert_matches_sql, assert_rows, duck, plan_text, read_url, without_broadcasts
 
 JOBS = find_jobs()
 
@@ -29,6 +29,26 @@ def test_job_matches_sql(spark, data_dir, name):
     assert not any(step in plan_text(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bank_impute_neighbours",
+        "card_available_terminals",
+        "card_delete_by_incidents",
+        "card_fraud_labels",
+        "card_incident_matches",
+        "card_running_amounts",
+        "prices_returns_wide_export",
+        "shop_status_update",
+        "shop_training_dataset",
+        "ticks_trade_context",
+    ],
+)
+def test_job_matches_sql_when_nothing_can_be_broadcast(spark, rough_data, name):
+    with without_broadcasts(spark):
+        assert_matches_sql(JOBS[name](spark, rough_data), _sql_for(name), rough_data)
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "json_columns"),
     [

@@ -1,13 +1,12 @@
 import math
 import random
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import joins, lineage
 from emberline.session import setting
-from tests.support import assert_rows, plan_text
+from tests.support import assert_rows, plan_text, without_broadcasts
 
 
 @pytest.mark.parametrize(
@@ -30,21 +29,20 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300 * 300 / 3
 
 
-def test_lookup_join_lets_spark_split_a_hot_key(spark):
-    rows = spark.range(100_000, numPartitions=8).select(
-        "id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("k")
-    )
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    }
-    with ExitStack() as stack:
-        for key, value in scaled_down.items():
-            stack.enter_context(setting(spark, key, value))
-        joined = joins.lookup_join(rows, rows.groupBy("k").count(), ["k"])
-        assert len(joined.collect()) == 100_000
-        assert "skew=true" in plan_text(joined)
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_lookups_are_broadcast_if_small_and_else_hot_keys_are_salted(spark, how):
+    key = F.when(F.col("id") % 4 < 2, 0).when(F.col("id") % 4 == 2, F.col("id"))
+    rows = spark.range(20_000, numPartitions=1).select(key.alias("k"), "id")
+    lookup = spark.range(0, 20_000, 3).selectExpr("int(id) AS k", "-id AS v")
+    expected = rows.join(lookup, "k", how).collect()
+    small = joins.lookup_join(rows, lookup, ["k"], how)
+    assert "Exchange hashpartitioning" not in plan_text(small)
+    assert_rows(small, expected)
+
+    with without_broadcasts(spark), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        salted = joins.lookup_join(rows, lookup, ["k"], how)
+        assert_rows(salted, expected)
+        assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(expected) / 3
 
 
 def test_intervals_equal_comparing_all_pairs(spark):

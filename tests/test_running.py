@@ -38,6 +38,8 @@ def test_equals_plain_windows(rows, keys, ranges):
         "product": (running.running_product("v"), F.product("v").over(window)),
         "before": (running.previous("v"), F.lag("v").over(window)),
         "so_far": (running.running_list("v"), F.collect_list(F.struct("v")).over(window)["v"]),
+        "first": (running.first_value("v"), F.first("v").over(whole)),
+        "last": (running.last_value("v"), F.last("v").over(whole)),
         "size": (running.group_size(), F.count("*").over(whole)),
         "group_total": (running.group_sum("v"), F.sum("v").over(whole)),
     }
