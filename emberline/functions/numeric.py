@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -16,8 +16,7 @@ from emberline.functions.columns import as_column
 
 def is_finite(column: Column | str) -> Column:
     """False for infinities and NaN, which Spark sorts above infinity; null for null. Scans can push it down."""
-    value = as_column(column)
-    return (value > -math.inf) & (value < math.inf)
+    return as_column(column).between(-sys.float_info.max, sys.float_info.max)
 
 
 def finite(column: Column | str) -> Column:

@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import Any, NamedTuple
+from operator import methodcaller
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +27,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import as_column
+from emberline.functions.columns import all_present, as_column
 from emberline.functions.sql_text import quote_name, sql_literal
 from emberline.ml.model import ScoringModel, input_schema
+from emberline.ml.pair_tables import Cells, TreeGrower
 from emberline.ml.preparation import Preparation, PreparationModel
-from emberline.ml.trees import Branch, Ensemble, Leaf
+from emberline.ml.trees import Ensemble
 from emberline.session import freeze, ship_library
 
-# The tables that travel in each pass have an entry for every two bins, so this bounds their size.
-MAX_TOTAL_BINS = 1024
-_MIN_LEAF_ROWS = 5
 _CELLS_PER_TASK = 50_000
 _MIN_TASKS = 2
 _DIRECT_MERGE_TASKS = 32
@@ -93,137 +91,52 @@ def train_boosted(
     """Fit the preparation, which must fill all gaps, and then a model of ``trees`` trees for each learning rate."""
     ship_library(rows.sparkSession)
     steps, prepared = preparation.fit_transform(rows)
-    binning = _Bins.fit(prepared, steps.output_columns(inputs), label, bins)
-    blocks = _cell_blocks(prepared, label, binning).persist(StorageLevel.MEMORY_AND_DISK)
+    thresholds, label_mean = _thresholds_and_mean(prepared, steps.output_columns(inputs), label, bins)
+    cells = _cells(prepared, label, thresholds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return [BoostedModel(input_schema(rows, inputs), steps, one) for one in _boost(blocks, binning, trees, rates)]
+        ensembles = _boost(cells, TreeGrower(list(thresholds.values())), label_mean, trees, rates)
     finally:
-        blocks.unpersist()
+        cells.unpersist()
+    return [BoostedModel(input_schema(rows, inputs), steps, ensemble) for ensemble in ensembles]
 
 
-def _pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The place of two bins, in either order, in a triangular table."""
-    high = np.maximum(a, b)
-    return high * (high + 1) // 2 + np.minimum(a, b)
+def _thresholds_and_mean(
+    prepared: DataFrame, features: Sequence[str], label: str, bins: int
+) -> tuple[dict[str, list[float]], float]:
+    """Where each feature may be split, at about equal shares of the rows, and the label's mean."""
+    places = ", ".join(str(n / bins) for n in range(bins))
+    sketches = [f"percentile_approx(double({quote_name(name)}), array({places}))" for name in features]
+    *quantiles, label_mean = prepared.selectExpr(*sketches, f"avg(double({quote_name(label)}))").first()
+    if label_mean is None:
+        raise ValueError("There are no training rows")
+    return {name: sorted(set(values)) for name, values in zip(features, quantiles)}, label_mean
 
 
-class _Bins:
-    """The bins of all features of one training set, numbered consecutively, and the splits between them."""
+def _cells(prepared: DataFrame, label: str, thresholds: Mapping[str, Sequence[float]]) -> RDD[Cells]:
+    def bin_of(name: str, first_bin: int) -> Column:
+        passed = " + ".join(f"int({quote_name(name)} > {sql_literal(value)})" for value in thresholds[name])
+        return F.expr(f"{first_bin} + {passed}").alias(name)
 
-    def __init__(self, features: Sequence[str], thresholds: Sequence[Sequence[float]], label_mean: float) -> None:
-        self.features, self.thresholds, self.label_mean = features, thresholds, label_mean
-        self.splits = [(feature, value) for feature, values in enumerate(thresholds) for value in values]
-        upper_ends = [(feature, value) for feature, values in enumerate(thresholds) for value in (*values, math.inf)]
-        if len(upper_ends) > MAX_TOTAL_BINS:
-            raise ValueError(f"The features have more than {MAX_TOTAL_BINS} bins in all")
-        splits, ends = np.array(self.splits), np.array(upper_ends)
-        same_feature, at_most = splits[:, [0]] == ends[:, 0], ends[:, 1] <= splits[:, [1]]
-        self.sides = {True: (same_feature & at_most) * 1.0, False: (same_feature & ~at_most) * 1.0}
-        self.slots = _pair_slot(*np.indices((len(ends), len(ends))))
-        self.table_size = int(self.slots.max()) + 1
-
-    @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], label: str, bins: int) -> _Bins:
-        places = [n / bins for n in range(bins)]
-        sketches = [f"percentile_approx(double({quote_name(name)}), array{tuple(places)})" for name in features]
-        *quantiles, label_mean = df.selectExpr(*sketches, f"avg(double({quote_name(label)}))").first()
-        if label_mean is None:
-            raise ValueError("There are no training rows")
-        return cls(features, [sorted(set(values)) for values in quantiles], label_mean)
-
-    def expressions(self) -> list[str]:
-        firsts = itertools.accumulate((len(values) + 1 for values in self.thresholds), initial=0)
-        return [
-            f"{first} + {' + '.join(f'int({quote_name(name)} > {sql_literal(value)})' for value in values)} AS bin_{n}"
-            for n, (name, values, first) in enumerate(zip(self.features, self.thresholds, firsts))
-        ]
-
-
-class _Block(NamedTuple):
-    """Cells: their bins with a row per feature, their numbers of rows, and their sums of the label."""
-
-    bins: np.ndarray
-    counts: np.ndarray
-    label_sums: np.ndarray
-
-    def slots(self) -> np.ndarray:
-        first, second = np.triu_indices(len(self.bins))
-        return _pair_slot(self.bins[first], self.bins[second]).astype(np.intp)
-
-
-def _pack(cells: Iterable[tuple]) -> Iterator[_Block]:
-    columns = np.array(list(map(tuple, cells)), dtype=float).T
-    if columns.size:
-        yield _Block(columns[:-2].astype(np.int32, order="C"), columns[-2].copy(), columns[-1].copy())
-
-
-def _cell_blocks(prepared: DataFrame, label: str, binning: _Bins) -> RDD[_Block]:
-    binned = prepared.selectExpr(*binning.expressions(), f"double({quote_name(label)}) AS label")
-    bins = binned.columns[:-1]
-    cells = freeze(binned.groupBy(*bins).agg(F.count("label"), F.sum("label")).dropna())
-    tasks = max(_MIN_TASKS, math.ceil(cells.count() / _CELLS_PER_TASK))
-    return cells.repartition(tasks, *bins).rdd.mapPartitions(_pack)
-
-
-def _pair_sums(slots: np.ndarray, weights: np.ndarray, table_size: int) -> np.ndarray:
-    return np.bincount(slots.ravel(), np.tile(weights, len(slots)), table_size)
-
-
-def _residual_sums(block: _Block, effects: np.ndarray) -> np.ndarray:
-    """Per model and pair of bins, the sum of the residuals.
-
-    A model's ``effects`` hold what its trees so far add for each pair of bins, so scoring does not slow as they grow.
-    """
-    slots = block.slots()
-    residuals = (block.label_sums - block.counts * effect[slots].sum(axis=0) for effect in effects)
-    return np.array([_pair_sums(slots, weights, effects.shape[1]) for weights in residuals])
+    first_bins = itertools.accumulate((len(values) + 1 for values in thresholds.values()), initial=0)
+    target = as_column(label).cast("double")
+    cells = freeze(prepared.groupBy(*map(bin_of, thresholds, first_bins)).agg(F.count(target), F.sum(target)))
+    total, complete = cells.select(F.count("*"), F.count_if(all_present(*thresholds))).first()
+    if complete < total:
+        raise ValueError("The preparation leaves missing values in the features")
+    tasks = max(_MIN_TASKS, math.ceil(total / _CELLS_PER_TASK))
+    return cells.repartition(tasks, *map(as_column, thresholds)).rdd.mapPartitions(Cells.pack)
 
 
 def _total(tables: RDD[np.ndarray]) -> np.ndarray:
     return tables.reduce(np.add) if tables.getNumPartitions() <= _DIRECT_MERGE_TASKS else tables.treeReduce(np.add)
 
 
-def _boost(blocks: RDD[_Block], binning: _Bins, trees: int, rates: Sequence[float]) -> list[Ensemble]:
-    table_size = binning.table_size
-    counts = _total(blocks.map(lambda block: _pair_sums(block.slots(), block.counts, table_size)))
-    effects = np.zeros((len(rates), table_size))
-    # Every row is in exactly one bin of the first feature, which therefore carries the starting estimate.
-    effects[:, binning.slots.diagonal()[: len(binning.thresholds[0]) + 1]] = binning.label_mean
+def _boost(cells: RDD[Cells], grower: TreeGrower, start: float, trees: int, rates: Sequence[float]) -> list[Ensemble]:
+    effects = np.array([grower.constant_effect(start) for _ in rates])
+    counts = _total(cells.map(methodcaller("row_counts", effects.shape[1])))
     grown = [[] for _ in rates]
     for _ in range(trees):
-        residuals = _total(blocks.map(partial(_residual_sums, effects=effects)))
+        residuals = _total(cells.map(methodcaller("residual_sums", effects)))
         for model, rate in enumerate(rates):
-            grown[model].append(_grow(binning, counts, residuals[model], rate, effects[model]))
-    return [Ensemble(binning.label_mean, own) for own in grown]
-
-
-def _best_split(binning: _Bins, counts: np.ndarray, sums: np.ndarray) -> int | None:
-    """The split that lowers a node's squared error most, from its count and residual sum in every bin."""
-    sizes = [side @ counts for side in binning.sides.values()]
-    fit = sum((side @ sums) ** 2 / np.maximum(size, 1) for side, size in zip(binning.sides.values(), sizes))
-    allowed = np.minimum(*sizes) >= _MIN_LEAF_ROWS
-    return int(np.argmax(np.where(allowed, fit, -1))) if allowed.any() else None
-
-
-def _grow(binning: _Bins, counts: np.ndarray, residuals: np.ndarray, rate: float, effect: np.ndarray) -> list[Leaf]:
-    """The next tree, greedily. Its leaves are also added to ``effect``."""
-    counts, residuals = counts[binning.slots], residuals[binning.slots]
-    root = _best_split(binning, counts.diagonal(), residuals.diagonal())
-    if root is None:
-        return []
-    leaves, row_count = [], counts.trace() / len(binning.features)
-    for at_most, side in binning.sides.items():
-        node = side[root]
-        node_counts, node_sums = node @ counts, node @ residuals
-        node_size = node_counts @ node
-        turn = Branch(*binning.splits[root], at_most, float(node_size / row_count))
-        parts = [(node, [turn])]
-        if (split := _best_split(binning, node_counts, node_sums)) is not None:
-            parts = [
-                (half[split], [turn, Branch(*binning.splits[split], low, float(node_counts @ half[split] / node_size))])
-                for low, half in binning.sides.items()
-            ]
-        for part, path in parts:
-            leaves.append(Leaf(float(rate * (node_sums @ part) / (node_counts @ part)), path))
-            effect[binning.slots[np.ix_(node > 0, part > 0)]] += leaves[-1].value
-    return leaves
+            grown[model].append(grower.grow(counts, residuals[model], rate, effects[model]))
+    return [Ensemble(start, own) for own in grown]

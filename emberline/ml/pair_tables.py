@@ -1,0 +1,116 @@
+"""The arithmetic of ``boosting``. A *pair table* has one number for every two bins, of the same feature or not.
+
+Tasks import this module, so it depends on nothing but NumPy.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from emberline.ml.trees import Branch, Leaf
+
+# Pair tables travel to and from every task in each pass, so their size is bounded.
+MAX_TOTAL_BINS = 1024
+MIN_LEAF_ROWS = 5
+
+
+def _pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The place of two bins, in either order, in a pair table."""
+    high = np.maximum(a, b)
+    return high * (high + 1) // 2 + np.minimum(a, b)
+
+
+class Cells(NamedTuple):
+    """One task's cells: their bins with a row per feature, their numbers of rows, and their sums of the label."""
+
+    bins: np.ndarray
+    counts: np.ndarray
+    label_sums: np.ndarray
+
+    @classmethod
+    def pack(cls, rows: Iterable[tuple]) -> Iterator[Cells]:
+        columns = np.array(list(map(tuple, rows)), dtype=float).T
+        if columns.size:
+            yield cls(columns[:-2].astype(np.int32, order="C"), columns[-2].copy(), columns[-1].copy())
+
+    def row_counts(self, table_size: int) -> np.ndarray:
+        """The pair table of the number of rows."""
+        return _add_up(self._slots(), self.counts, table_size)
+
+    def residual_sums(self, effects: np.ndarray) -> np.ndarray:
+        """Per model, the pair table of the sum of its residuals.
+
+        A model's ``effects`` are the pair table of what its trees so far add, so scoring does not slow as they grow.
+        """
+        slots = self._slots()
+        residuals = (self.label_sums - self.counts * effect[slots].sum(axis=0) for effect in effects)
+        return np.array([_add_up(slots, weights, effects.shape[1]) for weights in residuals])
+
+    def _slots(self) -> np.ndarray:
+        first, second = np.triu_indices(len(self.bins))
+        return _pair_slot(self.bins[first], self.bins[second]).astype(np.intp)
+
+
+def _add_up(slots: np.ndarray, weights: np.ndarray, table_size: int) -> np.ndarray:
+    return np.bincount(slots.ravel(), np.tile(weights, len(slots)), table_size)
+
+
+class TreeGrower:
+    """Grows trees of two levels from pair tables.
+
+    A feature with n ``thresholds`` has n + 1 bins, and the bins of all features are numbered consecutively.
+    """
+
+    def __init__(self, thresholds: Sequence[Sequence[float]]) -> None:
+        self.splits = [(feature, value) for feature, values in enumerate(thresholds) for value in values]
+        bins = np.array([(feature, end) for feature, values in enumerate(thresholds) for end in (*values, math.inf)])
+        if len(bins) > MAX_TOTAL_BINS:
+            raise ValueError(f"The features have more than {MAX_TOTAL_BINS} bins in all")
+        splits = np.array(self.splits)
+        same_feature, at_most = splits[:, [0]] == bins[:, 0], bins[:, 1] <= splits[:, [1]]
+        # For the lower and the upper side of every split, a 1 for each bin that lies on it.
+        self.sides = {True: (same_feature & at_most) * 1.0, False: (same_feature & ~at_most) * 1.0}
+        self.slots = _pair_slot(*np.indices((len(bins), len(bins))))
+        # Every row is in exactly one bin of the first feature, so these slots cover each row once.
+        self.covering_slots = self.slots.diagonal()[bins[:, 0] == 0]
+
+    def constant_effect(self, value: float) -> np.ndarray:
+        """The effects of a model that estimates ``value`` for every row."""
+        effect = np.zeros(self.slots.max() + 1)
+        effect[self.covering_slots] = value
+        return effect
+
+    def grow(self, counts: np.ndarray, residuals: np.ndarray, rate: float, effect: np.ndarray) -> list[Leaf]:
+        """The next tree, chosen greedily. Its leaves are also added to ``effect``."""
+        row_count = counts[self.covering_slots].sum()
+        counts, residuals = counts[self.slots], residuals[self.slots]
+        root = self._best_split(counts.diagonal(), residuals.diagonal())
+        leaves = []
+        for node, first_turn in self._halves(root, counts.diagonal(), row_count):
+            node_counts, node_sums = node @ counts, node @ residuals
+            halves = self._halves(self._best_split(node_counts, node_sums), node_counts, node_counts @ node)
+            for part, *second_turn in halves or [(node,)]:
+                value = float(rate * (node_sums @ part) / (node_counts @ part))
+                effect[self.slots[np.ix_(node > 0, part > 0)]] += value
+                leaves.append(Leaf(value, [first_turn, *second_turn]))
+        return leaves
+
+    def _best_split(self, counts: np.ndarray, sums: np.ndarray) -> int | None:
+        """The split that lowers a node's squared error most, from its count and residual sum in every bin."""
+        sizes = [side @ counts for side in self.sides.values()]
+        fit = sum((side @ sums) ** 2 / np.maximum(size, 1) for side, size in zip(self.sides.values(), sizes))
+        allowed = np.minimum(*sizes) >= MIN_LEAF_ROWS
+        return int(np.argmax(np.where(allowed, fit, -1))) if allowed.any() else None
+
+    def _halves(self, split: int | None, counts: np.ndarray, node_rows: float) -> list[tuple[np.ndarray, Branch]]:
+        """The bins on each side of a split, with the turn that leads there."""
+        if split is None:
+            return []
+        return [
+            (side[split], Branch(*self.splits[split], at_most, float(counts @ side[split] / node_rows)))
+            for at_most, side in self.sides.items()
+        ]

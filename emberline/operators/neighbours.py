@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import as_column
 from emberline.functions.numeric import finite
 from emberline.operators.joins import lookup_join
+from emberline.operators.sampling import sample_fraction
 from emberline.session import ship_library
 
 # Patterns of gaps, and with them lanes, can double with every feature.
@@ -114,9 +115,10 @@ def _lanes(donor_patterns: Sequence[int], wanted_patterns: Sequence[int]) -> lis
 
 
 def _marks(donors: DataFrame, lanes: Sequence[_Lane], summary: DonorSummary) -> list[np.ndarray]:
-    """Per lane, the sorted, distinct places of a bounded sample of donors. They only decide how work is shared."""
+    """Per lane, the sorted, distinct places of a bounded sample of donors, the same on every run."""
     most = _MAX_MARKS // max(len(lanes), 1)
-    sample = donors.select("point").sample(min(1 / _DONORS_PER_MARK, most / max(summary.rows, 1)), seed=0)
+    fraction = min(1 / _DONORS_PER_MARK, most / max(summary.rows, 1))
+    sample = sample_fraction(donors, ["donor"], fraction, seed=0).select("point")
     points, patterns = _unpack(sample.toArrow(), len(summary.means))
     return [np.unique(lane.places(points[patterns == lane.donor_pattern], summary)) for lane in lanes]
 

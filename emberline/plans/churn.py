@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,8 @@ def churn_logistic_train(spark: SparkSession, data_dir: str, seed: int = 0) -> D
 def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's effect on the log-odds of leaving, with its standard error, over all examples."""
     _, coefficients = fit_logistic(examples(_customers(spark, data_dir)), FEATURES, LABEL, PROBABILITIES)
-    table = spark.createDataFrame(coefficients, "term string, estimate double, std_error double")
+    rows = pa.Table.from_pylist([coefficient._asdict() for coefficient in coefficients])
+    table = spark.createDataFrame(rows, "term string, estimate double, std_error double")
     return table.withColumn("z_value", F.try_divide("estimate", "std_error"))
 
 

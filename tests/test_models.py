@@ -13,11 +13,10 @@ from emberline.ml import metrics, mllib
 from emberline.ml.boosting import train_boosted
 from emberline.ml.custom import unpack_features
 from emberline.ml.drift import feature_drift
-from emberline.ml.explain import explain_trees, rank_features
+from emberline.ml.explain import explain_trees, rank_features, tree_ensemble
 from emberline.ml.linear import LinearModel, fit_logistic
 from emberline.ml.preparation import Preparation
 from emberline.ml.registry import ModelRegistry
-from emberline.ml.trees import Ensemble
 from emberline.plans.bank_models import response_rule
 from tests.support import assert_rows
 
@@ -73,11 +72,10 @@ def test_explanations_are_shapley_values_and_add_up(spark, sample, algorithm):
     frame = spark.createDataFrame(sample)
     if algorithm is None:
         [model] = train_boosted(frame, INPUTS, "y", Preparation([]), 10, [0.5])
-        ensemble = model.ensemble
     else:
         estimator = algorithm(maxIter=3) if algorithm is GBTRegressor else algorithm(numTrees=3)
         model = mllib.train(frame, INPUTS, "y", Preparation([]), estimator)
-        ensemble = Ensemble.from_mllib(spark, model.fitted)
+    ensemble = tree_ensemble(spark, model)
     explained = explain_trees(model, frame)
     rows = explained.toPandas()
     parts = rows[[f"{name}_explanation" for name in INPUTS]].to_numpy()
