@@ -1,19 +1,30 @@
-"""Run a ready-made job: ``python -m emberline JOB DATA_DIR [--output FOLDER]``."""
+"""Run a ready-made job: ``python -m emberline JOB DATA_DIR [--output FOLDER] [--set NAME=VALUE ...]``."""
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import plans
 from emberline.session import get_session
 
+# How a job's keyword argument is read from text, by its annotation.
+_PARSERS = {
+    "int": int,
+    "float": float,
+    "str": str,
+    "dt.date": dt.date.fromisoformat,
+    "dt.datetime": dt.datetime.fromisoformat,
+}
+
 
 def _is_job(name: str, function: Callable) -> bool:
     required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
@@ -29,6 +40,15 @@ def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def _keyword_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    parsers = {p.name: _PARSERS[p.annotation] for p in optional if p.annotation in _PARSERS}
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := sorted(texts.keys() - parsers.keys()):
+        raise ValueError(f"{job.__name__} has no setting {', '.join(unknown)}; it has: {', '.join(parsers) or 'none'}")
+    return {name: parsers[name](text) for name, text in texts.items()}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     summaries = [f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items())]
@@ -39,11 +59,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="the folder that holds the input tables as <name>.parquet")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     parser.add_argument("--master", help="the Spark master, unless Spark's own settings name one")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     options = parser.parse_args(arguments)
+    try:
+        settings = _keyword_arguments(jobs[options.job], options.set)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)
-    result = jobs[options.job](get_session(options.master), options.data_dir)
+    result = jobs[options.job](get_session(options.master), options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

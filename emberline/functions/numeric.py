@@ -80,7 +80,7 @@ def varies(column: Column) -> Column:
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: the correlation over rows that have both values, null when either side is constant there."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(F.covar_pop(x, x) * F.covar_pop(y, y)))
     clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return F.when(varies(x) & varies(y), clipped)
 

@@ -24,7 +24,8 @@ class LinearModel(ScoringModel):
     """``intercept`` plus ``weights`` times numbers plus one of ``category_weights`` per text column.
 
     It adds ``prediction``. If ``probabilities`` names two columns it is logistic, and adds the chance of the positive
-    and of the negative class under those names. A missing number or an unknown category gives null.
+    and of the negative class under those names. A missing number gives null, and so does an unknown category unless
+    there is an ``unknown_weight``.
     """
 
     inputs: Mapping[str, str]
@@ -32,6 +33,7 @@ class LinearModel(ScoringModel):
     weights: Mapping[str, float]
     category_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     probabilities: Sequence[str] = ()
+    unknown_weight: float | None = None
 
     @property
     def outputs(self) -> dict[str, str]:
@@ -40,9 +42,10 @@ class LinearModel(ScoringModel):
     def _expressions(self) -> dict[str, str]:
         terms = [sql_literal(self.intercept)]
         terms += [f"{sql_literal(weight)} * {quote_name(name)}" for name, weight in self.weights.items()]
+        otherwise = "NULL" if self.unknown_weight is None else sql_literal(self.unknown_weight)
         for name, weights in self.category_weights.items():
             cases = " ".join(f"WHEN {sql_literal(value)} THEN {sql_literal(w)}" for value, w in weights.items())
-            terms.append(f"CASE {quote_name(name)} {cases} END")
+            terms.append(f"CASE {quote_name(name)} {cases} ELSE {otherwise} END")
         usable = " AND ".join(["true", *(f"abs(double({quote_name(name)})) < double('inf')" for name in self.weights)])
         total = f"if({usable}, {' + '.join(terms)}, NULL)"
         if not self.probabilities:

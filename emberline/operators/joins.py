@@ -111,10 +111,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     Such a key has little input and a huge output, so adaptive execution does not notice it. Here its rows are salted
     into blocks of about ``tile_rows`` on each side, and each pair of blocks is a join key of its own.
     """
+    partitions = shuffle_partitions(left.sparkSession)
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    # More blocks than partitions would only add copies.
     blocks = sides.groupBy(*on).agg(
-        F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_blocks"),
-        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_blocks"),
+        F.least(F.ceil(F.count_if("_is_left") / tile_rows), F.lit(partitions)).alias("_left_blocks"),
+        F.least(F.ceil(F.count_if(~F.col("_is_left")) / tile_rows), F.lit(partitions)).alias("_right_blocks"),
     )
     crowded = materialize(blocks.where(F.col("_left_blocks") * F.col("_right_blocks") > 1))
     tile = [*on, "_left_block", "_right_block"]
@@ -127,7 +129,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
             F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"_{other}_block"),
         )
         # A stated number of partitions keeps Spark from merging tiles because their input is small.
-        return rows.repartition(shuffle_partitions(df.sparkSession), *tile)
+        return rows.repartition(partitions, *tile)
 
     pairs = salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), tile)
     return pairs.drop("_left_block", "_right_block")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ def churn_logistic_train(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     keyed = freeze(with_copy_number(examples(customers)))
     rows = freeze(stratified_split(keyed, keyed.columns, [LABEL], 0.75, seed))
     model, _ = fit_logistic(rows.where("split = 'train'"), FEATURES, LABEL, PROBABILITIES)
+    # A rare category may occur in test rows only. It is then scored like the base category.
+    model = replace(model, unknown_weight=0.0)
     folder = new_folder(spark, "churn_model")
     model.save(folder)
 

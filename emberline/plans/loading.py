@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import as_column
 from emberline.plans import staging
 from emberline.plans.staging import deliver, read_staged_files, with_staged_path
-from emberline.session import new_folder
+from emberline.session import new_folder, setting
 from emberline.sources.delimited import CsvLayout, load_csv, load_csv_inferred
 from emberline.sources.files import checksum_files, write_files
 from emberline.sources.fixed_width import Span, parse_fixed_width
@@ -31,6 +31,7 @@ FIXED_WIDTH_SPANS = (
     Span("col3", 21, 33, "double"),
     Span("col4", 34, 43, "double"),
 )
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: str, layout: CsvLayout, table_name: str) -> str:
@@ -59,10 +60,12 @@ def campaign_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_card_csv_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append card archive files as they are delivered. The loader stops and restarts in between."""
     landing, table = new_folder(spark, "landing"), f"{new_database(spark, 'card_archive')}.transactions"
-    for delivery in deliveries(read_staged_files(spark, data_dir, "card")):
-        deliver(delivery, landing, compress=True)
+    # By default Spark looks at the files of a batch with one task each.
+    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        for delivery in deliveries(read_staged_files(spark, data_dir, "card")):
+            deliver(delivery, landing, compress=True)
+            load_new_csv(spark, landing, staging.CARD, table).awaitTermination()
         load_new_csv(spark, landing, staging.CARD, table).awaitTermination()
-    load_new_csv(spark, landing, staging.CARD, table).awaitTermination()
     return with_staged_path(read_current(spark, table).drop(LOAD_NO))
 
 

@@ -1,4 +1,7 @@
-"""JSON without a schema: each record is kept whole in one variant column, ``record``."""
+"""JSON without a schema: each record is kept whole in one variant column, ``record``.
+
+An object with a repeated key counts as invalid unless the session allows it, as those from ``get_session`` do.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,6 @@ from emberline.sources.rejects import LoadReport, replace_with_rejects
 
 
 def _with_parsed(texts: DataFrame, column: str) -> DataFrame:
-    # A repeated key is valid JSON, and its last value counts. Spark offers this only as a session setting.
-    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return texts.select("*", fields_once(F.struct(parse_json(column).alias("_parsed"))))
 
 

@@ -14,6 +14,15 @@ def test_command_line_writes_a_result(spark, small_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), campaigns_sql.CAMPAIGN_YEARLY_SPEND, small_data)
 
 
+def test_command_line_passes_settings_to_the_job(spark, small_data, capsys):
+    cli.main(["campaign_recency", small_data, "--set", "as_of=2020-01-01"])
+    shown = capsys.readouterr().out
+    assert "LB|" in shown and "L5|" not in shown
+    with pytest.raises(SystemExit):
+        cli.main(["campaign_recency", small_data, "--set", "radius=3"])
+    assert "it has: as_of" in capsys.readouterr().err
+
+
 def test_every_job_says_what_it_does():
     assert all(job.__doc__ for job in cli.find_jobs().values())
 
