@@ -32,6 +32,7 @@ def random_integer(keys: Sequence[Column | str], seed: int, purpose: str, low: i
 
 def random_token(keys: Sequence[str], seed: int, purpose: str, length: int) -> Column:
     """A string of ASCII letters and digits. It follows from the key, so it must not be used as a secret."""
-    alphabet, bits = F.lit(_TOKEN_ALPHABET), random_bits(keys, seed, purpose)
+    alphabet = F.lit(_TOKEN_ALPHABET)
+    bits = random_bits(keys, seed, purpose)
     places = [random_integer([bits], place, purpose, 1, len(_TOKEN_ALPHABET)) for place in range(length)]
     return F.concat(*[F.substring(alphabet, place, 1) for place in places])

@@ -19,7 +19,9 @@ def _divide(number: Column, divisor: int) -> Column:
 def unpack_date(column: Column | str) -> Column:
     """The date in an eight-digit ``yyyymmdd`` number, null if there is no such day. No text is parsed."""
     packed = as_column(column)
-    year, month, day = _divide(packed, 10_000), _divide(packed, 100) % 100, packed % 100
+    year = _divide(packed, 10_000)
+    month = _divide(packed, 100) % 100
+    day = packed % 100
     month_start = F.add_months(F.lit(_ANCHOR), ((year - _ANCHOR.year) * 12 + month - 1).cast("int"))
     plausible = packed.between(10_000_101, 99_991_231) & month.between(1, 12) & (day >= 1)
     in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(month_start)))
@@ -29,7 +31,9 @@ def unpack_date(column: Column | str) -> Column:
 def unpack_time_ms(column: Column | str) -> Column:
     """Milliseconds since midnight in an ``HHMMSSmmm`` number, null if it is no time of day."""
     packed = as_column(column)
-    hours, minutes, millis = _divide(packed, 10_000_000), _divide(packed, 100_000) % 100, packed % 100_000
+    hours = _divide(packed, 10_000_000)
+    minutes = _divide(packed, 100_000) % 100
+    millis = packed % 100_000
     real = (packed >= 0) & (hours < 24) & (minutes < 60) & (millis < 60_000)
     return F.when(real, (hours * 60 + minutes) * 60_000 + millis)
 

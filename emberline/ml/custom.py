@@ -40,7 +40,8 @@ class CustomModel(ScoringModel):
         return cls(inputs, outputs, SourceCode.read(source_path, class_name), parameters)
 
     def _function(self, spark: SparkSession) -> ColumnFunction:
-        code, parameters = self.code, spark.sparkContext.broadcast(self.parameters)
+        code = self.code
+        parameters = spark.sparkContext.broadcast(self.parameters)
         returns = schema_text(self.outputs)
         return frame_function(spark, lambda: code.load()(parameters.value).predict, self.inputs, returns, self.max_rows)
 
@@ -64,7 +65,8 @@ class CustomModel(ScoringModel):
 
 def unpack_features(df: DataFrame, packed: str, inputs: Mapping[str, str]) -> DataFrame:
     """Add a model's input columns from one column: an array by position, or a variant, map or struct by name."""
-    value, packed_type = as_column(packed), df.schema[packed].dataType
+    value = as_column(packed)
+    packed_type = df.schema[packed].dataType
     if isinstance(packed_type, VariantType):
         value = F.try_variant_get(value, "$", "map<string,variant>")
     by_position = isinstance(packed_type, ArrayType)

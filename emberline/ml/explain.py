@@ -70,7 +70,8 @@ def explain_trees(model: BoostedModel | MllibModel, df: DataFrame) -> DataFrame:
     model.check_inputs(df)
     ship_library(df.sparkSession)
     ensemble = tree_ensemble(df.sparkSession, model)
-    base, names = ensemble.training_mean(), ["prediction", "base_value", *(name + SUFFIX for name in model.features)]
+    base = ensemble.training_mean()
+    names = ["prediction", "base_value", *(name + SUFFIX for name in model.features)]
 
     @F.arrow_udf(schema_text(dict.fromkeys(names, "double")))
     def explain(*features: pa.Array) -> pa.Array:

@@ -73,7 +73,8 @@ def fit_elastic_net(rows: DataFrame, inputs: Sequence[str], label: str, alpha: f
     """Minimise half the mean squared error plus ``alpha * (l1_ratio * |w| + (1 - l1_ratio) * w^2 / 2)``."""
     examples = for_training(as_examples(rows, inputs, label, None))
     # MLlib divides the squared penalty by the label's standard deviation, so it is multiplied by that beforehand.
-    absolute, squared = alpha * l1_ratio, alpha * (1 - l1_ratio) * examples.agg(F.stddev_pop("label")).first()[0]
+    absolute = alpha * l1_ratio
+    squared = alpha * (1 - l1_ratio) * examples.agg(F.stddev_pop("label")).first()[0]
     fitted = LinearRegression(
         regParam=absolute + squared,
         elasticNetParam=absolute / (absolute + squared) if absolute else 0.0,

@@ -37,7 +37,8 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[
 
 def binary_metrics(df: DataFrame, actual: str, predicted: str, positive: Any, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 for one class against the rest. Null pairs are left out."""
-    truth, guess = F.col(actual) == positive, F.col(predicted) == positive
+    truth = F.col(actual) == positive
+    guess = F.col(predicted) == positive
     cases = {"tp": truth & guess, "fp": ~truth & guess, "fn": truth & ~guess, "tn": ~truth & ~guess}
     judged = df.where(all_present(actual, predicted))
     counts = judged.groupBy(*by).agg(*[F.count_if(case).alias(name) for name, case in cases.items()])
@@ -59,7 +60,8 @@ def confusion_counts(df: DataFrame, actual: str, predicted: str, by: Sequence[st
 
 def macro_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, and precision, recall and F1 as unweighted means over the classes found on either side."""
-    rows, right = F.col("row_count"), flag(F.col(actual) == F.col(predicted))
+    rows = F.col("row_count")
+    right = flag(F.col(actual) == F.col(predicted))
     roles = confusion_counts(df, actual, predicted, by).select(
         "*", F.posexplode(F.array(actual, predicted)).alias("_is_guess", "_class")
     )
@@ -68,7 +70,9 @@ def macro_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str]
         F.sum(rows * F.col("_is_guess")).alias("guesses"),
         F.sum(rows * F.col("_is_guess") * right).alias("hits"),
     )
-    cases, guesses, hits = F.col("cases"), F.col("guesses"), F.col("hits")
+    cases = F.col("cases")
+    guesses = F.col("guesses")
+    hits = F.col("hits")
     return per_class.groupBy(*by).agg(
         F.sum(cases).alias("scored_count"),
         F.count("*").cast("int").alias("class_count"),

@@ -71,7 +71,8 @@ class TreeGrower:
         if len(bins) > MAX_TOTAL_BINS:
             raise ValueError(f"The features have more than {MAX_TOTAL_BINS} bins in all")
         splits = np.array(self.splits)
-        same_feature, at_most = splits[:, [0]] == bins[:, 0], bins[:, 1] <= splits[:, [1]]
+        same_feature = splits[:, [0]] == bins[:, 0]
+        at_most = bins[:, 1] <= splits[:, [1]]
         # For the lower and the upper side of every split, a 1 for each bin that lies on it.
         self.sides = {True: (same_feature & at_most) * 1.0, False: (same_feature & ~at_most) * 1.0}
         self.slots = _pair_slot(*np.indices((len(bins), len(bins))))

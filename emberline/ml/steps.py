@@ -209,7 +209,8 @@ class RobustScale(Step):
 
     def fit(self, df: DataFrame) -> QuartileScale:
         if self.rank_error:
-            places, accuracy = list(_QUARTILES.values()), round(1 / self.rank_error)
+            places = list(_QUARTILES.values())
+            accuracy = round(1 / self.rank_error)
             sketches = [F.percentile_approx(finite(name).cast("double"), places, accuracy) for name in self.columns]
             found = _per_column(df, self.columns, sketches)
         else:
@@ -292,7 +293,8 @@ class Flags(FittedStep):
     def _expressions(self) -> list[str]:
         flags = []
         for name, values in self.categories.items():
-            text, literals = f"string({quote_name(name)})", [sql_literal(value) for value in values]
+            text = f"string({quote_name(name)})"
+            literals = [sql_literal(value) for value in values]
             if literals and not self.allow_unknown:
                 failure = f"raise_error({sql_literal(f'Unknown value in {name}: ')} || {text})"
                 text = f"if({text} NOT IN ({', '.join(literals)}), {failure}, {text})"
@@ -309,7 +311,8 @@ class Flags(FittedStep):
 
     def outputs(self) -> dict[str, list[str]]:
         """Names are lower case, so categories that differ only in case or punctuation are told apart by a number."""
-        outputs, taken = {column: [] for column in self.categories}, set()
+        outputs = {column: [] for column in self.categories}
+        taken = set()
         for column, values in self.categories.items():
             for position, value in enumerate(values):
                 name = re.sub(r"[^a-z0-9]+", "_", f"{column}_ohe_{value}".lower())

@@ -155,7 +155,8 @@ def radius_join(
         return F.floor(F.col(name) / radius)
 
     cells = ["_cell_x", "_cell_y"]
-    seekers, targets = left.where(all_present(*left_place)), right.where(all_present(*right_place))
+    seekers = left.where(all_present(*left_place))
+    targets = right.where(all_present(*right_place))
     for cell_name, left_name, right_name in zip(cells, left_place, right_place):
         seekers = seekers.withColumn(cell_name, F.explode(F.sequence(cell(left_name) - 1, cell(left_name) + 1)))
         targets = targets.withColumn(cell_name, cell(right_name))

@@ -15,7 +15,8 @@ from emberline.session import freeze, materialize
 # A small frontier takes several hops between checkpoints, which saves jobs. A large one is checked against the known
 # pairs after every hop, because following a cycle would repeat a lot of work.
 _SMALL_FRONTIER = 50_000
-_FIRST_HOPS, _MOST_HOPS = 2, 8
+_FIRST_HOPS = 2
+_MOST_HOPS = 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:

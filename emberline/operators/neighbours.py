@@ -186,7 +186,8 @@ def _closest(seekers: pa.Table, offers: pa.Table, count: int, size: int) -> pa.T
         return pa.table({})
     offers = offers.sort_by("donor")
     along = np.argsort(offers["place"].to_numpy(), kind="stable")
-    (wanted, seeks), (offered, has) = _unpack(seekers, count), _unpack(offers, count)
+    wanted, seeks = _unpack(seekers, count)
+    offered, has = _unpack(offers, count)
 
     # Looking back must reach the smallest id at the farthest place that it touches, hence twice as far as ahead.
     after = np.searchsorted(offers["place"].to_numpy()[along], seekers["place"].to_numpy(), side="right")

@@ -79,7 +79,8 @@ def compare_members(
         first, second = first[in_this_tile], second[in_this_tile]
         share = max(1, _CELLS_PER_CALL // len(days))
         for start in range(0, len(first), share):
-            a, b = first[start : start + share], second[start : start + share]
+            a = first[start : start + share]
+            b = second[start : start + share]
             pair, results = function(matrix[a], matrix[b], days)
             names = tile.select([panel.group, panel.member]).take(a[pair])
             output = names.append_column("comp", tile[panel.member].take(b[pair]))
@@ -107,7 +108,8 @@ def member_correlations(df: DataFrame, panel: Panel, block_size: int = 64) -> Da
 
     def correlate(x: np.ndarray, y: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, window_math.Arrays]:
         shared = ~(np.isnan(x) | np.isnan(y))
-        counts, first_day = shared.sum(axis=1, keepdims=True), shared.argmax(axis=1, keepdims=True)
+        counts = shared.sum(axis=1, keepdims=True)
+        first_day = shared.argmax(axis=1, keepdims=True)
 
         def centred(values: np.ndarray) -> np.ndarray:
             shifted = np.where(shared, values - np.take_along_axis(values, first_day, axis=1), 0)
@@ -127,7 +129,8 @@ def rolling_member_correlations(df: DataFrame, panel: Panel, size: int, block_si
         shared = ~(np.isnan(x) | np.isnan(y))
         pair, day = np.nonzero(shared)
         # The pairs' shared days are laid end to end; a window is full once its own pair has had enough of them.
-        ends, values = np.flatnonzero(shared.cumsum(axis=1)[shared] >= size), np.empty(0)
+        ends = np.flatnonzero(shared.cumsum(axis=1)[shared] >= size)
+        values = np.empty(0)
         if len(ends):
             function = window_math.correlation("x", "y")
             values = window_math.over_windows({"x": x[shared], "y": y[shared]}, ends, size, function)["rolling_corr"]

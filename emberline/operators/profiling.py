@@ -139,6 +139,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("i", "j")
         .agg(F.count(x + y).alias("pair_count"), pearson(x, y).alias("correlation"))
     )
-    a, b = F.get(F.lit(list(columns)), "i"), F.get(F.lit(list(columns)), "j")
+    a = F.get(F.lit(list(columns)), "i")
+    b = F.get(F.lit(list(columns)), "j")
     orders = [F.struct(first.alias("column_a"), second.alias("column_b")) for first, second in ((a, b), (b, a))]
     return upper.select(F.inline(F.array_distinct(F.array(*orders))), "pair_count", "correlation")

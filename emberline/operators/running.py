@@ -180,7 +180,9 @@ def _assign_ranges(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     cuts give a correct result; good ones give even ranges.
     """
     key_type = keyed.schema["_sort_key"].dataType.toNullable()
-    key, node, met_group = F.col("_sort_key"), F.col("_node"), F.col("_met_group")
+    key = F.col("_sort_key")
+    node = F.col("_node")
+    met_group = F.col("_met_group")
     rows = keyed.withColumns({"_sort_key": key.cast(key_type), "_node": F.lit(0), "_met_group": F.lit(False)})
     stride = len(cuts) + 1
     while stride > 1:

@@ -73,7 +73,8 @@ def sample_share_per_group(df: DataFrame, keys: Sequence[str], by: Sequence[str]
 
 def random_split(keys: Sequence[str], weights: Mapping[str, float], seed: int) -> Column:
     """The name of the set that a row falls in, with chances in proportion to ``weights``."""
-    names, totals = list(weights), list(itertools.accumulate(weights.values()))
+    names = list(weights)
+    totals = list(itertools.accumulate(weights.values()))
     position = random_uniform(keys, seed, "split", high=totals[-1])
     return bucket_label(position, totals, names, default=names[-1], inclusive=False)
 
@@ -98,7 +99,8 @@ def with_copy_number(df: DataFrame) -> DataFrame:
 
     Copies are counted and then written out again in blocks, so a row with very many copies is shared among tasks.
     """
-    columns, copies = [as_column(name) for name in df.columns], F.col("_copies")
+    columns = [as_column(name) for name in df.columns]
+    copies = F.col("_copies")
     counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
     numbers = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_BLOCK - 1), copies))

@@ -43,7 +43,8 @@ class Series:
         if self.is_daily(df):
             return df.withColumn("_own", F.lit(True)), Window.partitionBy(*self.keys).orderBy(*self.order)
         numbered = running.with_running(freeze(df), {"_row": running.row_number()}, self.order, self.keys)
-        own, last = F.floor(F.col("_row") / self.block_rows), F.floor((F.col("_row") + history) / self.block_rows)
+        own = F.floor(F.col("_row") / self.block_rows)
+        last = F.floor((F.col("_row") + history) / self.block_rows)
         rows = numbered.withColumn("_block", F.explode(F.sequence(own, last)))
         return rows.withColumn("_own", F.col("_block") == own), Window.partitionBy(*self.keys, "_block").orderBy("_row")
 

@@ -56,7 +56,8 @@ def apply_table_function(
         if not partition_by:
             raise ValueError("An ordered table function needs groups; one handler cannot take a whole table")
         df = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
-    carried, added = [*partition_by, *keep], StructType.fromDDL(returns)
+    carried = [*partition_by, *keep]
+    added = StructType.fromDDL(returns)
     schema = StructType([*df.select(*carried).schema, *added, StructField("closing", BooleanType())]).toNullable()
     run = _HandlerRun(
         handler, arguments, partition_by, keep, to_arrow_schema(schema), 1 if order_by else _OPEN_HANDLERS

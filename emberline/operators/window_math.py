@@ -23,7 +23,8 @@ _CELLS_PER_CALL = 2**17
 def over_windows(values: Arrays, ends: np.ndarray, size: int, function: WindowFunction) -> Arrays:
     """Apply ``function`` to the windows that end at the positions ``ends``, a cache-sized share at a time."""
     views = {name: sliding_window_view(column, size) for name, column in values.items()}
-    starts, share = ends - (size - 1), max(1, _CELLS_PER_CALL // size)
+    starts = ends - (size - 1)
+    share = max(1, _CELLS_PER_CALL // size)
     pieces = [
         function({name: view[starts[first : first + share]] for name, view in views.items()})
         for first in range(0, len(starts), share)
@@ -51,7 +52,8 @@ def statistics(column: str) -> WindowFunction:
         results = {"rolling_mean": ordered.mean(axis=1), "rolling_std": ordered.std(axis=1, ddof=1)}
         for name, probability in places.items():
             position = probability * (ordered.shape[1] - 1)
-            below, above = ordered[:, int(np.floor(position))], ordered[:, int(np.ceil(position))]
+            below = ordered[:, int(np.floor(position))]
+            above = ordered[:, int(np.ceil(position))]
             results[f"rolling_{name}"] = below + (above - below) * (position % 1)
         return results
 

@@ -54,7 +54,8 @@ def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> Dat
     rows = records.withColumn("split", split)
     inputs = [*roles.categorical, *roles.numeric]
     model = mllib.train(rows.where("split = 'train'"), inputs, LABEL, _preparation(roles), _forest(seed), CLASSES)
-    registry, version = ModelRegistry(records.sparkSession, model_folder), timestamp_version()
+    registry = ModelRegistry(records.sparkSession, model_folder)
+    version = timestamp_version()
     registry.register(MODEL_NAME, version, model)
 
     chance = F.col("probabilities")[CLASSES.index("yes")].alias("prob_yes")
@@ -77,7 +78,8 @@ def register_binned_model(rows: DataFrame, registry: ModelRegistry, version: str
     """Fit a forest with binned ``pdays`` on the training rows, and register it with its metrics on the test rows."""
     categorical = feature_roles(rows.drop("split")).categorical
     rest = _preparation(ColumnRoles([*categorical, "pdays_bucket"], list(SCALED_FEATURES)))
-    preparation, inputs = Preparation([EqualWidthBins("pdays"), *rest.steps]), [*categorical, "pdays", *SCALED_FEATURES]
+    preparation = Preparation([EqualWidthBins("pdays"), *rest.steps])
+    inputs = [*categorical, "pdays", *SCALED_FEATURES]
     model = mllib.train(rows.where("split = 'train'"), inputs, "label", preparation, _forest(seed), classes=("0", "1"))
     tested = model.score(rows.where("split = 'test'")).withColumn("prediction", F.col("prediction").cast("int"))
     quality = metrics.binary_metrics(tested, "label", "prediction", positive=1).first().asDict()
@@ -118,7 +120,8 @@ def bank_classifier_leaderboard(spark: SparkSession, data_dir: str, seed: int =
     """Rank five classifier families by cross-validation, store the ranking, and register the winner."""
     rows = read_table(spark, data_dir, "bank_contacts").where(F.col(LABEL).isin(*CLASSES))
     roles, families = feature_roles(rows), _families(seed)
-    inputs, preparation = [*roles.categorical, *roles.numeric], _preparation(roles)
+    inputs = [*roles.categorical, *roles.numeric]
+    preparation = _preparation(roles)
     ranking = compare_classifiers(rows, inputs, LABEL, CLASSES, preparation, families, Folds([KEY], seed=seed))
     leaderboard = replace_table(ranking, output_table(spark, "classifier_leaderboard"))
     best = leaderboard.where("place = 1").first()

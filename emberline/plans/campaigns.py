@@ -19,8 +19,11 @@ log = logging.getLogger(__name__)
 
 # Where the campaigns run, and the labels for a day below 0 degrees Celsius, above 25, and otherwise.
 POSTAL_CODE = "30170"
-COLD_BELOW, HOT_ABOVE = 0, 25
-COLD, HOT, MILD = "Brrrr!", "Too hot!", "Not really"
+COLD_BELOW = 0
+HOT_ABOVE = 25
+COLD = "Brrrr!"
+HOT = "Too hot!"
+MILD = "Not really"
 
 # Classes by the greatest number of months since a campaign last ran, and the class for longer ago.
 RECENCY_CLASSES = {5: "L5", 10: "L10"}
@@ -63,7 +66,8 @@ def campaign_weather_update_delete(
     """Store spend with cold days marked, then mark the hot days and delete old rows in the stored table."""
     readings = read_table(spark, data_dir, "weather_readings")
     spend = with_temperature(read_table(spark, data_dir, "campaign_spend"), readings)
-    table, temperature = output_table(spark, "recent_campaign_weather"), F.col("avg_temperature")
+    table = output_table(spark, "recent_campaign_weather")
+    temperature = F.col("avg_temperature")
     replace_table(spend.withColumn("is_it_cold", F.when(temperature < COLD_BELOW, COLD).otherwise(MILD)), table)
     updated = update_table(spark, table, {"is_it_cold": F.lit(HOT)}, temperature > HOT_ABOVE)
     deletion = delete_rows(spark, table, F.col("spend_date") < keep_from)

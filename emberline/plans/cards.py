@@ -144,7 +144,8 @@ def card_daily_sample(spark: SparkSession, data_dir: str, size: int = 3, seed: i
 
 def card_incident_share_sample(spark: SparkSession, data_dir: str, share: float = 0.33, seed: int = 0) -> DataFrame:
     """Draw an exact share of each compromised customer's transactions from the two weeks after their incidents."""
-    payments, profiles = _transactions(spark, data_dir), _profiles(spark, data_dir)
+    payments = _transactions(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
     flagged = _flag_exposed(payments, profiles, "customer", CUSTOMER_INCIDENT_DAYS)
     exposed = freeze(flagged.where("customer_exposed").select("customer_id", *_KEY))
     drawn = sampling.sample_share_per_group(exposed, _KEY, ["customer_id"], share, seed)

@@ -17,5 +17,6 @@ class ResponseRule:
             + self.weights["previous"] * calls["previous"].to_numpy(float, na_value=0.0)
             + self.weights["earlier_success"] * (calls["poutcome"].to_numpy() == "success")
         )
-        labels, scores = np.where(log_odds > 0, "yes", "no"), 1 / (1 + np.exp(-np.abs(log_odds)))
+        labels = np.where(log_odds > 0, "yes", "no")
+        scores = 1 / (1 + np.exp(-np.abs(log_odds)))
         return pd.DataFrame({"prediction_label": labels, "prediction_score": scores})

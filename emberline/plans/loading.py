@@ -59,7 +59,8 @@ def campaign_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_card_csv_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append card archive files as they are delivered. The loader stops and restarts in between."""
-    landing, table = new_folder(spark, "landing"), f"{new_database(spark, 'card_archive')}.transactions"
+    landing = new_folder(spark, "landing")
+    table = f"{new_database(spark, 'card_archive')}.transactions"
     # By default Spark looks at the files of a batch with one task each.
     with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
         for delivery in deliveries(read_staged_files(spark, data_dir, "card")):
@@ -71,7 +72,8 @@ def load_card_csv_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_bank_parquet_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a folder of Parquet files after each delivery to it, and once more with nothing new."""
-    landing, table = new_folder(spark, "landing"), f"{new_database(spark, 'bank_archive')}.contacts"
+    landing = new_folder(spark, "landing")
+    table = f"{new_database(spark, 'bank_archive')}.contacts"
     for delivery in deliveries(read_table(spark, data_dir, "bank_contacts")):
         delivery.write.mode("append").parquet(landing)
         load_new_parquet(spark, landing, table).awaitTermination()

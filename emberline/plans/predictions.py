@@ -22,7 +22,8 @@ FEATURES = ("gender", "membership_status", "avg_session_length_min", "avg_time_o
 
 _VERSION = ["model_version"]
 _STAMP = "prediction_timestamp"
-_ACTUAL, _PREDICTED = "life_time_value", "life_time_value_prediction"
+_ACTUAL = "life_time_value"
+_PREDICTED = "life_time_value_prediction"
 _RESPONSES = ("actual_response", "predicted_response")
 
 
@@ -79,7 +80,8 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's drift of predicted values from the stored baseline, kept up as live predictions arrive."""
     database = new_database(spark, "monitoring")
-    baseline_table, table = f"{database}.baseline", f"{database}.daily_drift"
+    baseline_table = f"{database}.baseline"
+    table = f"{database}.daily_drift"
     baseline, live = _baseline_and_live(_log(spark, data_dir).select(_STAMP, _PREDICTED))
     store_drift_baseline(baseline, _PREDICTED, baseline_table)
     replay(

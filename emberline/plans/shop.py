@@ -97,7 +97,8 @@ def filled_feature_store(members: DataFrame) -> FeatureStore:
 
 def shop_general_features(spark: SparkSession, data_dir: str, as_of: dt.date = FEATURES_AS_OF) -> DataFrame:
     """Build the general feature table for the start of the month before, and refresh it for ``as_of``."""
-    store, members = new_feature_store(spark), read_members(spark, data_dir)
+    store = new_feature_store(spark)
+    members = read_members(spark, data_dir)
     month_before = (as_of.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     for day in (month_before, as_of):
         store.refresh(general_view(day), members)
@@ -161,7 +162,8 @@ def shop_random_columns(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 
 def shop_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit filling and coding on the earlier members, save it, and apply the saved preparation to all members."""
-    members, folder = read_members(spark, data_dir), new_folder(spark, "member_preparation")
+    members = read_members(spark, data_dir)
+    folder = new_folder(spark, "member_preparation")
     Preparation(MEMBER_STEPS).fit(_earlier(members)).save(folder)
     saved = PreparationModel.load(folder)
     return saved.transform(members).select(*saved.output_columns(["email", *MINUTES, "membership_status", "gender"]))

@@ -56,7 +56,8 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
 
 def ticks_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table of daily closing prices, and set unreadable trades aside."""
-    ticks, table = read_table(spark, data_dir, "ticks"), output_table(spark, "closing_prices")
+    ticks = read_table(spark, data_dir, "ticks")
+    table = output_table(spark, "closing_prices")
     replace_table(unreadable_trades(ticks), rejects_table(table))
     return replace_table(daily_closes(ticks), table)
 

@@ -33,7 +33,8 @@ def run_elastic_net(
     """
     rows = freeze(split_without_key(registry.spark.table(table), {"train": 0.75, "test": 0.25}, seed).drop("copy_no"))
     fitted = fit_elastic_net(rows.where("split = 'train'"), rows.drop(LABEL, "split").columns, LABEL, alpha, l1_ratio)
-    version, settings = timestamp_version(), {"alpha": float(alpha), "l1_ratio": float(l1_ratio)}
+    version = timestamp_version()
+    settings = {"alpha": float(alpha), "l1_ratio": float(l1_ratio)}
     registry.register(MODEL_NAME, version, fitted, settings=settings, dataset=table)
 
     model = registry.load(MODEL_NAME, version)
@@ -47,7 +48,8 @@ def run_elastic_net(
 
 def wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.5, l1_ratio: float = 0.5) -> DataFrame:
     """Load the wine files, and fit, record and apply one penalised linear model of quality."""
-    table, registry = output_table(spark, "wines"), ModelRegistry(spark, new_folder(spark, "models"))
+    table = output_table(spark, "wines")
+    registry = ModelRegistry(spark, new_folder(spark, "models"))
     load_wines(spark, data_dir, table)
     return run_elastic_net(registry, table, output_table(spark, "wine_runs"), alpha, l1_ratio)
 
@@ -56,7 +58,8 @@ def wine_run_comparison(
     spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = (0.02, 0.5), l1_ratio: float = 0.5
 ) -> DataFrame:
     """Train once per penalty strength, and show the runs' test errors side by side."""
-    database, registry = new_database(spark, "wine_trials"), ModelRegistry(spark, new_folder(spark, "models"))
+    database = new_database(spark, "wine_trials")
+    registry = ModelRegistry(spark, new_folder(spark, "models"))
     load_wines(spark, data_dir, f"{database}.wines")
     for alpha in alphas:
         run_elastic_net(registry, f"{database}.wines", f"{database}.runs", alpha, l1_ratio)

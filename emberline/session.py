@@ -47,7 +47,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
     if named and (current is None or posixpath.normpath(urlparse(named).path).lstrip("./") not in current):
         context.setCheckpointDir(named)

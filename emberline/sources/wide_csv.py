@@ -36,7 +36,8 @@ def export_wide(df: DataFrame, panel: Panel, table: str, sheet_columns: int = 10
 
     def render(sheet: pa.Table) -> pa.Table:
         sheet = sheet.sort_by(panel.member)
-        group, calendar = sheet[panel.group][0], sheet["_calendar"][0].values
+        group = sheet[panel.group][0]
+        calendar = sheet["_calendar"][0].values
         own_days, values = to_matrix(sheet)
         cells = np.full((len(sheet), len(calendar)), np.nan)
         cells[:, np.searchsorted(calendar.to_numpy(zero_copy_only=False), own_days)] = values
@@ -72,7 +73,8 @@ def read_wide(spark: SparkSession, table: str, panel: Panel) -> DataFrame:
                     column_types={panel.group: pa.string()}, strings_can_be_null=True, quoted_strings_can_be_null=False
                 ),
             )
-            groups, days = sheet.column(0), sheet.column(1).cast(pa.date32())
+            groups = sheet.column(0)
+            days = sheet.column(1).cast(pa.date32())
             pieces = [
                 pa.table([groups, days, pa.repeat(member, len(sheet)), cells.cast(pa.float64())], names)
                 for member, cells in zip(sheet.column_names[2:], sheet.columns[2:])

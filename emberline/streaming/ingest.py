@@ -31,7 +31,8 @@ def load_new_csv(
     """
     parsed = parse_csv(read_lines(spark, folder, skip_header=layout.header, stream=True), layout)
     columns = [*layout.fields, "relative_path"]
-    starts_over, folders = not spark.catalog.tableExists(table), {}
+    starts_over = not spark.catalog.tableExists(table)
+    folders = {}
     for name, schema in outcome_schemas(parsed, columns, table).items():
         if starts_over:
             drop_table(spark, name)

@@ -23,7 +23,9 @@ class Inbox:
     """A new folder that receives rows as Parquet files."""
 
     def __init__(self, spark: SparkSession, schema: StructType) -> None:
-        self.spark, self.schema, self.folder = spark, schema, new_folder(spark, "inbox")
+        self.spark = spark
+        self.schema = schema
+        self.folder = new_folder(spark, "inbox")
 
     def receive(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.folder)
