@@ -71,7 +71,7 @@ class LinearModel(ScoringModel):
 
 def fit_elastic_net(rows: DataFrame, inputs: Sequence[str], label: str, alpha: float, l1_ratio: float) -> LinearModel:
     """Minimise half the mean squared error plus ``alpha * (l1_ratio * |w| + (1 - l1_ratio) * w^2 / 2)``."""
-    examples = for_training(as_examples(rows, inputs, label, None))
+    examples = for_training(as_examples(rows, inputs, label))
     # MLlib divides the squared penalty by the label's standard deviation, so it is multiplied by that beforehand.
     absolute = alpha * l1_ratio
     squared = alpha * (1 - l1_ratio) * examples.agg(F.stddev_pop("label")).first()[0]
@@ -104,7 +104,7 @@ def fit_logistic(
     categories = OneHot(roles.categorical).fit(rows).categories if roles.categorical else {}
     indicators = Flags({name: values[1:] for name, values in categories.items()})
     features = [*roles.numeric, *(name for names in indicators.outputs().values() for name in names)]
-    examples = for_training(as_examples(indicators.transform(rows), features, label, None))
+    examples = for_training(as_examples(indicators.transform(rows), features, label))
     fitted = GeneralizedLinearRegression(family="binomial", maxIter=50, tol=1e-8).fit(examples)
 
     terms = [*roles.numeric, *(f"{name}={value}" for name, values in categories.items() for value in values[1:])]

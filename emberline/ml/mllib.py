@@ -27,17 +27,30 @@ def _feature_vector(columns: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({numbers})")).alias("features")
 
 
-def as_examples(prepared: DataFrame, features: Sequence[str], label: str, classes: Sequence[str] | None) -> DataFrame:
-    """MLlib's ``features`` and ``label`` columns. A class becomes its position in ``classes``."""
+def as_examples(
+    prepared: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: Sequence[str] | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """MLlib's ``features`` and ``label``, a class being its position in ``classes``, and any ``keys`` as ``key``."""
     target = F.array_position(F.lit(list(classes)), F.col(label).cast("string")) - 1 if classes else F.col(label)
-    return prepared.select(_feature_vector(features), target.cast("double").alias("label"))
+    key = [F.xxhash64(*keys).alias("key")] if keys else []
+    return prepared.select(_feature_vector(features), target.cast("double").alias("label"), *key)
 
 
 def for_training(examples: DataFrame) -> DataFrame:
-    """Examples frozen in even shares. A learner makes many passes, and each is as slow as its largest share."""
+    """Examples frozen in even shares. A learner makes many passes, and each is as slow as its largest share.
+
+    A forest draws its rows by position. Examples with a ``key`` are laid out by it, so that the model does not depend
+    on how the input was ordered or divided.
+    """
     shares = min(shuffle_partitions(examples.sparkSession), math.ceil(examples.count() / _MIN_TASK_ROWS))
     if not shares:
         raise ValueError("There are no training rows")
+    if "key" in examples.columns:
+        return freeze(examples.repartition(max(shares, 2), "key").sortWithinPartitions("key"))
     return freeze(examples.repartition(max(shares, 2)))
 
 
@@ -102,8 +115,12 @@ def train(
     preparation: Preparation,
     estimator: Predictor,
     classes: Sequence[str] | None = None,
+    keys: Sequence[str] = (),
 ) -> MllibModel:
-    """Fit the preparation and then the estimator on ``rows``. Give the label's ``classes``, as text, to classify."""
+    """Fit the preparation and then the estimator on ``rows``.
+
+    Give the label's ``classes``, as text, to classify. Give ``keys`` that identify a row to make the fit repeatable.
+    """
     fitted_steps, prepared = preparation.fit_transform(rows)
-    examples = for_training(as_examples(prepared, fitted_steps.output_columns(inputs), label, classes))
+    examples = for_training(as_examples(prepared, fitted_steps.output_columns(inputs), label, classes, keys))
     return MllibModel(input_schema(rows, inputs), fitted_steps, fit_estimator(estimator, examples), classes)

@@ -53,7 +53,8 @@ def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> Dat
     split = F.when(F.col(LABEL).isin(*CLASSES), train_test_split(seed)).otherwise("unlabelled")
     rows = records.withColumn("split", split)
     inputs = [*roles.categorical, *roles.numeric]
-    model = mllib.train(rows.where("split = 'train'"), inputs, LABEL, _preparation(roles), _forest(seed), CLASSES)
+    training = rows.where("split = 'train'")
+    model = mllib.train(training, inputs, LABEL, _preparation(roles), _forest(seed), CLASSES, keys=[KEY])
     registry = ModelRegistry(records.sparkSession, model_folder)
     version = timestamp_version()
     registry.register(MODEL_NAME, version, model)
@@ -80,7 +81,8 @@ def register_binned_model(rows: DataFrame, registry: ModelRegistry, version: str
     rest = _preparation(ColumnRoles([*categorical, "pdays_bucket"], list(SCALED_FEATURES)))
     preparation = Preparation([EqualWidthBins("pdays"), *rest.steps])
     inputs = [*categorical, "pdays", *SCALED_FEATURES]
-    model = mllib.train(rows.where("split = 'train'"), inputs, "label", preparation, _forest(seed), classes=("0", "1"))
+    training = rows.where("split = 'train'")
+    model = mllib.train(training, inputs, "label", preparation, _forest(seed), classes=("0", "1"), keys=[KEY])
     tested = model.score(rows.where("split = 'test'")).withColumn("prediction", F.col("prediction").cast("int"))
     quality = metrics.binary_metrics(tested, "label", "prediction", positive=1).first().asDict()
     registry.register(MODEL_NAME, version, model, metrics=quality)
@@ -125,7 +127,7 @@ def bank_classifier_leaderboard(spark: SparkSession, data_dir: str, seed: int =
     ranking = compare_classifiers(rows, inputs, LABEL, CLASSES, preparation, families, Folds([KEY], seed=seed))
     leaderboard = replace_table(ranking, output_table(spark, "classifier_leaderboard"))
     best = leaderboard.where("place = 1").first()
-    winner = mllib.train(rows, inputs, LABEL, preparation, families[best.family], CLASSES)
+    winner = mllib.train(rows, inputs, LABEL, preparation, families[best.family], CLASSES, keys=[KEY])
     ModelRegistry(spark, new_folder(spark, "models")).register(MODEL_NAME, "v1", winner, metrics=best.asDict())
     return leaderboard
 

@@ -38,7 +38,8 @@ def register_price_model(rows: DataFrame, registry: ModelRegistry, version: str,
     """Fit a forest on the training rows, and register it with its errors on the test rows."""
     preparation = Preparation([Ordinal(GRADES), MinMaxScale(MEASURES)])
     forest = RandomForestRegressor(numTrees=30, maxDepth=8, maxBins=64, featureSubsetStrategy="0.7", seed=seed)
-    model = mllib.train(rows.where("split = 'train'"), [*GRADES, *MEASURES], "price", preparation, forest)
+    training = rows.where("split = 'train'")
+    model = mllib.train(training, [*GRADES, *MEASURES], "price", preparation, forest, keys=rows.columns)
     errors = regression_metrics(model.score(rows.where("split = 'test'")), "price", "prediction").first()
     registry.register(MODEL_NAME, version, model, metrics=errors.asDict())
 
@@ -46,7 +47,7 @@ def register_price_model(rows: DataFrame, registry: ModelRegistry, version: str,
 def gem_price_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Register a price model trained on 90% of the gems as version V1, and price all of them with that version."""
     gems = graded_gems(read_staged_records(spark, data_dir, "gems", GEMS))
-    rows = freeze(split_without_key(gems, {"train": 0.9, "test": 0.1}, seed).drop("copy_no"))
+    rows = freeze(split_without_key(gems, {"train": 0.9, "test": 0.1}, seed))
     registry = ModelRegistry(spark, new_folder(spark, "models"))
     register_price_model(rows, registry, "V1", seed)
-    return registry.load(MODEL_NAME, "V1").score(rows)
+    return registry.load(MODEL_NAME, "V1").score(rows).drop("copy_no")

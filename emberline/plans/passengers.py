@@ -59,7 +59,7 @@ def save_survival_model(rows: DataFrame, model_folder: str, seed: int = 0) -> st
         ]
     )
     forest = RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=3, seed=seed)
-    mllib.train(rows, [*CATEGORIES, *NUMBERS], LABEL, preparation, forest, CLASSES).save(path)
+    mllib.train(rows, [*CATEGORIES, *NUMBERS], LABEL, preparation, forest, CLASSES, keys=["row_id"]).save(path)
     return path
 
 

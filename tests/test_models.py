@@ -41,7 +41,9 @@ def _slow_tree(x, residuals, rows, depth):
     return [leaf for half in best for leaf in _slow_tree(x, residuals, half, depth - 1)]
 
 
-def test_boosting_equals_plain_greedy_boosting(spark, sample):
+@pytest.mark.parametrize("direct_merge_tasks", [32, 1], ids=["merged directly", "merged as a tree"])
+def test_boosting_equals_plain_greedy_boosting(spark, sample, monkeypatch, direct_merge_tasks):
+    monkeypatch.setattr("emberline.ml.boosting._DIRECT_MERGE_TASKS", direct_merge_tasks)
     frame, x, y = spark.createDataFrame(sample), sample[INPUTS].to_numpy(), sample.y.to_numpy()
     rates = [0.1, 0.5]
     for rate, model in zip(rates, train_boosted(frame, INPUTS, "y", Preparation([]), 12, rates)):
@@ -52,6 +54,22 @@ def test_boosting_equals_plain_greedy_boosting(spark, sample):
         assert np.allclose(model.score(frame).toPandas().prediction, expected)
 
 
+def test_boosting_refuses_unfilled_features(spark, sample):
+    gappy = spark.createDataFrame(sample).withColumn("a", F.nullifzero("a"))
+    with pytest.raises(ValueError, match="missing values"):
+        train_boosted(gappy, INPUTS, "y", Preparation([]), 1, [0.1])
+
+
+def test_a_forest_with_keys_does_not_depend_on_the_layout_of_its_input(spark, sample):
+    frame = spark.createDataFrame(sample.reset_index())
+    forest = RandomForestRegressor(numTrees=3, maxDepth=2, seed=1)
+    first, second = (
+        mllib.train(rows, INPUTS, "y", Preparation([]), forest, keys=["index"])
+        for rows in (frame, frame.orderBy("y").repartition(5))
+    )
+    assert_rows(first.score(frame), second.score(frame))
+
+
 def _slow_shapley(ensemble, row):
     """The mean effect of revealing each feature, over all orders."""
 
