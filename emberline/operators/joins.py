@@ -91,11 +91,6 @@ def _salt_hot_keys(
     return rows.withColumn("_salt", own_salt), copied
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[Column]:
-    """A join condition under which null keys match each other."""
-    return [left[key].eqNullSafe(right[key]) for key in on]
-
-
 def suffix_clashes(left: DataFrame, right: DataFrame, suffixes: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
     """Both frames, with a suffix on the names that they share. Names that start with an underscore are kept."""
     shared = [name for name in left.columns if name in right.columns and not name.startswith("_")]
@@ -123,7 +118,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
         own_blocks, other_blocks = (F.coalesce(f"_{side}_blocks", F.lit(1)) for side in (own, other))
-        rows = df.join(crowded, list(on), "left").select(
+        rows = join_stored(df, [crowded], on).select(
             *df.columns,
             F.pmod(F.xxhash64(*df.columns), own_blocks).alias(f"_{own}_block"),
             F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"_{other}_block"),

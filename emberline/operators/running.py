@@ -19,7 +19,7 @@ from emberline.functions.columns import as_column, fields_once
 from emberline.session import shuffle_partitions
 
 MAX_RANGES = 2**15
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 8
 _MIN_RANGE_ROWS = 500
 _SAMPLES_PER_RANGE = 8
 

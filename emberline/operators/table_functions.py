@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from emberline.operators.joins import null_safe_equal
+from emberline.operators.joins import join_stored
 from emberline.session import materialize, ship_library
 
 GroupFunction = Callable[[pa.Table], pa.Table]
@@ -137,11 +137,14 @@ def apply_to_groups(
     go to ``for_large_groups``, the same calculation written with Spark operators. Without it such a group is an error.
     """
     ship_library(df.sparkSession)
-    large = materialize(df.groupBy(*by).count().where(F.col("count") > max_group_rows).select(*by))
+    # As one struct, keys with nulls match each other in a join.
+    keyed = df.withColumn("_group", F.struct(*by))
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
+    large = materialize(sizes.where(F.col("_rows") > max_group_rows).select(F.struct(*by).alias("_group")))
     if large.isEmpty():
         return df.groupBy(*by).applyInArrow(function, returns)
     if for_large_groups is None:
-        raise ValueError(f"The group {large.first().asDict()} has more than {max_group_rows} rows")
-    same_group = null_safe_equal(df, large, by)
-    small = df.join(large, same_group, "left_anti").groupBy(*by).applyInArrow(function, returns)
-    return small.unionByName(for_large_groups(df.join(large, same_group, "left_semi")))
+        raise ValueError(f"The group {large.first()[0].asDict()} has more than {max_group_rows} rows")
+    in_small = join_stored(keyed, [large], ["_group"], "left_anti").drop("_group")
+    in_large = join_stored(keyed, [large], ["_group"], "left_semi").drop("_group")
+    return in_small.groupBy(*by).applyInArrow(function, returns).unionByName(for_large_groups(in_large))

@@ -15,7 +15,7 @@ from emberline.ml.steps import RobustScale
 from emberline.operators import running, sampling
 from emberline.operators.joins import flag_intervals, interval_join, lookup_join, radius_join
 from emberline.operators.profiling import histograms
-from emberline.session import freeze
+from emberline.session import freeze, spread
 from emberline.sources.changes import delete_rows
 from emberline.sources.parquet import read_table
 from emberline.sources.tables import output_table, replace_table
@@ -71,7 +71,7 @@ def card_available_terminals(spark: SparkSession, data_dir: str, radius: float =
         .groupBy(*_CUSTOMER_PLACE)
         .agg(F.sort_array(F.collect_list("terminal_id")).alias("available_terminals"))
     )
-    served = lookup_join(customers, in_reach, _CUSTOMER_PLACE, "inner")
+    served = lookup_join(spread(customers), in_reach, _CUSTOMER_PLACE, "inner")
     columns = ["customer_id", "mean_amount", "std_amount", "mean_nb_tx_per_day", "available_terminals"]
     return replace_table(served.select(*columns), output_table(spark, "customer_terminals"))
 
