@@ -8,20 +8,31 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import chain
 from urllib.parse import unquote
 
 from pyarrow import parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from emberline import storage
 from emberline.functions.columns import all_present, as_column
-from emberline.session import materialize, shuffle_partitions
+from emberline.session import materialize, shuffle_partitions, unique_name
 
 # A lookup is broadcast while its decoded size is within this multiple of the threshold that Spark has for files.
 _DECODED_ALLOWANCE = 4
+_VALUE_BYTES = 8
 # Keys with this share of a sample are salted. Adaptive execution splits what is left of lesser ones.
 _HOT_SHARE = 0.01
 _KEY_SAMPLE = 0.05
@@ -43,52 +54,83 @@ def join_stored(
     Small lookups are broadcast, and ``rows`` is not shuffled at all. Otherwise the rows of frequent keys are salted
     over all partitions, and only those keys' lookup rows are copied to meet them.
     """
-    joined, keys = rows, list(on)
-    if all(map(_is_small, lookups)):
+    joined, keys, salt = rows, list(on), unique_name("salt")
+    if all(map(is_small, lookups)):
         lookups = [F.broadcast(lookup) for lookup in lookups]
-    elif not rows.isStreaming:
-        joined, lookups = _salt_hot_keys(rows, lookups, on)
-        keys.append("_salt")
-    matched = {key: f"_matched_{key}" for key in keys}
+    else:
+        joined, lookups = _salt_hot_keys(rows, lookups, on, salt)
+        keys.append(salt)
+    matched = {key: unique_name("matched") for key in keys}
     conditions = [F.col(key) == F.col(name) for key, name in matched.items()]
     if condition is not None:
         conditions.append(condition)
     for lookup in lookups:
         joined = joined.join(lookup.withColumnsRenamed(matched), conditions, how).drop(*matched.values())
-    return joined.drop("_salt")
+    return joined.drop(salt)
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether a table may be broadcast. Spark alone would judge by file size, which compression makes misleading."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a Parquet table may be broadcast. Spark alone would judge by file size, which encoding makes misleading.
+
+    The footers settle most cases. Where a dictionary hides how long the texts are, the values are measured.
+    """
     threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     limit = _DECODED_ALLOWANCE * int(number) * 1024 ** " kmgtp".index(unit)
-    files = table.inputFiles()
-    return bool(files) and all(total <= limit for total in accumulate(map(_decoded_bytes, files)))
-
-
-def _decoded_bytes(parquet_url: str) -> int:
-    """The size of a file's rows in memory, estimated from its footer."""
+    files, least, most = table.inputFiles(), 0, 0
+    for chunk in chain.from_iterable(map(_column_chunks, files)):
+        # No value is longer than its whole chunk, but every value may be that long.
+        repeats = chunk.num_values if chunk.physical_type == "BYTE_ARRAY" else 1
+        least += _VALUE_BYTES * chunk.num_values + chunk.total_uncompressed_size
+        most += _VALUE_BYTES * chunk.num_values + chunk.total_uncompressed_size * repeats
+        if least > limit:
+            return False
+    if most > limit:
+        row_bytes = sum((_bytes_of(as_column(field.name), field.dataType) for field in table.schema), F.lit(0))
+        most = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return bool(files) and most <= limit
+
+
+def _column_chunks(parquet_url: str) -> list[parquet.ColumnChunkMetaData]:
     filesystem, path = storage.locate(unquote(parquet_url))
     footer = parquet.read_metadata(path, filesystem=filesystem)
     groups = map(footer.row_group, range(footer.num_row_groups))
-    chunks = [group.column(number) for group in groups for number in range(group.num_columns)]
-    return sum(8 * chunk.num_values + chunk.total_uncompressed_size for chunk in chunks)
+    return [group.column(number) for group in groups for number in range(group.num_columns)]
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        value, kind = F.map_entries(value), ArrayType(entry)
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, (StringType, BinaryType, VariantType)):
+        content = F.octet_length(value.cast("string")).cast("bigint")
+    return F.coalesce(content, F.lit(0)) + _VALUE_BYTES
 
 
 def _salt_hot_keys(
-    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]
+    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], salt: str
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Add ``_salt`` to both sides. It follows from a row's values and partition, so a retried task repeats it."""
+    """Add ``salt`` to both sides. It follows from a row's values and partition, so a retried task repeats it.
+
+    A stream cannot be sampled ahead, so none of its keys counts as hot; the size of a batch bounds them.
+    """
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    sample = rows.select(key.alias("key")).sample(_KEY_SAMPLE, seed=0)
-    is_hot = key.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
+    is_hot = F.lit(False)
+    if not rows.isStreaming:
+        sample = rows.select(key.alias("key")).sample(_KEY_SAMPLE, seed=0)
+        is_hot = key.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     values = [as_column(field.name) for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
     own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *values), salts)).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = [lookup.withColumn("_salt", all_salts).hint("merge") for lookup in lookups]
-    return rows.withColumn("_salt", own_salt), copied
+    copied = [lookup.withColumn(salt, all_salts).hint("merge") for lookup in lookups]
+    return rows.withColumn(salt, own_salt), copied
 
 
 def suffix_clashes(left: DataFrame, right: DataFrame, suffixes: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
