@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import as_column
 
 _END_MARK = "end of the JSON text"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No shorter text can exceed Spark's limit for one variant.
+_SURELY_FITS = 8 * 2**20
 
 
 def parse_json(text: Column | str) -> Column:
@@ -26,6 +29,29 @@ def parse_json(text: Column | str) -> Column:
     return F.get(F.get(whole, 0), 0)
 
 
+def parse_records(text: Column | str) -> Column:
+    """One variant for each element of an outer array, or for any other single value. Null if the text is invalid.
+
+    The array is never one variant, so only its elements are subject to Spark's size limit. An element beyond that
+    limit is an error, and is not mistaken for invalid text.
+    """
+    text = as_column(text)
+    is_array = F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.concat(F.lit("["), listed, F.lit(f',["{_END_MARK}"]]'))
+
+    def is_whole(parts: Column) -> Column:
+        ends_at_mark = (F.array_size(parts) == 2) & (F.get(F.get(parts, 1), 0).try_cast("string") == _END_MARK)
+        return ends_at_mark & (is_array | (F.array_size(F.get(parts, 0)) == 1))
+
+    def elements(kind: str) -> Column:
+        parsed = F.from_json(wrapped, f"array<array<{kind}>>", _STRICT_JSON)
+        return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
+
+    is_too_large = (F.octet_length(text) > _SURELY_FITS) & elements("string").isNotNull()
+    return F.coalesce(elements("variant"), F.when(is_too_large, F.raise_error("A JSON record is too large to store")))
+
+
 def text_at(value: Column | str, path: str) -> Column:
     """A member as plain text: strings without quotes, numbers with all digits. Null if missing or JSON null."""
     return F.try_variant_get(value, path, "string")

@@ -9,6 +9,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -20,10 +23,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from emberline import storage
 from emberline.functions.columns import as_column
-from emberline.session import ship_library
+from emberline.session import materialize, ship_library
 
-# Folders down to this depth are handed to other tasks as they are found; deeper ones are walked by their finder.
-_SHARED_LEVELS = 2
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file costs about as much as reading this many bytes.
+_BYTES_PER_OPENING = 64 * 2**10
 _BATCH_BYTES = 32 * 2**20
 _ENTRY = pa.schema({"relative_path": pa.string(), "size_bytes": pa.int64()})
 _PORTABLE_ESCAPES = {
@@ -34,38 +38,49 @@ _PORTABLE_ESCAPES = {
 }
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``relative_path`` and ``size_bytes`` of every file under ``folder``, at any depth, spread over the cluster."""
+def list_files(spark: SparkSession, folder: str, entries_per_task: int = 10_000) -> DataFrame:
+    """``relative_path`` and ``size_bytes`` of every file under ``folder``, in partitions of about equal bytes.
+
+    A task stops descending once it has found ``entries_per_task`` entries. The folders that it has not opened by then
+    are dealt out anew, at whatever depth they lie.
+    """
     ship_library(spark)
+    folder, cores = storage.qualify(folder), spark.sparkContext.defaultParallelism
 
-    def open_folders(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = storage.locate(folder)
-            for batch in batches:
-                # An entry without a size is a folder that is still to be opened.
-                yield batch.drop_null()
-                for path in batch["relative_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                    found = filesystem.get_file_info(fs.FileSelector(f"{root}/{path}", recursive=recursive))
-                    kept = [e for e in found if not (storage.is_draft(e.base_name) if e.is_file else recursive)]
-                    paths = [entry.path.removeprefix(f"{root}/") for entry in kept]
-                    yield pa.record_batch([paths, [e.size if e.is_file else None for e in kept]], schema=_ENTRY)
-
-        return walk
-
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "if(id = 0, '', NULL) AS relative_path", "bigint(NULL) AS size_bytes"
-    )
-    for level in range(_SHARED_LEVELS + 1):
-        entries = entries.mapInArrow(open_folders(level == _SHARED_LEVELS), entries.schema)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "relative_path")
-    return entries
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = storage.locate(folder)
+        seen = 0
+        for batch in batches:
+            waiting = batch["relative_path"].to_pylist()
+            for number, path in enumerate(waiting):
+                if number >= len(batch) and seen >= entries_per_task:
+                    # An entry without a size is a folder that is still to be opened.
+                    yield pa.record_batch([waiting[number:], [None] * (len(waiting) - number)], schema=_ENTRY)
+                    break
+                entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{path}"))
+                seen += len(entries)
+                waiting += [e.path.removeprefix(f"{root}/") for e in entries if e.type == fs.FileType.Directory]
+                files = [entry for entry in entries if entry.is_file and not storage.is_draft(entry.base_name)]
+                paths = [entry.path.removeprefix(f"{root}/") for entry in files]
+                yield pa.record_batch([paths, [entry.size for entry in files]], schema=_ENTRY)
+
+    unopened = spark.range(1, numPartitions=1).selectExpr("'' AS relative_path")
+    found, folders, cost = [], 1, 0
+    while folders:
+        entries = materialize(unopened.mapInArrow(walk, "relative_path string, size_bytes bigint"))
+        size = F.col("size_bytes")
+        folders, added = entries.agg(F.count_if(size.isNull()), F.sum(size + _BYTES_PER_OPENING)).first()
+        cost += added or 0
+        found.append(entries.where(size.isNotNull()))
+        unopened = entries.where(size.isNull()).repartition(max(cores, folders // entries_per_task), "relative_path")
+    return reduce(DataFrame.union, found).repartition(max(cores, cost // _BYTES_PER_TASK), "relative_path")
 
 
 def _with_each_file(
     spark: SparkSession, folder: str, name: str, data_type: str, read: Callable[[BinaryIO], Any]
 ) -> DataFrame:
     """The listing with ``file_url`` and one more column, which ``read`` computes from each open file."""
-    base_url = storage.to_url(folder)
+    folder, base_url = storage.qualify(folder), storage.to_url(folder)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = storage.locate(folder)
@@ -95,28 +110,32 @@ def checksum_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_each_file(spark, folder, "md5", "string", lambda file: hashlib.file_digest(file, "md5").hexdigest())
 
 
-def write_files(files: DataFrame, folder: str, *, compress: bool = False) -> None:
+def write_files(files: DataFrame, folder: str, *, compress: bool = False, order_by: str | None = None) -> None:
     """Write each row's ``content`` to its ``relative_path`` under ``folder``, as gzip with ``.gz`` added if asked.
 
-    A file appears whole or not at all, and a retried task writes the same files again.
+    With ``order_by`` a file may have many rows, which are streamed into it in that order. A file appears whole or not
+    at all, and a retried task writes the same files again.
     """
     ship_library(files.sparkSession)
+    folder = storage.qualify(folder)
     storage.make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = storage.locate(folder)
-        for batch in batches:
-            for path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"{path!r} is not a plain path inside the folder")
-                if compress:
-                    storage.put(filesystem, f"{root}/{path}.gz", gzip.compress(content.as_py(), 1, mtime=0))
-                else:
-                    storage.put(filesystem, f"{root}/{path}", content.as_py())
-            yield batch.select(["relative_path"])
-
-    rows = files.select("relative_path", F.col("content").cast("binary"))
-    rows.mapInArrow(write, "relative_path string").write.format("noop").mode("append").save()
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, parts in groupby(rows, itemgetter(0)):
+            if {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"{path!r} is not a plain path inside the folder")
+            if compress:
+                storage.put(filesystem, f"{root}/{path}.gz", (gzip.compress(part, 1, mtime=0) for _, part in parts))
+            else:
+                storage.put(filesystem, f"{root}/{path}", (part for _, part in parts))
+        yield from ()
+
+    if order_by:
+        files = files.repartition("relative_path").sortWithinPartitions("relative_path", order_by)
+    contents = files.select("relative_path", F.col("content").cast("binary"))
+    contents.mapInArrow(write, "relative_path string").write.format("noop").mode("append").save()
 
 
 def portable_path(path: Column | str) -> Column:
@@ -132,9 +151,12 @@ def original_path(path: Column | str) -> Column:
     return F.url_decode(F.regexp_replace(as_column(path), r"\.gz$", ""))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that misses no file. By default Spark ignores one that is a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, files_per_batch: int = 10_000) -> DataStreamReader:
+    """A stream reader that takes a backlog in bounded batches and misses no file.
+
+    By default Spark ignores a file that is a week older than the newest. The price is that it remembers every path.
+    """
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
 def scanned_path(folder: str) -> Column:

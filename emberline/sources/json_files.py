@@ -1,32 +1,34 @@
 """JSON without a schema: each record is kept whole in one variant column, ``record``.
 
-An object with a repeated key counts as invalid unless the session allows it, as those from ``get_session`` do.
+JSON allows an object to repeat a key, and the last value then counts. Spark accepts that only under a session setting
+which it reads when a query runs, so these readers switch it on and leave it on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import fields_once
-from emberline.functions.variant import array_at, member_count, parse_json
-from emberline.sources.files import scanned_path
+from emberline.functions.variant import member_count, parse_json, parse_records
+from emberline.sources.files import list_files, scanned_path
 from emberline.sources.rejects import LoadReport, replace_with_rejects
 
 
-def _with_parsed(texts: DataFrame, column: str) -> DataFrame:
-    return texts.select("*", fields_once(F.struct(parse_json(column).alias("_parsed"))))
+def _with_parsed(texts: DataFrame, parsed: Column) -> DataFrame:
+    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return texts.select("*", fields_once(F.struct(parsed.alias("_parsed"))))
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
     """``relative_path``, ``record_no``, ``record`` and ``rejected``, from files with their text as ``content``.
 
-    An outer array gives one record per element, numbered from 0, and any other value gives one record. An invalid
-    file gives a single row with its text as ``rejected``.
+    An outer array gives one record per element, numbered from 0, and any other value gives one record. An invalid or
+    empty file gives a single row with its text as ``rejected``.
     """
-    parsed = _with_parsed(files, "content").select(
+    parsed = _with_parsed(files, parse_records("content")).select(
         "relative_path",
-        F.coalesce(array_at("_parsed", "$"), F.array("_parsed")).alias("records"),
+        F.coalesce("_parsed", F.array(F.lit(None).cast("variant"))).alias("records"),
         F.when(F.col("_parsed").isNull(), F.col("content")).alias("rejected"),
     )
     return parsed.select("relative_path", F.posexplode("records").alias("record_no", "record"), "rejected")
@@ -34,16 +36,18 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """``relative_path`` and ``record`` for every line that is one JSON object."""
-    objects = _with_parsed(lines, "line").where(member_count("_parsed").isNotNull())
+    objects = _with_parsed(lines, parse_json("line")).where(member_count("_parsed").isNotNull())
     return objects.select("relative_path", F.col("_parsed").alias("record"))
 
 
 def load_json(spark: SparkSession, folder: str, table: str) -> LoadReport:
-    """Replace ``table`` with the records of the JSON files in ``folder``, and set invalid files aside.
+    """Replace ``table`` with the records of the JSON files in ``folder``, and set invalid and empty files aside.
 
-    A file is valid only as a whole, so one task parses it and it has to fit Spark's limit for one variant. Empty
-    files are passed over.
+    A file is valid only as a whole, so one task holds its text.
     """
     scan = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     files = scan.select(scanned_path(folder).alias("relative_path"), F.col("value").alias("content"))
-    return replace_with_rejects(parse_json_files(files), ["relative_path", "record_no", "record"], table)
+    # The scan passes over empty files, as it does over hidden ones.
+    empty = list_files(spark, folder).where((F.col("size_bytes") == 0) & ~F.col("relative_path").rlike("(^|/)[._]"))
+    parsed = parse_json_files(files.union(empty.select("relative_path", F.lit(""))))
+    return replace_with_rejects(parsed, ["relative_path", "record_no", "record"], table)

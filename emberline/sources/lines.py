@@ -5,9 +5,14 @@ Lines end in LF or CRLF, the last one perhaps in nothing. Empty lines hold no re
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.session import ship_library
 from emberline.sources.files import file_stream, scanned_path
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -17,20 +22,31 @@ def _without_return(line: str) -> Column:
     return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
+def _starts_of_files(file_hashes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A task reads its files one after the other, so a file's first line is one at which the hash changes."""
+    last = None
+    for batch in file_hashes:
+        hashes = batch.to_numpy()
+        yield pa.array(np.append(hashes[0] != last, hashes[1:] != hashes[:-1]))
+        last = hashes[-1]
+
+
 def read_lines(spark: SparkSession, folder: str, *, skip_header: bool = False, stream: bool = False) -> DataFrame:
     """The lines of all files under ``folder``, compressed or not. No file is ever held in memory whole.
 
-    With ``skip_header``, a line of only spaces counts as empty, and a file's header is its first non-empty line.
+    ``skip_header`` leaves out exactly the first line of each file, even if that is empty.
     """
-    reader = (file_stream(spark) if stream else spark.read).options(**_READ_OPTIONS)
+    scan = (file_stream(spark) if stream else spark.read).options(**_READ_OPTIONS).text(folder)
+    is_header = F.lit(False)
     if skip_header:
-        # Only the CSV source knows which line is a file's first. With no quote and the line end as its separator,
-        # it returns lines uncut.
-        scan = reader.schema("value string").csv(folder, header=True, sep="\n", quote="")
-    else:
-        scan = reader.text(folder)
-    filled = scan.where(~F.col("value").isin("", "\r"))
-    return filled.select(scanned_path(folder).alias("relative_path"), _without_return("value").alias("line"))
+        ship_library(spark)
+        block_start = F.col("_metadata.file_block_start")
+        # Spark moves no filter below a function that it may not repeat, so this one sees every line.
+        starts = F.arrow_udf(_starts_of_files, "boolean").asNondeterministic()
+        is_header = starts(F.xxhash64("_metadata.file_path", block_start)) & (block_start == 0)
+    lines = scan.select(scanned_path(folder).alias("relative_path"), "value", is_header.alias("is_header"))
+    filled = lines.where(~F.col("is_header") & ~F.col("value").isin("", "\r"))
+    return filled.select("relative_path", _without_return("value").alias("line"))
 
 
 def read_first_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,25 +10,41 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from typing import Any
 from urllib.parse import quote
 
 from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
+
+
+def qualify(path: str) -> str:
+    """The path with its scheme. One without is resolved as Spark resolves it, against Hadoop's default file system.
+
+    Tasks cannot ask Hadoop and take such a path for local, so qualify a path before handing it to them.
+    """
+    if _SCHEME.match(path) or TaskContext.get() is not None:
+        return path
+    spark = SparkSession.active()
+    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return plain.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(plain).toString()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Split a Spark path into a file system and the path within it. A path without a scheme is local."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    if "://" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(path)
+    """Split a Spark path into a file system and the path within it."""
+    path = qualify(path)
+    if path.startswith("file:") or not _SCHEME.match(path):
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
     return fs.FileSystem.from_uri(quote(path.rstrip("/").replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def to_url(path: str) -> str:
     """The absolute, percent-encoded address of a Spark path."""
     filesystem, inner = locate(path)
-    return quote(f"file://{inner}" if filesystem.type_name == "local" else path.rstrip("/"), safe=":/@")
+    return quote(f"file://{inner}" if filesystem.type_name == "local" else qualify(path).rstrip("/"), safe=":/@")
 
 
 def exists(path: str) -> bool:
@@ -47,13 +63,14 @@ def list_names(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True)))
 
 
-def put(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
+def put(filesystem: fs.FileSystem, path: str, content: bytes | Iterable[bytes]) -> None:
     """Write under a hidden name and then rename, so that a reader never sees half a file."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        for part in [content] if isinstance(content, bytes) else content:
+            stream.write(part)
     filesystem.move(draft, path)
 
 
