@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
+from emberline.functions.columns import as_column
 from emberline.functions.numeric import finite
 from emberline.operators import running
 from emberline.operators.quantiles import distribution
@@ -49,11 +50,21 @@ class Series:
         return rows.withColumn("_own", F.col("_block") == own), Window.partitionBy(*self.keys, "_block").orderBy("_row")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's last row in an order. Every task reduces its own rows first, so a hot key costs nothing extra."""
-    others = [name for name in df.columns if name not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest"))
-    return latest.select(*keys, "_latest.*")
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column, *more: Column) -> DataFrame:
+    """Each key's row with the greatest ``order``, and any ``more`` aggregates of the key.
+
+    Every task reduces its own rows first, so a hot key costs nothing extra. If the order and the other columns are
+    numbers or dates, that takes a hash table and no sort.
+    """
+    latest = [F.max_by(as_column(name), order).alias(name) for name in df.columns if name not in keys]
+    return df.groupBy(*keys).agg(*latest, *more)
+
+
+def with_trailing_list(df: DataFrame, series: Series, column: str, size: int, name: str) -> DataFrame:
+    """Add ``name``: the values of the series' last ``size`` rows up to and including this one, nulls too."""
+    rows, window = series.trailing(df, size - 1)
+    values = F.collect_list(F.struct(as_column(column).alias("value"))).over(window.rowsBetween(1 - size, 0))
+    return rows.withColumn(name, values["value"]).where("_own").select(*df.columns, name)
 
 
 def with_returns(df: DataFrame, series: Series, price: str) -> DataFrame:

@@ -13,7 +13,7 @@ from emberline.ml.drift import feature_drift
 from emberline.session import freeze
 from emberline.sources.parquet import read_table
 from emberline.sources.tables import append_table, new_database, output_table
-from emberline.streaming.monitors import monitor_drift, monitor_errors, store_drift_baseline
+from emberline.streaming.monitors import monitor_drift, monitor_errors, monitor_session, store_drift_baseline
 from emberline.streaming.replay import replay
 from emberline.streaming.sinks import read_current
 
@@ -72,6 +72,7 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda arrivals: monitor_errors(
             arrivals, table, timestamp=_STAMP, actual=_ACTUAL, predicted=_PREDICTED, by=_VERSION, interval=None
         ),
+        session=monitor_session(spark),
     )
     columns = [*_VERSION, "window_day", "prediction_count", "scored_count", "mae", "rmse", "mape"]
     return read_current(spark, table).select(*columns)
@@ -89,5 +90,6 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda arrivals: monitor_drift(
             arrivals, baseline_table, table, timestamp=_STAMP, column=_PREDICTED, interval=None
         ),
+        session=monitor_session(spark),
     )
     return read_current(spark, table).select("window_day", "prediction_count", "score", "detected")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from emberline.functions.numeric import is_finite
 from emberline.functions.temporal import unpack_date, unpack_time_ms
 from emberline.operators.joins import lookup_join
 from emberline.operators.series import Series, drift_and_volatility, latest_per_key, with_moving_averages
-from emberline.session import freeze
+from emberline.session import freeze, materialize
 from emberline.sources.parquet import read_table
 from emberline.sources.rejects import rejects_table
 from emberline.sources.tables import new_database, output_table, replace_table
@@ -40,9 +42,9 @@ def trades(ticks: DataFrame) -> DataFrame:
     return _priced_equity_trades(ticks).where(_is_readable()).select("tick_id", *_DAY, "time_ms", "last_price")
 
 
-def unreadable_trades(ticks: DataFrame) -> DataFrame:
-    """The priced equity trades that lack a ticker, a real date or a real time, as they came."""
-    return _priced_equity_trades(ticks).where(~_is_readable()).select(*ticks.columns)
+def _sequence() -> Column:
+    """The order of a day's trades as one number of fixed width: by time, and then by tick."""
+    return F.col("time_ms").cast("decimal(8,0)") * F.lit(Decimal(2**64)) + F.col("tick_id")
 
 
 def _as_closes(last_trades: DataFrame) -> DataFrame:
@@ -51,20 +53,29 @@ def _as_closes(last_trades: DataFrame) -> DataFrame:
 
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """The price of each ticker's last trade of each day, ties going to the later tick."""
-    return _as_closes(latest_per_key(trades(ticks), _DAY, _TRADE_ORDER))
+    return _as_closes(latest_per_key(trades(ticks), _DAY, _sequence()))
 
 
 def ticks_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the table of daily closing prices, and set unreadable trades aside."""
+    """Replace the table of daily closing prices, and set trades without a ticker, real date or real time aside.
+
+    One scan serves both: an unreadable trade is grouped by all its columns, and is counted.
+    """
     ticks = read_table(spark, data_dir, "ticks")
+    unreadable = F.when(~_is_readable(), F.struct(*ticks.columns)).alias("unreadable")
+    rows = _priced_equity_trades(ticks).select(*_DAY, unreadable, *_TRADE_ORDER, "last_price")
+    latest = latest_per_key(rows, [*_DAY, "unreadable"], _sequence(), F.count("*").alias("copies"))
+    reduced = materialize(latest.drop(*_TRADE_ORDER))
+
     table = output_table(spark, "closing_prices")
-    replace_table(unreadable_trades(ticks), rejects_table(table))
-    return replace_table(daily_closes(ticks), table)
+    copies = reduced.where("unreadable IS NOT NULL").select("unreadable", F.explode(F.sequence(F.lit(1), "copies")))
+    replace_table(copies.select("unreadable.*"), rejects_table(table))
+    return replace_table(_as_closes(reduced.where("unreadable IS NULL")), table)
 
 
 def maintain_daily_closes(ticks: DataFrame, table: str, interval: str | None = "1 hour") -> StreamingQuery:
     """Keep each ticker's last trade of each day in ``table``, from a stream of ticks in any order."""
-    return upsert_stream(trades(ticks), table, _DAY, _TRADE_ORDER, "trade_date", interval)
+    return upsert_stream(trades(ticks), table, _DAY, _sequence(), "trade_date", interval)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present, as_column
-from emberline.operators.joins import join_stored
-from emberline.session import materialize
-from emberline.sources.tables import replace_table
+from emberline.operators.joins import is_small, join_stored
+from emberline.session import materialize, unique_name
+from emberline.sources.tables import new_table_folder, point_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -53,12 +53,20 @@ def update_table(
         rows = join_stored(stored, [source.withColumn("_found", F.lit(True))], on)
         matches = F.col("_found") & matches
 
-    updated = rows.where(matches).count()
+    # Without a shuffle, looking for one match ends at the first and reads only the condition's columns.
+    if (source is None or is_small(source)) and rows.where(matches).isEmpty():
+        return 0
     changed = {
         name: F.when(matches, value.cast(stored.schema[name].dataType)).otherwise(as_column(name))
         for name, value in assignments.items()
     }
-    replace_table(rows.withColumns(changed).select(*map(as_column, stored.columns)), table)
+    # The files get a mark that the table does not show, so that counting does not repeat the join.
+    folder, mark = new_table_folder(spark, table), unique_name("updated")
+    marked = rows.withColumns({**changed, mark: matches}).select(*map(as_column, stored.columns), mark)
+    marked.write.parquet(folder)
+    updated = spark.read.schema(marked.schema).parquet(folder).where(mark).count()
+    if updated:
+        point_table(spark, table, folder, stored.schema)
     return updated
 
 

@@ -2,25 +2,28 @@
 
 New contents always go to a new folder, and the table is pointed there only once the write is complete. Readers
 therefore see the old rows or the new ones, a failed write changes nothing, and a table can be rewritten from itself.
-Nothing here deletes files; superseded folders are left to the storage's retention rules. One writer per table is
-assumed.
+Only ``PartitionWriter`` deletes files, and only its own; other superseded folders are left to the storage's retention
+rules. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
+from collections import deque
 from collections.abc import Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline import storage
 from emberline.functions.columns import as_column
 from emberline.functions.sql_text import quote_name, quote_table, sql_literal
-from emberline.session import freeze, in_parallel, shared_root, unique_name
+from emberline.session import freeze, in_parallel, shared_root, shuffle_partitions, unique_name
 
 DATABASE_SETTING = "spark.emberline.database"
 
@@ -101,16 +104,25 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 
 def point_table(spark: SparkSession, table: str, folder: str, schema: StructType, source: str = "parquet") -> None:
-    """Make the files in ``folder`` the whole contents of ``table``: in one step, unless the table's layout changes."""
-    if spark.catalog.tableExists(table):
-        details = _describe(spark, table)
-        same_storage = details.get("provider") == source and not details.get("partition_columns")
-        if same_storage and spark.table(table).schema.simpleString() == schema.simpleString():
-            storage.make_folder(folder)
-            spark.sql(f"ALTER TABLE {quote_table(table)} SET LOCATION {sql_literal(folder)}")
-            return
-        drop_table(spark, table)
-    create_table(spark, table, folder, schema, source=source)
+    """Make the files in ``folder`` the whole contents of ``table``: in one step, unless the table's layout changes.
+
+    The catalog cannot change a layout in one step. The new table is then declared as ``<table>_incoming`` before the
+    old one goes, so that a crash at any point leaves at least one of them.
+    """
+    if not spark.catalog.tableExists(table):
+        create_table(spark, table, folder, schema, source=source)
+        return
+    details = _describe(spark, table)
+    same_storage = details.get("provider") == source and not details.get("partition_columns")
+    if same_storage and spark.table(table).schema.simpleString() == schema.simpleString():
+        storage.make_folder(folder)
+        spark.sql(f"ALTER TABLE {quote_table(table)} SET LOCATION {sql_literal(folder)}")
+        return
+    incoming = f"{table}_incoming"
+    drop_table(spark, incoming)
+    create_table(spark, incoming, folder, schema, source=source)
+    drop_table(spark, table)
+    spark.sql(f"ALTER TABLE {quote_table(incoming)} RENAME TO {quote_table(table)}")
 
 
 def point_partition(spark: SparkSession, table: str, column: str, value: str, folder: str) -> None:
@@ -130,14 +142,45 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def replace_partitions(df: DataFrame, table: str, column: str) -> None:
-    """Replace those partitions of ``table`` that ``df`` has rows for. ``column`` must not hold nulls."""
-    spark = df.sparkSession
-    folder = new_table_folder(spark, table)
-    df.write.partitionBy(column).parquet(folder)
-    for name in storage.list_names(folder):
-        if name.startswith(f"{column}="):
-            point_partition(spark, table, column, unquote(name.partition("=")[2]), f"{folder}/{name}")
+class PartitionWriter:
+    """Replaces partitions of one table again and again, and reclaims the folders that it wrote itself.
+
+    A superseded folder is removed ``keep_writes`` writes later, which gives running readers time to finish. Folders
+    from earlier runs are never touched.
+    """
+
+    def __init__(self, table: str, column: str, keep_writes: int = 10) -> None:
+        self.table, self.column, self._keep_writes = table, column, keep_writes
+        self._current: dict[str, str] = {}
+        self._superseded: deque[list[str]] = deque()
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for. The partition column must not hold nulls."""
+        spark, table = df.sparkSession, quote_table(self.table)
+        folder = new_table_folder(spark, self.table)
+        df.repartition(shuffle_partitions(spark), self.column).write.partitionBy(self.column).parquet(folder)
+        written = {name: f"{folder}/{name}" for name in storage.list_names(folder) if name.startswith(self.column)}
+        existing = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+        def clause(name: str, keyword: str) -> str:
+            value = sql_literal(unquote(name.partition("=")[2]))
+            return f"PARTITION ({quote_name(self.column)} = {value}) {keyword} {sql_literal(written[name])}"
+
+        if added := [clause(name, "LOCATION") for name in written.keys() - existing]:
+            spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+        moves = [f"ALTER TABLE {table} {clause(name, 'SET LOCATION')}" for name in written.keys() & existing]
+        in_parallel(spark, spark.sql, moves)
+        self._retire(written)
+
+    def _retire(self, written: Mapping[str, str]) -> None:
+        self._superseded.append([self._current[name] for name in written if name in self._current])
+        self._current.update(written)
+        while len(self._superseded) > self._keep_writes:
+            for folder in self._superseded.popleft():
+                parent = posixpath.dirname(folder)
+                is_last = sum(name.startswith(self.column) for name in storage.list_names(parent)) == 1
+                filesystem, path = storage.locate(parent if is_last else folder)
+                filesystem.delete_dir(path)
 
 
 def append_table(df: DataFrame, table: str) -> None:
@@ -146,15 +189,20 @@ def append_table(df: DataFrame, table: str) -> None:
     df.select(*map(as_column, df.sparkSession.table(table).columns)).write.insertInto(table)
 
 
-def fan_out(batch: DataFrame, columns_by_table: Mapping[str, Sequence[str]]) -> dict[str, int]:
-    """Append the same rows to several tables, each getting its own columns, and return the rows added to each."""
-    frozen = freeze(batch)
+def fan_out(records: DataFrame, columns_by_table: Mapping[str, Sequence[str]], batch: Sequence[str] = ()) -> DataFrame:
+    """Append the same rows to several tables, each getting its own columns.
+
+    The columns ``batch`` tell batches apart. Any number of them is frozen once and appended in one write per table.
+    Returns the ``rows_added`` per ``table`` and batch.
+    """
+    frozen = freeze(records)
 
     def append(table: str) -> None:
         append_table(frozen.select(*columns_by_table[table]), table)
 
-    in_parallel(batch.sparkSession, append, columns_by_table)
-    return dict.fromkeys(columns_by_table, frozen.count())
+    in_parallel(records.sparkSession, append, columns_by_table)
+    counts = frozen.groupBy(*batch).agg(F.count("*").alias("rows_added"))
+    return counts.select(F.explode(F.lit(list(columns_by_table))).alias("table"), *counts.columns)
 
 
 def table_from_query(spark: SparkSession, query: str, table: str) -> DataFrame:

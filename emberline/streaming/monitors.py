@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +17,14 @@ from emberline.functions.numeric import equal_width_bin, is_finite
 from emberline.ml.drift import DRIFT_BINS, DRIFT_THRESHOLD, stability_term
 from emberline.ml.metrics import error_aggregates
 from emberline.operators.profiling import finite_ranges
-from emberline.session import setting
+from emberline.session import own_session
 from emberline.sources.tables import replace_table
 from emberline.streaming.sinks import upsert_stream
 
-# Tasks aggregate their own rows before the state is touched, so a few state stores serve any volume.
-_STATE_PARTITIONS = "2"
+
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session in which to open a monitor's stream. Tasks aggregate first, so two state stores serve any volume."""
+    return own_session(spark, {"spark.sql.shuffle.partitions": "2"})
 
 
 def _daily(predictions: DataFrame, timestamp: str, by: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
@@ -32,8 +34,7 @@ def _daily(predictions: DataFrame, timestamp: str, by: Sequence[str], figures: M
 
 def _maintain(daily: DataFrame, table: str, by: Sequence[str], interval: str | None) -> StreamingQuery:
     """A day's count only grows, so the row with the greater count is the newer one."""
-    with setting(daily.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return upsert_stream(daily, table, [*by, "window_day"], ["prediction_count"], "window_day", interval)
+    return upsert_stream(daily, table, [*by, "window_day"], F.col("prediction_count"), "window_day", interval)
 
 
 def monitor_errors(

@@ -37,9 +37,14 @@ class Inbox:
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
-def replay(df: DataFrame, start: Callable[[DataFrame], StreamingQuery], count: int = 2) -> None:
-    """After each delivery, start the job on the stream of delivered rows and wait for it to catch up and stop."""
-    inbox = Inbox(df.sparkSession, df.schema)
+def replay(
+    df: DataFrame, start: Callable[[DataFrame], StreamingQuery], count: int = 2, session: SparkSession | None = None
+) -> None:
+    """After each delivery, start the job on the stream of delivered rows and wait for it to catch up and stop.
+
+    The stream is opened in ``session``, or else in that of ``df``.
+    """
+    inbox = Inbox(session or df.sparkSession, df.schema)
     for delivery in deliveries(df, count):
         inbox.receive(delivery)
         start(inbox.stream()).awaitTermination()

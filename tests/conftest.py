@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline.session import get_session
 from emberline.sources.tables import new_database
@@ -51,3 +51,18 @@ def database(spark: SparkSession) -> str:
 @pytest.fixture
 def table(database: str) -> str:
     return f"{database}.subject"
+
+
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of every frame that is written or checkpointed. The result of such a job is only a scan."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, writer = frame.checkpoint, frame.write.fget
+
+    def noted(df: DataFrame) -> DataFrame:
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(frame, "checkpoint", lambda df, eager: checkpoint(noted(df), eager))
+    monkeypatch.setattr(frame, "write", property(lambda df: writer(noted(df))))
+    return plans

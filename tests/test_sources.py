@@ -2,16 +2,20 @@ import hashlib
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from emberline.functions.variant import text_at
 from emberline.plans import staging
+from emberline.session import own_session
 from emberline.sources import tables
 from emberline.sources.changes import Deletion, delete_rows, update_table
 from emberline.sources.delimited import CsvLayout, load_csv, load_csv_inferred, parse_csv
 from emberline.sources.files import checksum_files, read_files, write_files
 from emberline.sources.fixed_width import Span, parse_fixed_width
-from emberline.sources.json_files import load_json, parse_json_lines
+from emberline.sources.json_files import load_json, parse_json_files, parse_json_lines
 from emberline.sources.lines import read_lines, split_lines
 from emberline.sources.rejects import LoadReport, accepted_rows, rejects_table
 from tests.support import assert_rows, plan_text, read_url, write_texts
@@ -51,6 +55,24 @@ def test_files_in_a_table_parse_alike_and_only_once(spark):
     assert_rows(rows, GOOD_ROWS)
 
 
+@given(st.lists(st.lists(st.sampled_from(["", " ", "\t", "\r", "1,a,2", "1,a,2\r", "x"])), min_size=15, max_size=25))
+@settings(deadline=None, max_examples=4)
+def test_every_data_line_is_loaded_or_rejected_by_both_readers(spark, tmp_path_factory, files):
+    texts = {f"{number}.csv": "\n".join(lines) for number, lines in enumerate([*files, ["", "1,a,2", "  "]])}
+    data = [(name, line.removesuffix("\r")) for name, text in texts.items() for line in text.split("\n")[1:]]
+    expected = [(name, None if line == "1,a,2" else line) for name, line in data if line]
+    folder = write_texts(tmp_path_factory.mktemp("lines"), texts)
+    for lines in (read_lines(spark, folder, skip_header=True), split_lines(_files(spark, texts), skip_header=True)):
+        assert_rows(parse_csv(lines, LAYOUT).select("relative_path", "rejected"), expected)
+
+
+def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path):
+    folder = write_texts(tmp_path, {"long.csv": "\n".join(map(str, range(3000)))})
+    small = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    lines = read_lines(own_session(spark, small), folder, skip_header=True)
+    assert sorted(int(row.line) for row in lines.collect()) == list(range(1, 3000))
+
+
 def test_loading_an_empty_folder_gives_an_empty_table(spark, tmp_path, table):
     assert load_csv(spark, str(tmp_path), LAYOUT, table) == LoadReport(table, 0, 0)
     assert spark.table(table).isEmpty()
@@ -78,12 +100,26 @@ def test_fixed_width_counts_code_points(spark):
 
 
 def test_json_files_give_one_record_per_element(spark, tmp_path, table):
-    # The invalid file is made up for the test.
+    # The invalid files are made up for the test.
     files = {"list": '[{"a": 1},\n null, [2]]', "lone": '{"a": 1, "a": 2}', "none": "[]", "cut": '[{"a": 1}, {"a'}
-    assert load_json(spark, write_texts(tmp_path, files), table) == LoadReport(table, 4, 1)
+    invalid = dict(enumerate(["", " ", "[1] x", "1, 2", "1],[2", "[1],[2]", "[1]]", "{'a': 1}", "[NaN]", "[1,]"]))
+    invalid = {"cut": files["cut"]} | {f"bad{number}": text for number, text in invalid.items()}
+    assert load_json(spark, write_texts(tmp_path, files | invalid), table) == LoadReport(table, 4, len(invalid))
     records = spark.table(table).withColumn("record", F.to_json("record"))
     assert_rows(records, [("list", 0, '{"a":1}'), ("list", 1, "null"), ("list", 2, "[2]"), ("lone", 0, '{"a":2}')])
-    assert_rows(spark.table(rejects_table(table)), [("cut", files["cut"])])
+    assert_rows(spark.table(rejects_table(table)), invalid.items())
+
+
+def test_an_array_beyond_the_limit_of_one_variant_gives_all_its_records(spark):
+    element = """'{"id": 1, "text": "' || repeat('x', 100000 + id) || '"},'"""
+    files = spark.range(1).selectExpr("'big' AS relative_path", f"'[' || repeat({element}, 1400) || '0]' AS content")
+    assert parse_json_files(files).where(text_at("record", "$.id") == "1").count() == 1400
+
+
+def test_repeated_keys_are_read_in_any_session(spark):
+    for parse in (parse_json_files, lambda files: parse_json_lines(split_lines(files))):
+        plain = own_session(spark, {"spark.sql.variant.allowDuplicateKeys": "false"})
+        assert_rows(parse(_files(plain, {"f": '{"a": 1, "a": 2}'})).select(F.to_json("record")), [('{"a":2}',)])
 
 
 def test_json_lines_must_be_objects(spark):
@@ -132,9 +168,9 @@ def test_append_goes_by_name(spark, table):
 
 
 def test_fan_out_gives_all_tables_the_same_rows(spark, database):
-    batch = spark.range(20).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("k"), "id")
+    batch = spark.range(40).select(F.expr("reflect('java.util.UUID', 'randomUUID')").alias("k"), "id")
     targets = {f"{database}.a": ["k"], f"{database}.b": ["k", "id"]}
-    assert tables.fan_out(batch, targets) == dict.fromkeys(targets, 20)
+    assert_rows(tables.fan_out(batch, targets, ["id"]), [(name, number, 1) for name in targets for number in range(40)])
     assert_rows(spark.table(f"{database}.a"), spark.table(f"{database}.b").select("k"))
 
 
@@ -153,6 +189,10 @@ def test_a_null_condition_leaves_a_row_alone(spark, stored):
     assert update_table(spark, stored, {"v": F.lit(0)}) == 0
 
 
+def test_an_update_that_matches_nothing_writes_nothing(spark, stored, stored_plans):
+    assert update_table(spark, stored, {"v": F.lit(0)}, F.col("k") > 9) == 0 and not stored_plans
+
+
 def test_changes_from_another_table(spark, stored):
     source = spark.createDataFrame([(2, 5), (None, 6), (None, 6), (9, 7), (9, 8)], "k int, new int")
     assert update_table(spark, stored, {"v": F.col("new")}, source=source, on=["k"]) == 1
