@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numeric import finite
+from emberline.operators.joins import lookup_join
 from emberline.operators.running import group_sum, running_sum, with_running
 from emberline.session import freeze
 
@@ -46,3 +47,12 @@ def _from_ranks(value: Column, probability: float) -> Column:
     position = (F.col("_total") - 1) * float(probability)
     below, above = (F.min(F.when(F.col("_upto") > whole(position), value)) for whole in (F.floor, F.ceil))
     return below + (above - below) * F.max(position - F.floor(position))
+
+
+def with_group_median(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Add ``group_size`` and ``group_median``, the exact median of the group's finite values. Null keys are a group."""
+    # As one struct, keys with nulls match each other in a join.
+    keyed = df.withColumn("_key", F.struct(*by))
+    sizes = keyed.groupBy("_key").agg(F.count("*").alias("group_size"))
+    medians = distribution(keyed, column, {"group_median": 0.5}, by=["_key"]).select("_key", "group_median")
+    return lookup_join(keyed, sizes.join(medians, "_key", "left"), ["_key"]).drop("_key")

@@ -6,25 +6,26 @@ optional ``terminate`` yields closing tuples after a group's last row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from emberline.operators.joins import join_stored
-from emberline.session import materialize, ship_library
+from emberline.session import ship_library
 
 GroupFunction = Callable[[pa.Table], pa.Table]
+StreamedGroupFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _ROWS_PER_STEP = 1000
-_OPEN_HANDLERS = 10_000
+_OPEN_SHARES = 10_000
 
 
 def register_table_function(spark: SparkSession, name: str, handler: type, returns: str) -> None:
@@ -42,27 +43,35 @@ def apply_table_function(
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
     keep: Sequence[str] = (),
+    merge: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Run a handler over ``df``. The result has the group's keys, the ``keep`` columns, ``returns`` and ``closing``.
 
     ``closing`` marks the rows from ``terminate``, whose ``keep`` columns are null.
 
-    Without ``order_by`` nothing is shuffled: every task runs one handler for its own share of each group, so a hot
-    group stays spread out, and the caller merges the closing rows of the shares. With ``order_by`` one handler sees a
-    whole group in order. Rows stream through it, but a group then takes as long as one task needs.
+    One handler sees a whole group, sorted by ``order_by``, and is closed once. Rows stream through it, but a group
+    takes as long as one task needs. A handler whose ``eval`` does not depend on earlier rows can avoid that with
+    ``merge``, which has an aggregate for each closing column that adds up. Each task then handles its own share of a
+    group, in one pass for the rows and one for the closing rows, and only the latter are shuffled and merged.
     """
     ship_library(df.sparkSession)
-    if order_by:
-        if not partition_by:
-            raise ValueError("An ordered table function needs groups; one handler cannot take a whole table")
-        df = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
-    carried = [*partition_by, *keep]
-    added = StructType.fromDDL(returns)
+    if merge and order_by:
+        raise ValueError("The shares of an ordered group cannot be merged")
+    if not (merge or partition_by) and (order_by or hasattr(handler, "terminate")):
+        raise ValueError("One handler cannot take a whole table; name the groups, or how closing rows merge")
+    carried, added = [*partition_by, *keep], StructType.fromDDL(returns)
     schema = StructType([*df.select(*carried).schema, *added, StructField("closing", BooleanType())]).toNullable()
-    run = _HandlerRun(
-        handler, arguments, partition_by, keep, to_arrow_schema(schema), 1 if order_by else _OPEN_HANDLERS
-    )
-    return df.select(*dict.fromkeys([*carried, *arguments])).mapInArrow(run.over, schema)
+    run = _HandlerRun(handler, arguments, partition_by, keep, to_arrow_schema(schema))
+    if partition_by and not merge:
+        df = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order_by)
+    given = df.select(*dict.fromkeys([*carried, *arguments]))
+    if not merge:
+        return given.mapInArrow(run.over, schema)
+
+    rows = given.mapInArrow(replace(run, max_open=_OPEN_SHARES, gives_closing=False).over, schema)
+    shares = given.mapInArrow(replace(run, max_open=_OPEN_SHARES, gives_rows=False).over, schema)
+    merged = shares.groupBy(*shares.drop(*merge).columns).agg(*[value.alias(name) for name, value in merge.items()])
+    return rows.unionByName(merged)
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,9 @@ class _HandlerRun:
     keys: Sequence[str]
     keep: Sequence[str]
     schema: pa.Schema
-    max_open: int
+    max_open: int = 1
+    gives_rows: bool = True
+    gives_closing: bool = True
 
     def over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handlers = {}
@@ -84,7 +95,8 @@ class _HandlerRun:
         yield self._to_batch(self._close(handlers))
 
     def _feed(self, rows: pa.RecordBatch, handlers: dict[tuple, Any]) -> Iterator[pa.RecordBatch]:
-        outputs, ends, closing = [], [0], []
+        # A handler that yields does its work only as it is read, so unwanted rows are read and forgotten.
+        outputs, ends, closing = [] if self.gives_rows else deque(maxlen=0), [0], []
         for row in zip(*(rows[name].to_pylist() for name in (*self.keys, *self.arguments))):
             key, arguments = row[: len(self.keys)], row[len(self.keys) :]
             if key not in handlers:
@@ -94,10 +106,11 @@ class _HandlerRun:
             outputs += handlers[key].eval(*arguments) or ()
             ends.append(len(outputs))
 
-        origins = np.repeat(np.arange(len(rows)), np.diff(ends))
-        carried = [rows[name].take(origins) for name in (*self.keys, *self.keep)]
-        added = pa.array(outputs, pa.struct(list(self.schema)[len(carried) : -1])).flatten()
-        yield pa.record_batch([*carried, *added, pa.repeat(False, len(outputs))], schema=self.schema)
+        if outputs:
+            origins = np.repeat(np.arange(len(rows)), np.diff(ends))
+            carried = [rows[name].take(origins) for name in (*self.keys, *self.keep)]
+            added = pa.array(outputs, pa.struct(list(self.schema)[len(carried) : -1])).flatten()
+            yield pa.record_batch([*carried, *added, pa.repeat(False, len(outputs))], schema=self.schema)
         if closing:
             yield self._to_batch(closing)
 
@@ -107,7 +120,7 @@ class _HandlerRun:
             key, handler = handlers.popitem()
             outputs = getattr(handler, "terminate", tuple)() or ()
             rows += [(*key, *[None] * len(self.keep), *output, True) for output in outputs]
-        return rows
+        return rows if self.gives_closing else []
 
     def _to_batch(self, rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(self.schema)))
@@ -123,28 +136,13 @@ def on_frames(function: Callable[[pd.DataFrame], pd.DataFrame]) -> GroupFunction
 
 
 def apply_to_groups(
-    df: DataFrame,
-    by: Sequence[str],
-    function: GroupFunction,
-    returns: str,
-    *,
-    max_group_rows: int = 1_000_000,
-    for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
+    df: DataFrame, by: Sequence[str], function: GroupFunction | StreamedGroupFunction, returns: str
 ) -> DataFrame:
-    """Hand each group, null keys included, to ``function`` as one Arrow table.
+    """Hand each group, null keys included, to ``function``, whatever its size.
 
-    A group has to fit one task's memory, so groups are counted first. The rows of all groups above ``max_group_rows``
-    go to ``for_large_groups``, the same calculation written with Spark operators. Without it such a group is an error.
+    A function that takes a ``pa.Table`` needs the group in memory. One that is annotated to take and give an
+    ``Iterator[pa.RecordBatch]`` gets it batch by batch. Either way one task does a group, so for the median of groups
+    that may be huge, ``quantiles.with_group_median`` is the faster choice.
     """
     ship_library(df.sparkSession)
-    # As one struct, keys with nulls match each other in a join.
-    keyed = df.withColumn("_group", F.struct(*by))
-    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > max_group_rows).select(F.struct(*by).alias("_group")))
-    if large.isEmpty():
-        return df.groupBy(*by).applyInArrow(function, returns)
-    if for_large_groups is None:
-        raise ValueError(f"The group {large.first()[0].asDict()} has more than {max_group_rows} rows")
-    in_small = join_stored(keyed, [large], ["_group"], "left_anti").drop("_group")
-    in_large = join_stored(keyed, [large], ["_group"], "left_semi").drop("_group")
-    return in_small.groupBy(*by).applyInArrow(function, returns).unionByName(for_large_groups(in_large))
+    return df.groupBy(*by).applyInArrow(function, returns)

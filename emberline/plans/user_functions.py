@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from emberline import storage
 from emberline.functions import user_code
 from emberline.functions.numeric import finite
-from emberline.operators.joins import lookup_join
-from emberline.operators.quantiles import distribution
-from emberline.operators.table_functions import apply_table_function, apply_to_groups, register_table_function
+from emberline.operators.quantiles import with_group_median
+from emberline.operators.table_functions import (
+    GroupFunction,
+    apply_table_function,
+    apply_to_groups,
+    register_table_function,
+)
 from emberline.session import freeze, new_folder, spread
 from emberline.sources.parquet import read_table
 
 WORD_COUNT_COLUMNS = "word string, word_count bigint"
-_NOTICE_SOURCE = str(Path(__file__).parent / "examples" / "notice.py")
+_NOTICE_SOURCE = f"file://{Path(__file__).parent}/examples/notice.py"
 
 
 def greet(name: str | None) -> str:
@@ -76,12 +80,10 @@ def udtf_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per document and a closing total per source. SQL can also call ``word_count('any text')``."""
     register_table_function(spark, "word_count", WordCount, WORD_COUNT_COLUMNS)
     documents = spread(read_table(spark, data_dir, "documents").select("source", "doc_id", "text"))
-    rows = apply_table_function(
-        documents, WordCount, ["text"], WORD_COUNT_COLUMNS, partition_by=["source"], keep=["doc_id"]
-    )
-    rows = freeze(rows)
-    totals = rows.where("closing").groupBy("source", "doc_id", "word").agg(F.sum("word_count"))
-    return rows.where("NOT closing").drop("closing").union(totals)
+    totals = {"word_count": F.sum("word_count")}
+    return apply_table_function(
+        documents, WordCount, ["text"], WORD_COUNT_COLUMNS, partition_by=["source"], keep=["doc_id"], merge=totals
+    ).drop("closing")
 
 
 def compare_with_median(group: pa.Table) -> pa.Table:
@@ -96,24 +98,23 @@ def compare_with_median(group: pa.Table) -> pa.Table:
     )
 
 
-def compare_large_groups_with_median(payments: DataFrame) -> DataFrame:
-    """The same as ``compare_with_median``, for customers whose payments do not fit one task."""
-    keyed = payments.withColumn("customer", F.struct("customer_id"))
-    sizes = keyed.groupBy("customer").agg(F.count("*").alias("group_size"))
-    amounts = distribution(keyed, "tx_amount", {"group_median": 0.5}, by=["customer"])
-    medians = amounts.select("customer", "group_median")
-    compared = lookup_join(keyed, sizes.join(medians, "customer", "left"), ["customer"]).drop("customer")
-    return compared.withColumn("above_median", finite("tx_amount") > F.col("group_median"))
+def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "card_transactions").select("transaction_id", "customer_id", "tx_amount")
 
 
-def udtf_whole_group(spark: SparkSession, data_dir: str, max_group_rows: int = 20_000) -> DataFrame:
+def udtf_whole_group(
+    spark: SparkSession,
+    data_dir: str,
+    function: GroupFunction = compare_with_median,
+    adds: str = "group_size bigint, group_median double, above_median boolean",
+    by: Sequence[str] = ("customer_id",),
+) -> DataFrame:
     """Hand each customer's payments as a whole to a user's function, which compares them with their median."""
-    payments = read_table(spark, data_dir, "card_transactions").select("transaction_id", "customer_id", "tx_amount")
-    return apply_to_groups(
-        payments,
-        ["customer_id"],
-        compare_with_median,
-        f"{payments.schema.toDDL()}, group_size bigint, group_median double, above_median boolean",
-        max_group_rows=max_group_rows,
-        for_large_groups=compare_large_groups_with_median,
-    )
+    payments = _payments(spark, data_dir)
+    return apply_to_groups(payments, by, function, f"{payments.schema.toDDL()}, {adds}")
+
+
+def card_amounts_against_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each payment with its customer's exact median, with even the busiest customer spread over the cluster."""
+    compared = with_group_median(_payments(spark, data_dir), "tx_amount", ["customer_id"])
+    return compared.withColumn("above_median", finite("tx_amount") > F.col("group_median"))

@@ -25,3 +25,5 @@ SELECT *, if(isfinite(tx_amount), tx_amount > group_median, NULL) AS above_media
     FROM card_transactions WINDOW customer AS (PARTITION BY customer_id)
 )
 """
+
+CARD_AMOUNTS_AGAINST_MEDIAN = UDTF_WHOLE_GROUP

@@ -1,4 +1,7 @@
-import pytest
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from emberline.operators.table_functions import (
     apply_table_function,
@@ -6,9 +9,8 @@ from emberline.operators.table_functions import (
     on_frames,
     register_table_function,
 )
-from emberline.plans import user_functions, user_functions_sql
 from emberline.plans.user_functions import WORD_COUNT_COLUMNS, WordCount
-from tests.support import assert_matches_sql, assert_rows, plan_text
+from tests.support import assert_rows, plan_text
 
 
 def test_a_handler_takes_literals_and_columns_in_sql(spark):
@@ -18,11 +20,28 @@ def test_a_handler_takes_literals_and_columns_in_sql(spark):
     assert ("x x", "x", 2) in lateral.collect()
 
 
-def test_unordered_groups_are_not_shuffled(spark):
+def test_merged_groups_shuffle_only_their_closing_rows(spark):
     texts = spark.range(40, numPartitions=4).selectExpr("'hot' AS k", "'a b' AS text")
-    result = apply_table_function(texts, WordCount, ["text"], WORD_COUNT_COLUMNS, partition_by=["k"])
-    assert "Exchange" not in plan_text(result)
-    assert_rows(result.where("closing"), [("hot", "partition_total", 20, True)] * 4)
+    merge = {"word_count": F.sum("word_count")}
+    result = apply_table_function(texts, WordCount, ["text"], WORD_COUNT_COLUMNS, partition_by=["k"], merge=merge)
+    assert plan_text(result).count("Exchange") == 1
+    assert_rows(result, [("hot", word, 1, False) for word in "ab"] * 40 + [("hot", "partition_total", 80, True)])
+
+
+def test_a_handler_that_does_not_add_up_is_closed_once_per_group(spark):
+    class Distinct:
+        def __init__(self):
+            self.seen = set()
+
+        def eval(self, value):
+            self.seen.add(value)
+
+        def terminate(self):
+            yield (len(self.seen),)
+
+    rows = spark.range(48_000, numPartitions=4).selectExpr("id % 12000 AS k", "id DIV 24000 AS v")
+    result = apply_table_function(rows, Distinct, ["v"], "n int", partition_by=["k"])
+    assert_rows(result, [(key, 2, True) for key in range(12_000)])
 
 
 def test_ordered_state_restarts_for_each_group(spark):
@@ -44,10 +63,15 @@ def test_pandas_group_functions_keep_nulls_and_long_ids(spark):
     sized = on_frames(lambda group: group.assign(size=len(group)))
     returns = "k string, v bigint, size bigint"
     assert_rows(apply_to_groups(rows, ["k"], sized, returns), [(None, 2**60 + 1, 2), (None, None, 2), ("a", 1, 1)])
-    with pytest.raises(ValueError, match="more than 1 rows"):
-        apply_to_groups(rows, ["k"], sized, returns, max_group_rows=1)
 
 
-def test_large_groups_take_the_distributed_way_to_the_same_result(spark, rough_data):
-    result = user_functions.udtf_whole_group(spark, rough_data, max_group_rows=25)
-    assert_matches_sql(result, user_functions_sql.UDTF_WHOLE_GROUP, rough_data)
+def test_a_large_group_reaches_the_function_whole_or_in_batches(spark):
+    def whole(group: pa.Table) -> pa.Table:
+        return pa.table({"rows": [len(group)]})
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"rows": [sum(map(len, batches))]})
+
+    group = spark.range(30_000).selectExpr("id * 0 AS k")
+    for function in (whole, in_batches):
+        assert_rows(apply_to_groups(group, ["k"], function, "rows long"), [(30_000,)])
