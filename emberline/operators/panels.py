@@ -19,14 +19,15 @@ from pyspark.sql.types import StructField, StructType
 
 from emberline.functions.columns import all_present
 from emberline.operators import window_math
-from emberline.operators.joins import lookup_join
-from emberline.session import freeze, ship_library, shuffle_partitions
+from emberline.operators.joins import join_stored, lookup_join
+from emberline.session import materialize, ship_library, shuffle_partitions
 
 # Two matrices with a row per pair and a column per day, NaN where a series has no value, and the days themselves.
 # The answer is the pair to which each result row belongs, and the result columns.
 PairFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, window_math.Arrays]]
 
 _CELLS_PER_CALL = 2**19
+_PAIRS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,18 @@ class Panel:
     day: str
     value: str
 
-    def pack(self, df: DataFrame, block_size: int) -> DataFrame:
-        """One row per group and member, with its ``_days``, ``_values``, ``_block`` and the group's ``_blocks``."""
+    def series(self, df: DataFrame) -> DataFrame:
+        """One stored row per group and member, with its ``_days`` and ``_values``."""
         points = F.collect_list(F.struct(F.col(self.day).alias("day"), F.col(self.value).cast("double").alias("value")))
-        series = freeze(
+        return materialize(
             df.where(all_present(self.group, self.member, self.day, self.value))
             .groupBy(self.group, self.member)
             .agg(points["day"].alias("_days"), points["value"].alias("_values"))
         )
+
+    def pack(self, df: DataFrame, block_size: int) -> DataFrame:
+        """The ``series``, each with its ``_block`` and the group's number of ``_blocks``."""
+        series = self.series(df)
         sizes = series.groupBy(self.group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
         sized = lookup_join(series, sizes, [self.group])
         return sized.withColumn("_block", F.pmod(F.xxhash64(self.member), "_blocks"))
@@ -103,8 +108,32 @@ def compare_members(
     return distinct.select(panel.group, "_pair.*", *added.names)
 
 
-def member_correlations(df: DataFrame, panel: Panel, block_size: int = 64) -> DataFrame:
-    """``day_count`` and ``correlation`` over the shared days of every two members that have any, self included."""
+def compare_pairs(df: DataFrame, panel: Panel, function: PairFunction, returns: str, pairs: DataFrame) -> DataFrame:
+    """Like ``compare_members``, but only for the rows of ``pairs``: a group, a member and its ``comp``."""
+    ship_library(df.sparkSession)
+    names, series = [panel.group, panel.member, "comp"], panel.series(df)
+    others = series.toDF(panel.group, "comp", "_other_days", "_other_values")
+    both = join_stored(pairs.select(*names).distinct(), [series], names[:2], "inner")
+    both = join_stored(both, [others], [panel.group, "comp"], "inner")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAIRS_PER_CALL):
+                rows = batch.slice(start, _PAIRS_PER_CALL)
+                stacked = {name: pa.chunked_array([rows[name], rows[f"_other{name}"]]) for name in ("_days", "_values")}
+                days, matrix = to_matrix(pa.table(stacked))
+                pair, results = function(*np.split(matrix, 2), days)
+                added = [pa.array(values, from_pandas=True) for values in results.values()]
+                yield pa.record_batch([*rows.select(names).take(pair).columns, *added], [*names, *results])
+
+    return both.mapInArrow(compare, StructType([*both.select(*names).schema, *StructType.fromDDL(returns)]))
+
+
+def member_correlations(df: DataFrame, panel: Panel, block_size: int = 64, pairs: DataFrame | None = None) -> DataFrame:
+    """``day_count`` and ``correlation`` over the shared days of every two members that have any, self included.
+
+    That grows with the square of a group. With ``pairs``, only those are compared.
+    """
 
     def correlate(x: np.ndarray, y: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, window_math.Arrays]:
         shared = ~(np.isnan(x) | np.isnan(y))
@@ -119,11 +148,15 @@ def member_correlations(df: DataFrame, panel: Panel, block_size: int = 64) -> Da
         return pairs, {"day_count": counts[pairs, 0], "correlation": window_math.cosine(centred(x), centred(y))[pairs]}
 
     returns = "day_count bigint, correlation double"
+    if pairs is not None:
+        return compare_pairs(df, panel, correlate, returns, pairs)
     return compare_members(df, panel, correlate, returns, with_self=True, block_size=block_size)
 
 
-def rolling_member_correlations(df: DataFrame, panel: Panel, size: int, block_size: int = 64) -> DataFrame:
-    """``rolling_corr`` over the last ``size`` shared days of every two different members, where it is defined."""
+def rolling_member_correlations(
+    df: DataFrame, panel: Panel, size: int, block_size: int = 64, pairs: DataFrame | None = None
+) -> DataFrame:
+    """``rolling_corr``, where defined, over the last ``size`` shared days of ``pairs`` or of every two members."""
 
     def correlate(x: np.ndarray, y: np.ndarray, days: np.ndarray) -> tuple[np.ndarray, window_math.Arrays]:
         shared = ~(np.isnan(x) | np.isnan(y))
@@ -138,4 +171,6 @@ def rolling_member_correlations(df: DataFrame, panel: Panel, size: int, block_si
         return pair[ends[defined]], {panel.day: days[day[ends[defined]]], "rolling_corr": values[defined]}
 
     returns = f"{panel.day} date, rolling_corr double"
+    if pairs is not None:
+        return compare_pairs(df, panel, correlate, returns, pairs)
     return compare_members(df, panel, correlate, returns, with_self=False, block_size=block_size)

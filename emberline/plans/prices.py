@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import all_present
 from emberline.functions.numeric import is_finite
 from emberline.operators import series, window_math
+from emberline.operators.joins import lookup_join
 from emberline.operators.panels import Panel, member_correlations, rolling_member_correlations
 from emberline.operators.series import Series, rolling_apply
 from emberline.operators.table_functions import apply_table_function
@@ -28,8 +29,9 @@ BASKETS = Panel(group="basket", member="symbol", day="price_date", value="daily_
 
 
 def _prices(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    """One row per symbol and day; the vendor sends some rows twice."""
-    return read_table(spark, data_dir, "daily_prices").select(*more, "symbol", "price_date", "adjusted").distinct()
+    """One row per symbol and day; the vendor sends some rows twice. The windows that follow reuse this shuffle."""
+    prices = read_table(spark, data_dir, "daily_prices").select(*more, "symbol", "price_date", "adjusted")
+    return prices.repartition("symbol").distinct()
 
 
 def positive_prices(prices: DataFrame) -> DataFrame:
@@ -70,6 +72,14 @@ def prices_rolling_correlation(spark: SparkSession, data_dir: str, days: int = W
     return rolling_member_correlations(daily_returns(_prices(spark, data_dir, "basket")), BASKETS, days)
 
 
+def prices_lead_correlation(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """The rolling correlation of each symbol with the first symbol of its basket, which suits baskets of any size."""
+    members = read_table(spark, data_dir, "daily_prices").select("basket", "symbol").distinct()
+    pairs = lookup_join(members, members.groupBy("basket").agg(F.min("symbol").alias("comp")), ["basket"])
+    returns = daily_returns(_prices(spark, data_dir, "basket"))
+    return rolling_member_correlations(returns, BASKETS, days, pairs=pairs.where("symbol != comp"))
+
+
 def prices_rolling_stats(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
     """The rolling mean, deviation, extremes and quartiles of every symbol's returns."""
     columns = ", ".join(f"rolling_{name} double" for name in ("mean", "std", "min", "q25", "median", "q75", "max"))
@@ -79,9 +89,9 @@ def prices_rolling_stats(spark: SparkSession, data_dir: str, days: int = WINDOW_
 
 def prices_rolling_beta(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
     """Every symbol's rolling alpha (``intercept``) and beta (``slope``) against an equal-weight market."""
-    prices = _prices(spark, data_dir)
-    returns = freeze(daily_returns(prices))
-    paired = series.with_market_return(returns, prices.select("symbol"), "price_date", "daily_return")
+    returns = freeze(daily_returns(_prices(spark, data_dir)))
+    symbols = read_table(spark, data_dir, "daily_prices").select("symbol")
+    paired = series.with_market_return(returns, symbols, "price_date", "daily_return")
     columns = ["daily_return", "market_return"]
     line = window_math.least_squares(*columns)
     return rolling_apply(paired, SYMBOLS, columns, days, line, "intercept double, slope double")

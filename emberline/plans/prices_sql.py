@@ -103,3 +103,8 @@ SELECT symbol, price_date, adjusted,
            AS earlier_peak
 FROM ({_POSITIVE}) QUALIFY adjusted > earlier_peak
 """
+
+PRICES_LEAD_CORRELATION = f"""
+FROM ({PRICES_ROLLING_CORRELATION})
+SEMI JOIN (SELECT basket, min(symbol) AS comp FROM daily_prices GROUP BY basket) USING (basket, comp)
+"""

@@ -2,85 +2,82 @@
 
 from __future__ import annotations
 
+import csv
 import io
-import re
-import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.operators.joins import lookup_join
-from emberline.operators.panels import Panel, to_matrix
-from emberline.session import ship_library, shuffle_partitions
+from emberline import storage
+from emberline.functions.columns import all_present
+from emberline.operators.panels import Panel
+from emberline.session import materialize, ship_library
 from emberline.sources.files import write_files
 from emberline.sources.tables import new_table_folder, point_table
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_CELLS_PER_BATCH = 2**17
 
 
-def export_wide(df: DataFrame, panel: Panel, table: str, sheet_columns: int = 1000) -> str:
+def export_wide(df: DataFrame, panel: Panel, table: str) -> str:
     """Write one CSV per group into a new folder, make ``table`` list those files, and return the folder.
 
-    A file names its group in the first column. A group with more than ``sheet_columns`` members is dealt into several
-    files that each have all of its days, so that neither a file nor a task grows with the group.
+    A file names its group in the first column and has one header, however many members there are. Its lines are
+    rendered all over the cluster and then streamed into it, so no task holds more than a line of it at a time.
     """
-    spark = df.sparkSession
-    members = panel.pack(df, sheet_columns)
-    days = members.select(panel.group, F.explode("_days").alias("day"))
-    calendars = days.groupBy(panel.group).agg(F.sort_array(F.collect_set("day")).alias("_calendar"))
-
-    def render(sheet: pa.Table) -> pa.Table:
-        sheet = sheet.sort_by(panel.member)
-        group = sheet[panel.group][0]
-        calendar = sheet["_calendar"][0].values
-        own_days, values = to_matrix(sheet)
-        cells = np.full((len(sheet), len(calendar)), np.nan)
-        cells[:, np.searchsorted(calendar.to_numpy(zero_copy_only=False), own_days)] = values
-        columns = [pa.repeat(group, len(calendar)), calendar, *(pa.array(row, from_pandas=True) for row in cells)]
-        text = io.BytesIO()
-        csv.write_csv(pa.table(columns, [panel.group, panel.day, *map(str, sheet[panel.member].to_pylist())]), text)
-        return pa.table({"relative_path": [_file_name(str(group), sheet["_block"][0])], "content": [text.getvalue()]})
-
-    sheets = lookup_join(members, calendars, [panel.group])
-    sheets = sheets.repartition(shuffle_partitions(spark), panel.group, "_block").groupBy(panel.group, "_block")
+    spark, names = df.sparkSession, [panel.group, panel.member, panel.day, panel.value]
+    cells = materialize(df.where(all_present(*names)).select(*names).toDF("group", "member", "day", "value"))
+    sheets = cells.groupBy("group").agg(F.sort_array(F.collect_set("member")).alias("members"))
+    titles = [_quoted(F.lit(panel.group)), _quoted(F.lit(panel.day)), F.transform("members", _quoted)]
+    headers = sheets.select("group", F.lit(None).alias("day"), F.concat_ws(",", *titles).alias("line"))
+
+    places = sheets.select("group", F.size("members").alias("width"), F.posexplode("members").alias("place", "member"))
+    filled = F.sort_array(F.collect_list(F.struct("place", "value"))).alias("filled")
+    days = cells.join(places, ["group", "member"]).groupBy("group", "day", "width").agg(filled)
+    commas = "repeat(',', cell.place - coalesce(get(filled, n - 1).place, -1))"
+    values = F.expr(f"transform(filled, (cell, n) -> {commas} || string(cell.value))")
+    rest = F.expr("repeat(',', width - 1 - element_at(filled, -1).place)")
+    line = F.concat_ws("", _quoted(F.col("group")), F.lit(","), F.col("day").cast("string"), values, rest)
+
+    lines = headers.union(days.select("group", "day", line))
+    parts = lines.select(_file_name(F.col("group")), "day", F.concat("line", F.lit("\n")).alias("content"))
     folder = new_table_folder(spark, table)
-    write_files(sheets.applyInArrow(render, "relative_path string, content binary"), folder)
+    write_files(parts, folder, order_by="day")
     point_table(spark, table, folder, StructType.fromDDL(_FILE_COLUMNS), source="binaryFile")
     return folder
 
 
-def _file_name(group: str, sheet: int) -> str:
+def _quoted(value: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(value.cast("string"), F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _file_name(group: Column) -> Column:
     """Readable, safe on any file system, and different for different groups."""
-    return f"{uuid.uuid5(uuid.NAMESPACE_OID, group).hex}-{re.sub(r'[^A-Za-z0-9]+', '_', group)[:80]}-{sheet}.csv"
+    readable = F.substring(F.regexp_replace(group.cast("string"), "[^A-Za-z0-9]+", "_"), 1, 80)
+    return F.format_string("%s-%s.csv", F.md5(group.cast("string")), readable).alias("relative_path")
 
 
 def read_wide(spark: SparkSession, table: str, panel: Panel) -> DataFrame:
     """An export in long form: one row per cell, null for an empty one, with group and member as text."""
     ship_library(spark)
+    names = [panel.group, panel.day, panel.member, panel.value]
 
     def melt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (content for batch in batches for content in batch["content"]):
-            sheet = csv.read_csv(
-                pa.BufferReader(content.as_buffer()),
-                csv.ReadOptions(use_threads=False),
-                csv.ParseOptions(newlines_in_values=True),
-                csv.ConvertOptions(
-                    column_types={panel.group: pa.string()}, strings_can_be_null=True, quoted_strings_can_be_null=False
-                ),
-            )
-            groups = sheet.column(0)
-            days = sheet.column(1).cast(pa.date32())
-            pieces = [
-                pa.table([groups, days, pa.repeat(member, len(sheet)), cells.cast(pa.float64())], names)
-                for member, cells in zip(sheet.column_names[2:], sheet.columns[2:])
-            ]
-            yield from pa.concat_tables(pieces).combine_chunks().to_batches()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            filesystem, inner = storage.locate(path)
+            with io.TextIOWrapper(filesystem.open_input_stream(inner), "utf-8", newline="") as file:
+                lines = csv.reader(file)
+                members = next(lines)[2:]
+                while rows := list(islice(lines, _CELLS_PER_BATCH // len(members) + 1)):
+                    line = np.repeat(np.arange(len(rows)), len(members))
+                    groups, days = (pa.array([row[place] for row in rows]).take(line) for place in (0, 1))
+                    values = pa.array([cell or None for row in rows for cell in row[2:]]).cast(pa.float64())
+                    yield pa.record_batch([groups, days.cast(pa.date32()), members * len(rows), values], names)
 
-    names = [panel.group, panel.day, panel.member, panel.value]
     schema = f"{panel.group} string, {panel.day} date, {panel.member} string, {panel.value} double"
-    return spark.table(table).select("content").mapInArrow(melt, schema)
+    return spark.table(table).select("path").mapInArrow(melt, schema)

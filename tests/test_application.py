@@ -3,10 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from emberline import cli, session
+from emberline import cli, session, storage
 from emberline.plans import campaigns, campaigns_sql, prices, ticks
 from emberline.sources.parquet import read_table
-from tests.support import assert_matches_sql, plan_text
+from emberline.sources.tables import output_table
+from tests.support import assert_matches_sql, assert_rows, plan_text
 
 
 def test_command_line_writes_a_result(spark, small_data, tmp_path):
@@ -46,4 +47,25 @@ def test_filters_and_projections_reach_the_scans(spark, small_data):
         returns = plan_text(prices.prices_rolling_stats(spark, small_data))
     assert "EqualTo(msg_type,0)" in drift and "last_vol" not in drift
     assert "GreaterThan(adjusted,0.0)" in returns and "basket" not in returns
-    assert drift.count("Exchange") == returns.count("Exchange") == 2
+    assert drift.count("Exchange") == 2
+    assert returns.count("Exchange") == plan_text(prices.prices_returns(spark, small_data)).count("Exchange") == 1
+
+
+def test_daily_closes_scan_the_ticks_once_and_sort_nothing(spark, small_data, stored_plans):
+    ticks.ticks_daily_close(spark, small_data)
+    assert sum("msg_type#" in plan and "HashAggregate" in plan for plan in stored_plans) == 1
+    assert not any("Sort" in plan for plan in stored_plans)
+    feed = read_table(spark, small_data, "ticks")
+    priced = feed.where("msg_type = 0 AND security_type = 1 AND abs(last_price) < double('inf')")
+    unreadable = priced.join(ticks.trades(feed), "tick_id", "left_anti")
+    assert_rows(spark.table(output_table(spark, "closing_prices_rejects")), unreadable)
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    spark.conf.set("fs.defaultFS", "viewfs://lake")
+    try:
+        assert storage.qualify("/data/models") == "viewfs://lake/data/models"
+        assert storage.qualify("file:/data/models") == "file:/data/models"
+    finally:
+        spark.conf.unset("fs.defaultFS")

@@ -112,12 +112,24 @@ def test_correlations_equal_pandas_however_members_are_dealt(wide, long, block_s
     assert_rows(panels.rolling_member_correlations(long, PANEL, 5, block_size), rolling)
 
 
-@pytest.mark.parametrize("sheet_columns", [3, 1000])
-def test_wide_export_round_trip_is_exact(spark, wide, long, table, sheet_columns):
+def test_wide_export_round_trip_is_exact(spark, wide, long, table):
     export_wide(long.withColumn("basket", F.concat("basket", F.lit("earlier"))), PANEL, table)
-    folder = export_wide(long, PANEL, table, sheet_columns)
+    folder = export_wide(long, PANEL, table)
     cells = [("x/1", day, name, wide.at[day, name]) for day in wide.index for name in wide]
     assert_rows(read_wide(spark, table, PANEL), _nulled([*cells, ("", _day(0), "alone", 1.0)]), tolerance=0)
     headers = [next(csv.reader(path.open(newline=""))) for path in Path(storage.locate(folder)[1]).glob("*.csv")]
     assert sorted(name for header in headers for name in header[2:]) == sorted([*wide, "alone"])
-    assert (len(headers) == 2) == (sheet_columns == 1000)
+    assert len(headers) == 2
+
+
+def test_a_basket_of_any_width_has_one_header(spark, table):
+    columns = ["'b' AS basket", "id % 1500 AS name", "date_from_unix_date(id DIV 1500) AS day", "0.5D AS v"]
+    [file] = Path(storage.locate(export_wide(spark.range(4500).selectExpr(*columns), PANEL, table))[1]).glob("*.csv")
+    assert [len(line) for line in csv.reader(file.open(newline=""))] == [1502] * 4
+
+
+def test_listed_pairs_get_what_comparing_all_gives_them(spark, long):
+    listed = [("x/1", "a", "A"), ("x/1", "early", "a"), ("x/1", "early", "late"), ("x/1", "a", "unknown")] * 2
+    pairs = spark.createDataFrame(listed, "basket string, name string, comp string")
+    expected = panels.member_correlations(long, PANEL).join(pairs, pairs.columns, "left_semi")
+    assert_rows(panels.member_correlations(long, PANEL, pairs=pairs), expected)
