@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.operators.joins import join_stored
 from emberline.session import freeze, materialize
 
 # A small frontier takes several hops between checkpoints, which saves jobs. A large one is checked against the known
@@ -33,20 +34,26 @@ def _walk(edges: DataFrame, starts: DataFrame, max_distance: int | None) -> Data
     roster = freeze(numbered.selectExpr("start", "id DIV 64 AS team", "shiftleft(1L, int(id % 64)) AS bit"))
     steps = edges.selectExpr("target AS node", "source")
 
-    reached = frontier = roster.selectExpr("team", "start AS node", "bit AS bits", "0 AS distance")
-    distance, hops = 0, _FIRST_HOPS
+    frontier = roster.selectExpr("team", "start AS node", "bit AS bits", "0 AS distance")
+    levels, distance, hops = [frontier], 0, _FIRST_HOPS
     while distance != max_distance:
-        found = [reached]
-        while len(found) <= hops and distance != max_distance:
+        settled, found = distance, []
+        while len(found) < hops and distance != max_distance:
             distance += 1
             arrivals = frontier.join(steps, "node").selectExpr("team", "source AS node", "bits")
             frontier = arrivals.groupBy("team", "node").agg(F.bit_or("bits").alias("bits"))
             found.append(frontier.withColumn("distance", F.lit(distance)))
-        reached = freeze(_first_arrivals(reduce(DataFrame.union, found)))
-        frontier = reached.where(F.col("distance") == distance)
+        new, known = reduce(DataFrame.union, found), reduce(DataFrame.union, levels)
+        if settled:
+            # Earlier levels are only scanned for the nodes just reached. They are never sorted or written again.
+            new = materialize(new)
+            known = join_stored(known, [new.select("team", "node")], ["team", "node"], "left_semi")
+        levels.append(materialize(_first_arrivals(known.union(new)).where(F.col("distance") > settled)))
+        frontier = levels[-1].where(F.col("distance") == distance)
         if distance == max_distance or not (size := frontier.count()):
             break
         hops = min(2 * hops, _MOST_HOPS) if size <= _SMALL_FRONTIER else 1
+    reached = reduce(DataFrame.union, levels)
     return reached.join(roster, "team").where("bits & bit != 0").select("start", "node", "distance")
 
 
@@ -66,6 +73,13 @@ def ancestors(edges: DataFrame, starts: DataFrame, max_distance: int | None = No
     return _walk(_distinct_edges(edges), starts, max_distance).where(F.col("distance") > 0)
 
 
+def reachable(edges: DataFrame, starts: DataFrame, direction: str, max_distance: int | None = None) -> DataFrame:
+    """The ``ancestors`` of each start if ``direction`` is 'upstream', and all that it leads to if 'downstream'."""
+    if direction not in ("upstream", "downstream"):
+        raise ValueError(f"The direction must be 'upstream' or 'downstream', not {direction!r}")
+    return ancestors(edges if direction == "upstream" else reverse(edges), starts, max_distance)
+
+
 def upstream_edges(edges: DataFrame, starts: DataFrame, max_distance: int) -> DataFrame:
     """The edges within ``max_distance`` of each ``start``. An edge that ends at the start has distance 1."""
     if max_distance < 1:

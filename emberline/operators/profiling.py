@@ -34,6 +34,19 @@ def melt(df: DataFrame, columns: Sequence[str], data_type: str, value_name: str,
     return df.unpivot(list(keep), cells, "column_name", value_name)
 
 
+def pivot(
+    df: DataFrame, by: Sequence[str], column: str, values: Sequence[Any], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Long to wide: one row per group, with ``<value>_<name>`` for each listed value of ``column`` and each aggregate.
+
+    Rows with another value fill no cell, but their group appears. Listing the values keeps the width from depending on
+    the data, and saves a pass.
+    """
+    listed = df.withColumn("_listed", F.when(as_column(column).isin(*values), as_column(column)))
+    wide = listed.groupBy(*map(as_column, by)).pivot("_listed", list(values)).agg(*aggregates.values())
+    return wide.toDF(*by, *(f"{value}_{name}" for value in values for name in aggregates))
+
+
 def describe(df: DataFrame, label: str | None = None) -> DataFrame:
     """One row per column: its kind, its counts of values and nulls, mean, sample deviation and extremes as text."""
     roles = column_roles(df)

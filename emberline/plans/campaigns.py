@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from emberline.functions.numeric import bucket_label, fahrenheit_to_celsius, finite, percent
 from emberline.functions.temporal import months_crossed
 from emberline.operators import running
+from emberline.operators.profiling import pivot
 from emberline.sources.changes import delete_rows, update_table
 from emberline.sources.parquet import input_view, read_table, row_position
 from emberline.sources.tables import output_table, replace_table
@@ -29,6 +31,8 @@ MILD = "Not really"
 RECENCY_CLASSES = {5: "L5", 10: "L10"}
 LONG_AGO = "LB"
 
+CHANNELS = ("social_media", "search_ads", "newsletter", "video_spots")
+
 
 def with_temperature(spend: DataFrame, readings: DataFrame, postal_code: str = POSTAL_CODE) -> DataFrame:
     """The spend of days with readings, and the day's mean of those readings in Celsius, each to two decimals."""
@@ -108,6 +112,14 @@ def campaign_costly_channels(spark: SparkSession, data_dir: str, mean_cost_above
     return costly.withColumn("share_pct", percent("total_cost", "grand_total"))
 
 
+def campaign_channel_pivot(spark: SparkSession, data_dir: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Each campaign's months, with a column for the cost and one for the mean clicks of each listed channel."""
+    spend = read_table(spark, data_dir, "campaign_spend").withColumn("spend_month", F.trunc("spend_date", "month"))
+    mean_clicks = F.try_divide(F.sum("total_clicks").cast("double"), F.count("total_clicks"))
+    figures = {"cost": F.sum("total_cost"), "avg_clicks": mean_clicks}
+    return pivot(spend, ["campaign", "spend_month"], "channel", channels, figures)
+
+
 def campaign_running_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spend line with its number, the running total and the previous cost, in one order over the whole table."""
     spend = read_table(spark, data_dir, "campaign_spend")

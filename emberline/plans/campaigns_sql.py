@@ -40,3 +40,10 @@ SELECT campaign, channel, max(spend_date) AS last_day,
        CASE WHEN months_since <= 5 THEN 'L5' WHEN months_since <= 10 THEN 'L10' ELSE 'LB' END AS last_period
 FROM campaign_spend GROUP BY campaign, channel
 """
+
+CAMPAIGN_CHANNEL_PIVOT = """
+PIVOT (SELECT *, date_trunc('month', spend_date)::DATE AS spend_month FROM campaign_spend)
+ON channel IN ('social_media', 'search_ads', 'newsletter', 'video_spots')
+USING sum(total_cost) AS cost, avg(total_clicks) AS avg_clicks
+GROUP BY campaign, spend_month
+"""

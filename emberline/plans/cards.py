@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present
@@ -15,6 +15,7 @@ from emberline.ml.steps import RobustScale
 from emberline.operators import running, sampling
 from emberline.operators.joins import flag_intervals, interval_join, lookup_join, radius_join
 from emberline.operators.profiling import histograms
+from emberline.operators.series import Series, with_trailing_list
 from emberline.session import freeze, spread
 from emberline.sources.changes import delete_rows
 from emberline.sources.parquet import read_table
@@ -46,10 +47,10 @@ def of_kind(profiles: DataFrame, kind: str) -> DataFrame:
     return profiles.where(F.col("kind") == kind).withColumnsRenamed(names)
 
 
-def incidents(profiles: DataFrame, kind: str) -> DataFrame:
+def incidents(profiles: DataFrame, kind: str, *keep: str) -> DataFrame:
     """One row for each ``incident_day`` on which a customer or terminal was reported compromised."""
     days = F.explode(F.array_distinct("incident_days")).alias("incident_day")
-    return of_kind(profiles, kind).select(f"{kind}_id", days).dropna()
+    return of_kind(profiles, kind).select(f"{kind}_id", *keep, days).dropna()
 
 
 def card_terminals_in_radius(spark: SparkSession, data_dir: str, radius: float = 5) -> DataFrame:
@@ -113,14 +114,17 @@ def card_fraud_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with each incident of its card in the two weeks before, the day itself included."""
-    reports = incidents(_profiles(spark, data_dir), "customer").withColumnRenamed("incident_day", "tx_time_days")
+    reports = incidents(_profiles(spark, data_dir), "customer", "incident_days")
+    # A match carries only the incidents within its own two weeks, as the payment's day is among those days.
+    first = F.col("incident_day").cast("bigint")
+    near = F.filter("incident_days", lambda day: (day - first).between(0, CUSTOMER_INCIDENT_DAYS - 1))
+    reports = reports.select("customer_id", F.col("incident_day").alias("tx_time_days"), near.alias("near_days"))
     payments = _transactions(spark, data_dir).select(*_KEY, "tx_amount", "customer_id", "tx_time_days")
     matches = interval_join(
         payments, reports, "customer_id", "tx_time_days", "tx_time_days", CUSTOMER_INCIDENT_DAYS, ("_tx", "_incident")
     )
-    # An incident on the payment's own day is among its matches, of which it has at most one per day.
-    same_day = F.bool_or(F.col("tx_time_days_tx") == F.col("tx_time_days_incident"))
-    return matches.withColumn("on_incident_day", same_day.over(Window.partitionBy(*_KEY)))
+    same_day = F.array_contains("near_days", F.col("tx_time_days_tx"))
+    return matches.withColumn("on_incident_day", same_day).drop("near_days")
 
 
 def card_delete_by_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +175,15 @@ def card_running_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select(*_KEY, "customer_id", "amounts_so_far")
 
 
+def card_recent_amounts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Each transaction with its customer's last ``size`` amounts. Unlike the full history, this stays linear."""
+    payments = _transactions(spark, data_dir).where(all_present("customer_id"))
+    customers = Series(["customer_id"], ["tx_time_seconds", *_KEY])
+    needed = payments.select(*customers.keys, *customers.order, "tx_amount")
+    listed = with_trailing_list(needed, customers, "tx_amount", size, "recent_amounts")
+    return listed.select(*_KEY, "customer_id", "recent_amounts")
+
+
 def card_scale_robust_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale amounts by quartiles from a one-pass sketch, and show those quartiles."""
     amounts = _transactions(spark, data_dir).select(*_KEY, "tx_amount")

@@ -65,3 +65,8 @@ SELECT transaction_id, customer_id,
        list(tx_amount) OVER (PARTITION BY customer_id ORDER BY tx_time_seconds, transaction_id) AS amounts_so_far
 FROM card_transactions WHERE customer_id IS NOT NULL
 """
+
+CARD_RECENT_AMOUNTS = f"""
+SELECT transaction_id, customer_id, amounts_so_far[greatest(len(amounts_so_far) - 9, 1):] AS recent_amounts
+FROM ({CARD_RUNNING_AMOUNTS})
+"""

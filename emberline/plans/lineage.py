@@ -1,4 +1,4 @@
-"""What each model was made from. Objects are known by their exact ``DATABASE.SCHEMA.OBJECT`` names."""
+"""What each model was made from, and what each table feeds. Objects are known by their exact, full names."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present
-from emberline.operators.lineage import ancestors, upstream_edges
+from emberline.operators.joins import lookup_join
+from emberline.operators.lineage import ancestors, reachable, upstream_edges
 from emberline.sources.parquet import read_table
 
 
 def _edges_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    edges = read_table(spark, data_dir, "lineage_edges").select(
-        F.col("source_object.name").alias("source"), F.col("target_object.name").alias("target"), "target_object.domain"
-    )
-    named = edges.where(all_present("source", "target"))
-    return named, named.where(F.col("domain") == "MODEL").select(F.col("target").alias("start"))
+    ends = [f"{end}_object.{field}" for field in ("name", "domain") for end in ("source", "target")]
+    edges = read_table(spark, data_dir, "lineage_edges").select(*ends)
+    named = edges.toDF("source", "target", "source_domain", "target_domain").where(all_present("source", "target"))
+    return named, named.where(F.col("target_domain") == "MODEL").select(F.col("target").alias("start"))
 
 
 def lineage_upstream_trace(spark: SparkSession, data_dir: str, max_distance: int = 3) -> DataFrame:
@@ -32,3 +32,16 @@ def lineage_upstream_trace(spark: SparkSession, data_dir: str, max_distance: int
 def lineage_full_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each model depends on, at any depth, with the length of the shortest chain."""
     return ancestors(*_edges_and_models(spark, data_dir)).toDF("model_name", "ancestor_name", "distance")
+
+
+def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that a change to each source table would reach, at any depth, with the models marked.
+
+    A source table is one that nothing else feeds.
+    """
+    edges, models = _edges_and_models(spark, data_dir)
+    tables = edges.where(F.col("source_domain") == "TABLE").select(F.col("source").alias("start")).distinct()
+    fed = edges.where("source != target").select(F.col("target").alias("start")).distinct()
+    affected = reachable(edges, tables.join(fed, "start", "left_anti"), "downstream")
+    marked = lookup_join(affected, models.distinct().selectExpr("start AS node", "true AS is_model"), ["node"])
+    return marked.fillna({"is_model": False}).toDF("table_name", "affected_name", "distance", "is_model")

@@ -23,10 +23,11 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if _sql_for(name)])
-def test_job_matches_sql(spark, data_dir, name):
+def test_job_matches_sql(spark, data_dir, name, stored_plans):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, _sql_for(name), data_dir)
-    assert not any(step in plan_text(result) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    plans = "".join([*stored_plans, plan_text(result)])
+    assert not any(step in plans for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import joins, lineage
-from emberline.session import setting
+from emberline.session import materialize, setting
 from tests.support import assert_rows, plan_text, without_broadcasts
 
 
@@ -45,6 +45,15 @@ def test_lookups_are_broadcast_if_small_and_else_hot_keys_are_salted(spark, how)
         assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(expected) / 3
 
 
+@pytest.mark.parametrize("value", ["text", "array(struct(text))", "map(1, text)"])
+def test_long_repeated_texts_are_measured_and_not_broadcast(spark, value):
+    def lookup(rows):
+        texts = spark.range(rows).selectExpr("repeat('x', 2000 + id % 3) AS text")
+        return materialize(texts.selectExpr(f"{value} AS v"))
+
+    assert joins.is_small(lookup(10_000)) and not joins.is_small(lookup(100_000))
+
+
 def test_intervals_equal_comparing_all_pairs(spark):
     pick = random.Random(3).choice
     events = [(n, pick([1, 2, 3, None]), pick([*range(-30, 60), None, 2**31 - 1])) for n in range(400)]
