@@ -2,17 +2,49 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
-from statistics import NormalDist
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import as_column
 
+# Numerator and denominator of the three approximations to the inverse normal, highest power first, from Wichura,
+# "Algorithm AS 241: the percentage points of the normal distribution", 1988.
+_CENTRE = (
+    (
+        2509.0809287301227, 33430.57558358813, 67265.7709270087, 45921.95393154987,
+        13731.69376550946, 1971.5909503065513, 133.14166789178438, 3.3871328727963665,
+    ),
+    (
+        5226.495278852854, 28729.085735721943, 39307.89580009271, 21213.794301586597,
+        5394.196021424751, 687.1870074920579, 42.31333070160091, 1.0,
+    ),
+)
+_NEAR_TAIL = (
+    (
+        0.0007745450142783414, 0.022723844989269184, 0.2417807251774506, 1.2704582524523684,
+        3.6478483247632045, 5.769497221460691, 4.630337846156546, 1.4234371107496835,
+    ),
+    (
+        1.0507500716444169e-09, 0.0005475938084995345, 0.015198666563616457, 0.14810397642748008,
+        0.6897673349851, 1.6763848301838038, 2.053191626637759, 1.0,
+    ),
+)
+_FAR_TAIL = (
+    (
+        2.0103343992922881e-07, 2.7115555687434876e-05, 0.0012426609473880784, 0.026532189526576124,
+        0.29656057182850487, 1.7848265399172913, 5.463784911164114, 6.657904643501103,
+    ),
+    (
+        2.0442631033899397e-15, 1.421511758316446e-07, 1.8463183175100548e-05, 0.0007868691311456133,
+        0.014875361290850615, 0.1369298809227358, 0.599832206555888, 1.0,
+    ),
+)
+
 
 def is_finite(column: Column | str) -> Column:
     """False for infinities and NaN, which Spark sorts above infinity; null for null. Scans can push it down."""
@@ -85,15 +117,19 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), clipped)
 
 
-def normal_quantile(probability: Column | str) -> Column:
-    """The standard normal score of a probability: infinite at 0 and 1, null outside them."""
+def _rational(x: Column, coefficients: tuple[Sequence[float], Sequence[float]]) -> Column:
+    above, below = (reduce(lambda total, term: total * x + term, terms[1:], F.lit(terms[0])) for terms in coefficients)
+    return above / below
 
-    @F.pandas_udf("double")
-    def inverse_normal(probabilities: pd.Series) -> pd.Series:
-        values = probabilities.to_numpy()
-        inside = (values > 0) & (values < 1)
-        scores = np.select([values == 0, values == 1], [-np.inf, np.inf], np.nan)
-        scores[inside] = list(map(NormalDist().inv_cdf, values[inside].tolist()))
-        return pd.Series(scores)
 
-    return inverse_normal(as_column(probability).cast("double"))
+def normal_quantile(probability: Column | str) -> Column:
+    """The standard normal score of a probability, to 16 digits: infinite at 0 and 1, null outside them."""
+    p = as_column(probability).cast("double")
+    offset = p - 0.5
+    depth = F.sqrt(-F.log(F.least(p, 1 - p)))
+    tail = F.when(depth <= 5, _rational(depth - 1.6, _NEAR_TAIL)).otherwise(_rational(depth - 5, _FAR_TAIL))
+    return (
+        F.when(F.abs(offset) <= 0.425, offset * _rational(0.180625 - offset * offset, _CENTRE))
+        .when((p > 0) & (p < 1), F.signum(offset) * tail)
+        .when(p.between(0, 1), offset * math.inf)
+    )

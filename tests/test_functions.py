@@ -10,6 +10,7 @@ from emberline.functions import numeric, temporal, user_code, variant
 from emberline.functions.conversion import convert, iso_timestamp
 from emberline.functions.sql_text import sql_literal
 from emberline.session import setting
+from tests.support import plan_text
 
 NAN, INF = math.nan, math.inf
 
@@ -90,6 +91,13 @@ def test_normal_quantile(evaluate):
     assert NormalDist().cdf(scores[3]) == pytest.approx(0.975)
 
 
+def test_normal_quantile_is_exact_in_all_ranges_without_python(spark):
+    chances = [1e-300, 1e-12, 1e-5, 0.07, 0.08, 0.3, 0.9, 0.93, 1 - 1e-13]
+    scores = spark.createDataFrame([(p,) for p in chances], "p double").select(numeric.normal_quantile("p"))
+    assert [row[0] for row in scores.collect()] == pytest.approx(list(map(NormalDist().inv_cdf, chances)), rel=1e-14)
+    assert "Python" not in plan_text(scores)
+
+
 def test_correlation_with_a_constant_is_null_whatever_the_partitions(spark):
     rows = spark.range(1000, numPartitions=7).select(F.col("id").cast("double"), (F.col("id") * 0 + 0.1).alias("flat"))
     flat, own = rows.agg(numeric.pearson(rows.id, rows.flat), numeric.pearson(rows.id, -rows.id)).first()
