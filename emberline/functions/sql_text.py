@@ -17,8 +17,10 @@ def quote_table(name: str) -> str:
     return ".".join(quote_name(part) for part in name.split("."))
 
 
-def sql_literal(value: str | float) -> str:
-    """A string or double literal that reads back exactly."""
+def sql_literal(value: str | float | None) -> str:
+    """A string, double or null literal that reads back exactly."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return f"'{value.translate(_STRING_ESCAPES)}'"
     return f"double('{float(value)!r}')"

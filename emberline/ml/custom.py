@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from typing import Any
+from dataclasses import asdict, dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,54 +13,78 @@ from pyspark.sql.types import ArrayType, VariantType
 from emberline import storage
 from emberline.functions.columns import as_column
 from emberline.functions.sql_text import schema_text
-from emberline.functions.user_code import MAX_SIDE_FILE_BYTES, ColumnFunction, SourceCode, frame_function
+from emberline.functions.user_code import MAX_SIDE_FILE_BYTES, ColumnFunction, FrameFunction, SourceCode, frame_function
 from emberline.ml.model import ScoringModel
+from emberline.session import unique_name
+
+
+class Signature(NamedTuple):
+    """The names and Spark types of the columns that a method reads, and of those that it returns."""
+
+    inputs: Mapping[str, str]
+    outputs: Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class CustomModel(ScoringModel):
-    """A user's class, built from the bytes of a parameter file, whose ``predict`` maps a pandas frame to another.
+    """A user's class, built from the bytes of a parameter file, whose ``methods`` each map a pandas frame to another.
 
-    Each task builds it once and hands it at most ``max_rows`` rows at a time.
+    Scoring and publishing use the first method, or the one chosen with ``method``. Each task builds the class once and
+    hands it at most ``max_rows`` rows at a time.
     """
 
-    inputs: Mapping[str, str]
-    outputs: Mapping[str, str]
+    methods: Mapping[str, Signature]
     code: SourceCode
     parameters: bytes
     max_rows: int = 100
 
     @classmethod
     def from_files(
-        cls, source_path: str, class_name: str, parameter_path: str, inputs: Mapping[
-            str, str
-        ], outputs: Mapping[str, str]
+        cls, source_path: str, class_name: str, parameter_path: str, methods: Mapping[str, Signature]
     ) -> CustomModel:
         parameters = storage.read_bytes(parameter_path, MAX_SIDE_FILE_BYTES)
-        return cls(inputs, outputs, SourceCode.read(source_path, class_name), parameters)
+        return cls(methods, SourceCode.read(source_path, class_name), parameters)
+
+    @property
+    def inputs(self) -> Mapping[str, str]:
+        return next(iter(self.methods.values())).inputs
+
+    @property
+    def outputs(self) -> Mapping[str, str]:
+        return next(iter(self.methods.values())).outputs
+
+    def method(self, name: str) -> CustomModel:
+        if name not in self.methods:
+            raise KeyError(f"The model has no method {name}; it has: {', '.join(self.methods)}")
+        return replace(self, methods={name: self.methods[name]})
 
     def _function(self, spark: SparkSession) -> ColumnFunction:
-        code = self.code
+        code, name = self.code, next(iter(self.methods))
         parameters = spark.sparkContext.broadcast(self.parameters)
-        returns = schema_text(self.outputs)
-        return frame_function(spark, lambda: code.load()(parameters.value).predict, self.inputs, returns, self.max_rows)
+
+        def load() -> FrameFunction:
+            return getattr(code.load()(parameters.value), name)
+
+        return frame_function(spark, load, self.inputs, schema_text(self.outputs), self.max_rows)
 
     def _score(self, df: DataFrame) -> DataFrame:
         result = self._function(df.sparkSession)(*map(as_column, self.inputs))
         return df.withColumn("_result", result).select("*", "_result.*").drop("_result")
 
-    def publish(self, spark: SparkSession, name: str) -> None:
-        """Make the model a SQL function that takes its inputs in order and returns its outputs as one struct."""
-        spark.udf.register(name, self._function(spark))
+    def _sql(self, spark: SparkSession, inputs: Mapping[str, str]) -> str:
+        function = unique_name("custom_model")
+        spark.udf.register(function, self._function(spark))
+        return f"{function}({', '.join(inputs.values())})"
 
     def _save(self, folder: str) -> dict[str, Any]:
         storage.write_bytes(f"{folder}/parameters", self.parameters)
-        return {"inputs": self.inputs, "outputs": self.outputs, "code": asdict(self.code), "max_rows": self.max_rows}
+        return {"methods": self.methods, "code": asdict(self.code), "max_rows": self.max_rows}
 
     @classmethod
     def _load(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> CustomModel:
         parameters = storage.read_bytes(f"{folder}/parameters", MAX_SIDE_FILE_BYTES)
-        return cls(state["inputs"], state["outputs"], SourceCode(**state["code"]), parameters, state["max_rows"])
+        methods = {name: Signature(*schemas) for name, schemas in state["methods"].items()}
+        return cls(methods, SourceCode(**state["code"]), parameters, state["max_rows"])
 
 
 def unpack_features(df: DataFrame, packed: str, inputs: Mapping[str, str]) -> DataFrame:

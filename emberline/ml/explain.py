@@ -6,24 +6,20 @@ explanations add up to the prediction.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import as_column
 from emberline.functions.numeric import finite
 from emberline.functions.sql_text import schema_text
-from emberline.ml.boosting import BoostedModel
 from emberline.ml.linear import LinearModel
 from emberline.ml.mllib import MllibModel
 from emberline.ml.steps import MeanFill
-from emberline.ml.trees import Branch, Ensemble, Leaf
+from emberline.ml.trees import read_ensembles
 from emberline.operators.profiling import melt, top_rows
-from emberline.session import new_folder, ship_library
+from emberline.session import ship_library
 
 SUFFIX = "_explanation"
 
@@ -41,35 +37,13 @@ def explain_linear(model: LinearModel, df: DataFrame) -> DataFrame:
     return df.withColumns({"prediction": sum(parts.values(), base), "base_value": base, **parts})
 
 
-def tree_ensemble(spark: SparkSession, model: BoostedModel | MllibModel) -> Ensemble:
-    """A model's trees. MLlib shows its nodes' row counts only in its saved form, so they are read from there."""
-    if isinstance(model, BoostedModel):
-        return model.ensemble
-    fitted, folder = model.fitted, new_folder(spark, "trees")
-    if not isinstance(fitted, (GBTRegressionModel, RandomForestRegressionModel)):
-        raise TypeError(f"A {type(fitted).__name__} is not an ensemble of regression trees")
-    fitted.save(folder)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
-
-    def leaves(tree: int, weight: float, node_id: int, path: list[Branch]) -> Iterator[Leaf]:
-        node = nodes[tree, node_id]
-        if node.leftChild < 0:
-            yield Leaf(node.prediction * weight, path)
-            return
-        for child, at_most in ((node.leftChild, True), (node.rightChild, False)):
-            share = nodes[tree, child].rawCount / node.rawCount
-            turn = Branch(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], at_most, share)
-            yield from leaves(tree, weight, child, [*path, turn])
-
-    scale = 1.0 if isinstance(fitted, GBTRegressionModel) else 1 / len(fitted.treeWeights)
-    return Ensemble(0.0, [list(leaves(tree, weight * scale, 0, [])) for tree, weight in enumerate(fitted.treeWeights)])
-
-
-def explain_trees(model: BoostedModel | MllibModel, df: DataFrame) -> DataFrame:
+def explain_trees(model: MllibModel, df: DataFrame) -> DataFrame:
     """Exact values for the prepared features of boosted regression trees or a regression forest."""
+    if model.classes:
+        raise TypeError("Only regression trees can be explained this way")
     model.check_inputs(df)
     ship_library(df.sparkSession)
-    ensemble = tree_ensemble(df.sparkSession, model)
+    [ensemble] = read_ensembles(df.sparkSession, model.fitted)
     base = ensemble.training_mean()
     names = ["prediction", "base_value", *(name + SUFFIX for name in model.features)]
 

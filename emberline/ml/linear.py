@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.sql_text import quote_name, sql_literal
-from emberline.functions.user_code import register_sql_function
 from emberline.ml.mllib import as_examples, for_training
 from emberline.ml.model import ScoringModel, input_schema
+from emberline.ml.preparation import PreparationModel
 from emberline.ml.steps import Flags, OneHot
 from emberline.operators.profiling import column_roles
 
@@ -39,14 +39,14 @@ class LinearModel(ScoringModel):
     def outputs(self) -> dict[str, str]:
         return dict.fromkeys(self.probabilities or ["prediction"], "double")
 
-    def _expressions(self) -> dict[str, str]:
+    def _expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
         terms = [sql_literal(self.intercept)]
-        terms += [f"{sql_literal(weight)} * {quote_name(name)}" for name, weight in self.weights.items()]
+        terms += [f"{sql_literal(weight)} * {inputs[name]}" for name, weight in self.weights.items()]
         otherwise = "NULL" if self.unknown_weight is None else sql_literal(self.unknown_weight)
         for name, weights in self.category_weights.items():
             cases = " ".join(f"WHEN {sql_literal(value)} THEN {sql_literal(w)}" for value, w in weights.items())
-            terms.append(f"CASE {quote_name(name)} {cases} ELSE {otherwise} END")
-        usable = " AND ".join(["true", *(f"abs(double({quote_name(name)})) < double('inf')" for name in self.weights)])
+            terms.append(f"CASE {inputs[name]} {cases} ELSE {otherwise} END")
+        usable = " AND ".join(["true", *(f"abs(double({inputs[name]})) < double('inf')" for name in self.weights)])
         total = f"if({usable}, {' + '.join(terms)}, NULL)"
         if not self.probabilities:
             return {"prediction": total}
@@ -54,12 +54,12 @@ class LinearModel(ScoringModel):
         return dict(zip(self.probabilities, [positive, f"1 - {positive}"]))
 
     def _score(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: F.expr(text) for name, text in self._expressions().items()})
+        texts = self._expressions({name: quote_name(name) for name in self.inputs})
+        return df.withColumns({name: F.expr(text) for name, text in texts.items()})
 
-    def publish(self, spark: SparkSession, name: str) -> None:
-        """Make the model a SQL function that takes its inputs in order and returns its outputs as one struct."""
-        members = ", ".join(f"{sql_literal(output)}, {text}" for output, text in self._expressions().items())
-        register_sql_function(spark, name, self.inputs, f"named_struct({members})")
+    def _sql(self, spark: SparkSession, inputs: Mapping[str, str]) -> str:
+        members = ", ".join(f"{sql_literal(output)}, {text}" for output, text in self._expressions(inputs).items())
+        return f"named_struct({members})"
 
     def _save(self, folder: str) -> dict[str, Any]:
         return asdict(self)
@@ -71,7 +71,7 @@ class LinearModel(ScoringModel):
 
 def fit_elastic_net(rows: DataFrame, inputs: Sequence[str], label: str, alpha: float, l1_ratio: float) -> LinearModel:
     """Minimise half the mean squared error plus ``alpha * (l1_ratio * |w| + (1 - l1_ratio) * w^2 / 2)``."""
-    examples = for_training(as_examples(rows, inputs, label))
+    examples = for_training(as_examples(rows, PreparationModel(), inputs, label))
     # MLlib divides the squared penalty by the label's standard deviation, so it is multiplied by that beforehand.
     absolute = alpha * l1_ratio
     squared = alpha * (1 - l1_ratio) * examples.agg(F.stddev_pop("label")).first()[0]
@@ -103,8 +103,7 @@ def fit_logistic(
     roles = column_roles(rows.select(*inputs))
     categories = OneHot(roles.categorical).fit(rows).categories if roles.categorical else {}
     indicators = Flags({name: values[1:] for name, values in categories.items()})
-    features = [*roles.numeric, *(name for names in indicators.outputs().values() for name in names)]
-    examples = for_training(as_examples(indicators.transform(rows), features, label))
+    examples = for_training(as_examples(rows, PreparationModel.of([indicators]), [*roles.numeric, *categories], label))
     fitted = GeneralizedLinearRegression(family="binomial", maxIter=50, tol=1e-8).fit(examples)
 
     terms = [*roles.numeric, *(f"{name}={value}" for name, values in categories.items() for value in values[1:])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_present
 from emberline.functions.numeric import finite, flag, ratio_or_zero, varies
-from emberline.session import freeze
+from emberline.session import freeze, shuffle_partitions
 
-MAX_MATRIX_CLASSES = 10_000
 # The least denominator of a percentage error: the spacing of doubles at 1.
 _SMALLEST_ACTUAL = 2.0**-52
 
@@ -30,6 +30,11 @@ def error_aggregates(actual: Column | str, predicted: Column | str) -> dict[str,
     }
 
 
+def percentage_error(actual: Column | str, predicted: Column | str) -> Column:
+    """Aggregate: the mean absolute error as a fraction of the actual value."""
+    return error_aggregates(actual, predicted)["mape"]
+
+
 def regression_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``error_aggregates`` of each group."""
     return df.groupBy(*by).agg(*[value.alias(name) for name, value in error_aggregates(actual, predicted).items()])
@@ -87,10 +92,10 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     """``row_count`` for every ordered pair of classes, zeros included. For very many, use ``confusion_counts``."""
     counts = freeze(confusion_counts(df, actual, predicted))
     classes = counts.select(F.explode(F.array(actual, predicted)).alias(actual)).distinct()
-    names = [row[0] for row in classes.limit(MAX_MATRIX_CLASSES + 1).collect()]
-    if len(names) > MAX_MATRIX_CLASSES:
-        raise ValueError(f"A full matrix of more than {MAX_MATRIX_CLASSES} classes would be nearly all zeros")
-    if not names:
-        return counts
-    zeros = classes.select(actual, F.explode(F.lit(names)).alias(predicted), F.lit(0).alias("row_count"))
-    return counts.union(zeros).groupBy(actual, predicted).agg(F.sum("row_count").alias("row_count"))
+    # The grid of zeros is laid out in square tiles, so that the classes are never all in one place.
+    side = math.isqrt(shuffle_partitions(df.sparkSession)) + 1
+    own, others = F.pmod(F.hash(actual), side), F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    dealt = classes.select(actual, own, others)
+    grid = dealt.toDF(actual, "_row", "_column").join(dealt.toDF(predicted, "_column", "_row"), ["_row", "_column"])
+    cells = counts.union(grid.select(actual, predicted, F.lit(0)))
+    return cells.groupBy(actual, predicted).agg(F.sum("row_count").alias("row_count"))

@@ -7,29 +7,28 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PredictionModel, Predictor, classification, regression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import fields_once
-from emberline.functions.sql_text import quote_name
+from emberline.functions.sql_text import schema_text
 from emberline.ml.model import ScoringModel, input_schema
 from emberline.ml.preparation import Preparation, PreparationModel
-from emberline.session import freeze, shuffle_partitions
+from emberline.ml.trees import read_ensembles
+from emberline.session import freeze, ship_library, shuffle_partitions, unique_name
 
 _MIN_TASK_ROWS = 10_000
 
 
-def _feature_vector(columns: Sequence[str]) -> Column:
-    numbers = ", ".join(f"double({quote_name(name)})" for name in columns)
-    return array_to_vector(F.expr(f"array({numbers})")).alias("features")
-
-
 def as_examples(
-    prepared: DataFrame,
-    features: Sequence[str],
+    rows: DataFrame,
+    preparation: PreparationModel,
+    inputs: Sequence[str],
     label: str,
     classes: Sequence[str] | None = None,
     keys: Sequence[str] = (),
@@ -37,7 +36,7 @@ def as_examples(
     """MLlib's ``features`` and ``label``, a class being its position in ``classes``, and any ``keys`` as ``key``."""
     target = F.array_position(F.lit(list(classes)), F.col(label).cast("string")) - 1 if classes else F.col(label)
     key = [F.xxhash64(*keys).alias("key")] if keys else []
-    return prepared.select(_feature_vector(features), target.cast("double").alias("label"), *key)
+    return preparation.with_vector(rows, inputs, [target.cast("double").alias("label"), *key])
 
 
 def for_training(examples: DataFrame) -> DataFrame:
@@ -50,8 +49,8 @@ def for_training(examples: DataFrame) -> DataFrame:
     if not shares:
         raise ValueError("There are no training rows")
     if "key" in examples.columns:
-        return freeze(examples.repartition(max(shares, 2), "key").sortWithinPartitions("key"))
-    return freeze(examples.repartition(max(shares, 2)))
+        return freeze(examples.repartition(shares, "key").sortWithinPartitions("key"))
+    return freeze(examples.repartition(shares))
 
 
 def fit_estimator(estimator: Predictor, examples: DataFrame) -> PredictionModel:
@@ -84,14 +83,33 @@ class MllibModel(ScoringModel):
         return self.preparation.output_columns(list(self.inputs))
 
     def _score(self, df: DataFrame) -> DataFrame:
-        prepared = self.preparation.transform(df.withColumn("_row", F.struct("*")))
-        scored = self.fitted.transform(prepared.select("_row", _feature_vector(self.features)))
+        examples = self.preparation.with_vector(df, list(self.inputs), [F.struct("*").alias("_row")])
+        scored = self.fitted.transform(examples)
         if not self.classes:
             return scored.select("_row.*", fields_once(F.struct("prediction")))
         scored = scored.select("_row.*", fields_once(F.struct(vector_to_array("probability").alias("probabilities"))))
         likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
         return scored.withColumn("prediction", F.element_at(F.lit(list(self.classes)), likeliest))
 
+    def _sql(self, spark: SparkSession, inputs: Mapping[str, str]) -> str:
+        """The preparation as SQL, around a function that holds the trees. For other algorithms, publish a view."""
+        ship_library(spark)
+        ensembles, classes, function = read_ensembles(spark, self.fitted), self.classes, unique_name("trees")
+
+        @F.arrow_udf(schema_text(self.outputs))
+        def predict(features: pa.Array) -> pa.Array:
+            columns = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1).T.copy()
+            sums = [ensemble.predict(columns) for ensemble in ensembles]
+            if not classes:
+                return pa.StructArray.from_arrays(sums, ["prediction"])
+            chances = np.column_stack(sums) / sum(sums)[:, None]
+            outputs = [pa.array(list(chances)), pa.array(classes).take(chances.argmax(axis=1))]
+            return pa.StructArray.from_arrays(outputs, ["probabilities", "prediction"])
+
+        spark.udf.register(function, predict)
+        numbers = ", ".join(f"double({text})" for text in self.preparation.feature_expressions(inputs))
+        return f"{function}(array({numbers}))"
+
     def _save(self, folder: str) -> dict[str, Any]:
         self.fitted.save(f"{folder}/mllib")
         return {
@@ -121,6 +139,6 @@ def train(
 
     Give the label's ``classes``, as text, to classify. Give ``keys`` that identify a row to make the fit repeatable.
     """
-    fitted_steps, prepared = preparation.fit_transform(rows)
-    examples = for_training(as_examples(prepared, fitted_steps.output_columns(inputs), label, classes, keys))
+    fitted_steps = preparation.fit(rows)
+    examples = for_training(as_examples(rows, fitted_steps, inputs, label, classes, keys))
     return MllibModel(input_schema(rows, inputs), fitted_steps, fit_estimator(estimator, examples), classes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -10,6 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline import storage
+from emberline.functions.sql_text import quote_name, sql_literal
+from emberline.functions.user_code import register_sql_function
 
 
 class ScoringModel(ABC):
@@ -35,6 +38,25 @@ class ScoringModel(ABC):
         self.check_inputs(df)
         return self._score(df)
 
+    def publish(self, spark: SparkSession, name: str) -> None:
+        """Make the model a SQL function that takes its inputs in order and returns its outputs as one struct."""
+        register_sql_function(spark, name, self.inputs, self._sql(spark, {n: quote_name(n) for n in self.inputs}))
+
+    def publish_for_objects(self, spark: SparkSession, name: str) -> None:
+        """Like ``publish``, but the function takes a whole row: ``name(to_variant_object(struct(*)))``.
+
+        Inputs are matched by name, absent ones are null, and other members are ignored.
+        """
+        members = {
+            input_name: f"try_variant_get(record, {sql_literal(f'$[{json.dumps(input_name)}]')}, {sql_literal(kind)})"
+            for input_name, kind in self.inputs.items()
+        }
+        register_sql_function(spark, name, {"record": "variant"}, self._sql(spark, members))
+
+    def publish_view(self, spark: SparkSession, name: str, table: str) -> None:
+        """Make ``table`` with the model's outputs a SQL view. This works for every model, whatever its size."""
+        self.score(spark.table(table)).createOrReplaceTempView(name)
+
     def save(self, folder: str) -> None:
         """Store the model with its schemas. The description is written last, so a half-saved model cannot be loaded."""
         if storage.exists(f"{folder}/model.json"):
@@ -50,6 +72,10 @@ class ScoringModel(ABC):
     @abstractmethod
     def _score(self, df: DataFrame) -> DataFrame: ...
 
+    @abstractmethod
+    def _sql(self, spark: SparkSession, inputs: Mapping[str, str]) -> str:
+        """SQL for the struct of outputs, given SQL for each input. It may register functions that it calls."""
+
     @abstractmethod
     def _save(self, folder: str) -> dict[str, Any]:
         """Write any files of its own, and return the JSON values from which ``_load`` rebuilds it."""

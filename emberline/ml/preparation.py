@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from emberline.ml.steps import FittedStep, Step
+from emberline.functions.sql_text import quote_name
+from emberline.ml.steps import FittedStep, Flags, Step, fit_together
+from emberline.session import unique_name
 
 
 class PreparationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -41,6 +45,31 @@ class PreparationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             columns = [output for name in columns for output in outputs.get(name, [name])]
         return columns
 
+    def with_vector(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[Column]) -> DataFrame:
+        """``features``, the ``output_columns`` of ``inputs`` as one vector with sparse flags, and ``keep``."""
+        steps, vectors, kept, whole = self.steps(), {}, unique_name("kept"), unique_name("features")
+        df = df.withColumn(kept, F.struct(*keep))
+        for position, step in enumerate(steps):
+            if _stays_sparse(step, steps[position + 1 :]):
+                df, holders = step.as_vectors(df)
+                vectors.update(holders)
+            else:
+                df = step.transform(df)
+        parts = dict.fromkeys(vectors.get(name, name) for name in self.output_columns(inputs))
+        names = [f"part_{position}" for position in range(len(parts))]
+        assembled = VectorAssembler(inputCols=names, outputCol=whole).transform(
+            df.selectExpr(kept, *map(quote_name, parts)).toDF(kept, *names)
+        )
+        # Without the encoders' notes on the vector, trees split flags by a threshold like any other number.
+        return assembled.select(F.col(whole).alias("features", metadata={"inputs": list(inputs)}), f"{kept}.*")
+
+    def feature_expressions(self, inputs: Mapping[str, str]) -> list[str]:
+        """SQL for each of the ``output_columns``, given SQL for each input."""
+        texts = dict(inputs)
+        for step in self.steps():
+            texts.update(step.expressions(texts))
+        return [texts[name] for name in self.output_columns(list(inputs))]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for step in self.steps():
             dataset = step.transform(dataset)
@@ -48,19 +77,29 @@ class PreparationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class Preparation(Estimator[PreparationModel]):
-    """Fits each step on the output of those before it."""
+    """Fits each step on the output of those before it. Neighbouring steps on different columns share a pass."""
 
     def __init__(self, steps: Sequence[Step]) -> None:
         super().__init__()
         self.steps = list(steps)
 
-    def fit_transform(self, df: DataFrame) -> tuple[PreparationModel, DataFrame]:
-        """The fitted steps and the prepared ``df``, which fitting has worked out anyway."""
-        fitted = []
-        for step in self.steps:
-            fitted.append(step.fit(df))
-            df = fitted[-1].transform(df)
-        return PreparationModel.of(fitted), df
-
     def _fit(self, dataset: DataFrame) -> PreparationModel:
-        return self.fit_transform(dataset)[0]
+        fitted, group, changed = [], [], set()
+        for step in self.steps:
+            if not set(step.reads()) <= set(dataset.columns) - changed:
+                for earlier in fit_together(group, dataset):
+                    fitted.append(earlier)
+                    if not _stays_sparse(earlier, self.steps[len(fitted) :]):
+                        dataset = earlier.transform(dataset)
+                group, changed = [], set()
+            group.append(step)
+            changed.update(step.reads())
+        return PreparationModel.of([*fitted, *fit_together(group, dataset)])
+
+
+def _stays_sparse(step: FittedStep, later: Sequence[Step]) -> bool:
+    """Whether a step makes flags that no later step reads, so that they need not become columns."""
+    if not isinstance(step, Flags):
+        return False
+    needed = {name for other in later for name in other.reads()}
+    return all(needed.isdisjoint(flags) for flags in step.outputs().values())

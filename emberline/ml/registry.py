@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from emberline import storage
 from emberline.ml.model import ScoringModel, load_model
+from emberline.session import new_folder
 
 
 def timestamp_version() -> str:
@@ -23,6 +24,11 @@ class ModelRegistry:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> ModelRegistry:
+        """The registry in ``root``. For an empty ``root`` it is a new one in the shared folder, for a trial run."""
+        return cls(spark, root or new_folder(spark, "models"))
+
     def folder(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
 

@@ -14,16 +14,17 @@ from dataclasses import asdict, dataclass
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import as_column
-from emberline.functions.numeric import bucket_label, finite, is_finite, varies
+from emberline.functions.numeric import finite, varies
 from emberline.functions.sql_text import quote_name, sql_literal
 from emberline.operators import neighbours
-from emberline.operators.profiling import finite_ranges, melt
+from emberline.operators.profiling import melt
 from emberline.operators.quantiles import distribution
-from emberline.session import new_folder
+from emberline.session import new_folder, unique_name
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -32,6 +33,33 @@ class Step(ABC):
     @abstractmethod
     def fit(self, df: DataFrame) -> FittedStep: ...
 
+    def reads(self) -> Sequence[str]:
+        """The columns that it learns from and changes."""
+        return self.columns
+
+
+class SummaryStep(Step):
+    """Learns from one aggregate per column, so several such steps can share a pass over the table."""
+
+    @abstractmethod
+    def summary(self, name: str) -> Column: ...
+
+    @abstractmethod
+    def fitted(self, summaries: dict[str, Any]) -> FittedStep: ...
+
+    def fit(self, df: DataFrame) -> FittedStep:
+        return fit_together([self], df)[0]
+
+
+def fit_together(steps: Sequence[Step], df: DataFrame) -> list[FittedStep]:
+    """Fit steps that do not depend on each other, all the summary steps among them in one aggregate."""
+    summaries = [step.summary(name) for step in steps if isinstance(step, SummaryStep) for name in step.reads()]
+    values = iter(df.agg(*summaries).first() if summaries else ())
+    return [
+        step.fitted(dict(zip(step.reads(), values))) if isinstance(step, SummaryStep) else step.fit(df)
+        for step in steps
+    ]
+
 
 class FittedStep(Step):
     """Subclasses are dataclasses of JSON values, which is how they are saved."""
@@ -39,20 +67,24 @@ class FittedStep(Step):
     def fit(self, df: DataFrame) -> FittedStep:
         return self
 
+    def reads(self) -> Sequence[str]:
+        return list(self.outputs())
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        texts = self.expressions({name: quote_name(name) for name in self.reads()})
+        return df.withColumns({name: F.expr(text) for name, text in texts.items()})
+
     @abstractmethod
-    def transform(self, df: DataFrame) -> DataFrame: ...
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        """SQL for each output column, given SQL for each input. Tables and published functions both use this."""
 
     @abstractmethod
     def outputs(self) -> dict[str, list[str]]:
         """The columns that each input column becomes."""
 
 
-def _double(value: float | None) -> Column:
-    return F.lit(value).cast("double")
-
-
-def _per_column(df: DataFrame, columns: Sequence[str], aggregates: Sequence[Column]) -> dict[str, Any]:
-    return dict(zip(columns, df.agg(*aggregates).first()))
+def _finite(text: str) -> str:
+    return f"if(abs(double({text})) < double('inf'), double({text}), NULL)"
 
 
 # Filling
@@ -64,31 +96,32 @@ class FillValues(FittedStep):
 
     values: Mapping[str, str | float | None]
     suffix: str = ""
+    as_text: bool = False
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        types = dict(df.dtypes)
-
-        def filled(name: str, value: str | float | None) -> Column:
-            present = as_column(name) if types[name] == "string" else finite(name).cast("double")
-            return F.coalesce(present, F.lit(value))
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        def filled(text: str, value: str | float | None) -> str:
+            present = text if self.as_text or isinstance(value, str) else _finite(text)
+            return f"coalesce({present}, {sql_literal(value)})"
 
-        return df.withColumns({name + self.suffix: filled(name, value) for name, value in self.values.items()})
+        return {name + self.suffix: filled(inputs[name], value) for name, value in self.values.items()}
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name + self.suffix] for name in self.values}
 
 
 @dataclass(frozen=True)
-class MeanFill(Step):
+class MeanFill(SummaryStep):
     """Fill with the column's mean, or with ``default`` if it has no values."""
 
     columns: Sequence[str]
     suffix: str = ""
     default: float | None = None
 
-    def fit(self, df: DataFrame) -> FillValues:
-        means = [F.coalesce(F.avg(finite(name)).cast("double"), _double(self.default)) for name in self.columns]
-        return FillValues(_per_column(df, self.columns, means), self.suffix)
+    def summary(self, name: str) -> Column:
+        return F.coalesce(F.avg(finite(name)).cast("double"), F.lit(self.default))
+
+    def fitted(self, summaries: dict[str, Any]) -> FillValues:
+        return FillValues(summaries, self.suffix)
 
 
 @dataclass(frozen=True)
@@ -100,7 +133,7 @@ class ModeFill(Step):
     def fit(self, df: DataFrame) -> FillValues:
         counts = melt(df, self.columns, "string", "value").dropna().groupBy("column_name", "value").count()
         modes = dict(counts.groupBy("column_name").agg(F.min_by("value", F.struct(-F.col("count"), "value"))).collect())
-        return FillValues({name: modes.get(name) for name in self.columns})
+        return FillValues({name: modes.get(name) for name in self.columns}, as_text=True)
 
 
 @dataclass(frozen=True)
@@ -111,11 +144,22 @@ class DonorFill(FittedStep):
     donor_folder: str
     summary: Mapping[str, Any]
     size: int
+    exact: bool = True
 
     def transform(self, df: DataFrame) -> DataFrame:
         donors = df.sparkSession.read.parquet(self.donor_folder)
         summary = neighbours.DonorSummary(**self.summary)
-        return neighbours.fill_from_donors(df, self.columns, donors, summary, self.size)
+        return neighbours.fill_from_donors(df, self.columns, donors, summary, self.size, self.exact)
+
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        """A function cannot join, so this registers one that carries the donors. It refuses too many to broadcast."""
+        if not self.exact:
+            raise ValueError("A function would not find the same approximate neighbours; publish a view instead")
+        spark, function = SparkSession.active(), unique_name("fill_from_donors")
+        summary = neighbours.DonorSummary(**self.summary)
+        spark.udf.register(function, neighbours.filler(spark.read.parquet(self.donor_folder), summary, self.size))
+        point = f"array({', '.join(_finite(inputs[name]) for name in self.columns)})"
+        return {name: f"{function}({point})[{slot}]" for slot, name in enumerate(self.columns)}
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name] for name in self.columns}
@@ -126,19 +170,21 @@ class NeighbourFill(Step):
     """Fill with the mean of the ``size`` nearest training rows, ties going to the smaller ``key``.
 
     What this step learns grows with the data, so it is a table, stored in ``donor_folder`` or the shared folder.
+    With more than two columns, ``exact`` neighbours cost far more than approximate ones.
     """
 
     columns: Sequence[str]
     key: str
     size: int = 5
     donor_folder: str | None = None
+    exact: bool = True
 
     def fit(self, df: DataFrame) -> DonorFill:
         folder = self.donor_folder or new_folder(df.sparkSession, "donors")
         donors = neighbours.as_donors(df, self.key, self.columns)
         donors.write.parquet(folder)
         summary = neighbours.summarize_donors(donors, len(self.columns))
-        return DonorFill(self.columns, folder, asdict(summary), self.size)
+        return DonorFill(self.columns, folder, asdict(summary), self.size, self.exact)
 
 
 # Scaling
@@ -151,33 +197,31 @@ class Standardize(FittedStep):
     moments: Mapping[str, Sequence[float | None]]
     suffix: str = ""
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(
-            {name + self.suffix: _rescaled(name, mean, deviation) for name, (mean, deviation) in self.moments.items()}
-        )
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        return {name + self.suffix: _rescaled(inputs[name], *moments) for name, moments in self.moments.items()}
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name + self.suffix] for name in self.moments}
 
 
-def _rescaled(name: str, centre: float | None, spread: float | None) -> Column:
-    return (finite(name) - _double(centre)) / (spread or 1.0)
+def _rescaled(text: str, centre: float | None, spread: float | None) -> str:
+    return f"(({_finite(text)} - {sql_literal(centre)}) / {sql_literal(spread or 1.0)})"
 
 
 @dataclass(frozen=True)
-class StandardScale(Step):
+class StandardScale(SummaryStep):
     """Scale to mean 0 and population standard deviation 1."""
 
     columns: Sequence[str]
     suffix: str = ""
 
-    def fit(self, df: DataFrame) -> Standardize:
-        def moments(value: Column) -> Column:
-            constant = F.array(F.min(value), F.lit(0.0))
-            return F.when(varies(value), F.array(F.avg(value), F.stddev_pop(value))).otherwise(constant)
+    def summary(self, name: str) -> Column:
+        value = finite(name).cast("double")
+        constant = F.array(F.min(value), F.lit(0.0))
+        return F.when(varies(value), F.array(F.avg(value), F.stddev_pop(value))).otherwise(constant)
 
-        aggregates = [moments(finite(name).cast("double")) for name in self.columns]
-        return Standardize(_per_column(df, self.columns, aggregates), self.suffix)
+    def fitted(self, summaries: dict[str, Any]) -> Standardize:
+        return Standardize(summaries, self.suffix)
 
 
 @dataclass(frozen=True)
@@ -187,13 +231,11 @@ class QuartileScale(FittedStep):
     quartiles: Mapping[str, Sequence[float | None]]
     suffix: str = ""
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(
-            {
-                name + self.suffix: _rescaled(name, median, None if median is None else upper - lower)
-                for name, (lower, median, upper) in self.quartiles.items()
-            }
-        )
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        return {
+            name + self.suffix: _rescaled(inputs[name], median, None if median is None else upper - lower)
+            for name, (lower, median, upper) in self.quartiles.items()
+        }
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name + self.suffix] for name in self.quartiles}
@@ -212,7 +254,7 @@ class RobustScale(Step):
             places = list(_QUARTILES.values())
             accuracy = round(1 / self.rank_error)
             sketches = [F.percentile_approx(finite(name).cast("double"), places, accuracy) for name in self.columns]
-            found = _per_column(df, self.columns, sketches)
+            found = dict(zip(self.columns, df.agg(*sketches).first()))
         else:
             exact = distribution(melt(df, self.columns, "double", "value"), "value", _QUARTILES, by=["column_name"])
             found = dict(exact.select("column_name", F.array(*_QUARTILES)).collect())
@@ -226,28 +268,32 @@ class ClipToRange(FittedStep):
     ranges: Mapping[str, Sequence[float | None]]
     suffix: str = ""
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        def scaled(name: str, low: float | None, high: float | None) -> Column:
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        def scaled(text: str, low: float | None, high: float | None) -> str:
             if low is None:
-                return _double(None)
-            clipped = F.least(F.greatest(as_column(name).cast("double"), F.lit(low)), F.lit(high))
-            return F.when(is_finite(name), (clipped - low) / (high - low or 1.0))
+                return "double(NULL)"
+            start, end, span = map(sql_literal, (low, high, high - low or 1.0))
+            clipped = f"least(greatest(double({text}), {start}), {end})"
+            return f"if({_finite(text)} IS NULL, NULL, ({clipped} - {start}) / {span})"
 
-        return df.withColumns({name + self.suffix: scaled(name, *ends) for name, ends in self.ranges.items()})
+        return {name + self.suffix: scaled(inputs[name], *ends) for name, ends in self.ranges.items()}
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name + self.suffix] for name in self.ranges}
 
 
 @dataclass(frozen=True)
-class MinMaxScale(Step):
+class MinMaxScale(SummaryStep):
     """Scale to the range seen in fitting."""
 
     columns: Sequence[str]
     suffix: str = ""
 
-    def fit(self, df: DataFrame) -> ClipToRange:
-        return ClipToRange(finite_ranges(df, self.columns), self.suffix)
+    def summary(self, name: str) -> Column:
+        return F.array(F.min(finite(name)), F.max(finite(name))).cast("array<double>")
+
+    def fitted(self, summaries: dict[str, Any]) -> ClipToRange:
+        return ClipToRange(summaries, self.suffix)
 
 
 # Coding
@@ -259,8 +305,8 @@ class AsText(FittedStep):
 
     columns: Sequence[str]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: as_column(name).cast("string") for name in self.columns})
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        return {name: f"string({inputs[name]})" for name in self.columns}
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name] for name in self.columns}
@@ -273,11 +319,11 @@ class Ordinal(FittedStep):
     orders: Mapping[str, Sequence[str]]
     suffix: str = "_oe"
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        def position(name: str, order: Sequence[str]) -> Column:
-            return (F.nullifzero(F.array_position(F.lit(list(order)), as_column(name))) - 1).cast("int")
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        def position(text: str, order: Sequence[str]) -> str:
+            return f"int(nullif(array_position(array({', '.join(map(sql_literal, order))}), {text}), 0) - 1)"
 
-        return df.withColumns({name + self.suffix: position(name, order) for name, order in self.orders.items()})
+        return {name + self.suffix: position(inputs[name], order) for name, order in self.orders.items()}
 
     def outputs(self) -> dict[str, list[str]]:
         return {name: [name + self.suffix] for name in self.orders}
@@ -290,24 +336,43 @@ class Flags(FittedStep):
     categories: Mapping[str, Sequence[str]]
     allow_unknown: bool = True
 
-    def _expressions(self) -> list[str]:
-        flags = []
-        for name, values in self.categories.items():
-            text = f"string({quote_name(name)})"
-            literals = [sql_literal(value) for value in values]
-            if literals and not self.allow_unknown:
-                failure = f"raise_error({sql_literal(f'Unknown value in {name}: ')} || {text})"
-                text = f"if({text} NOT IN ({', '.join(literals)}), {failure}, {text})"
-            flags += [f"int({text} <=> {literal})" for literal in literals]
-        return flags
+    def _category(self, name: str, text: str) -> str:
+        text, known = f"string({text})", ", ".join(map(sql_literal, self.categories[name]))
+        if self.allow_unknown or not known:
+            return text
+        failure = f"raise_error({sql_literal(f'Unknown value in {name}: ')} || {text})"
+        return f"if({text} NOT IN ({known}), {failure}, {text})"
+
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        texts = {name: self._category(name, inputs[name]) for name in self.categories}
+        return {
+            output: f"int({texts[name]} <=> {sql_literal(value)})"
+            for name, outputs in self.outputs().items()
+            for output, value in zip(outputs, self.categories[name])
+        }
 
     def as_array(self) -> Column:
-        """All flags in one array, by column and then by category."""
-        return F.expr(f"array({', '.join(self._expressions())})").cast("array<int>")
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        names = [name for group in self.outputs().values() for name in group]
-        return df.selectExpr("*", *[f"{flag} AS {quote_name(name)}" for flag, name in zip(self._expressions(), names)])
+        """All flags in one array, by column and then by category. It takes one search for each column."""
+        parts = ["array()"]
+        for name, values in self.categories.items():
+            known = f"cast(array({', '.join(map(sql_literal, values))}) AS array<string>)"
+            place = f"int(coalesce(array_position({known}, {self._category(name, quote_name(name))}), 0))"
+            zeros = f"array_repeat(0, {len(values)})"
+            parts.append(f"slice(concat({zeros}, array(1), {zeros}), {len(values) + 2} - {place}, {len(values)})")
+        return F.expr(f"concat({', '.join(parts)})").cast("array<int>")
+
+    def as_vectors(self, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """Add each column's flags as one sparse vector, by one hash lookup. Also says which vector has which flag."""
+        flags = {name: outputs for name, outputs in self.outputs().items() if outputs}
+        if not flags:
+            return df, {}
+        texts, places, vectors = ([unique_name(label) for _ in flags] for label in ("text", "place", "flags"))
+        df = df.withColumns({text: F.expr(self._category(name, quote_name(name))) for text, name in zip(texts, flags)})
+        for name, text, place in zip(flags, texts, places):
+            # Null and unknown values get the last index, which the encoder leaves out.
+            df = StringIndexerModel.from_labels(list(self.categories[name]), text, place, "keep").transform(df)
+        df = OneHotEncoder(inputCols=places, outputCols=vectors).fit(df).transform(df)
+        return df, {flag: vector for vector, outputs in zip(vectors, flags.values()) for flag in outputs}
 
     def outputs(self) -> dict[str, list[str]]:
         """Names are lower case, so categories that differ only in case or punctuation are told apart by a number."""
@@ -324,19 +389,17 @@ class Flags(FittedStep):
 
 
 @dataclass(frozen=True)
-class OneHot(Step):
-    """Learn each column's categories, sorted by code point. More than ``max_flags`` in all is an error."""
+class OneHot(SummaryStep):
+    """Learn each column's categories, sorted by code point. The fitted step has one name per flag, like its output."""
 
     columns: Sequence[str]
     allow_unknown: bool = True
-    max_flags: int = 20_000
 
-    def fit(self, df: DataFrame) -> Flags:
-        pairs = melt(df, self.columns, "string", "value").dropna().distinct().limit(self.max_flags + 1).collect()
-        if len(pairs) > self.max_flags:
-            raise ValueError(f"The columns {list(self.columns)} have more than {self.max_flags} categories")
-        categories = {name: sorted(value for column, value in pairs if column == name) for name in self.columns}
-        return Flags(categories, self.allow_unknown)
+    def summary(self, name: str) -> Column:
+        return F.sort_array(F.collect_set(as_column(name).cast("string")))
+
+    def fitted(self, summaries: dict[str, Any]) -> Flags:
+        return Flags(summaries, self.allow_unknown)
 
 
 # Binning
@@ -352,8 +415,14 @@ class Buckets(FittedStep):
     default: str | None = None
 
     def transform(self, df: DataFrame) -> DataFrame:
-        label = bucket_label(self.column, self.bounds, self.labels, default=self.default)
-        return df.withColumn(f"{self.column}_bucket", label).drop(self.column)
+        return super().transform(df).drop(self.column)
+
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        if not self.bounds or len(self.bounds) != len(self.labels) or list(self.bounds) != sorted(self.bounds):
+            raise ValueError("Give ascending bounds and one label for each")
+        cases = zip(map(sql_literal, self.bounds), map(sql_literal, self.labels))
+        whens = " ".join(f"WHEN {inputs[self.column]} <= {bound} THEN {label}" for bound, label in cases)
+        return {f"{self.column}_bucket": f"CASE {whens} ELSE {sql_literal(self.default)} END"}
 
     def outputs(self) -> dict[str, list[str]]:
         return {self.column: [f"{self.column}_bucket"]}
@@ -371,12 +440,14 @@ class Bands(FittedStep):
     high: int
 
     def transform(self, df: DataFrame) -> DataFrame:
-        value = as_column(self.column)
-        first = value - F.pmod(value - 2, self.width)
-        last = first + F.least(F.lit(self.width - 1), self.high - first)
-        band = F.concat_ws("-", first, last)
-        label = F.when(value <= 0, "NEVER").when(value == 1, "1-1").when(value <= self.high, band)
-        return df.withColumn(f"{self.column}_bucket", label).drop(self.column)
+        return super().transform(df).drop(self.column)
+
+    def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
+        value = inputs[self.column]
+        first = f"({value} - pmod({value} - 2, {self.width}))"
+        band = f"concat_ws('-', {first}, {first} + least({self.width - 1}, {self.high} - {first}))"
+        whens = f"WHEN {value} <= 0 THEN 'NEVER' WHEN {value} = 1 THEN '1-1' WHEN {value} <= {self.high} THEN {band}"
+        return {f"{self.column}_bucket": f"CASE {whens} END"}
 
     def outputs(self) -> dict[str, list[str]]:
         return {self.column: [f"{self.column}_bucket"]}
@@ -389,6 +460,9 @@ class EqualWidthBins(Step):
     column: str
     count: int = 20
 
+    def reads(self) -> Sequence[str]:
+        return [self.column]
+
     def fit(self, df: DataFrame) -> Bands:
         low, high = (value or 0 for value in df.agg(F.min(self.column), F.max(self.column)).first())
         return Bands(self.column, max(1, round(Fraction(high - low, self.count))), high)

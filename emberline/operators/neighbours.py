@@ -6,8 +6,9 @@ and each subset of it that some row shares. A lane is sorted along a line, and a
 next to it there. Sampled donors, the *marks*, cut each lane into *stretches* that are searched independently.
 
 With one shared feature the line is that feature, and the neighbours are exact; that covers every table with two
-features. With more, it is a Z-order curve, taken with several shifts so that close points are adjacent on at least
-one (Chan, "Closest-point problems simplified on the RAM", 2002), and the neighbours are approximate.
+features. With more, the caller chooses. For approximate neighbours the line is a Z-order curve, taken with several
+shifts so that close points are adjacent on at least one (Chan, "Closest-point problems simplified on the RAM", 2002);
+lanes multiply with the patterns of gaps. For exact ones every incomplete point is compared with every donor, in tiles.
 """
 
 from __future__ import annotations
@@ -21,17 +22,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from emberline.functions.columns import as_column
 from emberline.functions.numeric import finite
-from emberline.operators.joins import lookup_join
+from emberline.functions.user_code import ColumnFunction
+from emberline.operators.joins import is_small, lookup_join
 from emberline.operators.sampling import sample_fraction
 from emberline.session import ship_library
 
-# Patterns of gaps, and with them lanes, can double with every feature.
-MAX_FEATURES = 8
 _SHIFTS = 3
 # The curve spans these quantiles of the values, so that a few outliers do not use up its resolution.
 _CURVE_SPAN = (0.001, 0.999)
@@ -40,6 +42,7 @@ _EXACT_BITS = 52
 _DONORS_PER_MARK = 100
 _MARKS_PER_STRETCH = 64
 _MAX_MARKS = 2_000_000
+_TILE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -92,8 +95,6 @@ def point_of(features: Sequence[str]) -> Column:
 
 def summarize_donors(donors: DataFrame, count: int) -> DonorSummary:
     """One pass over ``donors``, whose ``point`` has ``count`` features."""
-    if count > MAX_FEATURES:
-        raise ValueError(f"Neighbours can be searched over at most {MAX_FEATURES} features")
     values = [F.get("point", slot) for slot in range(count)]
     rows, patterns, means, spans = donors.agg(
         F.count("*"),
@@ -149,15 +150,64 @@ def _into_stretches(
     return rows.mapInArrow(deal, f"{rows.schema.toDDL()}, lane bigint, place double, stretch bigint")
 
 
-def nearest_donors(points: DataFrame, donors: DataFrame, summary: DonorSummary, size: int) -> DataFrame:
+def nearest_donors(points: DataFrame, donors: DataFrame, summary: DonorSummary, size: int, exact: bool) -> DataFrame:
     """Per distinct ``point`` and ``slot`` of a feature it lacks: its nearest ``donors`` that have it, and their mean.
 
     ``donors`` has a unique ``donor`` and its ``point``. Ties go to the smaller id. A point that shares no feature
     with any such donor has no row.
     """
-    spark, count = points.sparkSession, len(summary.means)
-    ship_library(spark)
+    ship_library(points.sparkSession)
+    count = len(summary.means)
     wanted = points.select("point").where(_pattern(count).between(1, 2**count - 2))
+    entry = f"struct<distance double, donor {dict(donors.dtypes)['donor']}, value double>"
+    search = _search_tiles if exact and count > 2 else _search_lanes
+    found = search(wanted, donors, summary, size, f"point array<double>, slot int, nearest array<{entry}>")
+    # A point has one short list per stretch or tile that it visited.
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, size)
+    mean = F.expr("aggregate(nearest.value, 0D, (total, value) -> total + value) / size(nearest)")
+    nearest = found.groupBy("point", "slot").agg(merged.alias("nearest"))
+    return nearest.select("point", "slot", F.col("nearest.donor").alias("donors"), mean.alias("imputed"))
+
+
+def _exact_nearest(point: np.ndarray, offered: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each gap of ``point`` that can be filled: its slot, the nearest rows of ``offered``, and their distances."""
+    shared, total = np.zeros(len(offered)), np.zeros(len(offered))
+    for slot in np.flatnonzero(~np.isnan(point)):
+        shared += ~np.isnan(offered[:, slot])
+        total += np.fmax((offered[:, slot] - point[slot]) ** 2, 0)
+    for slot in np.flatnonzero(np.isnan(point)).tolist():
+        if len(able := np.flatnonzero((shared > 0) & ~np.isnan(offered[:, slot]))):
+            distances, last = total[able] / shared[able], min(size, len(able)) - 1
+            near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+            best = near[np.argsort(distances[near], kind="stable")[:size]]
+            yield slot, able[best], distances[best]
+
+
+def _search_tiles(wanted: DataFrame, donors: DataFrame, summary: DonorSummary, size: int, schema: str) -> DataFrame:
+    points, count, arrow_schema = wanted.distinct(), len(summary.means), to_arrow_schema(StructType.fromDDL(schema))
+    point_blocks, donor_blocks = (rows // _TILE_ROWS + 1 for rows in (points.count(), summary.rows))
+
+    def tiles(rows: DataFrame, key: str, blocks: int, other: str, other_blocks: int) -> GroupedData:
+        copies = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(f"{other}_block")
+        dealt = rows.select("*", F.pmod(F.hash(key), blocks).alias(f"{key}_block"), copies)
+        return dealt.groupBy("point_block", "donor_block")
+
+    def compare(seekers: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("donor")
+        offered, ids = _unpack(offers, count)[0], offers["donor"].to_numpy()
+        rows = [
+            {"point": given, "slot": slot, "nearest": list(zip(distances, ids[chosen], offered[chosen, slot]))}
+            for given, point in zip(seekers["point"].to_pylist(), _unpack(seekers, count)[0])
+            for slot, chosen, distances in _exact_nearest(point, offered, size)
+        ]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
+    seeking = tiles(points, "point", point_blocks, "donor", donor_blocks)
+    return seeking.cogroup(tiles(donors, "donor", donor_blocks, "point", point_blocks)).applyInArrow(compare, schema)
+
+
+def _search_lanes(wanted: DataFrame, donors: DataFrame, summary: DonorSummary, size: int, schema: str) -> DataFrame:
+    spark, count = wanted.sparkSession, len(summary.means)
     lanes = _lanes(summary.patterns, wanted.agg(F.collect_set(_pattern(count))).first()[0])
     marks = spark.sparkContext.broadcast(_marks(donors, lanes, summary))
     seekers = _into_stretches(wanted.distinct(), lanes, marks, summary, reach=size)
@@ -167,17 +217,8 @@ def nearest_donors(points: DataFrame, donors: DataFrame, summary: DonorSummary,
     nth_at_place = F.row_number().over(Window.partitionBy("place", "lane").orderBy("donor"))
     offers = offers.withColumn("nth", nth_at_place).where(F.col("nth") <= size)
 
-    entry = f"struct<distance double, donor {dict(donors.dtypes)['donor']}, value double>"
     stretches = seekers.groupBy("lane", "stretch").cogroup(offers.groupBy("lane", "stretch"))
-    found = stretches.applyInArrow(
-        lambda own_seekers, own_offers: _closest(own_seekers, own_offers, count, size),
-        f"point array<double>, slot int, nearest array<{entry}>",
-    )
-    # A point has one short list per stretch that it visited.
-    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, size)
-    mean = F.expr("aggregate(nearest.value, 0D, (total, value) -> total + value) / size(nearest)")
-    nearest = found.groupBy("point", "slot").agg(merged.alias("nearest"))
-    return nearest.select("point", "slot", F.col("nearest.donor").alias("donors"), mean.alias("imputed"))
+    return stretches.applyInArrow(lambda seeking, offered: _closest(seeking, offered, count, size), schema)
 
 
 def _closest(seekers: pa.Table, offers: pa.Table, count: int, size: int) -> pa.Table:
@@ -211,7 +252,9 @@ def as_donors(df: DataFrame, key: Column | str, features: Sequence[str]) -> Data
     return df.select(as_column(key).alias("donor"), point_of(features).alias("point"))
 
 
-def missing_value_donors(df: DataFrame, key: str, features: Sequence[str], size: int = 5) -> DataFrame:
+def missing_value_donors(
+    df: DataFrame, key: str, features: Sequence[str], size: int = 5, exact: bool = True
+) -> DataFrame:
     """One row per missing cell of ``df``: ``key``, ``feature``, its ``donors`` from ``df`` and the ``imputed`` value.
 
     Without donors the value is the feature's mean.
@@ -219,7 +262,7 @@ def missing_value_donors(df: DataFrame, key: str, features: Sequence[str], size:
     donors = as_donors(df, key, features)
     summary = summarize_donors(donors, len(features))
     cells = donors.select("donor", "point", F.posexplode("point").alias("slot", "value")).where("value IS NULL")
-    return lookup_join(cells, nearest_donors(donors, donors, summary, size), ["point", "slot"]).select(
+    return lookup_join(cells, nearest_donors(donors, donors, summary, size, exact), ["point", "slot"]).select(
         F.col("donor").alias(key),
         F.get(F.lit(list(features)), "slot").alias("feature"),
         F.coalesce("donors", F.array()).alias("donors"),
@@ -228,11 +271,11 @@ def missing_value_donors(df: DataFrame, key: str, features: Sequence[str], size:
 
 
 def fill_from_donors(
-    df: DataFrame, features: Sequence[str], donors: DataFrame, summary: DonorSummary, size: int = 5
+    df: DataFrame, features: Sequence[str], donors: DataFrame, summary: DonorSummary, size: int = 5, exact: bool = True
 ) -> DataFrame:
     """``df`` with its features as doubles, each gap filled with the mean of its nearest donors, else of all donors."""
     rows = df.withColumn("point", point_of(features))
-    found = nearest_donors(rows, donors, summary, size)
+    found = nearest_donors(rows, donors, summary, size, exact)
     fills = found.groupBy("point").agg(F.map_from_entries(F.collect_list(F.struct("slot", "imputed"))).alias("_fills"))
     complete = _pattern(len(features)) == 2 ** len(features) - 1
     # Complete rows need no lookup and so never enter a shuffle.
@@ -243,3 +286,24 @@ def fill_from_donors(
     }
     both = looked_up.unionByName(rows.where(complete), allowMissingColumns=True)
     return both.withColumns(filled).select(*map(as_column, df.columns))
+
+
+def filler(donors: DataFrame, summary: DonorSummary, size: int = 5) -> ColumnFunction:
+    """A function from a point to the point filled with exact neighbours, for stored donors that may be broadcast."""
+    if not is_small(donors):
+        raise ValueError("There are too many donors to carry in a function; join with them, or publish a view")
+    ship_library(donors.sparkSession)
+    count = len(summary.means)
+    shipped = donors.sparkSession.sparkContext.broadcast(_unpack(donors.toArrow().sort_by("donor"), count)[0])
+
+    @F.arrow_udf("array<double>")
+    def fill(column: pa.Array) -> pa.Array:
+        points, offered = _unpack(pa.table({"point": column}), count)[0], shipped.value
+        filled = np.where(np.isnan(points), np.array(summary.means, float), points)
+        for row in np.flatnonzero(np.isnan(points).any(axis=1)):
+            for slot, chosen, _ in _exact_nearest(points[row], offered, size):
+                filled[row, slot] = offered[chosen, slot].cumsum()[-1] / len(chosen)
+        starts = np.arange(len(points) + 1, dtype=np.int32) * count
+        return pa.ListArray.from_arrays(starts, pa.array(filled.ravel(), from_pandas=True))
+
+    return fill

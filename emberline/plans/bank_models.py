@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.ml import Predictor
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.ml import metrics, mllib
-from emberline.ml.custom import CustomModel
+from emberline.ml.custom import CustomModel, Signature
 from emberline.ml.preparation import Preparation
 from emberline.ml.registry import ModelRegistry, timestamp_version
 from emberline.ml.steps import EqualWidthBins, MeanFill, OneHot, StandardScale
@@ -27,14 +28,14 @@ from emberline.plans.bank import (
     said_yes,
     train_test_split,
 )
-from emberline.session import freeze, new_folder, spread
+from emberline.session import freeze, spread
 from emberline.sources.parquet import read_table
 from emberline.sources.tables import output_table, replace_table
 
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "bank_response"
-_EXAMPLES = Path(__file__).parent / "examples"
+_EXAMPLE_FILES = f"file://{Path(__file__).parent}/examples/response_rule"
 
 
 def _preparation(roles: ColumnRoles) -> Preparation:
@@ -47,7 +48,7 @@ def _forest(seed: int) -> RandomForestClassifier:
     )
 
 
-def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
+def train_and_score(records: DataFrame, registry_root: str, seed: int = 0) -> DataFrame:
     """Fit a forest on 80% of the labelled records, save it under a new time-stamped path, and score all with that."""
     roles = feature_roles(records)
     split = F.when(F.col(LABEL).isin(*CLASSES), train_test_split(seed)).otherwise("unlabelled")
@@ -55,7 +56,7 @@ def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> Dat
     inputs = [*roles.categorical, *roles.numeric]
     training = rows.where("split = 'train'")
     model = mllib.train(training, inputs, LABEL, _preparation(roles), _forest(seed), CLASSES, keys=[KEY])
-    registry = ModelRegistry(records.sparkSession, model_folder)
+    registry = ModelRegistry.at(records.sparkSession, registry_root)
     version = timestamp_version()
     registry.register(MODEL_NAME, version, model)
 
@@ -69,10 +70,10 @@ def train_and_score(records: DataFrame, model_folder: str, seed: int = 0) -> Dat
     return scored
 
 
-def bank_response_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_response_train_score(spark: SparkSession, data_dir: str, registry_root: str = "") -> DataFrame:
     """Load the records into a table, train and test a response classifier, and score the whole table."""
     records = spread(read_table(spark, data_dir, "bank_contacts"))
-    return train_and_score(replace_table(records, output_table(spark, "bank_records")), new_folder(spark, "models"))
+    return train_and_score(replace_table(records, output_table(spark, "bank_records")), registry_root)
 
 
 def register_binned_model(rows: DataFrame, registry: ModelRegistry, version: str, seed: int = 0) -> None:
@@ -88,11 +89,13 @@ def register_binned_model(rows: DataFrame, registry: ModelRegistry, version: str
     registry.register(MODEL_NAME, version, model, metrics=quality)
 
 
-def bank_response_registered(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Register a response classifier as version v1, and score all records through the model's default version."""
+def bank_response_registered(
+    spark: SparkSession, data_dir: str, registry_root: str = "", version: str = "v1", seed: int = 0
+) -> DataFrame:
+    """Register a response classifier as a version, and score all records through the model's default version."""
     rows = spread(read_contacts(spark, data_dir)).withColumns({"label": said_yes(), "split": train_test_split(seed)})
-    registry = ModelRegistry(spark, new_folder(spark, "models"))
-    register_binned_model(rows, registry, "v1", seed)
+    registry = ModelRegistry.at(spark, registry_root)
+    register_binned_model(rows, registry, version, seed)
     return (
         registry.load(MODEL_NAME)
         .score(rows)
@@ -118,7 +121,9 @@ def _families(seed: int) -> dict[str, Predictor]:
     }
 
 
-def bank_classifier_leaderboard(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bank_classifier_leaderboard(
+    spark: SparkSession, data_dir: str, registry_root: str = "", version: str = "v1", seed: int = 0
+) -> DataFrame:
     """Rank five classifier families by cross-validation, store the ranking, and register the winner."""
     rows = read_table(spark, data_dir, "bank_contacts").where(F.col(LABEL).isin(*CLASSES))
     roles, families = feature_roles(rows), _families(seed)
@@ -128,25 +133,48 @@ def bank_classifier_leaderboard(spark: SparkSession, data_dir: str, seed: int =
     leaderboard = replace_table(ranking, output_table(spark, "classifier_leaderboard"))
     best = leaderboard.where("place = 1").first()
     winner = mllib.train(rows, inputs, LABEL, preparation, families[best.family], CLASSES, keys=[KEY])
-    ModelRegistry(spark, new_folder(spark, "models")).register(MODEL_NAME, "v1", winner, metrics=best.asDict())
+    ModelRegistry.at(spark, registry_root).register(MODEL_NAME, version, winner, metrics=best.asDict())
     return leaderboard
 
 
+def _example_model(class_name: str, outputs: Mapping[str, Mapping[str, str]]) -> CustomModel:
+    inputs = {"duration": "bigint", "previous": "bigint", "poutcome": "string"}
+    methods = {name: Signature(inputs, columns) for name, columns in outputs.items()}
+    return CustomModel.from_files(f"{_EXAMPLE_FILES}.py", class_name, f"{_EXAMPLE_FILES}.json", methods)
+
+
 def response_rule() -> CustomModel:
     """An analyst's hand-made model, from its source file and its parameter file."""
-    return CustomModel.from_files(
-        str(_EXAMPLES / "response_rule.py"),
-        "ResponseRule",
-        str(_EXAMPLES / "response_rule.json"),
-        inputs={"duration": "bigint", "previous": "bigint", "poutcome": "string"},
-        outputs={"prediction_label": "string", "prediction_score": "double"},
-    )
+    return _example_model("ResponseRule", {"predict": {"prediction_label": "string", "prediction_score": "double"}})
+
+
+def explained_response_rule() -> CustomModel:
+    """The same rule with three methods: its label, its probabilities, and the terms behind them."""
+    outputs = {
+        "predict": {"prediction_label": "string"},
+        "probabilities": {"prob_no": "double", "prob_yes": "double"},
+        "explain": {"duration_term": "double", "previous_term": "double", "poutcome_term": "double"},
+    }
+    return _example_model("ExplainedResponseRule", outputs)
 
 
-def score_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_custom_model(spark: SparkSession, data_dir: str, registry_root: str = "", version: str = "v1") -> DataFrame:
     """Register a user's own model, publish it to SQL as ``response_rule``, and score all records with it."""
-    registry = ModelRegistry(spark, new_folder(spark, "models"))
-    registry.register("response_rule", "v1", response_rule())
-    model = registry.load("response_rule")
+    registry = ModelRegistry.at(spark, registry_root)
+    registry.register("response_rule", version, response_rule())
+    model = registry.load("response_rule", version)
     model.publish(spark, "response_rule")
     return model.score(spread(read_contacts(spark, data_dir).select(KEY, *model.inputs))).select(KEY, *model.outputs)
+
+
+def score_custom_methods(spark: SparkSession, data_dir: str, registry_root: str = "", version: str = "v1") -> DataFrame:
+    """Register a model with several methods, publish each as ``response_<method>``, and score all records with each."""
+    registry = ModelRegistry.at(spark, registry_root)
+    registry.register("explained_response_rule", version, explained_response_rule())
+    model = registry.load("explained_response_rule", version)
+    log.info("Methods: %s", model.methods)
+    rows = spread(read_contacts(spark, data_dir))
+    for name in model.methods:
+        model.method(name).publish(spark, f"response_{name}")
+        rows = model.method(name).score(rows)
+    return rows.select(KEY, *(column for signature in model.methods.values() for column in signature.outputs))

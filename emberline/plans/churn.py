@@ -41,7 +41,7 @@ def examples(customers: DataFrame) -> DataFrame:
     return usable.dropna(subset=FEATURES).where(F.col(LABEL).isin(0, 1)).select("CustomerId", *FEATURES, LABEL)
 
 
-def churn_logistic_train(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def churn_logistic_train(spark: SparkSession, data_dir: str, model_folder: str = "", seed: int = 0) -> DataFrame:
     """Fit and save the model on a stratified 75% of the examples, report its test quality, and score all of them."""
     customers = _customers(spark, data_dir)
     log.info("Missing values per column: %s", dict(null_counts(customers).collect()))
@@ -50,7 +50,7 @@ def churn_logistic_train(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     model, _ = fit_logistic(rows.where("split = 'train'"), FEATURES, LABEL, PROBABILITIES)
     # A rare category may occur in test rows only. It is then scored like the base category.
     model = replace(model, unknown_weight=0.0)
-    folder = new_folder(spark, "churn_model")
+    folder = model_folder or new_folder(spark, "churn_model")
     model.save(folder)
 
     scored = model.score(rows).select(
@@ -73,10 +73,10 @@ def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("z_value", F.try_divide("estimate", "std_error"))
 
 
-def churn_score_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_score_sql(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """Publish the saved model as the SQL function ``churn_probabilities``, and score every customer through SQL."""
     customers = _customers(spark, data_dir)
-    folder = new_folder(spark, "churn_model")
+    folder = model_folder or new_folder(spark, "churn_model")
     fit_logistic(examples(customers), FEATURES, LABEL, PROBABILITIES)[0].save(folder)
     load_model(spark, folder).publish(spark, SQL_FUNCTION)
 

@@ -6,17 +6,34 @@ import numpy as np
 import pandas as pd
 
 
-class ResponseRule:
+class ExplainedResponseRule:
     def __init__(self, parameter_file: bytes) -> None:
         self.weights = json.loads(parameter_file)
 
+    def _terms(self, calls: pd.DataFrame) -> dict[str, np.ndarray]:
+        return {
+            "duration_term": self.weights["duration"] * calls["duration"].to_numpy(float, na_value=0.0),
+            "previous_term": self.weights["previous"] * calls["previous"].to_numpy(float, na_value=0.0),
+            "poutcome_term": self.weights["earlier_success"] * (calls["poutcome"].to_numpy() == "success"),
+        }
+
+    def _log_odds(self, calls: pd.DataFrame) -> np.ndarray:
+        return sum(self._terms(calls).values(), self.weights["intercept"])
+
+    def explain(self, calls: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(self._terms(calls))
+
+    def probabilities(self, calls: pd.DataFrame) -> pd.DataFrame:
+        against = np.outer(self._log_odds(calls), [1, -1])
+        return pd.DataFrame(np.exp(-np.logaddexp(0, against)), columns=["prob_no", "prob_yes"])
+
+    def predict(self, calls: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"prediction_label": np.where(self._log_odds(calls) > 0, "yes", "no")})
+
+
+class ResponseRule(ExplainedResponseRule):
     def predict(self, calls: pd.DataFrame) -> pd.DataFrame:
-        log_odds = (
-            self.weights["intercept"]
-            + self.weights["duration"] * calls["duration"].to_numpy(float, na_value=0.0)
-            + self.weights["previous"] * calls["previous"].to_numpy(float, na_value=0.0)
-            + self.weights["earlier_success"] * (calls["poutcome"].to_numpy() == "success")
-        )
+        log_odds = self._log_odds(calls)
         labels = np.where(log_odds > 0, "yes", "no")
         scores = 1 / (1 + np.exp(-np.abs(log_odds)))
         return pd.DataFrame({"prediction_label": labels, "prediction_score": scores})

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from emberline.functions.numeric import is_finite
 from emberline.ml import mllib
 from emberline.ml.metrics import regression_metrics
+from emberline.ml.mllib import MllibModel
 from emberline.ml.preparation import Preparation
 from emberline.ml.registry import ModelRegistry
 from emberline.ml.steps import MinMaxScale, Ordinal
+from emberline.ml.tuning import Folds, search_grid
 from emberline.operators.sampling import split_without_key
 from emberline.plans.staging import GEMS, read_staged_records
-from emberline.session import freeze, new_folder
+from emberline.session import freeze
 
 MODEL_NAME = "gem_price"
 MEASURES = ("carat", "depth", "table_pct", "x", "y", "z")
@@ -24,6 +26,8 @@ GRADES = {
     "color": ("D", "E", "F", "G", "H", "I", "J"),
     "clarity": ("IF", "VVS1", "VVS2", "VS1", "VS2", "SI1", "SI2", "I1", "I2", "I3"),
 }
+INPUTS = (*GRADES, *MEASURES)
+FOREST_GRID = {"numTrees": (20, 50), "maxDepth": (3, 6, 9)}
 
 
 def graded_gems(records: DataFrame) -> DataFrame:
@@ -34,20 +38,44 @@ def graded_gems(records: DataFrame) -> DataFrame:
     return records.where(F.col("price") > 0).select(*records.drop("price").columns, "price")
 
 
-def register_price_model(rows: DataFrame, registry: ModelRegistry, version: str, seed: int = 0) -> None:
-    """Fit a forest on the training rows, and register it with its errors on the test rows."""
-    preparation = Preparation([Ordinal(GRADES), MinMaxScale(MEASURES)])
-    forest = RandomForestRegressor(numTrees=30, maxDepth=8, maxBins=64, featureSubsetStrategy="0.7", seed=seed)
-    training = rows.where("split = 'train'")
-    model = mllib.train(training, [*GRADES, *MEASURES], "price", preparation, forest, keys=rows.columns)
-    errors = regression_metrics(model.score(rows.where("split = 'test'")), "price", "prediction").first()
-    registry.register(MODEL_NAME, version, model, metrics=errors.asDict())
+def _preparation() -> Preparation:
+    return Preparation([Ordinal(GRADES), MinMaxScale(MEASURES)])
+
 
+def _forest(seed: int) -> RandomForestRegressor:
+    return RandomForestRegressor(numTrees=30, maxDepth=8, maxBins=64, featureSubsetStrategy="0.7", seed=seed)
 
-def gem_price_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Register a price model trained on 90% of the gems as version V1, and price all of them with that version."""
+
+def _split_gems(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     gems = graded_gems(read_staged_records(spark, data_dir, "gems", GEMS))
-    rows = freeze(split_without_key(gems, {"train": 0.9, "test": 0.1}, seed))
-    registry = ModelRegistry(spark, new_folder(spark, "models"))
-    register_price_model(rows, registry, "V1", seed)
-    return registry.load(MODEL_NAME, "V1").score(rows).drop("copy_no")
+    return freeze(split_without_key(gems, {"train": 0.9, "test": 0.1}, seed))
+
+
+def _register(model: MllibModel, rows: DataFrame, registry: ModelRegistry, version: str) -> None:
+    errors = regression_metrics(model.score(rows.where("split = 'test'")), "price", "prediction").first()
+    settings = {name: model.fitted.getOrDefault(name) for name in FOREST_GRID}
+    registry.register(MODEL_NAME, version, model, metrics=errors.asDict(), settings=settings)
+
+
+def gem_price_forest(
+    spark: SparkSession, data_dir: str, registry_root: str = "", version: str = "V1", seed: int = 0
+) -> DataFrame:
+    """Register a price model trained on 90% of the gems, with its test errors, and price all gems with that version."""
+    rows, registry = _split_gems(spark, data_dir, seed), ModelRegistry.at(spark, registry_root)
+    training = rows.where("split = 'train'")
+    model = mllib.train(training, INPUTS, "price", _preparation(), _forest(seed), keys=rows.columns)
+    _register(model, rows, registry, version)
+    return registry.load(MODEL_NAME, version).score(rows).drop("copy_no")
+
+
+def gem_forest_grid_search(
+    spark: SparkSession, data_dir: str, registry_root: str = "", version: str = "V1", seed: int = 0
+) -> DataFrame:
+    """Cross-validate six sizes of forest on 90% of the gems, and register the best with its test errors."""
+    rows = _split_gems(spark, data_dir, seed)
+    training, folds = rows.where("split = 'train'"), Folds(rows.columns, seed=seed)
+    found = search_grid(training, INPUTS, "price", _preparation(), _forest(seed), FOREST_GRID, folds)
+    _register(found.model, rows, ModelRegistry.at(spark, registry_root), version)
+    sizes = F.lit(rows.count()).cast("bigint"), F.lit(folds.count)
+    scores = found.scores.select(*FOREST_GRID, *sizes, "error", "constant_error", "is_best")
+    return scores.toDF("n_estimators", "max_depth", "example_count", "fold_count", "mape", "constant_mape", "is_best")

@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.sql_text import quote_name
 from emberline.ml import mllib
 from emberline.ml.metrics import macro_metrics
 from emberline.ml.model import load_model
@@ -47,7 +48,7 @@ def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_survival_model(rows: DataFrame, model_folder: str, seed: int = 0) -> str:
     """Fit preparation and forest on ``rows``, save both under a new time-stamped path, and return that path."""
-    path = f"{model_folder}/{timestamp_version()}"
+    path = f"{model_folder or new_folder(rows.sparkSession, 'models')}/{timestamp_version()}"
     preparation = Preparation(
         [
             AsText(["pclass"]),
@@ -74,15 +75,38 @@ def train_and_test(passengers: DataFrame, model_folder: str, seed: int = 0) -> D
     return scored
 
 
-def passenger_survival_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_survival_train(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """Load the passenger files into a table, and train, save and test a survival classifier on it."""
     passengers = replace_table(_passengers(spark, data_dir), output_table(spark, "passenger_features"))
-    return train_and_test(passengers, new_folder(spark, "models"))
+    return train_and_test(passengers, model_folder)
 
 
-def passenger_survival_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_survival_probabilities(spark: SparkSession, data_dir: str, model_folder: str = "") -> DataFrame:
     """Both class probabilities and the likelier class for every passenger, from a saved model of the labelled ones."""
     passengers = freeze(_passengers(spark, data_dir))
-    path = save_survival_model(passengers.where(F.col(LABEL).isin(*CLASSES)), new_folder(spark, "models"))
+    path = save_survival_model(passengers.where(F.col(LABEL).isin(*CLASSES)), model_folder)
     chances = [F.col("probabilities")[position].alias(f"prob_{name}") for position, name in enumerate(CLASSES)]
     return load_model(spark, path).score(passengers).select(*CATEGORIES, *NUMBERS, LABEL, *chances, "prediction")
+
+
+def deploy(spark: SparkSession, model_path: str, sql_name: str) -> None:
+    """Make a saved model the SQL function ``sql_name`` of a whole row, replacing an earlier one of that name."""
+    load_model(spark, model_path).publish_for_objects(spark, sql_name)
+
+
+def passenger_survival_sql(
+    spark: SparkSession, data_dir: str, model_folder: str = "", sql_name: str = "predict_survival", seed: int = 0
+) -> DataFrame:
+    """Deploy a saved survival forest under a SQL name, and score every passenger through SQL as well as directly."""
+    split = F.when(F.col(LABEL).isin(*CLASSES), random_split(["row_id"], {"train": 0.8, "test": 0.2}, seed))
+    rows = freeze(_passengers(spark, data_dir).withColumn("split", split.otherwise("unlabelled")))
+    path = save_survival_model(rows.where("split = 'train'"), model_folder, seed)
+    deploy(spark, path, sql_name)
+    return spark.sql(
+        f"""
+        SELECT {", ".join([*CATEGORIES, *NUMBERS, LABEL])}, split,
+               int({quote_name(sql_name)}(passenger).prediction) AS predicted, int(prediction) AS predicted_direct
+        FROM (SELECT *, to_variant_object(struct(*)) AS passenger FROM {{passengers}})
+        """,
+        passengers=load_model(spark, path).score(rows),
+    )

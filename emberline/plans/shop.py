@@ -21,7 +21,7 @@ from emberline.ml.preparation import Preparation, PreparationModel
 from emberline.ml.steps import FillValues, Flags, MeanFill, MinMaxScale, Ordinal
 from emberline.operators.joins import join_stored
 from emberline.operators.neighbours import missing_value_donors
-from emberline.session import freeze, materialize, new_folder
+from emberline.session import freeze, new_folder
 from emberline.sources.changes import update_table
 from emberline.sources.parquet import read_table
 from emberline.sources.tables import fan_out, new_database, output_table, replace_table
@@ -54,7 +54,6 @@ _RECORD_TABLES = {
     "general": ["email", "gender", "membership_status", "member_join_date"],
     "behavior": ["email", *MINUTES],
 }
-_MAX_SEPARATE_BATCHES = 36
 
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,16 +122,9 @@ def shop_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each month's customer records to a table of values, one of general data and one of behaviour."""
     database = new_database(spark, "shop_records")
     targets = {f"{database}.{name}": columns for name, columns in _RECORD_TABLES.items()}
-    joined = join_stored(read_values(spark, data_dir), [read_members(spark, data_dir)], ["email"], "inner")
-    # Sorted files let each month's scan skip the other months.
-    records = materialize(joined.sortWithinPartitions("year_month"))
-    months = [row[0] for row in records.select("year_month").distinct().limit(_MAX_SEPARATE_BATCHES + 1).collect()]
-    batches = {month: records.where(F.col("year_month").eqNullSafe(month)) for month in months}
-    if not 0 < len(months) <= _MAX_SEPARATE_BATCHES:
-        batches = {"the whole backlog": records}
-    for name, batch in batches.items():
-        added = fan_out(batch, targets)
-        log.info("Rows added for %s: %s", name, added)
+    records = join_stored(read_values(spark, data_dir), [read_members(spark, data_dir)], ["email"], "inner")
+    for table, month, rows_added in fan_out(records, targets, batch=["year_month"]).toLocalIterator():
+        log.info("%s: %d rows added for %s", table, rows_added, month)
     stored = [spark.table(f"{database}.{name}").select(F.lit(name).alias("target"), "*") for name in _RECORD_TABLES]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 
@@ -178,7 +170,7 @@ def shop_scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_impute_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing behaviour figure, filled from five approximately nearest members, who are named."""
-    return missing_value_donors(read_members(spark, data_dir), "email", MINUTES)
+    return missing_value_donors(read_members(spark, data_dir), "email", MINUTES, exact=False)
 
 
 def linear_explanations(spark: SparkSession, data_dir: str, model: LinearModel = VALUE_RULE) -> DataFrame:

@@ -11,7 +11,7 @@ from emberline.ml.metrics import regression_metrics
 from emberline.ml.registry import ModelRegistry, timestamp_version
 from emberline.operators.sampling import split_without_key
 from emberline.plans.staging import WINE, read_staged_records
-from emberline.session import freeze, new_folder
+from emberline.session import freeze
 from emberline.sources.tables import append_table, new_database, output_table, replace_table
 
 MODEL_NAME = "wine_quality"
@@ -46,20 +46,26 @@ def run_elastic_net(
     return scored
 
 
-def wine_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.5, l1_ratio: float = 0.5) -> DataFrame:
+def wine_elastic_net(
+    spark: SparkSession, data_dir: str, alpha: float = 0.5, l1_ratio: float = 0.5, registry_root: str = ""
+) -> DataFrame:
     """Load the wine files, and fit, record and apply one penalised linear model of quality."""
     table = output_table(spark, "wines")
-    registry = ModelRegistry(spark, new_folder(spark, "models"))
+    registry = ModelRegistry.at(spark, registry_root)
     load_wines(spark, data_dir, table)
     return run_elastic_net(registry, table, output_table(spark, "wine_runs"), alpha, l1_ratio)
 
 
 def wine_run_comparison(
-    spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = (0.02, 0.5), l1_ratio: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    alphas: tuple[float, ...] = (0.02, 0.5),
+    l1_ratio: float = 0.5,
+    registry_root: str = "",
 ) -> DataFrame:
     """Train once per penalty strength, and show the runs' test errors side by side."""
     database = new_database(spark, "wine_trials")
-    registry = ModelRegistry(spark, new_folder(spark, "models"))
+    registry = ModelRegistry.at(spark, registry_root)
     load_wines(spark, data_dir, f"{database}.wines")
     for alpha in alphas:
         run_elastic_net(registry, f"{database}.wines", f"{database}.runs", alpha, l1_ratio)

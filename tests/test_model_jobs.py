@@ -5,7 +5,9 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from emberline.ml.registry import ModelRegistry
 from emberline.plans import bank_models, churn, gems, lifetime_value, passengers, wine
 from emberline.plans.staging_sql import CHURN_RECORDS, GEM_RECORDS, PASSENGER_RECORDS, WINE_RECORDS
 from emberline.sources.tables import output_table
@@ -77,6 +79,23 @@ def test_passenger_probabilities(spark, data):
     assert area_under_curve(labelled.survived == "1", labelled.prob_1) > 0.78
 
 
+def test_passengers_are_scored_alike_through_sql(spark, data):
+    result = passengers.passenger_survival_sql(spark, data)
+    assert_matches_sql(result.drop("split", "predicted", "predicted_direct"), PASSENGERS, data)
+    rows = result.toPandas()
+    assert (rows.predicted == rows.predicted_direct).all()
+    test = rows[rows.split == "test"]
+    assert (test.predicted.astype(str) == test.survived).mean() > test.survived.value_counts(True).max() + 0.05
+
+
+def test_gem_grid_search_registers_its_best_forest(spark, data, tmp_path):
+    grid = gems.gem_forest_grid_search(spark, data, str(tmp_path)).toPandas().set_index(["n_estimators", "max_depth"])
+    assert len(grid) == 6 and grid.index[grid.is_best].tolist() == [grid.mape.idxmin()]
+    assert grid.mape.min() < 0.5 * grid.constant_mape.min() and all(grid.mape[n, 9] < grid.mape[n, 3] for n in (20, 50))
+    record = ModelRegistry(spark, str(tmp_path)).record(gems.MODEL_NAME)
+    assert tuple(record["settings"].values()) == grid.mape.idxmin() and record["metrics"]["mape"] > 0
+
+
 def test_gem_prices(spark, data):
     result = gems.gem_price_forest(spark, data)
     graded = " AND ".join(f"{name} IN {grades}" for name, grades in gems.GRADES.items())
@@ -191,6 +210,24 @@ def test_monthly_scoring_and_the_monitor_of_the_whole_lifecycle_agree(spark, dat
         assert day.mae == pytest.approx(errors[1], rel=0.02) and day.mae < 0.7 * day.constant_mae
 
 
+def test_any_month_has_a_stamp(spark):
+    months = spark.createDataFrame([(m,) for m in ("20248", "202410", "202512", "202413", "soon", None)], "m string")
+    stamps = [row[0] for row in months.select(lifetime_value.scoring_stamp(F.col("m"))).collect()]
+    assert stamps == [dt.datetime(2024, 9, 1), dt.datetime(2024, 11, 1), dt.datetime(2026, 1, 1), None, None, None]
+
+
+def test_the_better_version_becomes_the_default(spark, small_data, tmp_path):
+    result = lifetime_value.ltv_version_promotion(spark, small_data, str(tmp_path), "value", depth=1)
+    expected = f"SELECT email, life_time_value {EXAMPLES} AND year_month = '202412'"
+    assert_matches_sql(result.select("email", "life_time_value"), expected, small_data)
+    rows, registry = result.toPandas(), ModelRegistry(spark, str(tmp_path))
+    errors = {v: (rows[f"prediction_{v.lower()}"] / rows.life_time_value - 1).abs().mean() for v in ("V1", "V2")}
+    better = min(errors, key=errors.get)
+    assert {v: registry.record("value", v)["metrics"]["mape"] for v in errors} == pytest.approx(errors)
+    assert set(rows.default_version) == {better} == {registry.default_version("value")}
+    assert (rows.life_time_value_prediction == rows[f"prediction_{better.lower()}"]).all()
+
+
 def test_value_explanations_on_damaged_tables(spark, rough_data):
     rows = lifetime_value.ltv_explain(spark, rough_data).toPandas()
     assert len(rows) == _scalar(rough_data, "SELECT count(*) FROM shop_members")

@@ -10,15 +10,17 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from emberline.ml import metrics, mllib
-from emberline.ml.boosting import train_boosted
 from emberline.ml.custom import unpack_features
 from emberline.ml.drift import feature_drift
-from emberline.ml.explain import explain_trees, rank_features, tree_ensemble
+from emberline.ml.explain import explain_trees, rank_features
 from emberline.ml.linear import LinearModel, fit_logistic
 from emberline.ml.preparation import Preparation
 from emberline.ml.registry import ModelRegistry
-from emberline.plans.bank_models import response_rule
-from tests.support import assert_rows
+from emberline.ml.steps import NeighbourFill, OneHot, StandardScale
+from emberline.ml.trees import read_ensembles
+from emberline.ml.tuning import Folds, search_grid
+from emberline.plans.bank_models import response_rule, score_custom_methods
+from tests.support import assert_rows, without_broadcasts
 
 INPUTS = ["a", "b", "c", "idle"]
 
@@ -31,33 +33,68 @@ def sample():
     return frame.assign(y=3 * frame.a + frame.b * (frame.c > 2) + generator.normal(size=600))
 
 
-def _slow_tree(x, residuals, rows, depth):
-    """The rows of each leaf of a greedy tree, found by trying every split."""
-    halves = [(rows & (column <= value), rows & (column > value)) for column in x.T for value in np.unique(column)]
-    halves = [pair for pair in halves if min(half.sum() for half in pair) >= 5]
-    if not depth or not halves:
-        return [rows]
-    best = min(halves, key=lambda pair: sum(residuals[half].var() * half.sum() for half in pair))
-    return [leaf for half in best for leaf in _slow_tree(x, residuals, half, depth - 1)]
+@pytest.mark.parametrize(
+    ("algorithm", "grid"),
+    [
+        (GBTRegressor, {"maxIter": [1, 4], "stepSize": [0.3], "maxDepth": [3]}),
+        (RandomForestRegressor, {"numTrees": [2], "maxDepth": [1, 3]}),
+    ],
+    ids=["boosted", "forest"],
+)
+def test_grid_search_equals_fitting_each_setting_on_its_own(spark, sample, algorithm, grid):
+    frame, folds, steps = spark.createDataFrame(sample.reset_index()), Folds(["index"], count=2), Preparation([])
 
+    def absolute_error(actual, predicted):
+        return metrics.error_aggregates(actual, predicted)["mae"]
 
-@pytest.mark.parametrize("direct_merge_tasks", [32, 1], ids=["merged directly", "merged as a tree"])
-def test_boosting_equals_plain_greedy_boosting(spark, sample, monkeypatch, direct_merge_tasks):
-    monkeypatch.setattr("emberline.ml.boosting._DIRECT_MERGE_TASKS", direct_merge_tasks)
-    frame, x, y = spark.createDataFrame(sample), sample[INPUTS].to_numpy(), sample.y.to_numpy()
-    rates = [0.1, 0.5]
-    for rate, model in zip(rates, train_boosted(frame, INPUTS, "y", Preparation([]), 12, rates)):
-        expected = np.full(len(y), y.mean())
-        for _ in range(12):
-            for leaf in _slow_tree(x, y - expected, np.ones(len(y), bool), 2):
-                expected[leaf] += rate * (y - expected)[leaf].mean()
-        assert np.allclose(model.score(frame).toPandas().prediction, expected)
+    found = search_grid(frame, INPUTS, "y", steps, algorithm(seed=0), grid, folds, absolute_error)
+    scores = found.scores.orderBy("error").collect()
+    for row in scores:
+        alone = algorithm(seed=0, **{name: row[name] for name in grid})
+        scored = [mllib.train(a, INPUTS, "y", steps, alone, keys=["index"]).score(b) for a, b in folds.split(frame)]
+        errors = [part.agg(absolute_error("y", "prediction")).first()[0] for part in scored]
+        assert row.error == pytest.approx(np.mean(errors))
+    assert [row.is_best for row in scores] == [True, False]
+    assert all(found.model.fitted.getOrDefault(name) == found.best[name] == scores[0][name] for name in grid)
 
 
-def test_boosting_refuses_unfilled_features(spark, sample):
+def test_training_refuses_unfilled_features(spark, sample):
     gappy = spark.createDataFrame(sample).withColumn("a", F.nullifzero("a"))
-    with pytest.raises(ValueError, match="missing values"):
-        train_boosted(gappy, INPUTS, "y", Preparation([]), 1, [0.1])
+    with pytest.raises(Exception, match="Encountered null"):
+        mllib.train(gappy, INPUTS, "y", Preparation([]), GBTRegressor(maxIter=1))
+
+
+def test_a_published_forest_scores_as_the_model_does(spark, sample):
+    columns = ["index", "nullif(a, 0) AS a", "nullif(b, 1) AS b", "int(c) AS kind", "string(y > 9) AS label"]
+    frame = spark.createDataFrame(sample.reset_index()).selectExpr(*columns)
+    preparation = Preparation([NeighbourFill(["a", "b"], "index"), StandardScale(["a"]), OneHot(["kind"])])
+    forest = RandomForestClassifier(numTrees=4, seed=0)
+    model = mllib.train(frame.where("kind < 5"), ["kind", "a", "b"], "label", preparation, forest, ["false", "true"])
+    expected = model.score(frame).collect()
+
+    LinearModel({"a": "double"}, 0.0, {"a": 1.0}).publish_for_objects(spark, "judge")
+    model.publish_for_objects(spark, "judge")
+    called = frame.selectExpr("*", "judge(to_variant_object(struct(*))) AS out")
+    assert_rows(called.select(*frame.columns, "out.*"), expected, tolerance=0)
+    absent, null = spark.sql("""SELECT judge(parse_json('{}')), judge(parse_json('{"a": null}'))""").first()
+    assert absent == null and absent.prediction is not None
+
+    with without_broadcasts(spark), pytest.raises(ValueError, match="publish a view"):
+        model.publish(spark, "judge")
+    frame.createOrReplaceTempView("unjudged")
+    model.publish_view(spark, "judged", "unjudged")
+    assert_rows(spark.sql("SELECT * FROM judged"), expected, tolerance=0)
+
+
+def test_named_methods_are_checked_and_callable_from_sql(spark, small_data, tmp_path):
+    score_custom_methods(spark, small_data, str(tmp_path))
+    model = ModelRegistry(spark, str(tmp_path)).load("explained_response_rule")
+    assert list(model.methods) == ["predict", "probabilities", "explain"]
+    assert tuple(spark.sql("SELECT response_explain(500, NULL, 'success')").first()[0]) == (2.0, 0.0, 2.0)
+    with pytest.raises(KeyError, match="no method guess"):
+        model.method("guess")
+    with pytest.raises(TypeError, match="duration must be bigint"):
+        model.method("explain").score(spark.range(1))
 
 
 def test_a_forest_with_keys_does_not_depend_on_the_layout_of_its_input(spark, sample):
@@ -85,15 +122,12 @@ def _slow_shapley(ensemble, row):
     return [np.mean([worth(o[: o.index(n) + 1]) - worth(o[: o.index(n)]) for o in orders]) for n in range(len(row))]
 
 
-@pytest.mark.parametrize("algorithm", [None, GBTRegressor, RandomForestRegressor])
+@pytest.mark.parametrize("algorithm", [GBTRegressor, RandomForestRegressor])
 def test_explanations_are_shapley_values_and_add_up(spark, sample, algorithm):
     frame = spark.createDataFrame(sample)
-    if algorithm is None:
-        [model] = train_boosted(frame, INPUTS, "y", Preparation([]), 10, [0.5])
-    else:
-        estimator = algorithm(maxIter=3) if algorithm is GBTRegressor else algorithm(numTrees=3)
-        model = mllib.train(frame, INPUTS, "y", Preparation([]), estimator)
-    ensemble = tree_ensemble(spark, model)
+    estimator = algorithm(maxIter=3) if algorithm is GBTRegressor else algorithm(numTrees=3)
+    model = mllib.train(frame, INPUTS, "y", Preparation([]), estimator)
+    [ensemble] = read_ensembles(spark, model.fitted)
     explained = explain_trees(model, frame)
     rows = explained.toPandas()
     parts = rows[[f"{name}_explanation" for name in INPUTS]].to_numpy()
@@ -181,3 +215,8 @@ def test_drift_is_zero_for_the_same_data_and_null_without_data(spark):
     rows = spark.createDataFrame([(1.0, "a"), (None, None), (5.0, "b")], "v double, t string")
     assert_rows(feature_drift(rows, rows, ["v", "t"]), [("v", 0.0, 0.2, False), ("t", 0.0, 0.2, False)])
     assert_rows(feature_drift(rows.where("false"), rows, ["v", "t"]), [("v", None, 0.2, None), ("t", None, 0.2, None)])
+
+
+def test_a_confusion_matrix_takes_any_number_of_classes(spark):
+    matrix = metrics.confusion_matrix(spark.range(12_000).selectExpr("id AS y", "id AS p"), "y", "p")
+    assert tuple(matrix.where("y = 7").agg(F.count("*"), F.sum("row_count")).first()) == (12_000, 1)

@@ -15,19 +15,20 @@ def _distances(values, row, slot):
     return np.where(usable, np.sqrt(np.nansum(squares, axis=1) / np.maximum(shared, 1)), np.inf)
 
 
-@pytest.mark.parametrize(("rows", "distinct_values"), [(400, 60), (400, 4), (6, 10)])
-def test_two_features_give_exact_neighbours_with_ties_to_the_smaller_id(spark, rows, distinct_values):
-    generator = np.random.default_rng(rows)
-    values = np.where(generator.random((rows, 2)) < 0.35, np.nan, generator.integers(0, distinct_values, (rows, 2)))
+@pytest.mark.parametrize(("shape", "distinct_values"), [((400, 2), 60), ((400, 2), 4), ((6, 2), 10), ((90, 11), 3)])
+def test_exact_neighbours_with_ties_to_the_smaller_id(spark, shape, distinct_values, monkeypatch):
+    monkeypatch.setattr("emberline.operators.neighbours._TILE_ROWS", 40)
+    generator, features = np.random.default_rng(shape[0]), list("abcdefghijk"[: shape[1]])
+    values = np.where(generator.random(shape) < 0.35, np.nan, generator.integers(0, distinct_values, shape))
     expected = []
     for row, slot in np.argwhere(np.isnan(values)).tolist():
         distances = _distances(values, row, slot)
         donors = [n for n in np.argsort(distances, kind="stable")[:5].tolist() if distances[n] < np.inf]
         expected.append(
-            (row, "ab"[slot], donors, values[donors, slot].mean() if donors else np.nanmean(values[:, slot]))
+            (row, features[slot], donors, values[donors, slot].mean() if donors else np.nanmean(values[:, slot]))
         )
-    frame = spark.createDataFrame(pd.DataFrame(values, columns=["a", "b"]).reset_index())
-    assert_rows(missing_value_donors(frame, "index", ["a", "b"]), expected)
+    frame = spark.createDataFrame(pd.DataFrame(values, columns=features).reset_index())
+    assert_rows(missing_value_donors(frame, "index", features), expected)
 
 
 def test_without_donors_or_gaps(spark):
@@ -66,7 +67,7 @@ def test_curve_finds_neighbours_when_all_donors_are_complete(spark):
     values[0], values[1:301, 2] = 1e12, np.nan
     frame = spark.createDataFrame(pd.DataFrame(values, columns=list("abc")).reset_index())
     ratios = []
-    for row, _, donors, _ in missing_value_donors(frame, "index", list("abc")).collect():
+    for row, _, donors, _ in missing_value_donors(frame, "index", list("abc"), exact=False).collect():
         distances = _distances(values, row, 2)
         ratios.append(distances[donors].max() / np.sort(distances)[4])
     assert np.mean(np.array(ratios) <= 1.5) > 0.98

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import SparseVector
 
 from emberline.ml import steps
 from emberline.ml.feature_store import FeatureStore, FeatureView
@@ -53,8 +54,15 @@ def test_flags_have_distinct_names_and_handle_unknown_values(spark):
     assert_rows(coded, [("it's", 0, 0, 0, 1), ("a", 0, 1, 0, 0), ("new", 0, 0, 0, 0), (None, 0, 0, 0, 0)])
     with pytest.raises(Exception, match="Unknown value in t: new"):
         steps.OneHot(["t"], allow_unknown=False).fit(known).transform(other).collect()
-    with pytest.raises(ValueError, match="more than 3 categories"):
-        steps.OneHot(["t"], max_flags=3).fit(known)
+
+
+def test_very_many_categories_become_sparse_vectors(spark):
+    rows = spark.range(21_000).selectExpr("lpad(id, 5, '0') AS t", "2D AS v", "string(NULL) AS empty")
+    fitted = Preparation([steps.OneHot(["t", "empty"]), steps.MeanFill(["v"])]).fit(rows)
+    probes = [("20999", None, None), ("new", 5.0, "x"), (None, 5.0, None)]
+    other = spark.createDataFrame(probes, rows.schema.toNullable())
+    vectors = [row.features for row in fitted.with_vector(other, other.columns, [other.t]).collect()]
+    assert vectors == [SparseVector(21_001, {20_999: 1, 21_000: 2})] + [SparseVector(21_001, {21_000: 5})] * 2
 
 
 def test_bins(spark):
