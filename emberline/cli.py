@@ -9,6 +9,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline import plans
 from emberline.session import get_session
 
+Jobs = dict[str, Callable[[SparkSession, str], DataFrame]]
+
 # How a job's keyword argument is read from text, by its annotation.
 _PARSERS = {
     "int": int,
@@ -31,12 +34,16 @@ def _is_job(name: str, function: Callable) -> bool:
     return required == ["spark", "data_dir"] and not name.startswith(("_", "read_"))
 
 
-def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The jobs of ``emberline.plans`` by name: its public functions of ``(spark, data_dir)``, other than readers."""
+def jobs_of(module: ModuleType) -> Jobs:
+    """A module's jobs by name: its public functions of ``(spark, data_dir)``, other than readers."""
+    return {name: job for name, job in inspect.getmembers(module, inspect.isfunction) if _is_job(name, job)}
+
+
+def find_jobs() -> Jobs:
+    """The jobs of all modules of ``emberline.plans``."""
     jobs = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-        jobs.update({name: function for name, function in functions if _is_job(name, function)})
+        jobs.update(jobs_of(importlib.import_module(entry.name)))
     return jobs
 
 
@@ -49,8 +56,8 @@ def _keyword_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, A
     return {name: parsers[name](text) for name, text in texts.items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    jobs = jobs or find_jobs()
     summaries = [f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items())]
     parser = argparse.ArgumentParser(
         prog="emberline", epilog="\n".join(["jobs:", *summaries]), formatter_class=argparse.RawDescriptionHelpFormatter
