@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline import storage
 from emberline.llm.arrays import pack, run_heads, scale_hashes, unpack
 from emberline.llm.frames import store
 from emberline.llm.texts import Texts, slices
-from emberline.session import ship_library, shuffle_partitions
+from emberline.session import new_folder, ship_library, shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
 ROW_BITS = 16
@@ -59,7 +60,9 @@ class Corpus:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         ship_library(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
-        self._blocks = store(rows.mapInArrow(partial(_cut, block_bytes), "block long, n_bytes long, payload binary"))
+        blocks = rows.mapInArrow(partial(_cut, block_bytes), "block long, n_bytes long, payload binary")
+        self._folder = new_folder(docs.sparkSession, "blocks")
+        self._blocks = store(blocks, self._folder)
         self._full_blocks = (self._blocks.agg(F.sum("n_bytes")).first()[0] or 0) / block_bytes
 
     def buckets(self, blocks_each: int) -> int:
@@ -80,6 +83,11 @@ class Corpus:
 
         return self._blocks.groupBy(F.col("block")).cogroup(messages.groupBy(F.col("block"))).applyInArrow(meet, schema)
 
+    def discard(self) -> None:
+        """Remove this copy of the corpus, once everything made from it has been stored."""
+        filesystem, path = storage.locate(self._folder)
+        filesystem.delete_dir(path)
+
 
 def key_counts(keys: np.ndarray, messages: pa.Table) -> np.ndarray:
     """Roughly how often each of a block's keys occurs in the corpus.

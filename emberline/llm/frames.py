@@ -12,10 +12,10 @@ from emberline.llm.texts import portions
 from emberline.session import materialize, setting, ship_library, unique_name
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back. The shuffle files that led to it are released."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(df)
+        return materialize(df, folder)
 
 
 def valid_text() -> Column:

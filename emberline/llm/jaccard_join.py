@@ -71,6 +71,7 @@ class JaccardJoin:
         corpus = Corpus(docs, block_bytes)
         describe = partial(_describe_sets, shingle_words, ratio)
         self._sets = store(corpus.deliver(corpus.count_keys(signatures_of), describe, _SET_TYPE))
+        corpus.discard()
         self._guests = store(self._compare_with_hosts(store(self._seat_guests())))
 
     def components(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Mapping
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline import storage
 from emberline.llm import arrays
 from emberline.llm.frames import over_texts, store
 from emberline.llm.texts import Texts
@@ -36,9 +36,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece holding ``end_id``. Every input row is a
-    document of its own, whether or not its id is null or repeats.
+    document of its own, whether or not its id is null or repeats. The vocabulary is read from a local file and
+    broadcast, so executors need not have it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(storage.read_bytes(tokenizer_path).decode())
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def pieces_of(column: pa.Array) -> pa.Array:
         ids, offsets = encoder_for(definition.value).encode(column)

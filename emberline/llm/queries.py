@@ -103,15 +103,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "keep", "quality", "text_score", "host_prior", "path_prior")
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str = "", capacity: int = 2048) -> DataFrame:
+    """The tokenised pieces of ``docs``, each with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
     pieces = packing.cut_into_pieces(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", capacity)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, capacity: int = 2048) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str = "", capacity: int = 2048) -> DataFrame:
     """The sequence and offset of every piece of every tokenised document."""
-    return sequence_layout(read_documents(spark, data_dir), capacity=capacity)
+    pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir, capacity)
+    return packing.pack_pieces(pieces.drop("ids"), capacity)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -7,10 +7,14 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Callable, Sequence
 from random import Random
+from typing import TypeVar
 
 from emberline.llm.char_net import Snippet
 
+Made = TypeVar("Made")
+
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _URL_SAFE = _ALPHANUMERIC + "-_"
 _HEX = "0123456789abcdef"
@@ -34,7 +38,10 @@ def starter_findings(count: int = 12_000, seed: int = 0) -> tuple[list[Snippet],
 
 
 class _Writer(Random):
-    def text(self, alphabet: str, shortest: int, longest: int) -> str:
+    def one_of(self, *makers: Callable[[], Made]) -> Made:
+        return self.choice(makers)()
+
+    def text(self, alphabet: Sequence[str], shortest: int, longest: int) -> str:
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
 
     def words(self, fewest: int, most: int, plain: bool = True) -> list[str]:
@@ -54,14 +61,12 @@ class _Writer(Random):
 
     def opaque(self) -> str:
         """A value that is a secret wherever it stands."""
-        return self.choice(
-            [
-                self.choice(_TOKEN_PREFIXES) + self.text(_ALPHANUMERIC, 20, 40),
-                ".".join(["eyJ" + self.text(_URL_SAFE, 16, 30), "eyJ" + self.text(_URL_SAFE, 20, 40)]),
-                self.text(_ALPHANUMERIC + "+/", 24, 60) + self.text("=", 0, 2),
-                self.text(_ALPHANUMERIC, 20, 48),
-                self.choice(["AKIA", "ASIA"]) + self.text(string.ascii_uppercase + string.digits, 16, 16),
-            ]
+        return self.one_of(
+            lambda: self.choice(_TOKEN_PREFIXES) + self.text(_ALPHANUMERIC, 20, 40),
+            lambda: ".".join(["eyJ" + self.text(_URL_SAFE, 16, 30), "eyJ" + self.text(_URL_SAFE, 20, 40)]),
+            lambda: self.text(_ALPHANUMERIC + "+/", 24, 60) + self.text("=", 0, 2),
+            lambda: self.text(_ALPHANUMERIC, 20, 48),
+            lambda: self.choice(["AKIA", "ASIA"]) + self.text(string.ascii_uppercase + string.digits, 16, 16),
         )
 
     def ambiguous(self) -> str:
@@ -74,42 +79,36 @@ class _Writer(Random):
 
     def harmless(self) -> str:
         words, numbers = self.words(2, 5), [self.text(string.digits, 1, 4) for _ in range(self.randint(3, 4))]
-        return self.choice(
-            [
-                words[0] + "".join(map(str.title, words[1:])) + self.text(string.digits, 0, 2),
-                self.choice([str.lower, str.upper, str.title])(self.choice("_-.").join([*words, numbers[0]])),
-                "/" + "/".join(words) + self.choice([".html", "/v2", f"/{numbers[0]}", ""]),
-                f"//{words[0]}.example.com/{words[1]}/{numbers[0]}" + self.choice(["", "?page=2&ref=x", "#top"]),
-                f"{words[0]}{numbers[0][:2]}.example.{self.choice(['com', 'org', 'net'])}",
-                self.choice(["", "", "+", "v"]) + self.choice(["-", "."]).join(numbers),
-                f"{words[0].title()}-{numbers[0][0]}.0" + self.choice(["", f"-{words[1]}"]),
-                self.text(string.digits, 6, 20),
-                "".join(words),
-            ]
+        return self.one_of(
+            lambda: words[0] + "".join(map(str.title, words[1:])) + self.text(string.digits, 0, 2),
+            lambda: self.choice([str.lower, str.upper, str.title])(self.choice("_-.").join([*words, numbers[0]])),
+            lambda: "/" + "/".join(words) + self.choice([".html", "/v2", f"/{numbers[0]}", ""]),
+            lambda: f"//{words[0]}.example.com/{words[1]}/{numbers[0]}" + self.choice(["", "?page=2&ref=x", "#top"]),
+            lambda: f"{words[0]}{numbers[0][:2]}.example.{self.choice(['com', 'org', 'net'])}",
+            lambda: self.choice(["", "", "+", "v"]) + self.choice(["-", "."]).join(numbers),
+            lambda: f"{words[0].title()}-{numbers[0][0]}.0" + self.choice(["", f"-{words[1]}"]),
+            lambda: self.text(string.digits, 6, 20),
+            lambda: "".join(words),
         )
 
     def secret(self) -> Snippet:
         user, host = self.words(2, 2)
-        return self.choice(
-            [
-                Snippet("", self.opaque(), ""),
-                self.assigned(_SECRET_NAMES + [user] * 8, self.opaque()),
-                self.assigned(_SECRET_NAMES, self.ambiguous()),
-                self.assigned(_SECRET_NAMES, self.password()),
-                Snippet("Authorization: Bearer ", self.choice([self.opaque(), self.ambiguous()]), ""),
-                Snippet(f"{self.choice(['postgres', 'mysql', 'https'])}://{user}:", self.password(), f"@{host}"),
-            ]
+        return self.one_of(
+            lambda: Snippet("", self.opaque(), ""),
+            lambda: self.assigned(_SECRET_NAMES + [user] * 8, self.opaque()),
+            lambda: self.assigned(_SECRET_NAMES, self.ambiguous()),
+            lambda: self.assigned(_SECRET_NAMES, self.password()),
+            lambda: Snippet("Authorization: Bearer ", self.choice([self.opaque(), self.ambiguous()]), ""),
+            lambda: Snippet(f"{self.choice(['postgres', 'mysql', 'https'])}://{user}:", self.password(), f"@{host}"),
         )
 
     def look_alike(self) -> Snippet:
         before, after = self.choice([("", "@mail"), (self.words(1, 1)[0] + "@", ""), ("https:", ""), ("(", ")")])
-        return self.choice(
-            [
-                Snippet("", self.harmless(), ""),
-                Snippet(before, self.harmless(), after),
-                self.assigned(_PLAIN_NAMES + self.words(9, 9), self.harmless()),
-                self.assigned(_PLAIN_NAMES + self.words(9, 9), "".join(self.words(2, 3, plain=False))),
-                self.assigned(_PLAIN_NAMES[:7], self.ambiguous()),
-                self.assigned(_SECRET_NAMES, self.choice(_PLACEHOLDERS)),
-            ]
+        return self.one_of(
+            lambda: Snippet("", self.harmless(), ""),
+            lambda: Snippet(before, self.harmless(), after),
+            lambda: self.assigned(_PLAIN_NAMES + self.words(9, 9), self.harmless()),
+            lambda: self.assigned(_PLAIN_NAMES + self.words(9, 9), "".join(self.words(2, 3, plain=False))),
+            lambda: self.assigned(_PLAIN_NAMES[:7], self.ambiguous()),
+            lambda: self.assigned(_SECRET_NAMES, self.choice(_PLACEHOLDERS)),
         )

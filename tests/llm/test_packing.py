@@ -106,7 +106,7 @@ def test_sequences_give_back_every_document(spark, tokenizer):
 
 
 def test_no_pieces_and_pieces_that_fit_nowhere(spark):
-    assert queries.sequence_layout(documents(spark, [])).collect() == []
+    assert packing.pack_pieces(queries.checksummed_pieces(documents(spark, []))).collect() == []
     pieces = spark.createDataFrame([(None, 7), (0, 7), (9, 7), (8, 7)], "length int, offset int")
     placed = packing.pack_pieces(pieces, 8).select("length", "sequence_id", "offset")
     assert_rows(placed, [(None, None, None), (0, None, None), (9, None, None), (8, 0, 0)])

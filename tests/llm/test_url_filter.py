@@ -51,10 +51,8 @@ def test_a_log_becomes_intervals(spark):
 def test_verdicts_equal_replaying_the_log(spark, broadcast):
     rng = random.Random(0)
     hosts, paths = ["a.test", "m.a.test", "x.m.a.test", "ma.test", "b.test"], ["", "/p", "/p/q", "/pq"]
-    log = [
-        (rng.choice("xy"), rng.choice(hosts[:2] + hosts[4:]), rng.choice(paths[:3]), rng.randrange(3), rng.randrange(30))
-        for _ in range(70)
-    ]
+    choices = "xy", hosts[:2] + hosts[4:], paths[:3], range(3), range(30)
+    log = [tuple(map(rng.choice, choices)) for _ in range(70)]
     fetches = [(host, path, number) for host in hosts for path in [*paths, "/p/q/r"] for number in range(-1, 32)]
 
     def replay(host, path, number):
