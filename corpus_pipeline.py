@@ -7,16 +7,19 @@ they have been compared, so that redaction cannot make different documents look
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import drop_contaminated
 from emberline.llm.frames import store
 from emberline.llm.jaccard_join import JaccardJoin
+from emberline.llm.packing import pack_pieces
 from emberline.llm.quality import drop_low_quality, train_quality
-from emberline.llm.queries import sequence_layout
+from emberline.llm.queries import checksummed_pieces
 from emberline.llm.secret_scan import redact_secrets, starter_detector
-from emberline.session import spread
+from emberline.session import get_session, spread
 from emberline.sources.parquet import read_table
 
 
@@ -42,8 +45,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens. A null text is just the end token."""
-    return sequence_layout(spread(docs))
+    """The token ids of every row, in pieces with their places in sequences of 2,048. A null text is one end token."""
+    return pack_pieces(checksummed_pieces(spread(docs)))
 
 
 STAGES = [
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.output)
