@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -111,13 +112,20 @@ def flatten(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
+def _planes(dtype: DTypeLike) -> int:
+    """Numbers are stored byte by byte in order of significance, because their high bytes are nearly all alike."""
+    return np.dtype(dtype).itemsize if np.issubdtype(dtype, np.integer) else 1
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Several arrays as one compressed value, which Spark moves far more cheaply than a row for each element."""
     sizes = np.array([array.nbytes for array in arrays], np.uint32)
-    return sizes.tobytes() + pa.compress(b"".join(array.tobytes() for array in arrays), "zstd", asbytes=True)
+    parts = [array.ravel().view(np.uint8).reshape(-1, _planes(array.dtype)).T.ravel() for array in arrays]
+    return sizes.tobytes() + pa.compress(b"".join(parts), "zstd", asbytes=True)
 
 
-def unpack(payload: bytes, *dtypes: type) -> list[np.ndarray]:
+def unpack(payload: bytes, *dtypes: DTypeLike) -> list[np.ndarray]:
     bounds = offsets_of(np.frombuffer(payload, np.uint32, len(dtypes))).tolist()
-    content = memoryview(pa.decompress(memoryview(payload)[4 * len(dtypes) :], bounds[-1], "zstd", asbytes=True))
-    return [np.frombuffer(content[start:end], dtype) for start, end, dtype in zip(bounds, bounds[1:], dtypes)]
+    content = np.frombuffer(pa.decompress(memoryview(payload)[4 * len(dtypes) :], bounds[-1], "zstd"), np.uint8)
+    parts = zip(bounds, bounds[1:], dtypes)
+    return [content[start:end].reshape(_planes(dtype), -1).T.ravel().view(dtype) for start, end, dtype in parts]

@@ -1,8 +1,8 @@
 """A corpus stored as compressed blocks of documents, and counts of hashed keys across all of them.
 
 Duplicate searches derive a key for every few bytes of text, and nearly all of those keys occur once. A row for each
-would shuffle many times the corpus. Here a block sends each bucket its keys as one value, five bytes a key, and gets
-back one byte a key in the same order. Positions never travel, because the block derives its keys again.
+would shuffle many times the corpus. Here a block sends its distinct keys in parcels, at about four bytes a key, and
+hears back only of those that are shared. Positions never travel, because the block derives its keys again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from emberline import storage
 from emberline.llm.arrays import pack, run_heads, scale_hashes, unpack
 from emberline.llm.frames import store
+from emberline.llm.parcels import PARCELS_TYPE, Route, as_records, at_stations, unwrap
 from emberline.llm.texts import Texts, slices
 from emberline.session import new_folder, ship_library, shuffle_partitions
 
@@ -28,9 +29,10 @@ BLOCK_BYTES = 8 << 20
 ROW_BITS = 16
 BLOCK_BITS = 37
 _BLOCKS_PER_TASK = 1 << 14
-_BLOCKS_PER_COUNTING_BUCKET = 4
 # Counts come back on a logarithmic scale with this many steps for each doubling.
 _STEPS_PER_DOUBLING = 8
+_KEY = np.dtype([("to", "i8"), ("block", "i8"), ("place", "u4"), ("tag", "u4"), ("count", "u1")])
+_COUNT = np.dtype([("to", "i8"), ("place", "u4"), ("level", "u1")])
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,11 @@ class Block:
         ids, offsets, id_is_null, data = unpack(rows["payload"][row].as_py(), np.int64, np.int64, bool, np.uint8)
         return cls(rows["block"][row].as_py(), ids, id_is_null, Texts(data, offsets))
 
+    @property
+    def own_station(self) -> int:
+        """Where the block sends notes to itself. They come back unopened, beside the answers from the buckets."""
+        return -1 - self.number
+
     def id_column(self) -> pa.Array:
         return pa.array(self.ids, mask=self.id_is_null)
 
@@ -63,25 +70,32 @@ class Corpus:
         blocks = rows.mapInArrow(partial(_cut, block_bytes), "block long, n_bytes long, payload binary")
         self._folder = new_folder(docs.sparkSession, "blocks")
         self._blocks = store(blocks, self._folder)
-        self._full_blocks = (self._blocks.agg(F.sum("n_bytes")).first()[0] or 0) / block_bytes
-
-    def buckets(self, blocks_each: int) -> int:
-        """A number of hash buckets at which each gets no more than ``blocks_each`` blocks' worth of data."""
-        return max(math.ceil(self._full_blocks / blocks_each), shuffle_partitions(self._blocks.sparkSession))
+        total_bytes = self._blocks.agg(F.sum("n_bytes")).first()[0] or 0
+        # A bucket gets about as much as one full block sends.
+        self.buckets = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
+        self.route = Route.among(self.buckets)
 
     def count_keys(self, keys_of: KeysOf) -> DataFrame:
-        """Messages from which ``key_counts`` reads. ``keys_of`` gives a block's hashes and the row of each."""
-        announce = partial(_announce, keys_of, self.buckets(_BLOCKS_PER_COUNTING_BUCKET))
-        announced = self._blocks.mapInArrow(announce, "block long, bucket long, tags binary, counts binary")
-        return announced.groupBy("bucket").applyInArrow(_tally, "block long, bucket long, levels binary")
+        """Parcels from which ``key_counts`` reads. ``keys_of`` gives a block's hashes and the row of each."""
+        announced = self._blocks.mapInArrow(partial(_announce, keys_of, self.route, self.buckets), PARCELS_TYPE)
+        return self.ask_buckets(announced, _KEY, _tally, _COUNT)
+
+    def ask_buckets(
+        self, sent: DataFrame, question: np.dtype, respond: Callable[[np.ndarray], np.ndarray], answer: np.dtype
+    ) -> DataFrame:
+        """Call ``respond`` with each bucket's records, and take the records that it returns back to their blocks."""
+        route = self.route
+        arrived = route.carry(sent, question)
+        return route.carry(at_stations(arrived, question, lambda asked, at: route.send(respond(asked), at)), answer)
 
-    def deliver(self, messages: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``work`` with each block and the ``messages`` whose ``block`` column names it."""
+    def deliver(self, parcels: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``work`` with each block and its parcels: those for its number, and those for its ``own_station``."""
 
         def meet(stored: pa.Table, received: pa.Table) -> pa.Table:
             return work(Block.read(stored, 0), received)
 
-        return self._blocks.groupBy(F.col("block")).cogroup(messages.groupBy(F.col("block"))).applyInArrow(meet, schema)
+        addressed = parcels.withColumn("block", F.greatest("station", -1 - F.col("station")))
+        return self._blocks.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(meet, schema)
 
     def discard(self) -> None:
         """Remove this copy of the corpus, once everything made from it has been stored."""
@@ -89,12 +103,13 @@ class Corpus:
         filesystem.delete_dir(path)
 
 
-def key_counts(keys: np.ndarray, messages: pa.Table) -> np.ndarray:
+def key_counts(keys: np.ndarray, parcels: pa.Table) -> np.ndarray:
     """Roughly how often each of a block's keys occurs in the corpus.
 
     A key has the same count in every block, and the count is above 1 whenever two documents hold the key.
     """
-    levels = Texts.of(messages.sort_by("bucket")["levels"]).data
+    answers, levels = unwrap(parcels, _COUNT), np.zeros(len(keys), np.uint8)
+    levels[answers["place"]] = answers["level"]
     return np.exp2(np.arange(256) / _STEPS_PER_DOUBLING)[levels[np.unique(keys, return_inverse=True)[1]]]
 
 
@@ -124,7 +139,9 @@ def _cut(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"block": [first + ordinal], "n_bytes": [len(texts.data)], "payload": [payload]})
 
 
-def _announce(keys_of: KeysOf, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _announce(
+    keys_of: KeysOf, route: Route, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A key's high bits choose its bucket and its low bits name it there. A clash of both can only raise a count."""
     for block in (Block.read(batch, row) for batch in batches for row in range(len(batch))):
         keys, rows = keys_of(block.texts)
@@ -133,21 +150,14 @@ def _announce(keys_of: KeysOf, buckets: int, batches: Iterator[pa.RecordBatch])
         firsts = np.flatnonzero(run_heads(keys))
         in_one_row = np.minimum.reduceat(rows, firsts) == np.maximum.reduceat(rows, firsts)
         counts = np.where(in_one_row, 1, np.minimum(np.diff(firsts, append=len(keys)), 255))
-        bucket = scale_hashes(keys[firsts], buckets)
-        cuts = np.append(np.flatnonzero(run_heads(bucket)), len(bucket))
-        yield pa.record_batch(
-            {
-                "block": np.full(len(cuts) - 1, block.number),
-                "bucket": bucket[cuts[:-1]],
-                "tags": Texts(keys[firsts].astype(np.uint32).view(np.uint8), 4 * cuts).column(),
-                "counts": Texts(counts.astype(np.uint8), cuts).column(),
-            }
-        )
-
-
-def _tally(announced: pa.Table) -> pa.Table:
-    counts = Texts.of(announced["counts"])
-    which = np.unique(Texts.of(announced["tags"]).data.view(np.uint32), return_inverse=True)[1]
-    levels = np.minimum(np.ceil(_STEPS_PER_DOUBLING * np.log2(np.bincount(which, counts.data))), 255)
-    answers = Texts(levels.astype(np.uint8)[which], counts.offsets)
-    return announced.select(["block", "bucket"]).append_column("levels", answers.column())
+        distinct = keys[firsts]
+        fields = {"block": block.number, "place": np.arange(len(distinct)), "tag": distinct, "count": counts}
+        yield from route.send(as_records(_KEY, scale_hashes(distinct, buckets), **fields), block.number).to_batches()
+
+
+def _tally(keys: np.ndarray) -> np.ndarray:
+    which = np.unique(keys["tag"], return_inverse=True)[1]
+    totals = np.bincount(which, keys["count"])[which]
+    shared = np.flatnonzero(totals > 1)
+    levels = np.minimum(np.ceil(_STEPS_PER_DOUBLING * np.log2(totals[shared])), 255)
+    return as_records(_COUNT, keys["block"][shared], place=keys["place"][shared], level=levels)

@@ -15,7 +15,6 @@ Hashes only decide where a suffix goes. Whether two windows are equal is decided
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import arrays
 from emberline.llm.blocks import BLOCK_BYTES, Block, Corpus, key_counts
-from emberline.llm.frames import store
+from emberline.llm.parcels import PARCELS, PARCELS_TYPE, Route, as_records, unwrap, wrap
 from emberline.llm.suffix_array import SuffixSorter
 from emberline.llm.texts import BYTE_MASKS, Texts
 
@@ -34,11 +33,9 @@ from emberline.llm.texts import BYTE_MASKS, Texts
 _MAX_WINDOWS = 32
 # Positions within a scanned stretch must fit into 16 bits.
 _SCAN_BYTES = (1 << 16) - _MAX_WINDOWS
-_SEGMENTS_AT_ONCE = 1 << 18
-# The bucket of the notes in which a block keeps where its posted segments stand.
-_OWN_NOTES = -1
-_MESSAGE = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "payload": pa.binary()})
-_MESSAGE_TYPE = "block long, bucket long, payload binary"
+_SEGMENTS_AT_ONCE = 1 << 17
+_NOTE = np.dtype([("to", "i8"), ("start", "i8"), ("segment", "i4"), ("mask", "u4")])
+_REPORT = np.dtype([("to", "i8"), ("segment", "i4"), ("mask", "u4")])
 _RESULT_TYPE = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -61,18 +58,24 @@ def remove_repeated_passages(
         segments = _Segments.of(texts, min_bytes)
         return segments.anchors, segments.rows
 
-    def search(posted: pa.Table) -> pa.Table:
-        return _search_bucket(min_bytes, posted)
-
     corpus = Corpus(docs, block_bytes)
-    post = partial(_post_segments, min_bytes, crowded, corpus.buckets(1))
-    posted = store(corpus.deliver(corpus.count_keys(anchors), post, _MESSAGE_TYPE))
-    is_note = F.col("bucket") == _OWN_NOTES
-    reports = posted.where(~is_note).groupBy("bucket").applyInArrow(search, _MESSAGE_TYPE)
-    result = corpus.deliver(reports.union(posted.where(is_note)), partial(_cut_out, min_bytes), _RESULT_TYPE)
+    post = partial(_post_segments, min_bytes, crowded, corpus.route, corpus.buckets)
+    posted = corpus.deliver(corpus.count_keys(anchors), post, PARCELS_TYPE)
+    reports = corpus.ask_buckets(posted, _piece_type(min_bytes), partial(_search_bucket, min_bytes), _REPORT)
+    result = corpus.deliver(reports, partial(_cut_out, min_bytes), _RESULT_TYPE)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _choices(length: int) -> int:
+    """How many positions of a window can be its anchor, which is also the most windows that a segment has."""
+    return min(length // 2 + 1, _MAX_WINDOWS)
+
+
+def _piece_type(length: int) -> np.dtype:
+    origin = [("block", "i8"), ("id", "i8"), ("segment", "i4"), ("shift", "u1")]
+    return np.dtype([("to", "i8"), *origin, ("content", f"V{length + _choices(length)}")])
+
+
 @dataclass(frozen=True)
 class _Segments:
     """For each segment its first window's position, its number of windows, its anchor's hash and its document."""
@@ -84,7 +87,7 @@ class _Segments:
 
     @classmethod
     def of(cls, texts: Texts, length: int) -> _Segments:
-        choices = min(length // 2 + 1, _MAX_WINDOWS)
+        choices = _choices(length)
         anchor_bytes = length - choices + 1
         total = max(len(texts.data) - length + 1, 0)
         starts, places = _minimizers(texts, total, choices, min(anchor_bytes, 8))
@@ -129,55 +132,67 @@ def _all_windows(windows: np.ndarray) -> np.ndarray:
     return ((1 << windows.astype(np.int64)) - 1).astype(np.uint32)
 
 
-def _post_segments(length: int, crowded: int, buckets: int, block: Block, tallies: pa.Table) -> pa.Table:
-    """Send each distinct shared segment to its bucket with the smallest id that holds it in this block."""
-    segments = _Segments.of(block.texts, length)
+def _post_segments(length: int, crowded: int, route: Route, buckets: int, block: Block, tallies: pa.Table) -> pa.Table:
+    """Send each distinct shared segment to its bucket with the smallest id that holds it here, and note its places."""
+    texts, segments = block.texts, _Segments.of(block.texts, length)
     counts = key_counts(segments.anchors, tallies)
     shared = np.flatnonzero(counts > 1)
-    messages = []
+    parcels = [PARCELS.empty_table()]
     for base in range(0, len(shared), _SEGMENTS_AT_ONCE):
         chosen = shared[base : base + _SEGMENTS_AT_ONCE]
         found = segments.take(chosen)
-        encoded = block.texts.excerpts(found.starts, found.windows + length - 1).column().dictionary_encode()
-        which, distinct, ids = encoded.indices.to_numpy(), len(encoded.dictionary), block.ids[found.rows]
-        earliest = arrays.group_minimum(ids, which, distinct)
-        known_repeats = _all_windows(found.windows) * (ids > earliest[which])
-        messages.append((_OWN_NOTES, arrays.pack(found.starts, (base + which).astype(np.int32), known_repeats)))
-        firsts = arrays.group_minimum(chosen, which, distinct)
-        is_crowded = counts[firsts] >= crowded
-        messages += _deal(block.texts, segments.take(firsts), is_crowded, earliest, base, length, buckets)
-    rows = [{"block": block.number, "bucket": bucket, "payload": payload} for bucket, payload in messages]
-    return pa.Table.from_pylist(rows, _MESSAGE)
-
-
-def _deal(
-    texts: Texts, segments: _Segments, is_crowded: np.ndarray, ids: np.ndarray, base: int, length: int, buckets: int
-) -> Iterator[tuple[int, bytes]]:
-    """One payload for each bucket. A piece is a whole segment, or one window of a crowded one."""
-    pieces = np.where(is_crowded, segments.windows, 1)
-    segment, shifts = arrays.owners(arrays.offsets_of(pieces)), arrays.ranges(0, pieces)
-    single, starts, routes = is_crowded[segment], segments.starts[segment] + shifts, segments.anchors[segment]
-    windows = np.where(single, 1, segments.windows[segment])
-    routes[single] = _hash_at(texts, starts[single], length)
-    for bucket, part in arrays.grouped(arrays.scale_hashes(routes, buckets)):
-        content = texts.excerpts(starts[part], windows[part] + length - 1).data
-        small = shifts[part].astype(np.uint8), windows[part].astype(np.uint8)
-        yield bucket, arrays.pack(ids[segment[part]], base + segment[part], *small, content)
-
-
-def _search_bucket(length: int, posted: pa.Table) -> pa.Table:
-    """Answer each message with the numbers of its segments that hold repeats, and a mask of the repeated windows."""
-    parts = [arrays.unpack(payload.as_py(), np.int64, np.int32, *[np.uint8] * 3) for payload in posted["payload"]]
-    bounds = arrays.offsets_of([len(part[0]) for part in parts])
-    ids, numbers, shifts, windows, content = map(np.concatenate, zip(*parts))
-    encoded = Texts(content, arrays.offsets_of(windows.astype(np.int64) + length - 1)).column().dictionary_encode()
+        which, firsts = _distinct(_contents(texts, found.starts, found.windows, length))
+        ids = block.ids[found.rows]
+        earliest = arrays.group_minimum(ids, which, len(firsts))
+        known = _all_windows(found.windows) * (ids > earliest[which])
+        home = np.full(len(chosen), block.own_station)
+        parcels.append(wrap(as_records(_NOTE, home, start=found.starts, segment=base + which, mask=known), home))
+
+        # A piece is a whole segment, or one window of a crowded one.
+        found, is_crowded = found.take(firsts), counts[chosen[firsts]] >= crowded
+        pieces = np.where(is_crowded, found.windows, 1)
+        segment, shifts = arrays.owners(arrays.offsets_of(pieces)), arrays.ranges(0, pieces)
+        single, starts, keys = is_crowded[segment], found.starts[segment] + shifts, found.anchors[segment]
+        keys[single] = _hash_at(texts, starts[single], length)
+        content = _contents(texts, starts, np.where(single, 1, found.windows[segment]), length)
+        origin = {"block": block.number, "id": earliest[segment], "segment": base + segment, "shift": shifts}
+        records = as_records(_piece_type(length), arrays.scale_hashes(keys, buckets), **origin, content=content)
+        parcels.append(route.send(records, block.number))
+    return pa.concat_tables(parcels)
+
+
+def _in_use(windows: np.ndarray, length: int) -> np.ndarray:
+    """Which bytes of each piece's content are text."""
+    return np.arange(length + _choices(length), dtype=np.int32) < windows.astype(np.int32)[:, None] + (length - 1)
+
+
+def _contents(texts: Texts, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """Pieces as values of one width: their bytes, zeros, and last their number of windows."""
+    matrix = texts.excerpts(starts, length + _choices(length))
+    matrix *= _in_use(windows, length)
+    matrix[:, -1] = windows
+    return matrix.view(f"V{matrix.shape[1]}").ravel()
+
+
+def _distinct(contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which distinct value each one is, and where each distinct value first stands."""
+    values = pa.Array.from_buffers(pa.binary(contents.itemsize), len(contents), [None, pa.py_buffer(contents.ravel())])
+    encoded = values.dictionary_encode()
     which = encoded.indices.to_numpy()
-    earliest = arrays.group_minimum(ids, which, len(encoded.dictionary))
-    repeated = _repeated_windows(Texts.of(encoded.dictionary), earliest, length)
-    masks = np.where(ids > earliest[which], _all_windows(windows), repeated[which]) << shifts
+    return which, arrays.group_minimum(np.arange(len(which)), which, len(encoded.dictionary))
+
+
+def _search_bucket(length: int, pieces: np.ndarray) -> np.ndarray:
+    """Report each piece that holds repeats to its block, with a mask of its segment's repeated windows."""
+    which, firsts = _distinct(pieces["content"])
+    matrix = pieces["content"][firsts].view(np.uint8).reshape(len(firsts), -1)
+    windows = matrix[:, -1].astype(np.int64)
+    texts = Texts(matrix[_in_use(windows, length)], arrays.offsets_of(windows + length - 1))
+    earliest = arrays.group_minimum(pieces["id"], which, len(firsts))
+    repeated = _repeated_windows(texts, earliest, length)
+    masks = np.where(pieces["id"] > earliest[which], _all_windows(windows)[which], repeated[which]) << pieces["shift"]
     hits = np.flatnonzero(masks)
-    reports = [arrays.pack(numbers[part], masks[part]) for part in np.split(hits, np.searchsorted(hits, bounds[1:-1]))]
-    return pa.table([posted["block"], posted["bucket"], reports], schema=_MESSAGE)
+    return as_records(_REPORT, pieces["block"][hits], segment=pieces["segment"][hits], mask=masks[hits])
 
 
 def _repeated_windows(pieces: Texts, ids: np.ndarray, length: int) -> np.ndarray:
@@ -191,27 +206,21 @@ def _repeated_windows(pieces: Texts, ids: np.ndarray, length: int) -> np.ndarray
     return masks
 
 
-def _repeat_starts(size: int, messages: pa.Table) -> np.ndarray:
+def _repeat_starts(size: int, parcels: pa.Table) -> np.ndarray:
     """Whether a repeated window begins at each position of a block."""
-    notes, reports = [], []
-    for bucket, payload in zip(messages["bucket"].to_pylist(), messages["payload"].to_pylist()):
-        if bucket == _OWN_NOTES:
-            notes.append(arrays.unpack(payload, np.int64, np.int32, np.uint32))
-        else:
-            reports.append(arrays.unpack(payload, np.int32, np.uint32))
-    reported = np.zeros(sum(len(note[0]) for note in notes), np.uint32)
-    for numbers, masks in reports:
-        np.add.at(reported, numbers, masks)
-    begins = np.zeros(size, bool)
-    for starts, numbers, known in notes:
-        bits = np.flatnonzero(np.unpackbits((known | reported[numbers]).view(np.uint8), bitorder="little").view(bool))
-        begins[starts[bits // _MAX_WINDOWS] + (bits & _MAX_WINDOWS - 1)] = True
+    is_note = parcels["station"].to_numpy() < 0
+    notes, reports = unwrap(parcels.filter(is_note), _NOTE), unwrap(parcels.filter(~is_note), _REPORT)
+    reported, begins = np.zeros(len(notes), np.uint32), np.zeros(size, bool)
+    np.add.at(reported, reports["segment"], reports["mask"])
+    masks = notes["mask"] | reported[notes["segment"]]
+    for window in range(_MAX_WINDOWS):
+        begins[notes["start"][masks >> window & 1 == 1] + window] = True
     return begins
 
 
-def _cut_out(length: int, block: Block, messages: pa.Table) -> pa.Table:
+def _cut_out(length: int, block: Block, parcels: pa.Table) -> pa.Table:
     texts = block.texts
-    edges = np.flatnonzero(np.diff(_repeat_starts(len(texts.data), messages), prepend=False, append=False))
+    edges = np.flatnonzero(np.diff(_repeat_starts(len(texts.data), parcels), prepend=False, append=False))
     # Single bytes can be repeats on both sides of a document's end, so runs are cut there.
     crossed = np.unique(texts.offsets[np.searchsorted(edges, texts.offsets) % 2 == 1])
     edges = np.sort(np.concatenate([edges, *[np.setdiff1d(crossed, edges)] * 2]))

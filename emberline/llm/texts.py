@@ -63,11 +63,9 @@ class Texts:
         """The eight bytes from each position as one little-endian number. Bytes just beyond the end read as zero."""
         return np.ndarray(len(self._padded) - 7, "<u8", self._padded, strides=(1,))
 
-    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
-        """Copies of stretches of nearly equal length, which may overlap."""
-        width = int(lengths.max(initial=1))
-        matrix = sliding_window_view(self._padded, width)[starts]
-        return Texts(matrix[np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]], offsets_of(lengths))
+    def excerpts(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A matrix of the ``width`` bytes from each start."""
+        return sliding_window_view(self._padded, width)[starts]
 
     def not_blank(self) -> np.ndarray:
         """Whether each byte is other than ASCII white space."""

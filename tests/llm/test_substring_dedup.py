@@ -67,8 +67,11 @@ def test_repeats_are_the_groups_of_equal_windows(content, length):
     assert [sorted(run) for run in runs if len(run)] == [group for group in groups if len(group) > 1]
 
 
-@pytest.mark.parametrize(("length", "crowded"), [(50, 1024), (50, 3), (1, 1024), (9, 5), (130, 4)])
-def test_removal_equals_brute_force(spark, length, crowded):
+@pytest.mark.parametrize(
+    ("length", "crowded", "fan_out"), [(50, 1024, 512), (50, 3, 5), (1, 1024, 512), (9, 5, 20), (130, 4, 512)]
+)
+def test_removal_equals_brute_force(spark, length, crowded, fan_out, monkeypatch):
+    monkeypatch.setattr("emberline.llm.parcels.FAN_OUT", fan_out)
     rng, passages = random.Random(length), [prose(40, seed) for seed in range(6)]
 
     def excerpt():
