@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.joins import join_stored
+from emberline.operators.joins import join_stored, tiled_join
 from emberline.session import freeze, materialize
 
 # A small frontier takes several hops between checkpoints, which saves jobs. A large one is checked against the known
@@ -40,7 +40,9 @@ def _walk(edges: DataFrame, starts: DataFrame, max_distance: int | None) -> Data
         settled, found = distance, []
         while len(found) < hops and distance != max_distance:
             distance += 1
-            arrivals = frontier.join(steps, "node").selectExpr("team", "source AS node", "bits")
+            # A large frontier can bring many teams to one hub. Their pairs are then made in tiles.
+            arrivals = tiled_join(frontier, steps, ["node"]) if hops == 1 else frontier.join(steps, "node")
+            arrivals = arrivals.selectExpr("team", "source AS node", "bits")
             frontier = arrivals.groupBy("team", "node").agg(F.bit_or("bits").alias("bits"))
             found.append(frontier.withColumn("distance", F.lit(distance)))
         new, known = reduce(DataFrame.union, found), reduce(DataFrame.union, levels)
@@ -86,4 +88,5 @@ def upstream_edges(edges: DataFrame, starts: DataFrame, max_distance: int) -> Da
         raise ValueError("The greatest distance must be at least 1")
     edges = _distinct_edges(edges)
     targets = _walk(edges, starts, max_distance - 1).withColumnRenamed("node", "target")
-    return targets.join(edges, "target").select("start", "source", "target", (F.col("distance") + 1).alias("distance"))
+    found = tiled_join(targets, edges, ["target"])
+    return found.select("start", "source", "target", (F.col("distance") + 1).alias("distance"))

@@ -93,8 +93,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
+    """Change one session setting for the length of a block. Of overlapping blocks, only the first restores it."""
     earlier = spark.conf.get(key)
+    if earlier == value:
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield

@@ -83,7 +83,7 @@ def _distances(edges, start):
     return found
 
 
-def test_lineage_equals_a_local_search(spark):
+def test_lineage_equals_a_local_search(spark, monkeypatch):
     draw = random.Random(4).randrange
     chain = [(n + 1, n) for n in range(100, 170)]
     edges = [
@@ -107,3 +107,5 @@ def test_lineage_equals_a_local_search(spark):
     near = [(name, a, b, hops + 1) for name, node, hops in reached for a, b in set(edges) if b == node and hops < 2]
     assert_rows(lineage.upstream_edges(frame, starts, 2), near)
     assert_rows(lineage.ancestors(lineage.reverse(frame), starts.where("start = 130"), 1), [(130, 129, 1)])
+    monkeypatch.setattr(lineage, "_SMALL_FRONTIER", 0)
+    assert_rows(lineage.ancestors(frame, starts, 3), [row for row in reached if 0 < row[2] <= 3])
