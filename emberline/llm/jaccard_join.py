@@ -31,7 +31,7 @@ from emberline.llm.components import connected_components, spanning_links
 from emberline.llm.frames import store, with_group_values
 from emberline.llm.partenum import Signatures, shingle_sets
 from emberline.llm.texts import Texts
-from emberline.session import unique_name
+from emberline.session import shuffle_partitions, unique_name
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
@@ -40,6 +40,7 @@ _SET_TYPE = """node long, doc_id long, row_key string, n_shingles long, digest_h
     may_link boolean, signatures array<long>, shingles array<long>"""
 # A set weighs its size plus this, which also bounds the number of small sets in a tile.
 _SET_WEIGHT = 256
+_LEAST_CHUNK_WEIGHT = 1 << 15
 _MATRIX_COLUMNS = 2048
 
 
@@ -140,12 +141,15 @@ class JaccardJoin:
         """Links between guests of one host, unless both are settled. The unsettled ones fill the first chunks."""
 
         def chunks(condition: Column) -> Column:
-            return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / self._tile_weight)
+            return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / chunk_weight)
 
         def compare(tile: pa.Table) -> pa.Table:
             return _tile_links(tile, threshold, spanning)
 
-        threshold = self._threshold
+        threshold, partitions = self._threshold, shuffle_partitions(self._guests.sparkSession)
+        # Large tiles copy each set less often, but none should be more than a partition's share of the work.
+        share = (self._guests.agg(F.sum("weight")).first()[0] or 0) // partitions
+        chunk_weight = min(self._tile_weight, max(share, _LEAST_CHUNK_WEIGHT))
         sizes = chunks(~is_settled).alias("open"), chunks(is_settled).alias("settled"), F.count("*").alias("guests")
         guests = with_group_values(self._guests, ["host"], *sizes).where("open > 0 AND guests > 1")
         draw = F.xxhash64("node")
