@@ -19,6 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes into buffers and plan texts.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

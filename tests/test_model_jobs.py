@@ -193,7 +193,7 @@ def test_value_baseline(spark, data):
 
 
 def test_monthly_scoring_and_the_monitor_of_the_whole_lifecycle_agree(spark, data):
-    result = lifetime_value.ltv_monthly_scoring(spark, data)
+    result = lifetime_value.ltv_monthly_scoring(spark, data, depth=2)
     stamp = "if(year_month = '202411', TIMESTAMP '2024-12-01', TIMESTAMP '2025-01-01') AS prediction_timestamp"
     expected = f"SELECT email, year_month, life_time_value, {stamp} FROM shop_values WHERE {NEW_MONTHS}"
     assert_matches_sql(result.drop(lifetime_value.PREDICTION), expected, data)
@@ -201,7 +201,7 @@ def test_monthly_scoring_and_the_monitor_of_the_whole_lifecycle_agree(spark, dat
     assert np.isfinite(rows.life_time_value_prediction).all()
 
     training_mean = _scalar(data, f"SELECT avg(life_time_value) {EXAMPLES} AND ({NEW_MONTHS}) IS NOT TRUE")
-    monitor = lifetime_value.ltv_lifecycle(spark, data).orderBy("window_day").collect()
+    monitor = lifetime_value.ltv_lifecycle(spark, data, depth=2).orderBy("window_day").collect()
     assert [day.window_day for day in monitor] == [dt.date(2024, 12, 1), dt.date(2025, 1, 1)]
     for day, (_, month) in zip(monitor, rows.groupby("year_month")):
         actual = month.life_time_value
@@ -229,7 +229,7 @@ def test_the_better_version_becomes_the_default(spark, small_data, tmp_path):
 
 
 def test_value_explanations_on_damaged_tables(spark, rough_data):
-    rows = lifetime_value.ltv_explain(spark, rough_data).toPandas()
+    rows = lifetime_value.ltv_explain(spark, rough_data, depth=2).toPandas()
     assert len(rows) == _scalar(rough_data, "SELECT count(*) FROM shop_members")
     parts = rows.filter(like="_explanation")
     assert parts.shape[1] == 8 and np.allclose(rows.base_value + parts.sum(axis=1), rows.prediction)
@@ -240,7 +240,7 @@ def test_value_explanations_on_damaged_tables(spark, rough_data):
 
 
 def test_grid_search(spark, data):
-    grid = lifetime_value.ltv_grid_search(spark, data).toPandas()
+    grid = lifetime_value.ltv_grid_search(spark, data, depth=2).toPandas()
     assert sorted(zip(grid.n_estimators, grid.learning_rate)) == [
         (n, r) for n in (100, 200, 300, 400) for r in (0.1, 0.2, 0.3)
     ]
