@@ -4,15 +4,15 @@ Abuse often names a group, so an ordinary classifier learns that the name is abu
 the group. Here each labelled sentence with an identity term is paired with copies in which the term is swapped, and
 the squared change of the logit is added to the loss (counterfactual logit pairing; Garg and others, 2019).
 
-The classifier is a sparse logistic regression on which words and word beginnings a text holds, so an insult counts
-the same in a long text as in a short one, and the forms of a word share their evidence.
+The classifier is a sparse logistic regression on which words and word beginnings a text holds, once or repeatedly.
+An insult thus counts the same in a long text as in a short one, and the forms of a word share their evidence.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from random import Random
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
-from emberline.llm.frames import bounded_sample, labelled_sample, over_texts, store
+from emberline.llm.frames import labelled_sample, over_texts, store
 from emberline.llm.texts import BYTE_MASKS, Words, folded_words, portions
 from emberline.session import ship_library
 
@@ -39,22 +39,42 @@ IDENTITY_TERMS = tuple(
 NEUTRAL_TERM = "people"
 
 _STEM_BYTES = (4, 5, 6, 7)
+# The bit of a feature's hash which says that the text holds the string more than once.
+_REPEATED = np.uint64(1)
 _LEAST_DOCUMENTS = 3
 _LEAST_LIFT = 2.0
 _MAX_PASSES = 60
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
+_CHANGES = pa.list_(pa.struct({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())}))
+_CHANGES_TYPE = "array<struct<lost: array<int>, gained: array<int>>>"
+
+
+class Vocabulary:
+    """A set of features, numbered in the order of their ``hashes``."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.sort(hashes)
+        self._features, self._strings = arrays.HashIndex(self.hashes), arrays.HashIndex(np.unique(hashes & ~_REPEATED))
+
+    def of(self, column: pa.Array) -> pa.ListArray:
+        """The numbers of each text's features."""
+        found = []
+        for hashes, rows in _strings(folded_words(column)):
+            hits = self._strings.find(hashes)[0]
+            found.append((hashes[hits], rows[hits]))
+        features, offsets = _features(found, len(column))
+        hits, numbers = self._features.find(features)
+        return arrays.list_column(numbers.astype(np.int32), np.searchsorted(hits, offsets))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each feature that ``index`` holds."""
-
-    index: arrays.HashIndex
+    vocabulary: Vocabulary
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, column: pa.Array) -> pa.Array:
-        features, offsets = _known_features(self.index, column)
+        features, offsets = arrays.flatten(self.vocabulary.of(column))
         return pa.array(arrays.sigmoid(self.intercept + arrays.row_sums(self.weights[features], offsets)))
 
 
@@ -69,26 +89,23 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents that ``labels`` (``doc_id``, ``toxic``) marks 1 or 0, whole texts only.
 
-    Each sentence with an identity term is paired with the neutral term and ``swaps`` others in its place; at most
-    ``max_rows`` distinct sentences are used. ``pairing`` weighs a sentence's mean squared logit change against one
-    document's loss, and 0 gives an ordinary classifier. The ``max_features`` features that are most telling of
-    toxicity enter the fit. Null labels are ignored, and without labels every text scores a tenth.
+    A document's sentences with identity terms are paired with copies that have the neutral term and ``swaps`` others
+    instead. ``pairing`` weighs their mean squared logit change against the document's loss, and 0 gives an ordinary
+    classifier. The ``max_features`` features that are most telling of toxicity enter the fit. Null labels are ignored,
+    and without labels every text scores a tenth.
     """
     ship_library(docs.sparkSession)
     sample = store(labelled_sample(docs, labels, "toxic", max_rows))
     telling = _telling_features(sample, max_features)
-    index = arrays.HashIndex(np.sort(telling))
+    vocabulary = Vocabulary(telling)
+    rows = sample.select("doc_id", "label", over_texts(sample, vocabulary.of, "array<int>").alias("features"))
 
-    def listed(column: pa.Array) -> pa.Array:
-        return arrays.list_column(*_known_features(index, column))
-
-    rows = sample.select("doc_id", "label", over_texts(sample, listed, "array<int>").alias("features"))
-    rows = rows.toArrow().sort_by("doc_id")
-    changes = _counterfactual_changes(sample, index, identity_terms, swaps, max_rows)
-    order = np.searchsorted(index.hashes, telling)
-    weights, intercept = _fit(rows, changes, pairing / (swaps + 1), order)
+    changes = over_texts(sample, partial(_counterfactual_changes, vocabulary, identity_terms, swaps), _CHANGES_TYPE)
+    changes = sample.select(changes.alias("changes")).select(F.inline("changes")).groupBy("lost", "gained").count()
+    order = np.searchsorted(vocabulary.hashes, telling)
+    weights, intercept = _fit(rows.toArrow().sort_by("doc_id"), changes.toArrow(), pairing / (swaps + 1), order)
     used = np.flatnonzero(weights)
-    return ToxicityModel(arrays.HashIndex(index.hashes[used]), weights[used], intercept)
+    return ToxicityModel(Vocabulary(vocabulary.hashes[used]), weights[used], intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,44 +115,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def swap_identities(sentence: str, terms: Sequence[str], swaps: int) -> list[str]:
     """Copies of a sentence with all its identity terms replaced: by the neutral term, and by ``swaps`` drawn ones."""
-    pattern, random = re.compile(_mention(terms)), Random(zlib.crc32(sentence.encode()))
+    pattern, random = _mention(terms), Random(zlib.crc32(sentence.encode()))
     return [pattern.sub(term, sentence) for term in (NEUTRAL_TERM, *random.choices(terms, k=swaps))]
 
 
-def _mention(terms: Sequence[str]) -> str:
-    return rf"(?iu)\b(?:{'|'.join(map(re.escape, terms)) or '(?!)'})\b"
+def _mention(terms: Sequence[str]) -> re.Pattern:
+    return re.compile(rf"\b(?:{'|'.join(map(re.escape, terms)) or '(?!)'})\b", re.IGNORECASE)
 
 
-def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _strings(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the whole words and of their beginnings, each with its text."""
-    rows, leads = arrays.owners(words.offsets), words.texts.octets[words.starts]
-    yield words.hashes, rows
-    lengths = words.lengths
+    rows, leads, lengths = arrays.owners(words.offsets), words.texts.octets[words.starts], words.lengths
+    yield words.hashes & ~_REPEATED, rows
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(lengths >= size)
         rows, leads, lengths = rows[long_enough], leads[long_enough], lengths[long_enough]
-        yield arrays.mix(leads & BYTE_MASKS[size]), rows
-
-
-def _by_row(found: list[tuple[np.ndarray, np.ndarray]], count: int) -> tuple[np.ndarray, np.ndarray]:
-    values, rows = map(np.concatenate, zip(*found))
-    offsets = arrays.offsets_of(np.bincount(rows, minlength=count))
-    return arrays.row_sets(values[np.argsort(rows, kind="stable")], offsets)
+        yield arrays.mix(leads & BYTE_MASKS[size]) & ~_REPEATED, rows
 
 
-def _known_features(index: arrays.HashIndex, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``index`` of each text's distinct features, with their offsets."""
-    found = []
-    for hashes, rows in _features(folded_words(column)):
-        hits, places = index.find(hashes)
-        found.append((places.astype(np.int32), rows[hits]))
-    return _by_row(found, len(column))
+def _features(strings: Iterable[tuple[np.ndarray, np.ndarray]], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each of ``count`` texts has one feature for each of its strings, and another for each that it repeats."""
+    hashes, rows = map(np.concatenate, zip(*strings))
+    order = np.argsort(hashes)
+    order = order[np.argsort(rows[order].astype(np.min_scalar_type(count)), kind="stable")]
+    hashes, is_new_row = hashes[order], arrays.run_heads(rows[order])
+    hashes[~(arrays.run_heads(hashes) | is_new_row)] |= _REPEATED
+    distinct = arrays.run_heads(hashes) | is_new_row
+    return hashes[distinct], arrays.offsets_of(np.bincount(rows[order[distinct]], minlength=count))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch[rows] for rows in portions(batch["text"], 4 << 20)):
-            hashes, offsets = _by_row(list(_features(folded_words(part["text"]))), len(part))
+            hashes, offsets = _features(_strings(folded_words(part["text"])), len(part))
             features, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
             toxic = np.bincount(which, np.repeat(part["label"].to_numpy(), np.diff(offsets))).astype(float)
             yield pa.record_batch({"feature": features.view(np.int64), "n": counts, "toxic": toxic})
@@ -157,28 +169,17 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
 
 
-def _counterfactual_changes(
-    sample: DataFrame, index: arrays.HashIndex, terms: Sequence[str], swaps: int, max_rows: int
-) -> pa.Table:
-    """The distinct ways in which swaps change a sentence's features, as ``lost`` and ``gained``, with a ``count``."""
-    mentions = F.col("text").rlike(_mention(terms))
-    sentences = sample.where(mentions).select(F.explode(F.split("text", _SENTENCE_END)).alias("text"))
-    sentences = store(sentences.where(mentions).groupBy("text").count())
-    sentences = bounded_sample(sentences, ["text"], max_rows)
-    change_type = "array<struct<lost: array<int>, gained: array<int>>>"
-    changes = over_texts(sentences, partial(_feature_changes, index, terms, swaps), change_type)
-    pairs = sentences.select("count", changes.alias("changes")).select("count", F.inline("changes"))
-    return pairs.groupBy("lost", "gained").agg(F.sum("count").alias("count")).toArrow()
-
-
-def _feature_changes(index: arrays.HashIndex, terms: Sequence[str], swaps: int, sentences: pa.Array) -> pa.Array:
-    versions = [text for given in sentences.to_pylist() for text in (given, *swap_identities(given, terms, swaps))]
-    sets = list(map(set, arrays.list_column(*_known_features(index, pa.array(versions))).to_pylist()))
-    changes = [
-        [(sorted(sets[first] - other), sorted(other - sets[first])) for other in sets[first + 1 : first + swaps + 2]]
-        for first in range(0, len(sets), swaps + 2)
-    ]
-    return pa.array(changes, pa.list_(pa.struct({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32())})))
+def _counterfactual_changes(vocabulary: Vocabulary, terms: Sequence[str], swaps: int, column: pa.Array) -> pa.Array:
+    """For each text and swap, the features that its sentences with identity terms have ``lost`` and ``gained``."""
+    words, mention = folded_words(column), _mention(terms)
+    hits, _ = arrays.HashIndex(np.unique(folded_words(pa.array(terms, pa.string())).hashes)).find(words.hashes)
+    changes: list[list[tuple]] = [[] for _ in range(len(column))]
+    for row in np.unique(arrays.owners(words.offsets)[hits]):
+        sentences = "\n".join(filter(mention.search, _SENTENCE_END.split(column[row].as_py())))
+        versions = pa.array([sentences, *swap_identities(sentences, terms, swaps)])
+        original, *swapped = map(set, vocabulary.of(versions).to_pylist())
+        changes[row] = [(sorted(original - other), sorted(other - original)) for other in swapped]
+    return pa.array(changes, _CHANGES)
 
 
 def _holders(column: pa.ChunkedArray) -> dict[int, np.ndarray]:
@@ -189,7 +190,7 @@ def _holders(column: pa.ChunkedArray) -> dict[int, np.ndarray]:
 
 
 def _fit(
-    rows: pa.Table, changes: pa.Table, pair_weight: float, order: np.ndarray, lasso: float = 0.5, ridge: float = 0.01
+    rows: pa.Table, changes: pa.Table, pair_weight: float, order: np.ndarray, lasso: float = 0.2, ridge: float = 0.1
 ) -> tuple[np.ndarray, float]:
     """Coordinate descent on log loss, pairing penalty and elastic net. No weight is negative, so nothing excuses abuse.
 
