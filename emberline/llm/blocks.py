@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from emberline import storage
 from emberline.llm.arrays import pack, run_heads, scale_hashes, unpack
-from emberline.llm.frames import store
+from emberline.llm.frames import prepare_for_texts, store
 from emberline.llm.parcels import PARCELS_TYPE, Route, as_records, at_stations, unwrap
 from emberline.llm.texts import Texts, slices
-from emberline.session import new_folder, ship_library, shuffle_partitions
+from emberline.session import new_folder, shuffle_partitions
 
-BLOCK_BYTES = 8 << 20
 ROW_BITS = 16
 BLOCK_BITS = 37
 _BLOCKS_PER_TASK = 1 << 14
@@ -64,8 +63,8 @@ KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 class Corpus:
     """``doc_id`` and ``text`` cut into blocks as they are read, so that no id or text can make a block large."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        ship_library(docs.sparkSession)
+    def __init__(self, docs: DataFrame, block_bytes: int) -> None:
+        prepare_for_texts(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
         blocks = rows.mapInArrow(partial(_cut, block_bytes), "block long, n_bytes long, payload binary")
         self._folder = new_folder(docs.sparkSession, "blocks")

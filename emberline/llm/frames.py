@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.texts import portions
 from emberline.session import materialize, setting, ship_library, unique_name
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library, and give the session smaller Arrow batches unless it has chosen a size itself.
+
+    Batches of whole documents reach Spark's default limit, and are held both off the heap and in the Python worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back. The shuffle files that led to it are released."""
@@ -27,10 +39,12 @@ def over_texts(
     docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = 1 << 20
 ) -> Column:
     """A column computed from ``text``, by calls that each get whole texts of about ``max_bytes`` together."""
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
 
-    def apply(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(column[part]) for part in portions(column, max_bytes)])
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield from (function(column[part]) for part in portions(column, max_bytes))
+        pa.default_memory_pool().release_unused()
 
     # The results are repeatable. The mark keeps Spark from copying the call into each filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text())

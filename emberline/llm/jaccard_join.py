@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
-from emberline.llm.blocks import BLOCK_BITS, BLOCK_BYTES, ROW_BITS, Block, Corpus, key_counts
+from emberline.llm.blocks import BLOCK_BITS, ROW_BITS, Block, Corpus, key_counts
 from emberline.llm.components import connected_components, spanning_links
 from emberline.llm.frames import store, with_group_values
 from emberline.llm.partenum import Signatures, shingle_sets
@@ -57,7 +57,7 @@ class JaccardJoin:
         docs: DataFrame,
         shingle_words: int = 5,
         threshold: float = 0.8,
-        block_bytes: int = BLOCK_BYTES,
+        block_bytes: int = 4 << 20,
         tile_weight: int = 1 << 18,
     ) -> None:
         if shingle_words < 1 or not 0 < threshold <= 1:

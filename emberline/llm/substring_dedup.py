@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
-from emberline.llm.blocks import BLOCK_BYTES, Block, Corpus, key_counts
+from emberline.llm.blocks import Block, Corpus, key_counts
 from emberline.llm.parcels import PARCELS, PARCELS_TYPE, Route, as_records, unwrap, wrap
 from emberline.llm.suffix_array import SuffixSorter
 from emberline.llm.texts import BYTE_MASKS, Texts
@@ -40,7 +40,7 @@ _RESULT_TYPE = "doc_id long, n_bytes long, removed array<struct<start: long, end
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, crowded: int = 1024
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20, crowded: int = 1024
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` bytes which a document with a smaller id also holds.
 
