@@ -92,8 +92,7 @@ def is_small(table: DataFrame) -> bool:
 
 
 def _column_chunks(parquet_url: str) -> list[parquet.ColumnChunkMetaData]:
-    filesystem, path = storage.locate(unquote(parquet_url))
-    footer = parquet.read_metadata(path, filesystem=filesystem)
+    footer = storage.read_parquet_footer(unquote(parquet_url))
     groups = map(footer.row_group, range(footer.num_row_groups))
     return [group.column(number) for group in groups for number in range(group.num_columns)]
 

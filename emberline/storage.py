@@ -1,6 +1,7 @@
 """Single files on whatever file system a Spark path names, for the cases where the file's name and bytes matter.
 
-Tables always go through Spark's readers and writers. These helpers work in tasks as well as in the application.
+Tables always go through Spark's readers and writers. The application reaches remote files through Hadoop, with Spark's
+own connectors and credentials. Tasks cannot, and use PyArrow's file systems.
 """
 
 from __future__ import annotations
@@ -11,16 +12,53 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 from urllib.parse import quote
 
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
 
+class _HadoopFile:
+    """A file or folder as Spark itself sees it."""
+
+    def __init__(self, path: str) -> None:
+        spark = SparkSession.active()
+        self._hadoop, self._settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+        self.path = self._hadoop.fs.Path(path)
+        self.system = self.path.getFileSystem(self._settings)
+
+    def size(self) -> int:
+        return self.system.getFileStatus(self.path).getLen()
+
+    def read(self, start: int, length: int) -> bytes:
+        with closing(self.system.open(self.path)) as stream:
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
+
+    def write(self, content: bytes) -> None:
+        """Through a draft. Where a rename cannot replace a file, the draft is copied over it."""
+        draft = self._hadoop.fs.Path(self.path.getParent(), _draft_name())
+        with closing(self.system.create(draft)) as stream:
+            stream.write(content)
+        if not self.system.rename(draft, self.path):
+            self._hadoop.fs.FileUtil.copy(self.system, draft, self.system, self.path, True, self._settings)
+
+
+def _is_local(qualified: str) -> bool:
+    return qualified.startswith("file:") or not _SCHEME.match(qualified)
+
+
+def _remote(path: str) -> _HadoopFile | None:
+    """The way to a path that is not local, unless this is a task."""
+    return None if TaskContext.get() is not None or _is_local(qualify(path)) else _HadoopFile(path)
+
+
 def qualify(path: str) -> str:
     """The path with its scheme. One without is resolved as Spark resolves it, against Hadoop's default file system.
 
@@ -28,37 +66,44 @@ def qualify(path: str) -> str:
     """
     if _SCHEME.match(path) or TaskContext.get() is not None:
         return path
-    spark = SparkSession.active()
-    plain = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return plain.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(plain).toString()
+    file = _HadoopFile(path)
+    return file.system.makeQualified(file.path).toString()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Split a Spark path into a file system and the path within it."""
+    """Split a Spark path into one of PyArrow's file systems and the path within it."""
     path = qualify(path)
-    if path.startswith("file:") or not _SCHEME.match(path):
+    if _is_local(path):
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", path))
     return fs.FileSystem.from_uri(quote(path.rstrip("/").replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def to_url(path: str) -> str:
     """The absolute, percent-encoded address of a Spark path."""
-    filesystem, inner = locate(path)
-    return quote(f"file://{inner}" if filesystem.type_name == "local" else qualify(path).rstrip("/"), safe=":/@")
+    path = qualify(path)
+    return quote(f"file://{locate(path)[1]}" if _is_local(path) else path.rstrip("/"), safe=":/@")
 
 
 def exists(path: str) -> bool:
+    if remote := _remote(path):
+        return remote.system.exists(remote.path)
     filesystem, inner = locate(path)
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
 def make_folder(path: str) -> None:
-    filesystem, inner = locate(path)
-    filesystem.create_dir(inner)
+    if remote := _remote(path):
+        remote.system.mkdirs(remote.path)
+    else:
+        filesystem, inner = locate(path)
+        filesystem.create_dir(inner)
 
 
 def list_names(folder: str) -> list[str]:
     """The sorted names directly inside a folder, none if the folder is missing."""
+    if remote := _remote(folder):
+        entries = remote.system.listStatus(remote.path) if remote.system.exists(remote.path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
     filesystem, inner = locate(folder)
     return sorted(entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True)))
 
@@ -66,7 +111,7 @@ def list_names(folder: str) -> list[str]:
 def put(filesystem: fs.FileSystem, path: str, content: bytes | Iterable[bytes]) -> None:
     """Write under a hidden name and then rename, so that a reader never sees half a file."""
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    draft = f"{folder}/{_draft_name()}"
     filesystem.create_dir(folder)
     with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         for part in [content] if isinstance(content, bytes) else content:
@@ -74,21 +119,43 @@ def put(filesystem: fs.FileSystem, path: str, content: bytes | Iterable[bytes])
     filesystem.move(draft, path)
 
 
+def _draft_name() -> str:
+    return f".{uuid.uuid4().hex}.draft"
+
+
 def is_draft(name: str) -> bool:
     """Whether a file name is one that ``put`` leaves behind when its task is lost."""
     return re.fullmatch(r"\.[0-9a-f]{32}\.draft", name) is not None
 
 
 def write_bytes(path: str, content: bytes) -> None:
-    put(*locate(path), content)
+    if remote := _remote(path):
+        remote.write(content)
+    else:
+        put(*locate(path), content)
 
 
 def read_bytes(path: str, max_bytes: int | None = None) -> bytes:
+    def allowed(size: int) -> int:
+        if max_bytes is not None and size > max_bytes:
+            raise ValueError(f"{path} holds {size} bytes, more than the limit of {max_bytes}")
+        return size
+
+    if remote := _remote(path):
+        return remote.read(0, allowed(remote.size()))
     filesystem, inner = locate(path)
     with filesystem.open_input_file(inner) as file:
-        if max_bytes is not None and file.size() > max_bytes:
-            raise ValueError(f"{path} holds {file.size()} bytes, more than the limit of {max_bytes}")
-        return file.read()
+        return file.read(allowed(file.size()))
+
+
+def read_parquet_footer(path: str) -> parquet.FileMetaData:
+    """A Parquet file ends with its footer, four bytes that give the footer's length, and a four-byte mark."""
+    if remote := _remote(path):
+        size = remote.size()
+        tail = int.from_bytes(remote.read(size - 8, 4), "little") + 8
+        return parquet.read_metadata(pa.BufferReader(remote.read(size - tail, tail)))
+    filesystem, inner = locate(path)
+    return parquet.read_metadata(inner, filesystem=filesystem)
 
 
 def write_json(path: str, value: Any) -> None:
@@ -97,3 +164,21 @@ def write_json(path: str, value: Any) -> None:
 
 def read_json(path: str) -> Any:
     return json.loads(read_bytes(path))
+
+
+class ScratchFolder:
+    """A folder with a new name inside ``parent``. Nothing else can be in it, so it is safe to remove."""
+
+    def __init__(self, parent: str, label: str) -> None:
+        self._path = f"{parent}/{label}_{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        if remote := _remote(self._path):
+            remote.system.delete(remote.path, True)
+        else:
+            filesystem, inner = locate(self._path)
+            filesystem.delete_dir(inner)

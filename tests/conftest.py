@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,16 @@ def rough_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str
     return folder
 
 
+@pytest.fixture
+def remote_folder(spark: SparkSession, tmp_path: Path) -> Iterator[str]:
+    """An empty folder, by an address that only Hadoop can open."""
+    name = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield f"viewfs://{name}/data"
+    spark.conf.unset(link)
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return new_database(spark, "test")
