@@ -18,12 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline import storage
 from emberline.llm.arrays import pack, run_heads, scale_hashes, unpack
 from emberline.llm.frames import prepare_for_texts, store
 from emberline.llm.parcels import PARCELS_TYPE, Route, as_records, at_stations, unwrap
 from emberline.llm.texts import Texts, slices
-from emberline.session import new_folder, shuffle_partitions
+from emberline.session import shared_root, shuffle_partitions
+from emberline.storage import ScratchFolder
 
 ROW_BITS = 16
 BLOCK_BITS = 37
@@ -67,8 +67,8 @@ class Corpus:
         prepare_for_texts(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
         blocks = rows.mapInArrow(partial(_cut, block_bytes), "block long, n_bytes long, payload binary")
-        self._folder = new_folder(docs.sparkSession, "blocks")
-        self._blocks = store(blocks, self._folder)
+        self._folder = ScratchFolder(shared_root(docs.sparkSession), "blocks")
+        self._blocks = store(blocks, self._folder.path)
         total_bytes = self._blocks.agg(F.sum("n_bytes")).first()[0] or 0
         # A bucket gets about as much as one full block sends.
         self.buckets = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
@@ -98,8 +98,7 @@ class Corpus:
 
     def discard(self) -> None:
         """Remove this copy of the corpus, once everything made from it has been stored."""
-        filesystem, path = storage.locate(self._folder)
-        filesystem.delete_dir(path)
+        self._folder.remove()
 
 
 def key_counts(keys: np.ndarray, parcels: pa.Table) -> np.ndarray:
