@@ -21,6 +21,7 @@ from emberline.functions.columns import as_column
 from emberline.llm import arrays
 from emberline.llm.frames import labelled_sample, over_texts, store, with_group_values
 from emberline.llm.logistic import Logistic
+from emberline.llm.model_files import read_model, write_model
 from emberline.llm.texts import Texts
 from emberline.operators.joins import join_stored
 from emberline.session import unique_name
@@ -68,6 +69,14 @@ class QualityModel:
         measurements, n_words = measure(column)
         return pa.array(self.classifier.logits(measurements), mask=n_words == 0)
 
+    def save(self, path: str) -> None:
+        write_model(path, "quality", **vars(self.classifier), training_log_odds=self.training_log_odds)
+
+    @classmethod
+    def load(cls, path: str) -> QualityModel:
+        parts = read_model(path, "quality")
+        return cls(Logistic(parts["weights"], float(parts["intercept"])), float(parts["training_log_odds"]))
+
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
     """Fit on at most ``max_rows`` documents that ``labels`` (``doc_id``, ``quality``) marks 1 for good or 0 for bad.

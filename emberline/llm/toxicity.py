@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import arrays
 from emberline.llm.frames import labelled_sample, over_texts, store
+from emberline.llm.model_files import read_model, write_model
 from emberline.llm.texts import BYTE_MASKS, Words, folded_words, portions
 from emberline.session import ship_library
 
@@ -77,6 +78,14 @@ class ToxicityModel:
         features, offsets = arrays.flatten(self.vocabulary.of(column))
         return pa.array(arrays.sigmoid(self.intercept + arrays.row_sums(self.weights[features], offsets)))
 
+    def save(self, path: str) -> None:
+        write_model(path, "toxicity", features=self.vocabulary.hashes, weights=self.weights, intercept=self.intercept)
+
+    @classmethod
+    def load(cls, path: str) -> ToxicityModel:
+        parts = read_model(path, "toxicity")
+        return cls(Vocabulary(parts["features"]), parts["weights"], float(parts["intercept"]))
+
 
 def train_toxicity(
     docs: DataFrame,
