@@ -8,18 +8,19 @@ they have been compared, so that redaction cannot make different documents look
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.decontamination import drop_contaminated
-from emberline.llm.frames import store
 from emberline.llm.jaccard_join import JaccardJoin
 from emberline.llm.packing import pack_pieces
 from emberline.llm.quality import drop_low_quality, train_quality
 from emberline.llm.queries import checksummed_pieces
 from emberline.llm.secret_scan import redact_secrets, starter_detector
-from emberline.session import get_session, spread
+from emberline.llm.stages import run_stages
+from emberline.session import get_session, new_folder, spread
 from emberline.sources.parquet import read_table
 
 
@@ -58,17 +59,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str = "") -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads it.
+
+    The results go to ``work_dir``, by default a new folder in the shared one. A second run with the same ``work_dir``
+    goes on after the last stage that was finished.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir or new_folder(spark, "corpus"))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as <name>.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    parser.add_argument("--work-dir", default="", help="a lasting folder for the stages' results, to resume from")
     options = parser.parse_args()
-    run(get_session(), options.data_dir).write.parquet(options.output)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("emberline").setLevel(logging.INFO)
+    run(get_session(), options.data_dir, options.work_dir).write.parquet(options.output)
