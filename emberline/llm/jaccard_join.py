@@ -119,7 +119,8 @@ class JaccardJoin:
         return connected_components(self._host_links().union(self._guest_links(F.col("is_close"), spanning=True)))
 
     def _shingles(self, node: str, name: str) -> DataFrame:
-        return self._sets.where("may_link").select("node", "shingles").toDF(node, name)
+        """Never broadcast: the sets of near copies compress so well that the size of their files is no bound."""
+        return self._sets.where("may_link").select("node", "shingles").toDF(node, name).hint("merge")
 
     def _seat_guests(self) -> DataFrame:
         distinct = self._sets.where("may_link").groupBy(*_DIGEST)

@@ -89,6 +89,12 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert_rows(JaccardJoin(documents(spark, rows)).components().groupBy("component_id").count(), [(0, 3000)])
 
 
+def test_shingle_sets_are_never_broadcast(spark, stored_plans):
+    JaccardJoin(documents(spark, [(number, f"{prose(80, 0)} page{number}") for number in range(20)]))
+    [comparison] = [plan for plan in stored_plans if "array_intersect" in plan]
+    assert "Broadcast" not in comparison
+
+
 def test_no_documents(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().collect() == join.survivors().collect() == []
