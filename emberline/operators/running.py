@@ -36,8 +36,11 @@ class Measure:
     """Its value when only the row's own range is considered."""
     summary: Column
     """An aggregate of one group's rows in one range."""
-    across: Callable[[Column, WindowSpec], Column]
-    """What a range needs to know of the group's other ranges, from their summaries in order."""
+    across: Callable[[Column, WindowSpec], Column] | None
+    """What a range needs to know of the group's other ranges, from their summaries in order.
+
+    None if the summaries are lists, too large for a window. A range then gets the earlier ones as one list.
+    """
     combine: Callable[[Column, Column], Column]
     """The final value from the carried one, which is null for an uncut group, and the one within the range."""
 
@@ -84,7 +87,7 @@ def running_list(column: Column | str) -> Measure:
     return Measure(
         within=lambda rows: F.collect_list(_boxed(column)).over(rows.rowsBetween(*_SO_FAR))["value"],
         summary=F.sort_array(F.collect_list(F.struct("_sort_key", as_column(column).alias("value"))))["value"],
-        across=lambda summary, ranges: F.flatten(F.collect_list(summary).over(ranges.rowsBetween(*_BEFORE))),
+        across=None,
         combine=lambda carried, own: F.coalesce(F.concat(carried, own), own),
     )
 
@@ -161,16 +164,33 @@ def with_running(
     summaries = rows.where("_is_cut").groupBy(*piece).agg(*[m.summary.alias(name) for name, m in measures.items()])
     # Without groups they form one partition, which is named only to keep Spark from warning about it.
     in_order = Window.partitionBy("_group" if partition_by else F.col("_range") < 0).orderBy("_range")
-    carried = summaries.select(
-        *piece, *[m.across(F.col(name), in_order).alias(f"_carried_{name}") for name, m in measures.items()]
-    )
+    values = [m.across(F.col(name), in_order).alias(f"_carried_{name}") for name, m in measures.items() if m.across]
+    carried = [_earlier_lists(summaries, piece, name, in_order) for name, m in measures.items() if not m.across]
+    if values:
+        carried.append(summaries.select(*piece, *values))
 
     inside = Window.partitionBy(*piece).orderBy(*[column.asc_nulls_last() for column in order])
     # A stated number of partitions keeps Spark from merging ranges whose output is far larger than their input.
     rows = rows.repartition(min(shuffle_partitions(df.sparkSession), len(cuts) + 1), *piece)
     own = rows.withColumns({f"_own_{name}": m.within(inside) for name, m in measures.items()})
     final = [m.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name) for name, m in measures.items()]
-    return own.join(carried, piece, "left").select(*map(as_column, df.columns), *final)
+    for table in carried:
+        own = own.join(table, piece, "left")
+    return own.select(*map(as_column, df.columns), *final)
+
+
+def _earlier_lists(summaries: DataFrame, piece: list[str], name: str, in_order: WindowSpec) -> DataFrame:
+    """Each range sends its list to the later ranges of its group, and each of those joins up what it receives.
+
+    Only the numbers of the ranges pass through a window, so no one task builds the lists for a whole group.
+    """
+    last = F.max("_range").over(in_order.rowsBetween(*_WHOLE))
+    senders = summaries.select(*piece, last.alias("_last")).where("_range < _last")
+    receiver = F.explode(F.sequence(F.col("_range") + 1, "_last")).alias("_range")
+    part = F.struct("_range", F.col(name).alias("values")).alias("_part")
+    sent = summaries.join(senders, piece).select(receiver, *piece[1:], part)
+    received = sent.repartition(shuffle_partitions(summaries.sparkSession), *piece).groupBy(*piece)
+    return received.agg(F.flatten(F.sort_array(F.collect_list("_part"))["values"]).alias(f"_carried_{name}"))
 
 
 def _assign_ranges(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:

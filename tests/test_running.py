@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.operators import running
 from emberline.operators.quantiles import distribution
 from emberline.session import freeze
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_text
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,12 @@ def test_a_hot_group_is_cut_into_ranges(spark):
     assert running.with_running(rows, {"n": sorted_together}, ["id"], ["k"]).agg(F.max("n")).first()[0] < 6000
 
 
+def test_no_window_gathers_the_lists_of_a_whole_group(rows):
+    lists = running.with_running(rows, {"so_far": running.running_list("v")}, ["id"], ["k"], ranges=16)
+    windows = [line for line in plan_text(lists).splitlines() if "Window [collect_list" in line]
+    assert len(windows) == 1 and "windowspecdefinition(_range" in windows[0]
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_tiny_tables(spark, size):
     assert running.with_running(spark.range(size), {"n": running.row_number()}, ["id"]).collect() == [(0, 1)] * size
