@@ -47,18 +47,24 @@ def lookup_join(
 
 
 def join_stored(
-    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str = "left", condition: Column | None = None
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
+    on: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join of a large table, in which a key may be hot, to Parquet tables with few rows per key.
 
     Small lookups are broadcast, and ``rows`` is not shuffled at all. Otherwise the rows of frequent keys are salted
-    over all partitions, and only those keys' lookup rows are copied to meet them.
+    over all partitions, and only those keys' lookup rows are copied to meet them. A stream cannot be sampled ahead, so
+    its frequent keys are those of ``history``, a table of earlier rows, and it has none without that.
     """
     joined, keys, salt = rows, list(on), unique_name("salt")
     if all(map(is_small, lookups)):
         lookups = [F.broadcast(lookup) for lookup in lookups]
     else:
-        joined, lookups = _salt_hot_keys(rows, lookups, on, salt)
+        joined, lookups = _salt_hot_keys(rows, lookups, on, salt, history if rows.isStreaming else rows)
         keys.append(salt)
     matched = {key: unique_name("matched") for key in keys}
     conditions = [F.col(key) == F.col(name) for key, name in matched.items()]
@@ -113,16 +119,13 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], salt: str
+    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], salt: str, typical: DataFrame | None
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Add ``salt`` to both sides. It follows from a row's values and partition, so a retried task repeats it.
-
-    A stream cannot be sampled ahead, so none of its keys counts as hot; the size of a batch bounds them.
-    """
+    """Add ``salt`` to both sides. It follows from a row's values and partition, so a retried task repeats it."""
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     is_hot = F.lit(False)
-    if not rows.isStreaming:
-        sample = rows.select(key.alias("key")).sample(_KEY_SAMPLE, seed=0)
+    if typical is not None:
+        sample = typical.select(key.alias("key")).sample(_KEY_SAMPLE, seed=0)
         is_hot = key.isin(sample.freqItems(["key"], _HOT_SHARE).first()[0])
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     values = [as_column(field.name) for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]

@@ -45,6 +45,20 @@ def test_lookups_are_broadcast_if_small_and_else_hot_keys_are_salted(spark, how)
         assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(expected) / 3
 
 
+def test_a_stream_is_salted_by_the_hot_keys_of_its_history(spark, tmp_path):
+    history = materialize(spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS k", "id"), f"{tmp_path}/in")
+    lookup = materialize(spark.range(0, 20_000, 3).selectExpr("id AS k", "-id AS v"))
+    stream = spark.readStream.schema(history.schema).parquet(f"{tmp_path}/in")
+    with without_broadcasts(spark):
+        joined = joins.join_stored(stream, [lookup], ["k"], history=history).withColumn("task", F.spark_partition_id())
+        writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            writer.start(f"{tmp_path}/out").awaitTermination()
+    result = spark.read.parquet(f"{tmp_path}/out")
+    assert_rows(result.drop("task"), history.join(lookup, "k", "left"))
+    assert result.groupBy("task").count().agg(F.max("count")).first()[0] < 20_000 / 3
+
+
 @pytest.mark.parametrize("value", ["text", "array(struct(text))", "map(1, text)"])
 def test_long_repeated_texts_are_measured_and_not_broadcast(spark, value):
     def lookup(rows):
