@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -161,7 +161,8 @@ def file_stream(spark: SparkSession, files_per_batch: int = 10_000) -> DataStrea
 
 def scanned_path(folder: str) -> Column:
     """In a scan of ``folder`` by one of Spark's file sources: the path of a row's file, relative to the folder."""
-    root = storage.locate(folder)[1] + "/"
+    address = urlsplit(storage.to_url(folder))
+    root = unquote(address.netloc + address.path) + "/"
     url = F.col("_metadata.file_path")
     # Decoding costs more per row than reading it, and most paths need none.
     path = F.when(url.contains("%"), F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))).otherwise(url)

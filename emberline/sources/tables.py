@@ -60,11 +60,15 @@ def set_table_notes(spark: SparkSession, table: str, notes: dict[str, Any]) -> N
     spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('emberline.notes' = {text})")
 
 
-def new_table_folder(spark: SparkSession, table: str) -> str:
-    """An unused folder for contents of ``table``, under its database's location."""
+def _table_root(spark: SparkSession, table: str) -> str:
     database, _, name = table.rpartition(".")
     location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{location}/{name}/{unique_name('contents')}"
+    return f"{location}/{name}"
+
+
+def new_table_folder(spark: SparkSession, table: str) -> str:
+    """An unused folder for contents of ``table``, under its database's location."""
+    return f"{_table_root(spark, table)}/{unique_name('contents')}"
 
 
 def create_table(
@@ -151,13 +155,14 @@ class PartitionWriter:
 
     def __init__(self, table: str, column: str, keep_writes: int = 10) -> None:
         self.table, self.column, self._keep_writes = table, column, keep_writes
-        self._current: dict[str, str] = {}
-        self._superseded: deque[list[str]] = deque()
+        self._current: dict[str, storage.ScratchFolder] = {}
+        self._superseded: deque[dict[str, storage.ScratchFolder]] = deque()
 
     def replace(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for. The partition column must not hold nulls."""
         spark, table = df.sparkSession, quote_table(self.table)
-        folder = new_table_folder(spark, self.table)
+        scratch = storage.ScratchFolder(_table_root(spark, self.table), "contents")
+        folder = scratch.path
         df.repartition(shuffle_partitions(spark), self.column).write.partitionBy(self.column).parquet(folder)
         written = {name: f"{folder}/{name}" for name in storage.list_names(folder) if name.startswith(self.column)}
         existing = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
@@ -170,17 +175,15 @@ class PartitionWriter:
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
         moves = [f"ALTER TABLE {table} {clause(name, 'SET LOCATION')}" for name in written.keys() & existing]
         in_parallel(spark, spark.sql, moves)
-        self._retire(written)
+        self._retire(dict.fromkeys(written, scratch))
 
-    def _retire(self, written: Mapping[str, str]) -> None:
-        self._superseded.append([self._current[name] for name in written if name in self._current])
+    def _retire(self, written: Mapping[str, storage.ScratchFolder]) -> None:
+        self._superseded.append({name: self._current[name] for name in written if name in self._current})
         self._current.update(written)
         while len(self._superseded) > self._keep_writes:
-            for folder in self._superseded.popleft():
-                parent = posixpath.dirname(folder)
-                is_last = sum(name.startswith(self.column) for name in storage.list_names(parent)) == 1
-                filesystem, path = storage.locate(parent if is_last else folder)
-                filesystem.delete_dir(path)
+            for partition, folder in self._superseded.popleft().items():
+                is_last = sum(name.startswith(self.column) for name in storage.list_names(folder.path)) == 1
+                folder.remove(None if is_last else partition)
 
 
 def append_table(df: DataFrame, table: str) -> None:

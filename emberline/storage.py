@@ -176,9 +176,13 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def remove(self) -> None:
-        if remote := _remote(self._path):
+    def remove(self, child: str | None = None) -> None:
+        """Remove the whole folder, or the one folder of that name directly inside it."""
+        if child is not None and (child in ("", ".", "..") or "/" in child):
+            raise ValueError(f"{child!r} is not a name inside {self._path}")
+        path = self._path if child is None else f"{self._path}/{child}"
+        if remote := _remote(path):
             remote.system.delete(remote.path, True)
         else:
-            filesystem, inner = locate(self._path)
+            filesystem, inner = locate(path)
             filesystem.delete_dir(inner)

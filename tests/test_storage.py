@@ -31,5 +31,7 @@ def test_a_scratch_table_is_measured_and_removed_alone(spark, folder):
     assert is_small(table)
     with without_broadcasts(spark):
         assert not is_small(table)
+    with pytest.raises(ValueError, match="not a name inside"):
+        scratch.remove("..")
     scratch.remove()
     assert storage.list_names(folder) == ["other.json"]
