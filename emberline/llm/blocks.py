@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import pack, run_heads, scale_hashes, unpack
-from emberline.llm.frames import prepare_for_texts, store
+from emberline.llm.frames import prepare_for_texts, release_memory, store
 from emberline.llm.parcels import PARCELS_TYPE, Route, as_records, at_stations, unwrap
 from emberline.llm.texts import Texts, slices
 from emberline.session import shared_root, shuffle_partitions
@@ -91,7 +91,9 @@ class Corpus:
         """Call ``work`` with each block and its parcels: those for its number, and those for its ``own_station``."""
 
         def meet(stored: pa.Table, received: pa.Table) -> pa.Table:
-            return work(Block.read(stored, 0), received)
+            result = work(Block.read(stored, 0), received)
+            release_memory()
+            return result
 
         addressed = parcels.withColumn("block", F.greatest("station", -1 - F.col("station")))
         return self._blocks.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(meet, schema)
@@ -135,6 +137,7 @@ def _cut(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         ordered_ids = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         payload = pack(ordered_ids, texts.offsets, ids.is_null().to_numpy(), texts.data)
         yield pa.record_batch({"block": [first + ordinal], "n_bytes": [len(texts.data)], "payload": [payload]})
+    release_memory()
 
 
 def _announce(
@@ -151,6 +154,7 @@ def _announce(
         distinct = keys[firsts]
         fields = {"block": block.number, "place": np.arange(len(distinct)), "tag": distinct, "count": counts}
         yield from route.send(as_records(_KEY, scale_hashes(distinct, buckets), **fields), block.number).to_batches()
+    release_memory()
 
 
 def _tally(keys: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -24,6 +26,17 @@ def prepare_for_texts(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def release_memory() -> None:
+    """Hand a worker's freed memory back to the system.
+
+    Workers outlive their tasks, and Arrow and the C library each keep what was freed for their own later use. Without
+    this, the peaks of different operators add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back. The shuffle files that led to it are released."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
@@ -44,7 +57,7 @@ def over_texts(
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield from (function(column[part]) for part in portions(column, max_bytes))
-        pa.default_memory_pool().release_unused()
+            release_memory()
 
     # The results are repeatable. The mark keeps Spark from copying the call into each filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text())

@@ -26,7 +26,7 @@ from emberline.session import shuffle_partitions, unique_name
 
 ID_BYTES = 4
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 # Pieces of one length are numbered in lanes, each sorted by one task, of a size between these.
 _SMALLEST_LANE, _LARGEST_LANE = 64, 1 << 20
 
