@@ -71,10 +71,10 @@ def test_findings_and_their_redaction(spark):
         (None, [], None),
         ("", [], ""),
         ("password=abc version 1.2.3 on 2024-01-02, call 4111111111111111", [], ...),
-        (f'😀é TOKEN = "{HEX}"', [("assign", 12, 44), ("hex", 12, 44)], '😀é TOKEN = "[REDACTED]"'),
+        (f'😀é TOKEN = "{HEX}"', [("assign", 3, 44), ("hex", 12, 44)], '😀é TOKEN = "[REDACTED]"'),
         ("AKIA" + "X7" * 8 + " left", [("access", 0, 20)], "[REDACTED] left"),
         (f"send {OPAQUE} along", [("model", 5, 37)], "send [REDACTED] along"),
-        (f"{long} api_key:hunter22", [("assign", len(long) + 9, len(long) + 17)], f"{long} api_key:[REDACTED]"),
+        (f"{long} api_key:hunter22", [("assign", len(long) + 1, len(long) + 17)], f"{long} api_key:[REDACTED]"),
     ] * 2
     docs = with_clashing_columns(documents(spark, [(None, text) for text, _, _ in cases]))
     scanned = scan_secrets(docs, starter_detector()).collect()
@@ -84,6 +84,13 @@ def test_findings_and_their_redaction(spark):
     assert scan_secrets(docs.limit(0), starter_detector()).collect() == []
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_redacted(spark):
+    docs = documents(spark, [(1, "my Passwd': 'hunter22' ok")])
+    [finding] = scan_secrets(docs, starter_detector()).first().secrets
+    assert (finding.kind, finding.start, finding.value_start, finding.end) == ("assign", 3, 13, 21)
+    assert redact_secrets(docs, starter_detector()).first().text == "my Passwd': '[REDACTED]' ok"
+
+
 def test_report_on_the_documents(spark, data):
     texts = dict(duck(data).sql("SELECT doc_id, text FROM documents").fetchall())
     report = queries.secret_findings(spark, data).collect()
@@ -91,7 +98,7 @@ def test_report_on_the_documents(spark, data):
     assert sum(row.n_model > 0 for row in report if not row.n_assign + row.n_access + row.n_hex) <= 2
     for row in report:
         spans = [
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, shortest)) in enumerate(RULES.items())
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= shortest
