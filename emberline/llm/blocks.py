@@ -69,9 +69,9 @@ class Corpus:
         blocks = rows.mapInArrow(partial(_cut, block_bytes), "block long, n_bytes long, payload binary")
         self._folder = ScratchFolder(shared_root(docs.sparkSession), "blocks")
         self._blocks = store(blocks, self._folder.path)
-        total_bytes = self._blocks.agg(F.sum("n_bytes")).first()[0] or 0
+        self.n_bytes = self._blocks.agg(F.sum("n_bytes")).first()[0] or 0
         # A bucket gets about as much as one full block sends.
-        self.buckets = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
+        self.buckets = max(math.ceil(self.n_bytes / block_bytes), shuffle_partitions(docs.sparkSession))
         self.route = Route.among(self.buckets)
 
     def count_keys(self, keys_of: KeysOf) -> DataFrame:
@@ -96,7 +96,40 @@ class Corpus:
             return result
 
         addressed = parcels.withColumn("block", F.greatest("station", -1 - F.col("station")))
-        return self._blocks.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(meet, schema)
+        blocks = self._blocks.select("block", "payload")
+        return blocks.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(meet, schema)
+
+    def annotate(self, parcels: DataFrame, work: Callable[[Block, pa.Table], tuple[bytes, int]]) -> int:
+        """Keep beside each block the remark that ``work`` makes of its parcels, so that ``scan`` needs no shuffle.
+
+        ``work`` also gives a weight, and the sum of the weights is returned. The blocks move to a new folder, so
+        frames that were made from them earlier must have been stored.
+        """
+
+        def remarked(block: Block, received: pa.Table) -> pa.Table:
+            remark, weight = work(block, received)
+            payload = pack(block.ids, block.texts.offsets, block.id_is_null, block.texts.data)
+            return pa.table({"block": [block.number], "payload": [payload], "remark": [remark], "weight": [weight]})
+
+        inbox, folder = (ScratchFolder(shared_root(parcels.sparkSession), label) for label in ("parcels", "blocks"))
+        # Storing the parcels releases their shuffles before the blocks are copied.
+        arrived, schema = store(parcels, inbox.path), "block long, payload binary, remark binary, weight long"
+        blocks = store(self.deliver(arrived, remarked, schema), folder.path)
+        inbox.remove()
+        self.discard()
+        self._folder, self._blocks = folder, blocks
+        return blocks.agg(F.sum("weight")).first()[0] or 0
+
+    def scan(self, work: Callable[[Block, bytes], pa.Table], schema: str) -> DataFrame:
+        """Call ``work`` with each block and the remark that ``annotate`` left beside it."""
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from work(Block.read(batch, row), batch["remark"][row].as_py()).to_batches()
+            release_memory()
+
+        return self._blocks.mapInArrow(visit, schema)
 
     def discard(self) -> None:
         """Remove this copy of the corpus, once everything made from it has been stored."""

@@ -10,13 +10,18 @@ the window's content alone, so equal windows have equal anchors. Neighbouring wi
    those of the smallest id are reported back to their blocks.
 4. The blocks merge the reported windows into spans and cut them out.
 
+Segments overlap, and the larger a corpus is, the more of its anchors are shared by chance, so the segments can be
+several times its size. Steps 2 and 3 therefore run in *passes*, each over a share of the anchors. A pass shuffles about
+as much as the corpus holds, and its files are released before the next one begins.
+
 Hashes only decide where a suffix goes. Whether two windows are equal is decided on their bytes.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import arrays
 from emberline.llm.blocks import Block, Corpus, key_counts
+from emberline.llm.frames import store
 from emberline.llm.parcels import PARCELS, PARCELS_TYPE, Route, as_records, unwrap, wrap
 from emberline.llm.suffix_array import SuffixSorter
 from emberline.llm.texts import BYTE_MASKS, Texts
@@ -34,6 +40,7 @@ _MAX_WINDOWS = 32
 # Positions within a scanned stretch must fit into 16 bits.
 _SCAN_BYTES = (1 << 16) - _MAX_WINDOWS
 _SEGMENTS_AT_ONCE = 1 << 17
+# A record names a ``segment`` by the position in its block at which the copy that was posted starts.
 _NOTE = np.dtype([("to", "i8"), ("start", "i8"), ("segment", "i4"), ("mask", "u4")])
 _REPORT = np.dtype([("to", "i8"), ("segment", "i4"), ("mask", "u4")])
 _RESULT_TYPE = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -56,12 +63,18 @@ def remove_repeated_passages(
 
     def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         segments = _Segments.of(texts, min_bytes)
-        return segments.anchors, segments.rows
+        return _anchor_hashes(texts, segments.anchors, min_bytes), segments.rows
 
     corpus = Corpus(docs, block_bytes)
-    post = partial(_post_segments, min_bytes, crowded, corpus.route, corpus.buckets)
-    posted = corpus.deliver(corpus.count_keys(anchors), post, PARCELS_TYPE)
-    reports = corpus.ask_buckets(posted, _piece_type(min_bytes), partial(_search_bucket, min_bytes), _REPORT)
+    piece_bytes = corpus.annotate(corpus.count_keys(anchors), partial(_list_shared, min_bytes, crowded))
+    passes = max(math.ceil(piece_bytes * corpus.route.hops / max(corpus.n_bytes, block_bytes)), 1)
+
+    def search(turn: int) -> DataFrame:
+        post = partial(_post_segments, min_bytes, corpus.route, corpus.buckets, turn, passes)
+        posted = corpus.scan(post, PARCELS_TYPE)
+        return store(corpus.ask_buckets(posted, _piece_type(min_bytes), partial(_search_bucket, min_bytes), _REPORT))
+
+    reports = reduce(DataFrame.union, map(search, range(passes)))
     result = corpus.deliver(reports, partial(_cut_out, min_bytes), _RESULT_TYPE)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -78,7 +91,7 @@ def _piece_type(length: int) -> np.dtype:
 
 @dataclass(frozen=True)
 class _Segments:
-    """For each segment its first window's position, its number of windows, its anchor's hash and its document."""
+    """For each segment its first window's position, its number of windows, its anchor's position and its document."""
 
     starts: np.ndarray
     windows: np.ndarray
@@ -95,7 +108,7 @@ class _Segments:
         ends = np.minimum(np.append(starts, total)[1:], texts.offsets[rows + 1] - length + 1)
         starts = np.maximum(starts, texts.offsets[rows])
         kept = np.flatnonzero(ends > starts)
-        return cls(starts[kept], (ends - starts)[kept], _hash_at(texts, places[kept], anchor_bytes), rows[kept])
+        return cls(starts[kept], (ends - starts)[kept], places[kept], rows[kept])
 
     def take(self, chosen: np.ndarray) -> _Segments:
         return _Segments(self.starts[chosen], self.windows[chosen], self.anchors[chosen], self.rows[chosen])
@@ -128,34 +141,66 @@ def _hash_at(texts: Texts, starts: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _anchor_hashes(texts: Texts, anchors: np.ndarray, length: int) -> np.ndarray:
+    return _hash_at(texts, anchors, length - _choices(length) + 1)
+
+
 def _all_windows(windows: np.ndarray) -> np.ndarray:
     return ((1 << windows.astype(np.int64)) - 1).astype(np.uint32)
 
 
-def _post_segments(length: int, crowded: int, route: Route, buckets: int, block: Block, tallies: pa.Table) -> pa.Table:
-    """Send each distinct shared segment to its bucket with the smallest id that holds it here, and note its places."""
+def _list_shared(length: int, crowded: int, block: Block, tallies: pa.Table) -> tuple[bytes, int]:
+    """The segments whose anchors other documents hold too, packed, and about how many bytes their pieces have."""
     texts, segments = block.texts, _Segments.of(block.texts, length)
-    counts = key_counts(segments.anchors, tallies)
-    shared = np.flatnonzero(counts > 1)
+    counts = key_counts(_anchor_hashes(texts, segments.anchors, length), tallies)
+    shared, is_crowded = segments.take(counts > 1), counts[counts > 1] >= crowded
+    sizes, piece_bytes = np.where(is_crowded, shared.windows * length, shared.windows + length - 1), 0
+    for base in range(0, len(sizes), _SEGMENTS_AT_ONCE):
+        part = slice(base, base + _SEGMENTS_AT_ONCE)
+        _, firsts = _distinct(_contents(texts, shared.starts[part], shared.windows[part], length))
+        piece_bytes += int(sizes[part][firsts].sum())
+    gaps = np.diff(shared.starts + shared.windows, prepend=0) - shared.windows
+    leads = shared.anchors - shared.starts
+    return arrays.pack(gaps, shared.windows.astype(np.uint8), leads.astype(np.uint8), is_crowded), piece_bytes
+
+
+def _read_shared(texts: Texts, listed: bytes) -> tuple[_Segments, np.ndarray]:
+    """The segments that ``_list_shared`` packed, and whether the anchor of each is crowded."""
+    gaps, windows, leads, is_crowded = arrays.unpack(listed, np.int64, np.uint8, np.uint8, bool)
+    starts = np.cumsum(gaps + windows) - windows
+    rows = np.searchsorted(texts.offsets, starts, "right") - 1
+    return _Segments(starts, windows.astype(np.int64), starts + leads, rows), is_crowded
+
+
+def _post_segments(
+    length: int, route: Route, buckets: int, turn: int, passes: int, block: Block, listed: bytes
+) -> pa.Table:
+    """Send each distinct segment of a pass to its bucket with the smallest id that holds it here, and note copies."""
+    texts = block.texts
+    segments, crowded = _read_shared(texts, listed)
+    hashes = _anchor_hashes(texts, segments.anchors, length)
+    due = np.flatnonzero(hashes % passes == turn)
     parcels = [PARCELS.empty_table()]
-    for base in range(0, len(shared), _SEGMENTS_AT_ONCE):
-        chosen = shared[base : base + _SEGMENTS_AT_ONCE]
+    for base in range(0, len(due), _SEGMENTS_AT_ONCE):
+        chosen = due[base : base + _SEGMENTS_AT_ONCE]
         found = segments.take(chosen)
         which, firsts = _distinct(_contents(texts, found.starts, found.windows, length))
-        ids = block.ids[found.rows]
+        ids, posted = block.ids[found.rows], found.starts[firsts][which]
         earliest = arrays.group_minimum(ids, which, len(firsts))
         known = _all_windows(found.windows) * (ids > earliest[which])
         home = np.full(len(chosen), block.own_station)
-        parcels.append(wrap(as_records(_NOTE, home, start=found.starts, segment=base + which, mask=known), home))
+        notes = as_records(_NOTE, home, start=found.starts, segment=posted, mask=known)
+        notes = notes[(found.starts != posted) | (known > 0)]
+        parcels.append(wrap(notes, notes["to"]))
 
         # A piece is a whole segment, or one window of a crowded one.
-        found, is_crowded = found.take(firsts), counts[chosen[firsts]] >= crowded
+        found, is_crowded = found.take(firsts), crowded[chosen[firsts]]
         pieces = np.where(is_crowded, found.windows, 1)
         segment, shifts = arrays.owners(arrays.offsets_of(pieces)), arrays.ranges(0, pieces)
-        single, starts, keys = is_crowded[segment], found.starts[segment] + shifts, found.anchors[segment]
+        single, starts, keys = is_crowded[segment], found.starts[segment] + shifts, hashes[chosen[firsts]][segment]
         keys[single] = _hash_at(texts, starts[single], length)
         content = _contents(texts, starts, np.where(single, 1, found.windows[segment]), length)
-        origin = {"block": block.number, "id": earliest[segment], "segment": base + segment, "shift": shifts}
+        origin = {"block": block.number, "id": earliest[segment], "segment": found.starts[segment], "shift": shifts}
         records = as_records(_piece_type(length), arrays.scale_hashes(keys, buckets), **origin, content=content)
         parcels.append(route.send(records, block.number))
     return pa.concat_tables(parcels)
@@ -210,11 +255,13 @@ def _repeat_starts(size: int, parcels: pa.Table) -> np.ndarray:
     """Whether a repeated window begins at each position of a block."""
     is_note = parcels["station"].to_numpy() < 0
     notes, reports = unwrap(parcels.filter(is_note), _NOTE), unwrap(parcels.filter(~is_note), _REPORT)
-    reported, begins = np.zeros(len(notes), np.uint32), np.zeros(size, bool)
-    np.add.at(reported, reports["segment"], reports["mask"])
-    masks = notes["mask"] | reported[notes["segment"]]
+    masks, begins = np.zeros(size, np.uint32), np.zeros(size, bool)
+    np.add.at(masks, reports["segment"], reports["mask"])
+    masks[notes["start"]] = notes["mask"] | masks[notes["segment"]]
+    starts = np.flatnonzero(masks)
+    masks = masks[starts]
     for window in range(_MAX_WINDOWS):
-        begins[notes["start"][masks >> window & 1 == 1] + window] = True
+        begins[starts[masks >> window & 1 == 1] + window] = True
     return begins
 
 

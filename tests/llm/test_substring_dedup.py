@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from emberline.llm import queries
+from emberline.llm.blocks import Corpus
 from emberline.llm.substring_dedup import remove_repeated_passages
 from emberline.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from emberline.llm.texts import Texts
@@ -85,6 +86,20 @@ def test_removal_equals_brute_force(spark, length, crowded, fan_out, monkeypatch
     assert_rows(result.drop("text"), brute_force(rows, length))
 
 
+def test_no_shuffle_of_segments_outgrows_the_corpus(spark, monkeypatch):
+    sent, ask_buckets = [], Corpus.ask_buckets
+
+    def weighed(corpus, parcels, *others):
+        sent.append(parcels.selectExpr("sum(length(payload))").first()[0])
+        return ask_buckets(corpus, parcels, *others)
+
+    monkeypatch.setattr(Corpus, "ask_buckets", weighed)
+    rows = [(n, random.Random(n % 4).randbytes(50_000).hex()) for n in range(8)]
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=100_000)
+    assert_rows(result.drop("text"), brute_force(rows, 50))
+    assert max(sent) < sum(len(text) for _, text in rows)
+
+
 def test_matches_do_not_cross_documents_and_a_split_character_is_replaced(spark):
     passage = "".join(chr(33 + n) for n in range(60))
     rows = [(1, passage[:30]), (2, passage[30:]), (3, passage + "é"), (4, passage + "è!")]
