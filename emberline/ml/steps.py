@@ -152,7 +152,7 @@ class DonorFill(FittedStep):
         return neighbours.fill_from_donors(df, self.columns, donors, summary, self.size, self.exact)
 
     def expressions(self, inputs: Mapping[str, str]) -> dict[str, str]:
-        """A function cannot join, so this registers one that carries the donors. It refuses too many to broadcast."""
+        """A function cannot join, so this registers one that carries the donors; see ``neighbours.filler``."""
         if not self.exact:
             raise ValueError("A function would not find the same approximate neighbours; publish a view instead")
         spark, function = SparkSession.active(), unique_name("fill_from_donors")

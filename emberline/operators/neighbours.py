@@ -16,12 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyarrow import parquet
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,7 +34,7 @@ from emberline.functions.numeric import finite
 from emberline.functions.user_code import ColumnFunction
 from emberline.operators.joins import is_small, lookup_join
 from emberline.operators.sampling import sample_fraction
-from emberline.session import ship_library
+from emberline.session import new_folder, ship_library
 
 _SHIFTS = 3
 # The curve spans these quantiles of the values, so that a few outliers do not use up its resolution.
@@ -43,6 +45,8 @@ _DONORS_PER_MARK = 100
 _MARKS_PER_STRETCH = 64
 _MAX_MARKS = 2_000_000
 _TILE_ROWS = 20_000
+_DONORS_PER_FILE = 1 << 16
+_FILES_KEPT_OPEN = 32
 
 
 @dataclass(frozen=True)
@@ -288,21 +292,85 @@ def fill_from_donors(
     return both.withColumns(filled).select(*map(as_column, df.columns))
 
 
+class _DonorLine(NamedTuple):
+    """Files of donors that are sorted by the feature ``slot``, and the place at which each file begins."""
+
+    slot: int
+    files: list[str]
+    lows: list[float]
+
+    @classmethod
+    def ship(cls, donors: DataFrame, slot: int, size: int) -> _DonorLine:
+        """Give every executor the donors that have both features, and of those at one place the smallest ids."""
+        spark, folder = donors.sparkSession, new_folder(donors.sparkSession, "donor_line")
+        placed = donors.where(_pattern(2) == 3).select("donor", "point", F.get("point", slot).alias("place"))
+        nth_at_place = F.row_number().over(Window.partitionBy("place").orderBy("donor"))
+        kept = placed.withColumn("nth", nth_at_place).where(F.col("nth") <= size).drop("nth")
+        kept.orderBy("place", "donor").write.option("maxRecordsPerFile", _DONORS_PER_FILE).parquet(folder)
+        stored = spark.read.parquet(folder).select("*", "_metadata.file_path", "_metadata.file_name")
+        firsts = stored.groupBy("file_path", "file_name").agg(F.min(F.struct("place", "donor")).alias("first"))
+        files = firsts.orderBy("first").collect()
+        for file in files:
+            spark.sparkContext.addFile(file.file_path)
+        return cls(slot, [file.file_name for file in files], [file.first.place for file in files])
+
+    def around(self, places: np.ndarray, size: int) -> pa.Table:
+        """The donors next to any of ``places``, as far to each side as ``_closest`` looks."""
+
+        def adjacent(line: Sequence[float]) -> np.ndarray:
+            after = np.unique(np.searchsorted(line, places, side="right"))
+            return np.unique(np.clip(after[:, None] + np.arange(-2 * size, size), 0, len(line) - 1))
+
+        parts = (_read_shipped(self.files[number]) for number in adjacent(self.lows))
+        return pa.concat_tables(part.take(adjacent(part["place"].to_numpy())) for part in parts)
+
+
+@lru_cache(maxsize=_FILES_KEPT_OPEN)
+def _read_shipped(name: str) -> pa.Table:
+    with parquet.ParquetFile(SparkFiles.get(name)) as file:
+        return file.read(use_threads=False)
+
+
+def _fill_along_lines(lines: Sequence[_DonorLine], size: int, column: pa.Array, filled: np.ndarray) -> None:
+    points, patterns = _unpack(pa.table({"point": column}), filled.shape[1])
+    for line in lines:
+        if line.files and len(rows := np.flatnonzero(patterns == 2**line.slot)):
+            places = points[rows, line.slot]
+            seekers = pa.table({"point": column.take(rows), "place": places})
+            found = _closest(seekers, line.around(places, size), 2, size)
+            values = pc.struct_field(pc.list_flatten(found["nearest"]), "value").to_numpy().reshape(len(rows), -1)
+            filled[rows, 1 - line.slot] = values.cumsum(axis=1)[:, -1] / values.shape[1]
+
+
+def _fill_from_all(donors: Broadcast, size: int, column: pa.Array, filled: np.ndarray) -> None:
+    points, offered = _unpack(pa.table({"point": column}), filled.shape[1])[0], donors.value
+    for row in np.flatnonzero(np.isnan(points).any(axis=1)):
+        for slot, chosen, _ in _exact_nearest(points[row], offered, size):
+            filled[row, slot] = offered[chosen, slot].cumsum()[-1] / len(chosen)
+
+
 def filler(donors: DataFrame, summary: DonorSummary, size: int = 5) -> ColumnFunction:
-    """A function from a point to the point filled with exact neighbours, for stored donors that may be broadcast."""
-    if not is_small(donors):
-        raise ValueError("There are too many donors to carry in a function; join with them, or publish a view")
+    """A function from a point to the point filled with its exact neighbours among stored donors.
+
+    With two features there may be any number of donors: Spark sorts them into files for the executors, and a gap takes
+    a binary search. With more, a gap is compared with every donor, and they must be few enough to broadcast.
+    """
     ship_library(donors.sparkSession)
     count = len(summary.means)
-    shipped = donors.sparkSession.sparkContext.broadcast(_unpack(donors.toArrow().sort_by("donor"), count)[0])
+    if count <= 2:
+        lines = [_DonorLine.ship(donors, slot, size) for slot in range(count) if count == 2]
+        fill_gaps = partial(_fill_along_lines, lines, size)
+    elif is_small(donors):
+        shipped = donors.sparkSession.sparkContext.broadcast(_unpack(donors.toArrow().sort_by("donor"), count)[0])
+        fill_gaps = partial(_fill_from_all, shipped, size)
+    else:
+        raise ValueError("There are too many donors to carry in a function; join with them, or publish a view")
 
     @F.arrow_udf("array<double>")
     def fill(column: pa.Array) -> pa.Array:
-        points, offered = _unpack(pa.table({"point": column}), count)[0], shipped.value
+        points = _unpack(pa.table({"point": column}), count)[0]
         filled = np.where(np.isnan(points), np.array(summary.means, float), points)
-        for row in np.flatnonzero(np.isnan(points).any(axis=1)):
-            for slot, chosen, _ in _exact_nearest(points[row], offered, size):
-                filled[row, slot] = offered[chosen, slot].cumsum()[-1] / len(chosen)
+        fill_gaps(column, filled)
         starts = np.arange(len(points) + 1, dtype=np.int32) * count
         return pa.ListArray.from_arrays(starts, pa.array(filled.ravel(), from_pandas=True))
 

@@ -79,8 +79,10 @@ def test_a_published_forest_scores_as_the_model_does(spark, sample):
     absent, null = spark.sql("""SELECT judge(parse_json('{}')), judge(parse_json('{"a": null}'))""").first()
     assert absent == null and absent.prediction is not None
 
-    with without_broadcasts(spark), pytest.raises(ValueError, match="publish a view"):
+    with without_broadcasts(spark):
         model.publish(spark, "judge")
+    called = frame.selectExpr("*", "judge(kind, a, b) AS out")
+    assert_rows(called.select(*frame.columns, "out.*"), expected, tolerance=0)
     frame.createOrReplaceTempView("unjudged")
     model.publish_view(spark, "judged", "unjudged")
     assert_rows(spark.sql("SELECT * FROM judged"), expected, tolerance=0)

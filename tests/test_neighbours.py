@@ -2,9 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from emberline.operators.neighbours import missing_value_donors
+from emberline.operators.neighbours import as_donors, filler, missing_value_donors, summarize_donors
 from emberline.plans import shop
-from tests.support import assert_rows, duck
+from emberline.session import materialize
+from tests.support import assert_rows, duck, without_broadcasts
 
 
 def _distances(values, row, slot):
@@ -31,6 +32,29 @@ def test_exact_neighbours_with_ties_to_the_smaller_id(spark, shape, distinct_val
     assert_rows(missing_value_donors(frame, "index", features), expected)
 
 
+@pytest.mark.parametrize("distinct_values", [6, 200])
+def test_a_function_fills_two_features_from_any_number_of_donors(spark, distinct_values, monkeypatch):
+    monkeypatch.setattr("emberline.operators.neighbours._DONORS_PER_FILE", 7)
+    generator, shape = np.random.default_rng(0), (250, 2)
+    values = np.where(generator.random(shape) < 0.3, np.nan, generator.integers(0, distinct_values, shape))
+    expected = values.copy()
+    for row, slot in np.argwhere(np.isnan(values)):
+        distances = _distances(values, row, slot)
+        nearest = [n for n in np.argsort(distances, kind="stable")[:5] if distances[n] < np.inf]
+        expected[row, slot] = values[nearest, slot].mean() if nearest else np.nanmean(values[:, slot])
+    frame = spark.createDataFrame(pd.DataFrame(values, columns=["a", "b"]).reset_index())
+    donors = materialize(as_donors(frame, "index", ["a", "b"]))
+    with without_broadcasts(spark):
+        fill = filler(donors, summarize_donors(donors, 2))
+    assert_rows(donors.select("donor", fill("point")), enumerate(expected.tolist()))
+
+
+def test_a_function_over_three_features_refuses_too_many_donors(spark):
+    donors = materialize(as_donors(spark.range(3), "id", ["id"] * 3))
+    with without_broadcasts(spark), pytest.raises(ValueError, match="publish a view"):
+        filler(donors, summarize_donors(donors, 3))
+
+
 def test_without_donors_or_gaps(spark):
     frame = spark.createDataFrame([(1, 1.0, None), (2, None, None)], "id int, a double, b double")
     assert_rows(
