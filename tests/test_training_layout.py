@@ -31,3 +31,8 @@ def test_boosted_fits_that_run_side_by_side_divide_the_cores(rows, shares):
     booster, folds = regression.GBTRegressor(maxDepth=1), tuning.Folds(["id"], count=2)
     tuning.search_grid(rows, ["x"], "y", Preparation([]), booster, {"maxIter": [1, 2]}, folds)
     assert shares == [1, 1, 2]
+
+
+def test_a_single_fit_has_one_task_for_each_core(rows, shares):
+    mllib.train(rows, ["x"], "y", Preparation([]), regression.GBTRegressor(maxIter=1, maxDepth=1), keys=["id"])
+    assert shares == [2]
