@@ -36,3 +36,17 @@ def test_boosted_fits_that_run_side_by_side_divide_the_cores(rows, shares):
 def test_a_single_fit_has_one_task_for_each_core(rows, shares):
     mllib.train(rows, ["x"], "y", Preparation([]), regression.GBTRegressor(maxIter=1, maxDepth=1), keys=["id"])
     assert shares == [2]
+
+
+def test_large_classifiers_are_fitted_one_after_the_other(rows, monkeypatch):
+    widths, in_parallel = [], tuning.in_parallel
+
+    def noted(spark, work, items, threads=8):
+        widths.append(threads)
+        return in_parallel(spark, work, items, threads)
+
+    monkeypatch.setattr(tuning, "in_parallel", noted)
+    monkeypatch.setattr(mllib, "_MAX_TASK_ROWS", 100)
+    families, folds = {"tree": classification.DecisionTreeClassifier(maxDepth=1)}, tuning.Folds(["id"], count=2)
+    board = tuning.compare_classifiers(rows, ["x"], "y", ["0", "1"], Preparation([]), families, folds).first()
+    assert widths[-1] == 1 and (board.row_count, board.accuracy) == (400, 1.0)
