@@ -50,3 +50,9 @@ def test_large_classifiers_are_fitted_one_after_the_other(rows, monkeypatch):
     families, folds = {"tree": classification.DecisionTreeClassifier(maxDepth=1)}, tuning.Folds(["id"], count=2)
     board = tuning.compare_classifiers(rows, ["x"], "y", ["0", "1"], Preparation([]), families, folds).first()
     assert widths[-1] == 1 and (board.row_count, board.accuracy) == (400, 1.0)
+
+
+def test_a_forest_grid_shuffles_one_set_of_histograms_for_each_core(rows, shares):
+    forest, folds = regression.RandomForestRegressor(maxDepth=1), tuning.Folds(["id"], count=2)
+    tuning.search_grid(rows, ["x"], "y", Preparation([]), forest, {"numTrees": [2, 3]}, folds)
+    assert shares == [1, 1, 1, 1, 2]
