@@ -56,3 +56,9 @@ def test_a_forest_grid_shuffles_one_set_of_histograms_for_each_core(rows, shares
     forest, folds = regression.RandomForestRegressor(maxDepth=1), tuning.Folds(["id"], count=2)
     tuning.search_grid(rows, ["x"], "y", Preparation([]), forest, {"numTrees": [2, 3]}, folds)
     assert shares == [1, 1, 1, 1, 2]
+
+
+def test_shares_too_large_to_cache_are_divided_in_whole_waves(rows, monkeypatch):
+    monkeypatch.setattr(mllib, "_MAX_TASK_ROWS", 150)
+    examples = mllib.for_training(rows)
+    assert (examples.rdd.getNumPartitions(), examples.count()) == (4, 400)
