@@ -62,3 +62,8 @@ def test_shares_too_large_to_cache_are_divided_in_whole_waves(rows, monkeypatch)
     monkeypatch.setattr(mllib, "_MAX_TASK_ROWS", 150)
     examples = mllib.for_training(rows)
     assert (examples.rdd.getNumPartitions(), examples.count()) == (4, 400)
+
+
+def test_ten_times_the_examples_take_no_more_tasks(rows):
+    few, many = (mllib.for_training(part).rdd.getNumPartitions() for part in (rows.where("id < 40"), rows))
+    assert few == many
