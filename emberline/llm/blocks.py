@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import pack, run_heads, scale_hashes, unpack
-from emberline.llm.frames import prepare_for_texts, release_memory, store
+from emberline.llm.frames import release_memory, store
 from emberline.llm.parcels import PARCELS_TYPE, Route, as_records, at_stations, unwrap
 from emberline.llm.texts import Texts, slices
-from emberline.session import shared_root, shuffle_partitions
+from emberline.session import prepare_for_texts, shared_root, shuffle_partitions
 from emberline.storage import ScratchFolder
 
 ROW_BITS = 16

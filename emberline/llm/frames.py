@@ -7,23 +7,11 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.texts import portions
-from emberline.session import materialize, setting, ship_library, unique_name
-
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prepare_for_texts(spark: SparkSession) -> None:
-    """Ship the library, and give the session smaller Arrow batches unless it has chosen a size itself.
-
-    Batches of whole documents reach Spark's default limit, and are held both off the heap and in the Python worker.
-    """
-    ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+from emberline.session import materialize, prepare_for_texts, setting, unique_name
 
 
 def release_memory() -> None:
