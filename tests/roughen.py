@@ -20,6 +20,9 @@ _DAMAGE = {
     "stage_files": (["relative_path", "last_modified", "file_text"], []),
     "documents": (["doc_id"], ["source"]),
     "embeddings": (["vec_id"], ["embedding"]),
+    "labels": (["doc_id"], []),
+    "benchmark": (["item_id", "text"], []),
+    "conversations": (["conv_id"], []),
 }
 _WITH_REPEATS = ("ticks", "daily_prices", "campaign_spend", "weather_readings", "shop_values", "model_predictions")
 
