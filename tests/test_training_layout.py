@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml import classification, regression
 
-from emberline.ml import mllib, tuning
+from emberline.ml import metrics, mllib, tuning
 from emberline.ml.preparation import Preparation
 
 
@@ -58,6 +58,32 @@ def test_a_forest_grid_shuffles_one_set_of_histograms_for_each_core(rows, shares
     assert shares == [1, 1, 1, 1, 2]
 
 
+def test_a_forest_grid_shuffles_the_levels_that_its_depths_share_once(rows, shares):
+    grid, folds, steps = {"maxDepth": [0, 2, 4]}, tuning.Folds(["id"], count=2), Preparation([])
+    rows = rows.selectExpr("id", "x", "double(id % 11) AS z", "x * z + id % 3 + 1 AS y")
+    forest = regression.RandomForestRegressor(numTrees=3, featureSubsetStrategy="1", seed=0)
+    found = tuning.search_grid(rows, ["x", "z"], "y", steps, forest, grid, folds)
+    assert shares == [1, 1, 2]
+
+    examples = folds.examples(rows, ["x", "z"], "y", steps, None, fits=2)
+    error = metrics.percentage_error("label", "prediction")
+    errors = {
+        depth: sum(
+            forest.setMaxDepth(depth).fit(training).transform(held_out).agg(error).first()[0] / folds.count
+            for training, held_out in examples
+        )
+        for depth in grid["maxDepth"]
+    }
+    assert dict(found.scores.select("maxDepth", "error").collect()) == pytest.approx(errors, rel=1e-12)
+
+
+def test_forests_that_stop_growing_early_tie_for_the_smallest_depth(rows):
+    forest, folds = regression.RandomForestRegressor(numTrees=7, seed=0), tuning.Folds(["id"], count=2)
+    rows = rows.selectExpr("id", "double(y) AS x", "y + sqrt(id + 1) AS y")
+    found = tuning.search_grid(rows, ["x"], "y", Preparation([]), forest, {"maxDepth": [1, 3]}, folds)
+    assert found.best == {"maxDepth": 1} and found.scores.select("error").distinct().count() == 1
+
+
 def test_shares_too_large_to_cache_are_divided_in_whole_waves(rows, monkeypatch):
     monkeypatch.setattr(mllib, "_MAX_TASK_ROWS", 150)
     examples = mllib.for_training(rows)
