@@ -37,6 +37,13 @@ def test_twice_the_examples_make_the_passes_no_longer(spark, fits):
     assert [rows.count() for rows in fits] == [32 * 3, 32 * 3]
 
 
+def test_twice_the_examples_send_no_more_reports_to_the_application(spark, fits, monkeypatch):
+    monkeypatch.setattr(mllib, "_MAX_TASK_ROWS", ROWS // 2)
+    for rows in (ROWS, 2 * ROWS):
+        mllib.fit_estimator(GBTRegressor(maxIter=1, maxDepth=1), examples_of(spark, {"a": "id % 9"}, "a", rows))
+    assert [rows.rdd.getNumPartitions() for rows in fits] == [1, 1]
+
+
 @pytest.mark.parametrize("least", [60, 61])
 def test_merged_examples_give_the_same_trees(spark, fits, least):
     # Exactly 60 examples have the rare value, so the smallest allowed leaf decides whether they can be set apart.
