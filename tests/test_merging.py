@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from emberline.ml import mllib
+from emberline.ml import merging, mllib
 from emberline.ml.preparation import PreparationModel
 from emberline.ml.trees import read_ensembles
+from emberline.plans import lifetime_value, shop
 
 ROWS = 120_000
 
@@ -65,3 +66,28 @@ def test_merged_examples_give_the_same_trees(spark, fits, least):
 def test_settings_that_tell_examples_apart_get_all_of_them(spark, fits, setting):
     mllib.fit_estimator(GBTRegressor(maxIter=1, maxDepth=1, **setting), examples_of(spark, {"a": "id % 3"}, "a"))
     assert fits[0].count() == ROWS
+
+
+def test_monthly_scoring_gives_the_same_estimates_from_merged_examples(spark, fits, monkeypatch, tmp_path):
+    # These members and their values are made up for the test.
+    email = "concat(id % 300, '@shop.example') AS email"
+    spark.range(300).selectExpr(
+        email,
+        "if(id % 2 = 0, 'MALE', 'FEMALE') AS gender",
+        "if(id % 3 = 0, 'GOLD', 'BASIC') AS membership_status",
+        "DATE '2024-01-01' AS member_join_date",
+        *(f"double(nullif(id % 5, {n})) AS {name}" for n, name in enumerate(shop.MINUTES)),
+    ).write.parquet(f"{tmp_path}/shop_members.parquet")
+    value, month = "double(1 + id % 2 + id % 3 * 20 + id % 5 * 7)", "string(202409 + id div 300)"
+    values = spark.range(1200).selectExpr(email, f"{value} AS life_time_value", f"{month} AS year_month")
+    values.write.parquet(f"{tmp_path}/shop_values.parquet")
+    monkeypatch.setattr(lifetime_value, "TREES", 2)
+
+    def estimates():
+        scored = lifetime_value.ltv_monthly_scoring(spark, str(tmp_path)).orderBy("year_month", "email")
+        return [row[lifetime_value.PREDICTION] for row in scored.collect()]
+
+    expected = estimates()
+    monkeypatch.setattr(merging, "_MIN_ROWS", 0)
+    assert len(expected) == 600 and estimates() == pytest.approx(expected, rel=1e-9)
+    assert [rows.count() for rows in fits] == [600, 2 * 2 * 5]
